@@ -1,4 +1,4 @@
-"""The reports, each run on a Parquet extract in `data_dir`.
+"""The reports, each run on an extract in `data_dir`.
 
 Tables are written to `out_dir`, or to a new folder under `spark.checkpoint.dir` without one.
 """

@@ -6,122 +6,105 @@ kilometres driven for it along to its new truck. Freight therefore falls by movi
 trucks that are cheaper per km, and by leaving the dearest trucks at the depot.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from typing import NamedTuple
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import pairwise
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.analytics.fleet import PRICEABLE
 from milkrun.operators.joins import skew_join
 from milkrun.plans.truck_days import DELIVERY, TRUCK_DAY, dated_pickups, with_truck_specs
+from milkrun.sources.scratch import materialize
 
 # Deliveries are repacked in pools of about this many, however large a municipality is.
 POOL_SIZE = 400
 
-
-class Truck(NamedTuple):
-    """A truck on duty. Trucks sort by preference: cheapest per km first."""
-
-    cost: float
-    capacity: int
-    id: int
-
-
-class Delivery(NamedTuple):
-    """One farm's milk on one truck-day. `offers_truck` puts that truck at the pool's disposal."""
-
-    litres: float
-    km: float
-    truck: Truck
-    offers_truck: bool
-
-
-def _first_fit(deliveries: Sequence[Delivery], trucks: list[Truck]) -> list[Truck | None]:
-    loads = dict.fromkeys(trucks, 0.0)
-    plan = []
-    for delivery in deliveries:
-        chosen = next((t for t in trucks if loads[t] + delivery.litres <= t.capacity), None)
-        if chosen:
-            loads[chosen] += delivery.litres
-        plan.append(chosen)
+_POOL = ["data_operacao", "municipio", "pool"]
+_TRUCK = ["id_veiculo", "capacidade_carga_l", "custo_fixo_km"]
+_NO_TRUCK = -1
+
+
+def _load_in_turn(litres: list[float], tanks: dict[int, float]) -> list[int]:
+    """First-fit decreasing: each truck in turn takes the largest deliveries that it has room for."""
+    plan = [_NO_TRUCK] * len(litres)
+    waiting = list(range(len(litres)))
+    for truck, room in tanks.items():
+        while fitting := bisect_right(waiting, room, key=litres.__getitem__):
+            delivery = waiting.pop(fitting - 1)
+            plan[delivery] = truck
+            room -= litres[delivery]
     return plan
 
 
-def _as_driven(deliveries: Sequence[Delivery], trucks: list[Truck]) -> list[Truck | None]:
-    room = {truck: float(truck.capacity) for truck in trucks}
-    plan = []
-    for delivery in deliveries:
-        fits = delivery.litres <= room.get(delivery.truck, 0.0)
-        if fits:
-            room[delivery.truck] -= delivery.litres
-        plan.append(delivery.truck if fits else None)
+def _load_as_driven(litres: list[float], own: list[int], tanks: dict[int, float]) -> list[int]:
+    plan, room = [_NO_TRUCK] * len(litres), dict(tanks)
+    for delivery in reversed(range(len(litres))):
+        if litres[delivery] <= room.get(own[delivery], -1):
+            plan[delivery] = own[delivery]
+            room[own[delivery]] -= litres[delivery]
     return plan
 
 
-def repack(deliveries: Sequence[Delivery]) -> list[Truck | None]:
-    """Choose a truck for each of a pool's deliveries, which come largest first.
+def _repack(
+    litres: list[float],
+    km: list[float],
+    leg: list[int],
+    truck_id: list[int],
+    tank: list[int],
+    cost: list[float],
+) -> list[int]:
+    """Plan one pool, whose deliveries come smallest first. A truck is named by one of its rows.
 
-    First-fit decreasing is tried with the cheapest trucks first and with the cheapest tank space
-    first, against the routes as driven. The plan that leaves the least milk behind wins, then the
-    cheapest, then the one with the fewest trucks. A delivery that fits nowhere gets no truck.
+    The routes as driven compete with loading the cheapest trucks first and with loading the
+    cheapest tank space first. The plan that leaves the least milk behind wins, then the cheapest,
+    then the one with the fewest trucks.
     """
-    trucks = sorted({delivery.truck for delivery in deliveries if delivery.offers_truck})
-
-    def merit(plan: list[Truck | None]) -> tuple[float, float, int]:
-        pairs = list(zip(deliveries, plan, strict=True))
-        left_behind = sum(delivery.litres for delivery, truck in pairs if not truck)
-        freight = sum(delivery.km * (truck or delivery.truck).cost for delivery, truck in pairs)
-        return left_behind, freight, len(set(plan) - {None})
-
-    by_tank_price = sorted(trucks, key=lambda truck: truck.cost / truck.capacity)
-    plans = [
-        _as_driven(deliveries, trucks),
-        _first_fit(deliveries, trucks),
-        _first_fit(deliveries, by_tank_price),
-    ]
+    row_of = {truck: row for row, truck in enumerate(truck_id) if leg[row] == 0}
+    cheapest = sorted(row_of.values(), key=lambda row: (cost[row], -tank[row], truck_id[row]))
+    roomiest = sorted(cheapest, key=lambda row: cost[row] / tank[row])
+
+    def merit(plan: list[int]) -> tuple[float, float, int]:
+        left_behind = sum(litres[row] for row, truck in enumerate(plan) if truck == _NO_TRUCK)
+        rates = (cost[row if truck == _NO_TRUCK else truck] for row, truck in enumerate(plan))
+        return left_behind, sum(map(float.__mul__, km, rates)), len(set(plan))
+
+    fleets = [{row: tank[row] for row in order} for order in (cheapest, roomiest)]
+    own = [row_of.get(truck, _NO_TRUCK) for truck in truck_id]
+    plans = [_load_as_driven(litres, own, fleets[0]), *(_load_in_turn(litres, f) for f in fleets)]
     return min(plans, key=merit)
 
 
-_POOL = ["data_operacao", "municipio", "pool"]
-_PLANNED = pa.schema(
-    [("planned_cost", pa.float64()), ("planned_tank_l", pa.int64()), ("planned_truck", pa.int64())]
-)
-
-
-def _plan_pools(rows: pa.Table) -> pa.Table:
-    """Add the planned truck to rows that are sorted by pool and then largest first."""
-
-    def read(*names: str) -> Iterator[tuple]:
-        return zip(*(rows[name].to_pylist() for name in names), strict=True)
-
-    trucks = map(Truck._make, read("custo_fixo_km", "capacidade_carga_l", "id_veiculo"))
-    deliveries = (
-        Delivery(litres, km, truck, leg == 0)
-        for (litres, km, leg), truck in zip(read("litres", "km", "leg"), trucks, strict=True)
-    )
-    plan = []
-    for _, members in groupby(zip(read(*_POOL), deliveries, strict=True), lambda pair: pair[0]):
-        plan += repack([delivery for _, delivery in members])
-    for position, field in enumerate(_PLANNED):
-        values = pa.array([truck[position] if truck else None for truck in plan], field.type)
-        rows = rows.append_column(field, values)
-    return rows
+def _plan_pools(rows: pd.DataFrame) -> pd.DataFrame:
+    columns = [rows[name].tolist() for name in ("litres", "km", "leg", *_TRUCK)]
+    starts = np.flatnonzero(~rows.duplicated(_POOL)).tolist()
+    chosen = []
+    for start, end in pairwise([*starts, len(rows)]):
+        plan = _repack(*(column[start:end] for column in columns))
+        chosen += [truck if truck == _NO_TRUCK else start + truck for truck in plan]
+    chosen = np.array(chosen, dtype=int)
+    planned = {f"planned_{name}": rows[name].to_numpy()[chosen] for name in _TRUCK}
+    return rows.assign(placed=chosen != _NO_TRUCK, **planned)
 
 
-def _plan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Plan a sorted partition batch by batch, holding back the pool that may continue."""
     held = None
     for batch in batches:
-        rows = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-        pools = list(zip(*(rows[name].to_pylist() for name in _POOL), strict=True))
-        last_pool = pools.index(pools[-1])
-        yield from _plan_pools(rows.slice(0, last_pool)).to_batches()
-        held = rows.slice(last_pool)
-    if held:
-        yield from _plan_pools(held).to_batches()
+        rows = pd.concat([held, batch], ignore_index=True)
+        last_pool = np.flatnonzero(~rows.duplicated(_POOL))[-1]
+        yield _plan_pools(rows.iloc[:last_pool])
+        held = rows.iloc[last_pool:]
+    if held is not None:
+        yield _plan_pools(held)
+
+
+def _steady_sum(column: str) -> Column:
+    """A sum to six places, so that the order of summation cannot change the plan."""
+    return F.expr(f"rint(sum({column}) * 1e6) / 1e6")
 
 
 def _pooled_deliveries(
@@ -137,18 +120,19 @@ def _pooled_deliveries(
         dated_pickups(pickups.where(PRICEABLE))
         .groupBy(DELIVERY)
         .agg(
-            F.expr("round(sum(volume_coletado_l), 6) AS litres"),
-            F.expr("round(sum(distancia_percorrida_km), 6) AS km"),
+            _steady_sum("volume_coletado_l").alias("litres"),
+            _steady_sum("distancia_percorrida_km").alias("km"),
         )
     )
-    delivered = skew_join(collected, farms, "id_cooperado")
+    delivered = materialize(skew_join(collected, farms, "id_cooperado"))
     routes = (
         delivered.groupBy(*TRUCK_DAY, "home")
-        .agg(F.expr("round(sum(litres), 6) AS litres"), F.expr("count(*) AS farms"))
+        .agg(_steady_sum("litres").alias("litres"), F.expr("count(*) AS farms"))
         .groupBy(TRUCK_DAY)
         .agg(F.expr("max(struct(litres, home)).home AS municipio"), F.expr("sum(farms) AS farms"))
     )
-    routes = with_truck_specs(routes, vehicles).where("capacidade_carga_l > 0 AND custo_fixo_km > 0")
+    usable = "capacidade_carga_l > 0 AND custo_fixo_km > 0"
+    routes = materialize(with_truck_specs(routes, vehicles).where(usable))
     area = ["data_operacao", "municipio"]
     areas = routes.groupBy(area).agg(F.expr(f"ceil(sum(farms) / {pool_size}) AS pools"))
     return (
@@ -168,16 +152,11 @@ def consolidate(
     that the area's trucks have no room for; that milk has no planned truck and keeps its freight.
     """
     pooled = _pooled_deliveries(pickups, producers, vehicles, pool_size)
-    planned = pooled.selectExpr(
-        "*",
-        "double(NULL) AS planned_cost",
-        "bigint(NULL) AS planned_tank_l",
-        "bigint(NULL) AS planned_truck",
-    )
+    planned = pooled.selectExpr("*", "true AS placed", *(f"{c} AS planned_{c}" for c in _TRUCK))
     return (
         pooled.repartition(*_POOL)
-        .sortWithinPartitions(*_POOL, F.desc("litres"), "id_cooperado", "id_veiculo")
-        .mapInArrow(_plan_partition, planned.schema)
+        .sortWithinPartitions(*_POOL, "litres", "id_cooperado", "id_veiculo")
+        .mapInPandas(_plan_partition, planned.schema)
         .selectExpr(
             "data_operacao",
             "municipio",
@@ -185,32 +164,23 @@ def consolidate(
             "id_veiculo",
             "litres",
             "km",
-            "CASE WHEN planned_truck IS NULL THEN 'extra_trip'"
-            " WHEN planned_truck = id_veiculo THEN 'keep' ELSE 'move' END AS action",
-            "planned_truck AS planned_id_veiculo",
-            "planned_tank_l",
+            "CASE WHEN NOT placed THEN 'extra_trip'"
+            " WHEN planned_id_veiculo = id_veiculo THEN 'keep' ELSE 'move' END AS action",
+            "IF(placed, planned_id_veiculo, NULL) AS planned_id_veiculo",
+            "IF(placed, planned_capacidade_carga_l, NULL) AS planned_tank_l",
             "km * custo_fixo_km AS freight_rs",
-            "km * coalesce(planned_cost, custo_fixo_km) AS planned_freight_rs",
+            "km * IF(placed, planned_custo_fixo_km, custo_fixo_km) AS planned_freight_rs",
         )
     )
 
 
 def savings(plan: DataFrame) -> DataFrame:
     """What a plan from `consolidate` saves per municipality, in truck-days and in freight."""
-    driven = plan.selectExpr(
-        "municipio",
-        *TRUCK_DAY,
-        "litres",
-        "IF(action = 'extra_trip', litres, 0) AS extra_trip_litres",
-        "freight_rs",
-        "planned_freight_rs",
-        "planned_id_veiculo",
-    )
-    return driven.groupBy("municipio").agg(
+    return plan.groupBy("municipio").agg(
         F.expr("count(DISTINCT id_veiculo, data_operacao) AS truck_days"),
         F.expr("count(DISTINCT planned_id_veiculo, data_operacao) AS planned_truck_days"),
         F.expr("sum(litres) AS litres"),
-        F.expr("sum(extra_trip_litres) AS extra_trip_litres"),
-        F.expr("sum(freight_rs) / sum(litres) AS cost_per_litre_rs"),
-        F.expr("sum(planned_freight_rs) / sum(litres) AS planned_cost_per_litre_rs"),
+        F.expr("sum(IF(action = 'extra_trip', litres, 0)) AS extra_trip_litres"),
+        F.expr("try_divide(sum(freight_rs), sum(litres)) AS cost_per_litre_rs"),
+        F.expr("try_divide(sum(planned_freight_rs), sum(litres)) AS planned_cost_per_litre_rs"),
     )

@@ -1,4 +1,4 @@
-"""Every job that runs on a Parquet extract, by name."""
+"""Every job that runs on an extract, by name."""
 
 import inspect
 from collections.abc import Callable

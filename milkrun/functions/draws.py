@@ -58,5 +58,12 @@ class Draws:
 
     def uuid(self, tag: str) -> Column:
         """Lower-case text of a version 4 UUID."""
-        digits = F.md5(F.concat_ws("/", self._salt(tag), *self._keys))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
+        high, low = (F.lpad(F.hex(self._bits(f"{tag}/{half}")), 16, "0") for half in (1, 2))
+        groups = (
+            high.substr(1, 8),
+            high.substr(9, 4),
+            F.concat(F.lit("4"), high.substr(13, 3)),
+            F.concat(F.lit("8"), low.substr(1, 3)),
+            low.substr(4, 12),
+        )
+        return F.lower(F.concat_ws("-", *groups))

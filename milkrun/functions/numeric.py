@@ -13,8 +13,3 @@ def round_to(value: Column | str, places: int) -> Column:
     scale = 10.0**places
     value = F.expr(value) if isinstance(value, str) else value
     return F.round(value * scale) / scale
-
-
-def clip(value: Column, low: float, high: float) -> Column:
-    """Hold a value within bounds. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)

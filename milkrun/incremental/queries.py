@@ -1,4 +1,4 @@
-"""The incremental jobs, each run on a Parquet extract and its feeds in `data_dir`.
+"""The incremental jobs, each run on an extract and its feeds in `data_dir`.
 
 A job stores the extract in `out_dir`, or in a new folder under `spark.checkpoint.dir`, and then
 catches up on the feed in `loads` consecutive loads. Run again on the same folder, it picks up

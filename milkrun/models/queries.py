@@ -1,4 +1,4 @@
-"""The models, each run on a Parquet extract in `data_dir`.
+"""The models, each run on an extract in `data_dir`.
 
 Models and their held-out figures are written to `out_dir`, or to a new folder under
 `spark.checkpoint.dir` without one.

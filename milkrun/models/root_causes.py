@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milkrun.domain import APPROVED, REJECTED, TARGET_PH
 from milkrun.operators.joins import not_null, skew_join
 from milkrun.operators.least_squares import ridge
+from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.truck_days import (
     DELIVERY,
     IS_REJECTED,
@@ -17,14 +18,12 @@ from milkrun.plans.truck_days import (
 from milkrun.sources.scratch import materialize
 
 
-def _reassign_blame(suspects: DataFrame, chances: DataFrame) -> DataFrame:
+def _reassign_blame(suspects: DataFrame, loads: OrderedGroups, chances: DataFrame) -> DataFrame:
     members = skew_join(suspects, chances, "id_cooperado")
-    clean = F.product(F.expr("1 - chance"))
-    loads = members.groupBy(TRUCK_DAY).agg((1 - clean).alias("load_chance"))
     return (
-        skew_join(members, loads, TRUCK_DAY)
+        loads.with_total(members, F.product(F.expr("1 - chance")), "all_clean")
         .groupBy("id_cooperado", "loads")
-        .agg(F.expr("sum(least(chance / load_chance, 1)) / loads AS chance"))
+        .agg(F.expr("sum(least(chance / (1 - all_clean), 1)) / loads AS chance"))
     )
 
 
@@ -51,10 +50,12 @@ def spoil_probabilities(
         )
     )
     # Approved loads blame nobody, so the iterations see only the few rejected ones.
-    suspects = materialize(rides.where("rejected").drop("rejected"))
+    rejected = rides.where("rejected").drop("rejected")
+    loads = OrderedGroups(rejected, TRUCK_DAY)
     chances = tallies.select("id_cooperado", "loads", F.lit(prior).alias("chance"))
-    for _ in range(iterations):
-        chances = materialize(_reassign_blame(suspects, chances))
+    with loads.cached(rejected) as suspects:
+        for _ in range(iterations):
+            chances = materialize(_reassign_blame(suspects, loads, chances))
     return tallies.join(chances.drop("loads"), "id_cooperado", "left").selectExpr(
         *tallies.columns, "coalesce(chance, 0) AS spoil_probability"
     )

@@ -11,7 +11,8 @@ from milkrun.sources.warehouse import summary_table
 
 MEASURES = ("mean_litres", "mean_km", "mean_temperature_c", "rejected_share")
 
-_PRODUCERS_PER_TASK = 100_000
+_MIN_TASKS = 4
+_PRODUCERS_PER_TASK = 500_000
 
 # A measure that varies by less than this is constant and plays no part in distances.
 _NO_SPREAD = 1e-9
@@ -38,6 +39,18 @@ def _significant(number: float) -> float:
     return float(f"{number:.9g}")
 
 
+def _k_means(points: DataFrame, count: int, segments: int, seed: int) -> list[tuple[float, ...]]:
+    # The starting centres are drawn partition by partition, so the layout must follow from the
+    # data alone and not from the cluster.
+    laid_out = (
+        points.repartition(_MIN_TASKS + count // _PRODUCERS_PER_TASK, "id_cooperado")
+        .sortWithinPartitions("id_cooperado")
+        .select(array_to_vector("point").alias("features"))
+    )
+    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=0.01).fit(laid_out)
+    return sorted(map(tuple, model.clusterCenters()))
+
+
 def find_centres(measures: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """Run k-means on the standardised measures.
 
@@ -48,24 +61,20 @@ def find_centres(measures: DataFrame, segments: int = 5, seed: int = 42) -> Data
         "count(*) AS producers",
         *(f"struct(avg({name}) AS mean, stddev_pop({name}) AS sd) AS {name}" for name in MEASURES),
     ).first()
-    rows = []
-    if moments.producers:
-        means = {name: _significant(moments[name].mean) for name in MEASURES}
-        spreads = {name: _significant(moments[name].sd) for name in MEASURES}
-        weights = {name: 1 / sd if sd > _NO_SPREAD else 0.0 for name, sd in spreads.items()}
+    means = {name: _significant(moments[name].mean or 0) for name in MEASURES}
+    spreads = {name: _significant(moments[name].sd or 0) for name in MEASURES}
+    weights = {name: 1 / sd if sd > _NO_SPREAD else 0.0 for name, sd in spreads.items()}
+
+    centres = [(0.0,) * len(MEASURES)]
+    if any(weights.values()):
         scaled = ", ".join(f"float(({m} - {means[m]!r}D) * {weights[m]!r}D)" for m in MEASURES)
-        # The starting centres are drawn partition by partition, so the layout must follow from
-        # the data alone and not from the cluster.
-        points = (
-            measures.repartition(1 + moments.producers // _PRODUCERS_PER_TASK, "id_cooperado")
-            .sortWithinPartitions("id_cooperado")
-            .select(array_to_vector(F.expr(f"array({scaled})")).alias("features"))
-        )
-        model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=0.01).fit(points)
-        for segment, centre in enumerate(sorted(map(tuple, model.clusterCenters()))):
-            for name, value in zip(MEASURES, centre, strict=True):
-                in_own_unit = _significant(means[name] + value * spreads[name])
-                rows.append((segment, name, in_own_unit, weights[name]))
+        points = measures.selectExpr("id_cooperado", f"array({scaled}) AS point")
+        centres = _k_means(points, moments.producers, segments, seed)
+    rows = [
+        (segment, name, _significant(means[name] + value * spreads[name]), weights[name])
+        for segment, centre in enumerate(centres)
+        for name, value in zip(MEASURES, centre, strict=True)
+    ]
     columns = "segment int, measure string, centre double, weight double"
     return summary_table(measures.sparkSession, rows, columns)
 

@@ -4,26 +4,46 @@ MLlib keeps the coefficient vector in a single process and broadcasts it at ever
 coefficient per producer that vector grows with the data, so here it is a table like the rest.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.operators.joins import skew_join
+from milkrun.operators.joins import skew_join, stack
+from milkrun.operators.ordered import OrderedGroups
 from milkrun.sources.scratch import materialize, materialize_measuring
 
+_VECTORS = ("scale", "coefficient", "residual", "step", "direction", "direction_image")
 
-def _multiply(matrix: DataFrame, state: DataFrame, row: Sequence[str], column: str) -> DataFrame:
+
+def _multiply(matrix: DataFrame, rows: OrderedGroups, state: DataFrame, column: str) -> DataFrame:
     """Add `image`, the product (AᵀA + I)·step, without ever forming AᵀA."""
-    fitted = (
-        skew_join(matrix, state.select(column, "step"), column)
-        .groupBy(*row)
-        .agg(F.expr("sum(value * step) AS fitted"))
+    cells = skew_join(matrix, state.select(column, "step"), column)
+    pulls = rows.with_total(cells, F.expr("sum(value * step)"), "fitted").selectExpr(
+        column, "value * fitted AS image"
     )
-    pulled = (
-        skew_join(matrix, fitted, row).groupBy(column).agg(F.expr("sum(value * fitted) AS pulled"))
+    return (
+        stack([state.selectExpr("*", "step AS image"), pulls])
+        .groupBy(column)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_VECTORS, "image")))
+    )
+
+
+def _advance(state: DataFrame, column: str, carry: float, length: float) -> DataFrame:
+    """Move by `length` along the new direction, which keeps `carry` of the last one."""
+    direction = f"(step + {carry!r}D * direction)"
+    direction_image = f"(image + {carry!r}D * direction_image)"
+    residual = f"(residual - {length!r}D * {direction_image})"
+    return state.selectExpr(
+        column,
+        "scale",
+        f"coefficient + {length!r}D * {direction} AS coefficient",
+        f"{residual} AS residual",
+        f"{residual} / scale AS step",
+        f"{direction} AS direction",
+        f"{direction_image} AS direction_image",
     )
-    return pulled.join(state, column).withColumn("image", F.expr("pulled + step")).drop("pulled")
 
 
 def ridge(
@@ -35,43 +55,34 @@ def ridge(
 ) -> DataFrame:
     """The `coefficient` per `column` that minimises ‖target − A·x‖² + ‖x‖².
 
-    `entries` holds the non-zero cells of A as `value`, each with its row's `target`. It is read
-    twice per iteration, so it should be a stored table.
-
-    The method is the conjugate gradient in the form of Chronopoulos and Gear (1989), whose inner
-    products all fall in one place: an iteration is one query, and only three numbers leave the
-    cluster. It stops when no preconditioned residual exceeds `tolerance`.
+    `entries` is a stored table of the non-zero cells of A, as `value`, each with its row's
+    `target`. The method is the conjugate gradient in the form of Chronopoulos and Gear (1989),
+    whose inner products all fall in one place: an iteration is one query, and only three numbers
+    leave the cluster. It stops when no preconditioned residual exceeds `tolerance`.
     """
-    matrix = entries.select(*row, column, "value")
     state = materialize(
-        entries.groupBy(column)
-        .agg(F.expr("sum(value * target) AS residual"), F.expr("1 + sum(abs(value)) AS scale"))
-        .selectExpr("*", "0D AS coefficient", "0D AS direction", "0D AS direction_image")
-    )
-    last_norm = last_length = None
-    for _ in range(max_iterations):
-        state, sums = materialize_measuring(
-            _multiply(matrix, state.withColumn("step", F.expr("residual / scale")), row, column),
-            norm=F.expr("sum(residual * step)"),
-            curvature=F.expr("sum(image * step)"),
-            worst=F.expr("coalesce(max(abs(step)), 0)"),
+        entries.groupBy(column).agg(
+            F.expr("sum(value * target) AS residual"), F.expr("1 + sum(abs(value)) AS scale")
         )
-        if sums["worst"] <= tolerance:
-            return state.select(column, "coefficient")
-
-        norm, curvature, carry = sums["norm"], sums["curvature"], 0.0
-        if last_norm:
+    ).selectExpr(
+        "*",
+        "residual / scale AS step",
+        *(f"0D AS {name}" for name in ("coefficient", "direction", "direction_image")),
+    )
+    rows = OrderedGroups(entries, row)
+    last_norm, length = math.inf, 1.0
+    with rows.cached(entries.select(*row, column, "value")) as matrix:
+        for _ in range(max_iterations):
+            state, sums = materialize_measuring(
+                _multiply(matrix, rows, state, column),
+                norm=F.expr("sum(residual * step)"),
+                curvature=F.expr("sum(image * step)"),
+                worst=F.expr("coalesce(max(abs(step)), 0)"),
+            )
+            if sums["worst"] <= tolerance:
+                return state.select(column, "coefficient")
+            norm = sums["norm"]
             carry = norm / last_norm
-            curvature -= carry * norm / last_length
-        last_norm, last_length = norm, norm / curvature
-        direction = f"(step + {carry!r}D * direction)"
-        direction_image = f"(image + {carry!r}D * direction_image)"
-        state = state.selectExpr(
-            column,
-            "scale",
-            f"coefficient + {last_length!r}D * {direction} AS coefficient",
-            f"residual - {last_length!r}D * {direction_image} AS residual",
-            f"{direction} AS direction",
-            f"{direction_image} AS direction_image",
-        )
+            last_norm, length = norm, norm / (sums["curvature"] - carry * norm / length)
+            state = _advance(state, column, carry, length)
     raise ArithmeticError(f"no convergence to {tolerance} in {max_iterations} iterations")

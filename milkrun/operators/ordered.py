@@ -5,7 +5,8 @@ they get it. Hot groups are cut into ordered ranges that are worked on separatel
 stitched together, with the same result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -101,6 +102,30 @@ class OrderedGroups:
             lambda part: self._sums_per_range(part, order, amount),
         )
 
+    def with_total(self, rows: DataFrame, aggregate: Column, name: str) -> DataFrame:
+        """Add to each row an aggregate over its whole group."""
+
+        def joined_back(part: DataFrame) -> DataFrame:
+            totals = part.groupBy(self._keys).agg(aggregate.alias(name))
+            # One row per hot group, of which there are at most as many as shuffle partitions.
+            return skew_join(part, F.broadcast(totals), self._keys, nulls_match=True)
+
+        in_window = aggregate.over(Window.partitionBy(*self._keys))
+        return self._by_size(rows, lambda part: part.withColumn(name, in_window), joined_back)
+
+    @contextmanager
+    def cached(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Cache rows arranged by group, so that repeated windows over them need no shuffle.
+
+        Arranging would gather a hot group in one task, so with hot groups they stay as they are.
+        """
+        if not self._hot:
+            rows = rows.repartition(*self._keys).sortWithinPartitions(*self._keys)
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
+
     def running_sum(self, rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
         """Add the sum of a non-null `amount` over the group's rows up to and including each."""
         return self._sums(rows, order, amount).drop("_total").withColumnRenamed("_running", name)

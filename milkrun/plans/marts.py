@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import day_set
 from milkrun.functions.numeric import round_to
-from milkrun.operators.joins import skew_join
+from milkrun.operators.joins import matching, skew_join
 from milkrun.plans.silver import as_silver, fill_failed_sensors
-from milkrun.plans.truck_days import IS_REJECTED, TRUCK_DAY, dated_lots, dated_pickups, deliveries
+from milkrun.plans.truck_days import IS_REJECTED, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.sources.warehouse import Warehouse
 
 SUPPLIER_MART = "gold_kpi_fornecedor"
@@ -29,29 +29,44 @@ _TRUCK_AMOUNTS = ("stops", "km", "litres", "failed_sensors")
 _RANKING = {SUPPLIER_MART: ("taxa_risco_pct", FARM), LOGISTICS_MART: ("taxa_ocupacao_pct", TRUCK)}
 
 
-def producer_months(silver: DataFrame, lots: DataFrame) -> DataFrame:
-    """Summarise pickups per producer, month and rejection reason.
+def _eventful_verdicts(lots: DataFrame) -> DataFrame:
+    """The number of `lots`, and of `rejected` ones, per truck-day and reason.
 
-    A producer's delivery on a truck-day makes one entry per lot of that truck-day, or a single
-    unrejected entry if there is no lot. Lots are counted first and used as weights.
+    A truck-day with one unrejected lot and no reason weighs exactly like one without a lot, so
+    it is left out. That is nine in ten of them.
     """
-    verdicts = (
-        dated_lots(lots)
+    eventful = f"count(*) > 1 OR bool_or({IS_REJECTED} OR motivo_rejeicao IS NOT NULL) AS eventful"
+    truck_days = dated_lots(lots).groupBy(TRUCK_DAY).agg(F.expr(eventful)).where("eventful")
+    return (
+        matching(dated_lots(lots), truck_days, TRUCK_DAY)
         .groupBy(*TRUCK_DAY, "motivo_rejeicao")
         .agg(F.expr("count(*) AS lots"), F.expr(f"count_if({IS_REJECTED}) AS rejected"))
     )
+
+
+def producer_months(silver: DataFrame, lots: DataFrame) -> DataFrame:
+    """Summarise pickups per producer, month and rejection reason.
+
+    A producer's delivery on a truck-day makes one entry per lot of that truck-day, or a single
+    unrejected entry if there is no lot. Only entries with a reason or a rejection are ever
+    counted, so all other pickups are summed straight into their month.
+    """
+    summary = ["id_cooperado", "month", "motivo_rejeicao"]
+    delivery = [F.expr(f"IF(lots IS NULL, NULL, {key})") for key in TRUCK_DAY]
     # An unrejected entry puts 0 litres at risk even if its volume is unknown.
-    at_risk = "coalesce(rejected * volume_enviado_lt, IF(rejected < lots, 0D, NULL))"
+    at_risk = "coalesce(rejected * litres, IF(rejected = lots, NULL, 0D))"
     return (
-        skew_join(deliveries(silver), verdicts, TRUCK_DAY, "left")
-        .fillna({"lots": 1, "rejected": 0})
-        .groupBy("id_cooperado", F.expr(_MONTH), "motivo_rejeicao")
+        skew_join(dated_pickups(silver), _eventful_verdicts(lots), TRUCK_DAY, "left")
+        .selectExpr("*", _MONTH)
+        .groupBy(*summary, "lots", "rejected", *delivery)
+        .agg(day_set("data_operacao").alias("days"), F.expr("sum(volume_coletado_l) AS litres"))
+        .groupBy(summary)
         .agg(
-            day_set("data_operacao").alias("days"),
-            F.expr("sum(lots * volume_enviado_lt) AS litres"),
+            F.expr("bit_or(days) AS days"),
+            F.expr("sum(coalesce(lots, 1) * litres) AS litres"),
             F.expr(f"sum({at_risk}) AS risk_litres"),
-            F.expr("sum(lots) AS entries"),
-            F.expr("sum(rejected) AS rejected"),
+            F.expr("coalesce(sum(lots), 0) AS entries"),
+            F.expr("coalesce(sum(rejected), 0) AS rejected"),
         )
     )
 

@@ -10,28 +10,44 @@ from milkrun.plans.truck_days import IS_REJECTED, TRUCK_DAY, dated_lots, dated_p
 from milkrun.quality import contract
 from milkrun.quality.rules import Tables
 
+FAULT_COUNTS = (
+    "pickups",
+    "null_temperatures",
+    "orphan_pickups",
+    "lots",
+    "rejected_lots",
+    "bad_ph_lots",
+)
+
+
+def count_faults(
+    pickups: DataFrame, lots: DataFrame, producers: DataFrame, keys: list[str]
+) -> DataFrame:
+    """The `FAULT_COUNTS` per value of `keys`, which are taken from the truck-day's columns."""
+    checked = flag_matching(dated_pickups(pickups), producers, "id_cooperado", "registered")
+    pickup_marks = checked.selectExpr(
+        *keys,
+        "true AS pickups",
+        "temperatura_c IS NULL AS null_temperatures",
+        "NOT registered AS orphan_pickups",
+    )
+    lot_marks = dated_lots(lots).select(
+        *keys,
+        F.expr("true AS lots"),
+        F.expr(f"{IS_REJECTED} AS rejected_lots"),
+        contract.SOUND_PH.broken().alias("bad_ph_lots"),
+    )
+    counts = [F.expr(f"count_if({name}) AS {name}") for name in FAULT_COUNTS]
+    return stack([pickup_marks, lot_marks]).groupBy(keys).agg(*counts)
+
 
 def faults_per_day(pickups: DataFrame, lots: DataFrame, producers: DataFrame) -> DataFrame:
     """Failed sensors, orphan pickups, rejected lots and unsound pH per day, plus a total row."""
-    pickup_counts = {
-        "pickups": F.lit(True),
-        "null_temperatures": F.expr("temperatura_c IS NULL"),
-        "orphan_pickups": F.expr("NOT registered"),
-    }
-    lot_counts = {
-        "lots": F.lit(True),
-        "rejected_lots": F.expr(IS_REJECTED),
-        "bad_ph_lots": contract.SOUND_PH.broken(),
-    }
-    checked = flag_matching(dated_pickups(pickups), producers, "id_cooperado", "registered")
-    marks = stack(
-        rows.select("data_operacao", *(mark.alias(name) for name, mark in counts.items()))
-        for rows, counts in ((checked, pickup_counts), (dated_lots(lots), lot_counts))
+    daily = count_faults(pickups, lots, producers, ["data_operacao"])
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in FAULT_COUNTS]
+    return stack(
+        [daily.selectExpr("false AS is_total", "*"), daily.selectExpr("true AS is_total", *sums)]
     )
-    names = [*pickup_counts, *lot_counts]
-    daily = marks.groupBy("data_operacao").agg(*(F.expr(f"count_if({n}) AS {n}") for n in names))
-    total = daily.selectExpr("true AS is_total", *(f"coalesce(sum({n}), 0) AS {n}" for n in names))
-    return stack([daily.selectExpr("false AS is_total", "*"), total])
 
 
 def reconcile_truck_days(pickups: DataFrame, lots: DataFrame) -> DataFrame:

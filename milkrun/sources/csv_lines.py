@@ -21,16 +21,16 @@ SKIPPED = "skipped"
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # One field with the comma that ends it. Possessive quantifiers keep very long lines linear.
 _FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
-# The only text that each type accepts.
+# The only text that each type accepts. More than 308 whole digits would overflow a double.
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _FORMS = {
     LongType(): r"-?\d++",
-    DoubleType(): r"-?(\d++\.?\d*+|\.\d++)",
+    DoubleType(): r"-?(?=\.?\d)0*+\d{0,308}+(\.\d*+)?",
     DateType(): _DATE,
     TimestampNTZType(): _DATE + r" \d{2}:\d{2}:\d{2}(\.\d{1,6})?",
 }

@@ -1,8 +1,10 @@
-"""The source tables as a folder of Parquet."""
+"""A folder of source tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from milkrun import schemas
+from milkrun.sources.csv_files import read_csv_table
+from milkrun.sources.files import Folder
 
 
 def _table(name: str) -> property:
@@ -10,7 +12,10 @@ def _table(name: str) -> property:
 
 
 class Extract:
-    """A folder that holds each source table as `<table>.parquet`, a file or a folder of parts."""
+    """The source tables in a folder, each a single file or a folder of parts.
+
+    A table is `<table>.parquet`, or `raw_<table>` as a full refresh stores it, or `<table>.csv`.
+    """
 
     producers = _table(schemas.PRODUCERS)
     vehicles = _table(schemas.VEHICLES)
@@ -25,19 +30,34 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """A table read with its declared schema."""
-        return self._spark.read.schema(schemas.SCHEMAS[name]).parquet(self._path(name))
+        if name not in self._opened:
+            self._opened[name] = self._read(name, self._spark.read.schema(schemas.SCHEMAS[name]))
+        return self._opened[name]
 
     def as_stored(self, name: str) -> DataFrame:
-        """A table with the schema that its files really have, for checking it."""
-        return self._spark.read.parquet(self._path(name))
+        """A table with the schema that its Parquet files really have, for checking it."""
+        return self._read(name, self._spark.read)
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name."""
         return {name: self.table(name) for name in names}
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table in any form."""
+        return self._locate(name) is not None
+
+    def _locate(self, name: str) -> str | None:
+        return next(filter(self._folder.has, (f"{name}.parquet", f"raw_{name}", f"{name}.csv")), None)
+
+    def _read(self, name: str, parquet_reader: DataFrameReader) -> DataFrame:
+        entry = self._locate(name)
+        if entry is None:
+            raise FileNotFoundError(f"no table {name} in {self._folder.path}")
+        if entry.endswith(".csv"):
+            return read_csv_table(self._spark, self._folder.path, name)
+        return parquet_reader.parquet(f"{self._folder.path}/{entry}")

@@ -1,6 +1,7 @@
 """Listings and small JSON records on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -19,7 +20,12 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def _matches(self, pattern: str) -> Any:
-        return self._system.globStatus(self._at(pattern)) or []
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._system.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._system.exists(self._at(name))
 
     def names(self, pattern: str) -> list[str]:
         """The last path component of every entry that matches a glob."""

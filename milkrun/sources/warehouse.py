@@ -83,7 +83,7 @@ class Warehouse:
         written = Observation()
         sizes = [F.count_if(F.col(DISPOSITION) == half).alias(half) for half in (VALID, QUARANTINE)]
         writer = marked.observe(written, *sizes).write.partitionBy(DISPOSITION)
-        writer.mode("overwrite").parquet(self.path(name))
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path(name))
         for half, size in written.get.items():
             self._record(f"{name}/{half}", size)
         return Screened.of(self.read(name, marked.schema))
@@ -97,7 +97,7 @@ class Warehouse:
         log.info("%s: %s", name, figures)
         rows = [(key, None if value is None else float(value)) for key, value in figures.items()]
         table = summary_table(self.spark, rows, "figure string, value double")
-        table.write.mode("overwrite").parquet(self.path(name))
+        table.coalesce(1).write.mode("overwrite").parquet(self.path(name))
 
     def register(self, database: str, names: Iterable[str]) -> None:
         """Make stored tables visible to SQL as external tables of a catalog database."""

@@ -1,5 +1,7 @@
 """Ingesting pickup CSV files as they land in a folder, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,27 +55,34 @@ def watch_lines(spark: SparkSession, inbox: str, line_end: str | None = None) ->
     return files.selectExpr(f"{name} AS arquivo", "value AS linha")
 
 
-def _store_lines(load: Load, lines: DataFrame) -> None:
-    parsed = load.replace("parsed_lines", parse_pickup_lines(lines))
-    pickups = parsed.where(f"parse_status = '{OK}'").select(*columns_of(PICKUPS), "arquivo")
-    malformed = parsed.where(_MALFORMED).select("arquivo", "parse_status", "linha")
-    entries = parsed.groupBy("arquivo").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr(f"count_if(parse_status = '{SKIPPED}') AS skipped"),
-        F.expr(f"count_if(parse_status = '{OK}') AS loaded"),
-        F.expr(f"count_if({_MALFORMED}) AS malformed"),
-        F.expr("coalesce(sum(volume_coletado_l), 0) AS litres"),
-    )
-    concurrently(
-        load.spark,
-        [
-            lambda: load.append(RAW_PICKUPS, pickups),
-            lambda: load.append(MALFORMED_LINES, malformed),
-            lambda: load.append(LEDGER, entries),
-        ],
-    )
+def _sorted_out(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The rows that parsed lines add to each table."""
+    return {
+        RAW_PICKUPS: parsed.where(f"parse_status = '{OK}'").select(*columns_of(PICKUPS), "arquivo"),
+        MALFORMED_LINES: parsed.where(_MALFORMED).select("arquivo", "parse_status", "linha"),
+        LEDGER: parsed.groupBy("arquivo").agg(
+            F.expr("count(*) AS line_count"),
+            F.expr(f"count_if(parse_status = '{SKIPPED}') AS skipped"),
+            F.expr(f"count_if(parse_status = '{OK}') AS loaded"),
+            F.expr(f"count_if({_MALFORMED}) AS malformed"),
+            F.expr("coalesce(sum(volume_coletado_l), 0) AS litres"),
+        ),
+    }
+
+
+def _store_lines(load: Load, parsed: DataFrame) -> None:
+    additions = _sorted_out(parsed.persist())
+    try:
+        concurrently(load.spark, [partial(load.append, *added) for added in additions.items()])
+    finally:
+        parsed.unpersist()
 
 
 def start_ingest(store: LoadStore, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append typed pickups, malformed lines and one ledger row per file, all in the same load."""
-    return load_into(store, lines, _store_lines, every)
+    parsed = parse_pickup_lines(lines)
+    if not store.committed_loads():
+        with store.load() as load:
+            for table, rows in _sorted_out(parsed).items():
+                load.declare(table, rows.schema)
+    return load_into(store, parsed, _store_lines, every)

@@ -1,4 +1,4 @@
-"""The streaming jobs, each backfilled from a Parquet extract in `data_dir`.
+"""The streaming jobs, each backfilled from an extract in `data_dir`.
 
 The stored rows arrive in `waves`, with a restart from the checkpoint for each, and the job's
 table is returned once they are drained. Output goes to `out_dir`, which must be new, or to a new

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milkrun.operators.joins import stack
-from milkrun.quality.profile import faults_per_day, reconcile_truck_days
+from milkrun.plans.truck_days import TRUCK_DAY
+from milkrun.quality.profile import FAULT_COUNTS, count_faults
 from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, RAW_TABLES, VEHICLES, columns_of
 from milkrun.sources.csv_files import read_csv_table, write_csv_tables
 from milkrun.sources.warehouse import summary_table
@@ -36,12 +37,13 @@ def _census(spark: SparkSession, raw_dir: str) -> DataFrame:
     producers, vehicles, pickups, lots = (
         read_csv_table(spark, raw_dir, table, line_breaks=False) for table in RAW_TABLES
     )
-    unmatched = "count_if(outcome != 'matched') AS unmatched_truck_days"
     parts = [
         producers.selectExpr("count(*) AS producers"),
         vehicles.selectExpr("count(*) AS vehicles"),
-        faults_per_day(pickups, lots, producers).where("is_total"),
-        reconcile_truck_days(pickups, lots).selectExpr(unmatched),
+        count_faults(pickups, lots, producers, TRUCK_DAY).selectExpr(
+            "count_if(pickups = 0 OR lots != 1) AS unmatched_truck_days",
+            *(f"coalesce(sum({name}), 0) AS {name}" for name in FAULT_COUNTS),
+        ),
     ]
     figures = stack(parts).selectExpr(*(f"max({name}) AS {name}" for name in _FIGURES)).first()
     log.info("generated %s", figures.asDict())

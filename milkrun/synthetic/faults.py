@@ -45,7 +45,7 @@ def plant_faults(
     firsts = pickups.select(_IDENTITY).orderBy(order).limit(orphans)
     chosen = firsts.withColumns({"_copy": F.row_number().over(copies), "orphaned": F.lit(True)})
 
-    draws = Draws(seed, F.to_json(F.struct(*_ROW)))
+    draws = Draws(seed, *_ROW)
     fault = (
         F.when(draws.chance("missing", missing_rate), "missing")
         .when(draws.chance("outlier", outlier_rate), "outlier")

@@ -1,4 +1,4 @@
-"""Test data modelled on a Parquet extract in `data_dir`."""
+"""Test data modelled on an extract in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -27,7 +27,7 @@ def run_sql(data_dir, sql: str, **results: DataFrame) -> pa.Table:
     with connect(data_dir) as connection:
         for name, result in results.items():
             connection.register(name, result.toArrow())
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _doubles_by_other_values(table: pa.Table, doubles: list[str]) -> dict[tuple, list[tuple]]:
