@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from milkrun.domain import TANK_SIZES_L
 from milkrun.functions.numeric import round_to
-from milkrun.operators.joins import skew_join
+from milkrun.operators.joins import skew_join, stack
 from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.marts import truck_months_from_raw
 from milkrun.plans.silver import as_silver
 from milkrun.plans.truck_days import (
+    IS_REJECTED,
     TRUCK_DAY,
+    dated_lots,
     dated_pickups,
     truck_specs,
-    with_rejection,
     with_truck_specs,
 )
 from milkrun.sources.scratch import materialize
@@ -128,20 +129,37 @@ def right_size_tanks(
 def allocate_freight(
     pickups: DataFrame, lots: DataFrame, producers: DataFrame, vehicles: DataFrame
 ) -> DataFrame:
-    """Share each truck-day's freight among its producers by volume, and total it per producer."""
-    stops = _silver_stops(pickups.where(PRICEABLE), producers)
-    routes = stops.groupBy(TRUCK_DAY).agg(F.expr("sum(km) / sum(litres) AS km_per_litre"))
-    priced = with_truck_specs(routes, vehicles).where("custo_fixo_km > 0")
-    rates = with_rejection(priced, lots).selectExpr(
-        *TRUCK_DAY, "rejected", "km_per_litre * custo_fixo_km AS rate"
+    """Share each truck-day's freight among its producers by volume, and total it per producer.
+
+    Rejected lots join their truck-day as rows without milk, so a single pass over the truck-days
+    finds their kilometres, litres and verdict. Kilometres are shared out first and priced last.
+    """
+    priceable = pickups.where(PRICEABLE)
+    rejections = dated_lots(lots).where(IS_REJECTED).selectExpr(*TRUCK_DAY, "true AS rejection")
+    routes = OrderedGroups(dated_pickups(priceable), TRUCK_DAY).with_totals(
+        stack([_silver_stops(priceable, producers), rejections.distinct()]),
+        route_km=F.sum("km"),
+        route_litres=F.sum("litres"),
+        rejected=F.max("rejection"),
+    )
+    served = (
+        routes.where("id_cooperado IS NOT NULL")
+        .withColumn("own_km", F.expr("route_km * litres / route_litres"))
+        .groupBy("id_cooperado", "id_veiculo")
+        .agg(
+            F.expr("sum(litres) AS litres"),
+            F.expr("sum(own_km) AS km"),
+            F.expr("sum(IF(rejected, own_km, 0)) AS lost_km"),
+        )
     )
     return (
-        skew_join(stops, rates, TRUCK_DAY)
+        with_truck_specs(served, vehicles)
+        .where("custo_fixo_km > 0")
         .groupBy("id_cooperado")
         .agg(
             F.expr("sum(litres) AS litres"),
-            F.expr("sum(litres * rate) AS freight_rs"),
-            F.expr("sum(IF(rejected, litres * rate, 0)) AS lost_freight_rs"),
+            F.expr("sum(km * custo_fixo_km) AS freight_rs"),
+            F.expr("sum(lost_km * custo_fixo_km) AS lost_freight_rs"),
         )
         .withColumn("cost_per_litre_rs", F.expr("freight_rs / litres"))
     )

@@ -7,11 +7,11 @@ from milkrun.domain import CONTAMINATION
 from milkrun.operators.graph import connected_components, hop_counts
 from milkrun.operators.joins import not_null, skew_join
 from milkrun.plans.truck_days import (
-    DELIVERY,
     IS_REJECTED,
     TRUCK_DAY,
     dated_pickups,
-    with_rejection,
+    ride_calendar,
+    spoiled_rides,
 )
 from milkrun.sources.scratch import materialize
 
@@ -84,24 +84,27 @@ def exposure(pickups: DataFrame, lots: DataFrame, reason: str = CONTAMINATION) -
     return hop_counts(links, sources).toDF("week_start", "id_cooperado", "hops")
 
 
-def _candidate_pairs(rides: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Pairs that may share two rejected truck-days, as the `light` and the `heavy` rider.
+def _candidate_pairs(calendar: DataFrame) -> DataFrame:
+    """Pairs that may share two rejected truck-days. `light` is the one with the shorter calendar.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Of two shared truck-days, the
     less crowded one is not the most crowded of either producer. So each producer's most crowded
-    truck-day is left out here and no pair is lost, and a truck-day on which everybody rode is
-    never paired with itself.
+    truck-day can be left out without losing a pair, and a truck-day on which everybody rode
+    proposes no pairs at all.
     """
-    spoiled = rides.where("rejected").drop("rejected")
-    crowds = spoiled.groupBy(TRUCK_DAY).agg(F.expr("count(*) AS riders"))
-    ranked = skew_join(spoiled, crowds, TRUCK_DAY).withColumn(
+    spoiled = spoiled_rides(calendar)
+    crowds = spoiled.groupBy(TRUCK_DAY).agg(F.expr("count(*) AS riders")).where("riders > 1")
+    shared = skew_join(spoiled, crowds, TRUCK_DAY).withColumn(
         "crowding", F.struct("riders", *TRUCK_DAY)
     )
-    worst = ranked.groupBy("id_cooperado").agg(F.expr("max(crowding) AS worst"))
+    worst = shared.groupBy("id_cooperado").agg(F.expr("max(crowding) AS worst"))
+    tallies = calendar.groupBy("id_cooperado").agg(
+        F.expr("count(*) AS entries"), F.expr("sum(bit_count(spoiled)) AS rejections")
+    )
     prefix = materialize(
-        skew_join(ranked, worst.join(tallies, "id_cooperado"), "id_cooperado")
-        .where("crowding < worst AND riders > 1")
-        .selectExpr(*TRUCK_DAY, "struct(rides, id_cooperado AS id, rejections) AS rider")
+        skew_join(shared, worst.join(tallies, "id_cooperado"), "id_cooperado")
+        .where("crowding < worst")
+        .selectExpr(*TRUCK_DAY, "struct(entries, id_cooperado AS id, rejections) AS rider")
     )
     light, heavy = (prefix.withColumnRenamed("rider", side) for side in ("light", "heavy"))
     met = skew_join(light, heavy, TRUCK_DAY).where("light < heavy")
@@ -116,21 +119,21 @@ def _candidate_pairs(rides: DataFrame, tallies: DataFrame) -> DataFrame:
 def co_rejected_pairs(pickups: DataFrame, lots: DataFrame) -> DataFrame:
     """Pairs of producers who shared at least two rejected truck-days, and how they fare apart.
 
-    A candidate pair is checked by walking the truck-days of the producer that has fewer, so a
+    A candidate pair is checked by laying the shorter of its two calendars over the longer, so a
     collective account's long history is looked up but never copied per partner.
     """
-    riding = dated_pickups(pickups).where(not_null(*DELIVERY)).select(DELIVERY).distinct()
-    rides = materialize(with_rejection(riding, lots))
-    tallies = rides.groupBy("id_cooperado").agg(
-        F.expr("count(*) AS rides"), F.expr("count_if(rejected) AS rejections")
-    )
-    pairs = _candidate_pairs(rides, tallies)
-    walked = skew_join(rides.withColumnRenamed("id_cooperado", "light"), pairs, "light")
-    partners = rides.selectExpr("id_cooperado AS heavy", *TRUCK_DAY)
+    calendar = materialize(ride_calendar(pickups, lots))
+    pairs = _candidate_pairs(calendar)
+    truck_month = ["id_veiculo", "month"]
+    shorter = skew_join(calendar.withColumnRenamed("id_cooperado", "light"), pairs, "light")
+    longer = calendar.selectExpr("id_cooperado AS heavy", *truck_month, "rode AS partner_rode")
     return (
-        skew_join(walked, partners, ["heavy", *TRUCK_DAY], "left_semi")
+        skew_join(shorter, longer, ["heavy", *truck_month])
         .groupBy(pairs.columns)
-        .agg(F.expr("count(*) AS shared_truck_days"), F.expr("count_if(rejected) AS shared_rejected"))
+        .agg(
+            F.expr("sum(bit_count(rode & partner_rode)) AS shared_truck_days"),
+            F.expr("sum(bit_count(spoiled & partner_rode)) AS shared_rejected"),
+        )
         .where("shared_rejected >= 2")
         .selectExpr(
             "least(light, heavy) AS producer_a",

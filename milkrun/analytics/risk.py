@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milkrun.functions.calendar import day_set
 from milkrun.functions.numeric import round_to
 from milkrun.operators.joins import matching, not_null, skew_join
 from milkrun.plans.silver import as_silver
@@ -12,6 +11,7 @@ from milkrun.plans.truck_days import (
     TRUCK_DAY,
     dated_lots,
     dated_pickups,
+    ride_calendar,
     with_rejection,
 )
 from milkrun.quality.municipalities import with_default_state
@@ -32,12 +32,9 @@ def _litres_at_risk(pickups: DataFrame, lots: DataFrame, period: str) -> DataFra
 def rejection_rates(pickups: DataFrame, lots: DataFrame, producers: DataFrame) -> DataFrame:
     """Per registered producer, the share of pickup days on which its milk was in a rejected lot."""
     days = (
-        with_rejection(dated_pickups(pickups), lots)
-        .groupBy("id_cooperado", F.trunc("data_operacao", "month"))
-        .agg(
-            day_set("data_operacao").alias("served"),
-            day_set("IF(rejected, data_operacao, NULL)").alias("spoiled"),
-        )
+        ride_calendar(pickups, lots)
+        .groupBy("id_cooperado", "month")
+        .agg(F.expr("bit_or(rode) AS served"), F.expr("bit_or(spoiled) AS spoiled"))
         .groupBy("id_cooperado")
         .agg(
             F.expr("sum(bit_count(served)) AS pickup_days"),

@@ -28,3 +28,9 @@ def day_set(day: str) -> Column:
     exact count of distinct days as cheap to pre-aggregate, store and update as a sum.
     """
     return F.expr(f"coalesce(bit_or(shiftleft(1, dayofmonth({day}) - 1)), 0)")
+
+
+def each_day(month: str, days: str) -> Column:
+    """Explode a `day_set` back into dates, given the first day of its month."""
+    offsets = f"filter(sequence(0, 30), offset -> getbit({days}, offset) = 1)"
+    return F.expr(f"explode(transform({offsets}, offset -> date_add({month}, offset)))")

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.domain import APPROVED, REJECTED, TARGET_PH
-from milkrun.operators.joins import not_null, skew_join
+from milkrun.domain import TARGET_PH
+from milkrun.operators.joins import skew_join
 from milkrun.operators.least_squares import ridge
 from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.truck_days import (
     DELIVERY,
-    IS_REJECTED,
     TRUCK_DAY,
     dated_lots,
     dated_pickups,
     deliveries,
+    ride_calendar,
+    spoiled_rides,
 )
 from milkrun.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ from milkrun.sources.scratch import materialize
 def _reassign_blame(suspects: DataFrame, loads: OrderedGroups, chances: DataFrame) -> DataFrame:
     members = skew_join(suspects, chances, "id_cooperado")
     return (
-        loads.with_total(members, F.product(F.expr("1 - chance")), "all_clean")
+        loads.with_totals(members, all_clean=F.product(F.expr("1 - chance")))
         .groupBy("id_cooperado", "loads")
         .agg(F.expr("sum(least(chance / (1 - all_clean), 1)) / loads AS chance"))
     )
@@ -36,21 +37,13 @@ def spoil_probabilities(
     maximisation starts every producer at `prior`, shares each rejection among the members by
     their current chances, and takes a producer's mean blame as its new chance.
     """
-    verdicts = (
-        dated_lots(lots)
-        .where(F.col("status_lote").isin(APPROVED, REJECTED))
-        .groupBy(TRUCK_DAY)
-        .agg(F.expr(f"bool_or({IS_REJECTED}) AS rejected"))
-    )
-    riding = dated_pickups(pickups).where(not_null(*DELIVERY)).select(DELIVERY).distinct()
-    rides = materialize(skew_join(riding, verdicts, TRUCK_DAY))
-    tallies = materialize(
-        rides.groupBy("id_cooperado").agg(
-            F.expr("count(*) AS loads"), F.expr("count_if(rejected) AS rejected_loads")
-        )
+    calendar = materialize(ride_calendar(pickups, lots).where("judged != 0"))
+    tallies = calendar.groupBy("id_cooperado").agg(
+        F.expr("sum(bit_count(judged)) AS loads"),
+        F.expr("sum(bit_count(spoiled)) AS rejected_loads"),
     )
     # Approved loads blame nobody, so the iterations see only the few rejected ones.
-    rejected = rides.where("rejected").drop("rejected")
+    rejected = spoiled_rides(calendar)
     loads = OrderedGroups(rejected, TRUCK_DAY)
     chances = tallies.select("id_cooperado", "loads", F.lit(prior).alias("chance"))
     with loads.cached(rejected) as suspects:

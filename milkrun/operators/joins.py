@@ -27,8 +27,9 @@ def skew_join(
 
     Nothing is forced: Spark broadcasts a side that it finds small, and otherwise shuffles and
     lets adaptive execution split the oversized partitions. Spark declines to split a join that
-    shares its shuffle with an aggregate before or after it, which is the usual case here. So the
-    sides are compared on `greatest(key, key)`: the same value, but a partitioning of its own.
+    shares its shuffle with an aggregate before or after it, which is the usual case here. So
+    `greatest(key, key)` is compared with `least(key, key)`: the same values, but each side gets a
+    shuffle of its own. Only a `left` that was itself just joined on these keys keeps its layout.
     """
     keys = _as_list(on)
     if not nulls_match:
@@ -38,7 +39,7 @@ def skew_join(
     renamed = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(
-        f"greatest({key}, {key}) {equals} greatest({other}, {other})"
+        f"greatest({key}, {key}) {equals} least({other}, {other})"
         for key, other in renamed.items()
     )
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)

@@ -20,9 +20,8 @@ _VECTORS = ("scale", "coefficient", "residual", "step", "direction", "direction_
 def _multiply(matrix: DataFrame, rows: OrderedGroups, state: DataFrame, column: str) -> DataFrame:
     """Add `image`, the product (AᵀA + I)·step, without ever forming AᵀA."""
     cells = skew_join(matrix, state.select(column, "step"), column)
-    pulls = rows.with_total(cells, F.expr("sum(value * step)"), "fitted").selectExpr(
-        column, "value * fitted AS image"
-    )
+    fitted = rows.with_totals(cells, fitted=F.expr("sum(value * step)"))
+    pulls = fitted.selectExpr(column, "value * fitted AS image")
     return (
         stack([state.selectExpr("*", "step AS image"), pulls])
         .groupBy(column)

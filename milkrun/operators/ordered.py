@@ -5,6 +5,7 @@ they get it. Hot groups are cut into ordered ranges that are worked on separatel
 stitched together, with the same result.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -39,17 +40,20 @@ class OrderedGroups:
         settings = sized_by.sparkSession.conf
         self._keys = list(keys)
         self._limit = int(settings.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-        self._hot = self._find_hot(sized_by, int(settings.get("spark.sql.shuffle.partitions")))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        self._hot = self._find_hot(sized_by, partitions)
+        # Counted in rows, because identical rows compress too well for Spark's byte-based sizing.
+        self._ranges = min(partitions, math.ceil(2 * sum(self._hot.values()) / self._limit))
 
-    def _find_hot(self, rows: DataFrame, partitions: int) -> list[int]:
-        """Key hashes of the largest oversized groups, at most one per shuffle partition.
+    def _find_hot(self, rows: DataFrame, partitions: int) -> dict[int, float]:
+        """Estimated sizes, by key hash, of the largest oversized groups: one per partition at most.
 
         Any group beyond those is smaller than an average partition, so it delays nothing.
         """
         rate = min(1.0, _SIGHTINGS / self._limit)
         sightings = rows.select(F.xxhash64(*self._keys).alias("key")).sample(rate, seed=0)
-        oversized = sightings.groupBy("key").count().where(f"count > {self._limit * rate}")
-        return [row.key for row in oversized.orderBy(F.desc("count")).take(partitions)]
+        sizes = sightings.groupBy("key").agg(F.expr(f"count(*) / {rate}D AS size"))
+        return dict(sizes.where(f"size > {self._limit}").orderBy(F.desc("size")).take(partitions))
 
     def _by_size(
         self,
@@ -59,7 +63,7 @@ class OrderedGroups:
     ) -> DataFrame:
         if not self._hot:
             return ordinary(rows)
-        is_hot = F.xxhash64(*self._keys).isin(self._hot)
+        is_hot = F.xxhash64(*self._keys).isin(*self._hot)
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
     def _sums_per_group(self, rows: DataFrame, order: Order, amount: Column) -> DataFrame:
@@ -74,7 +78,7 @@ class OrderedGroups:
         # ranges are written down because both of their uses must see the same boundaries.
         ranges = materialize(
             rows.withColumn("_range", F.spark_partition_id())
-            .repartitionByRange(*self._keys, *order, "_range")
+            .repartitionByRange(self._ranges, *self._keys, *order, "_range")
             .withColumn("_range", F.spark_partition_id())
         )
         piece = [*self._keys, "_range"]
@@ -102,16 +106,20 @@ class OrderedGroups:
             lambda part: self._sums_per_range(part, order, amount),
         )
 
-    def with_total(self, rows: DataFrame, aggregate: Column, name: str) -> DataFrame:
-        """Add to each row an aggregate over its whole group."""
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add to each row some aggregates over its whole group."""
+
+        def in_window(part: DataFrame) -> DataFrame:
+            group = Window.partitionBy(*self._keys)
+            return part.withColumns({name: total.over(group) for name, total in aggregates.items()})
 
         def joined_back(part: DataFrame) -> DataFrame:
-            totals = part.groupBy(self._keys).agg(aggregate.alias(name))
+            named = [total.alias(name) for name, total in aggregates.items()]
             # One row per hot group, of which there are at most as many as shuffle partitions.
-            return skew_join(part, F.broadcast(totals), self._keys, nulls_match=True)
+            totals = F.broadcast(part.groupBy(self._keys).agg(*named))
+            return skew_join(part, totals, self._keys, nulls_match=True)
 
-        in_window = aggregate.over(Window.partitionBy(*self._keys))
-        return self._by_size(rows, lambda part: part.withColumn(name, in_window), joined_back)
+        return self._by_size(rows, in_window, joined_back)
 
     @contextmanager
     def cached(self, rows: DataFrame) -> Iterator[DataFrame]:

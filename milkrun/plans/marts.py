@@ -13,7 +13,7 @@ from milkrun.functions.calendar import day_set
 from milkrun.functions.numeric import round_to
 from milkrun.operators.joins import matching, skew_join
 from milkrun.plans.silver import as_silver, fill_failed_sensors
-from milkrun.plans.truck_days import IS_REJECTED, TRUCK_DAY, dated_lots, dated_pickups
+from milkrun.plans.truck_days import IS_REJECTED, MONTH, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.sources.warehouse import Warehouse
 
 SUPPLIER_MART = "gold_kpi_fornecedor"
@@ -22,7 +22,6 @@ LOGISTICS_MART = "gold_kpi_logistica"
 FARM = ["nome_fazenda", "municipio"]
 TRUCK = ["placa", "capacidade_carga_l"]
 
-_MONTH = "trunc(data_operacao, 'month') AS month"
 _TRUCK_AMOUNTS = ("stops", "km", "litres", "failed_sensors")
 
 # The measure that ranks each mart, and the columns that break its ties.
@@ -57,7 +56,7 @@ def producer_months(silver: DataFrame, lots: DataFrame) -> DataFrame:
     at_risk = "coalesce(rejected * litres, IF(rejected = lots, NULL, 0D))"
     return (
         skew_join(dated_pickups(silver), _eventful_verdicts(lots), TRUCK_DAY, "left")
-        .selectExpr("*", _MONTH)
+        .selectExpr("*", MONTH)
         .groupBy(*summary, "lots", "rejected", *delivery)
         .agg(day_set("data_operacao").alias("days"), F.expr("sum(volume_coletado_l) AS litres"))
         .groupBy(summary)
@@ -120,7 +119,7 @@ def supplier_kpis(months: DataFrame, producers: DataFrame) -> DataFrame:
 def _driven_per_month(silver: DataFrame, *keys: str) -> DataFrame:
     return (
         dated_pickups(silver.where("id_veiculo IS NOT NULL"))
-        .groupBy(*keys, F.expr(_MONTH))
+        .groupBy(*keys, F.expr(MONTH))
         .agg(
             day_set("data_operacao").alias("days"),
             F.expr("count(id_coleta) AS stops"),

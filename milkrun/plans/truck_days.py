@@ -7,11 +7,13 @@ No key links a pickup to a lot. A truck unloads once a day, so they meet on the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.domain import REJECTED
+from milkrun.domain import APPROVED, REJECTED
+from milkrun.functions.calendar import day_set, each_day
 from milkrun.operators.joins import flag_matching, skew_join
 
 TRUCK_DAY = ["id_veiculo", "data_operacao"]
 DELIVERY = ["id_cooperado", *TRUCK_DAY]
+MONTH = "trunc(data_operacao, 'month') AS month"
 
 # Only this exact spelling of the verdict counts as a rejection.
 IS_REJECTED = f"status_lote = '{REJECTED}'"
@@ -41,6 +43,39 @@ def with_rejection(rows: DataFrame, lots: DataFrame) -> DataFrame:
     return flag_matching(rows, dated_lots(lots).where(IS_REJECTED), TRUCK_DAY, "rejected")
 
 
+def ride_calendar(pickups: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per producer, truck and month, three day sets: `rode`, and of those `judged` and `spoiled`.
+
+    A day is judged if the truck had a lot that was approved or rejected, and spoiled if it had a
+    rejected one. The calendar is a tenth the size of the pickups, and only it meets the lots.
+    """
+    has_verdict = f"status_lote IN ('{APPROVED}', '{REJECTED}')"
+    verdicts = (
+        dated_lots(lots)
+        .where(has_verdict)
+        .groupBy("id_veiculo", F.expr(MONTH))
+        .agg(
+            day_set("data_operacao").alias("judged"),
+            day_set(f"IF({IS_REJECTED}, data_operacao, NULL)").alias("spoiled"),
+        )
+    )
+    rides = (
+        dated_pickups(pickups.where("id_cooperado IS NOT NULL"))
+        .groupBy("id_cooperado", "id_veiculo", F.expr(MONTH))
+        .agg(day_set("data_operacao").alias("rode"))
+    )
+    return skew_join(rides, verdicts, ["id_veiculo", "month"], "left").withColumns(
+        {days: F.expr(f"rode & coalesce({days}, 0)") for days in ("judged", "spoiled")}
+    )
+
+
+def spoiled_rides(calendar: DataFrame) -> DataFrame:
+    """One row per producer and rejected truck-day of a `ride_calendar`."""
+    return calendar.where("spoiled != 0").select(
+        "id_cooperado", "id_veiculo", each_day("month", "spoiled").alias("data_operacao")
+    )
+
+
 def truck_specs(vehicles: DataFrame) -> DataFrame:
     """One row per truck. Where the register disagrees with itself, the greatest value stands."""
     return vehicles.groupBy("id_veiculo").agg(

@@ -3,17 +3,20 @@
 Rules only report; they never change a table. A null passes every rule that is not about nulls.
 """
 
+import operator
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import wall_clock
-from milkrun.operators.joins import flag_matching, not_matching, not_null, skew_join, stack
+from milkrun.operators.joins import not_matching, not_null, skew_join, stack
 
 Tables = Mapping[str, DataFrame]
 
@@ -27,12 +30,16 @@ class Rule(ABC):
     name: str
 
     @abstractmethod
-    def flag(self, rows: DataFrame, tables: Tables, flag: str) -> DataFrame:
-        """Add a boolean column that is true where a row of the table breaks the rule."""
+    def broken(self) -> Column:
+        """True where a row, joined with the rule's `lookup`, breaks it; else false or null."""
+
+    def lookup(self, tables: Tables) -> DataFrame | None:
+        """What the rule must know from beyond the row: a unique key, then one column."""
+        return None
 
     def violations(self, tables: Tables) -> DataFrame:
-        """The rows that break the rule."""
-        return self.flag(tables[self.table], tables, "_broken").where("_broken").drop("_broken")
+        """The rows that break the rule, with the column that it looked up."""
+        return _with_lookups(tables, self.table, [self]).where(self.broken())
 
     def failures(self, tables: Tables) -> DataFrame:
         """Rows whose `count` adds up to the number of violations."""
@@ -49,19 +56,18 @@ class Check(Rule):
     breaks: Callable[[Column], Column]
 
     def broken(self) -> Column:
-        """True where the rule is broken; false or null elsewhere."""
         return self.breaks(F.col(self.column))
 
-    def flag(self, rows: DataFrame, tables: Tables, flag: str) -> DataFrame:
-        return rows.withColumn(flag, self.broken())
-
 
 @dataclass(frozen=True)
 class Unique(Rule):
     """No two rows share a value. All the rows that share one fail."""
 
-    def flag(self, rows: DataFrame, tables: Tables, flag: str) -> DataFrame:
-        return flag_matching(rows, self.failures(tables), self.column, flag)
+    def broken(self) -> Column:
+        return F.expr(f"_shared_{self.column} IS NOT NULL")
+
+    def lookup(self, tables: Tables) -> DataFrame:
+        return self.failures(tables).selectExpr(self.column, f"true AS _shared_{self.column}")
 
     def failures(self, tables: Tables) -> DataFrame:
         return self._rows_per_value(tables).where("count > 1")
@@ -73,9 +79,16 @@ class ForeignKey(Rule):
 
     parent: str
 
-    def flag(self, rows: DataFrame, tables: Tables, flag: str) -> DataFrame:
-        looked_up = flag_matching(rows, tables[self.parent], self.column, flag)
-        return looked_up.withColumn(flag, F.expr(f"{not_null(self.column)} AND NOT {flag}"))
+    @property
+    def _found(self) -> str:
+        return f"_{self.column}_in_{self.parent}"
+
+    def broken(self) -> Column:
+        return F.expr(f"{self.column} IS NOT NULL AND {self._found} IS NULL")
+
+    def lookup(self, tables: Tables) -> DataFrame:
+        values = tables[self.parent].select(self.column).distinct()
+        return values.withColumn(self._found, F.lit(True))
 
     def failures(self, tables: Tables) -> DataFrame:
         return not_matching(self._rows_per_value(tables), tables[self.parent], self.column)
@@ -83,23 +96,17 @@ class ForeignKey(Rule):
 
 @dataclass(frozen=True)
 class AtMost(Rule):
-    """Each value is at most the greatest `limit` that the table `parent` has for the row's `key`."""
+    """Each value is at most the greatest `limit` that the table `parent` has for its `key`."""
 
     parent: str
     key: str
     limit: str
 
-    def _with_limit(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        limits = tables[self.parent].groupBy(self.key).agg(F.max(self.limit).alias(self.limit))
-        return skew_join(rows, limits, self.key, "left")
-
-    def flag(self, rows: DataFrame, tables: Tables, flag: str) -> DataFrame:
-        exceeded = F.expr(f"{self.column} > {self.limit}")
-        return self._with_limit(rows, tables).withColumn(flag, exceeded).drop(self.limit)
+    def broken(self) -> Column:
+        return F.expr(f"{self.column} > {self.limit}")
 
-    def violations(self, tables: Tables) -> DataFrame:
-        """The rows that break the rule, each with the limit that it exceeds."""
-        return self._with_limit(tables[self.table], tables).where(f"{self.column} > {self.limit}")
+    def lookup(self, tables: Tables) -> DataFrame:
+        return tables[self.parent].groupBy(self.key).agg(F.max(self.limit).alias(self.limit))
 
 
 def required(table: str, column: str) -> Check:
@@ -141,20 +148,31 @@ def _by_table(rules: Iterable[Rule]) -> dict[str, list[Rule]]:
     return grouped
 
 
+def _with_lookups(tables: Tables, table: str, rules: Iterable[Rule]) -> DataFrame:
+    """A table with what its rules look up. Lookups on one key are merged and joined to it once."""
+    per_key: dict[str, DataFrame] = {}
+    for rule in dict.fromkeys(rules):
+        if (lookup := rule.lookup(tables)) is not None:
+            key = lookup.columns[0]
+            per_key[key] = per_key[key].join(lookup, key, "full") if key in per_key else lookup
+    rows = tables[table]
+    for key, lookup in per_key.items():
+        rows = skew_join(rows, lookup, key, "left")
+    return rows
+
+
 def flag_rules(tables: Tables, table: str, labels: Mapping[str, Iterable[Rule]]) -> DataFrame:
     """A table with one boolean column per label, true where the row breaks any of its rules.
 
     Rules on other tables are ignored. Rows are neither lost nor multiplied.
     """
-    rows = tables[table]
-    verdicts = []
-    for label, rules in labels.items():
-        flags = ["false"]
-        for rule in _by_table(rules)[table]:
-            flags.append(f"_{label}_{len(flags)}")
-            rows = rule.flag(rows, tables, flags[-1])
-        verdicts.append(f"({' OR '.join(flags)}) AS {label}")
-    return rows.selectExpr(*tables[table].columns, *verdicts)
+    own = {label: _by_table(rules)[table] for label, rules in labels.items()}
+    flags = [
+        reduce(operator.or_, (rule.broken() for rule in rules), F.lit(False)).alias(label)
+        for label, rules in own.items()
+    ]
+    looked_up = _with_lookups(tables, table, chain.from_iterable(own.values()))
+    return looked_up.select(*tables[table].columns, *flags)
 
 
 def with_reasons(tables: Tables, table: str, labels: Mapping[str, Iterable[Rule]]) -> DataFrame:

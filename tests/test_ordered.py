@@ -60,7 +60,7 @@ def test_group_total(rows):
     groups = OrderedGroups(rows, ["key"])
 
     with groups.cached(rows) as kept:
-        found = tuples(groups.with_total(kept, F.count("*"), "size"))
+        found = tuples(groups.with_totals(kept, size=F.count("*")))
 
     assert found == [(*row, SIZES[row[0]]) for row in ROWS]
     assert not kept.is_cached
