@@ -30,7 +30,7 @@ def _regular_trucks(pickups: DataFrame, one_in: int) -> DataFrame:
         .where(F.col("place") <= one_in)
         .join(totals, "id_cooperado")
         .groupBy("id_cooperado")
-        .agg(F.expr(f"collect_list(id_veiculo) FILTER (WHERE visits * {one_in} >= total) AS trucks"))
+        .agg(F.expr(f"collect_list(IF(visits * {one_in} >= total, id_veiculo, NULL)) AS trucks"))
     )
 
 
@@ -58,7 +58,8 @@ def independent_networks(pickups: DataFrame, one_in: int = 5) -> DataFrame:
             F.expr("count(*) AS fleet"),
         )
     )
-    return skew_join(producers, skew_join(trucks, networks, "component"), "node", "left").selectExpr(
+    network_of_truck = skew_join(trucks, networks, "component")
+    return skew_join(producers, network_of_truck, "node", "left").selectExpr(
         "id_cooperado",
         "coalesce(lowest, id_cooperado) AS network_id",
         "coalesce(producers, 1) AS network_producers",

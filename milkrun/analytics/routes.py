@@ -29,7 +29,7 @@ _NO_TRUCK = -1
 
 
 def _load_in_turn(litres: list[float], tanks: dict[int, float]) -> list[int]:
-    """First-fit decreasing: each truck in turn takes the largest deliveries that it has room for."""
+    """First-fit decreasing: each truck in turn takes the largest deliveries that still fit."""
     plan = [_NO_TRUCK] * len(litres)
     waiting = list(range(len(litres)))
     for truck, room in tanks.items():

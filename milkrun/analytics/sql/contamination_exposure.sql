@@ -1,7 +1,8 @@
 -- Per week, the least number of shared trucks from a contaminated lot to each producer.
 -- Each step carries along the trucks reached so far, and a week ends when it reaches no new one.
 WITH RECURSIVE touches AS (
-    SELECT DISTINCT date_trunc('week', data_hora_coleta)::DATE AS week_start, id_cooperado, id_veiculo
+    SELECT DISTINCT
+        date_trunc('week', data_hora_coleta)::DATE AS week_start, id_cooperado, id_veiculo
     FROM fact_coleta
     WHERE id_cooperado IS NOT NULL AND id_veiculo IS NOT NULL AND data_hora_coleta IS NOT NULL
 ),

@@ -3,7 +3,8 @@ WITH averaged AS (
     SELECT
         *,
         temperatura_c AS reading,
-        if(id_veiculo IS NULL OR data_hora_coleta IS NULL, NULL, avg(temperatura_c) OVER w) AS recent
+        if(id_veiculo IS NULL OR data_hora_coleta IS NULL, NULL, avg(temperatura_c) OVER w)
+            AS recent
     FROM fact_coleta
     WINDOW w AS (
         PARTITION BY id_veiculo, data_hora_coleta IS NULL

@@ -38,6 +38,6 @@ SELECT
     tank AS capacidade_carga_l,
     active_days,
     p95_load_l,
-    list_min([size FOR size IN [5000, 10000, 15000] IF size >= p95_load_l])::BIGINT AS fitting_tank_l,
+    list_min([n FOR n IN [5000, 10000, 15000] IF n >= p95_load_l])::BIGINT AS fitting_tank_l,
     coalesce(['smaller', 'keep', 'larger'][2 + sign(fitting_tank_l - tank)], 'split') AS advice
 FROM peaks

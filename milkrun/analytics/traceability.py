@@ -68,7 +68,10 @@ def loss_by_reason(
     loads = (
         as_silver(spoiled, producers, "volume_coletado_l", "distancia_percorrida_km")
         .groupBy(TRUCK_DAY)
-        .agg(F.expr("sum(volume_coletado_l) AS litres"), F.expr("sum(distancia_percorrida_km) AS km"))
+        .agg(
+            F.expr("sum(volume_coletado_l) AS litres"),
+            F.expr("sum(distancia_percorrida_km) AS km"),
+        )
     )
     verdicts = rejected.groupBy("motivo_rejeicao", *TRUCK_DAY).agg(F.expr("count(*) AS lots"))
     return (

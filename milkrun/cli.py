@@ -110,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     refresh = command(_refresh, "raw_dir", "out_dir")
-    refresh.add_argument("--through", choices=LAYERS, default="gold", help="the last layer to build")
+    refresh.add_argument("--through", choices=LAYERS, default="gold", help="last layer to build")
     refresh.add_argument("--infer", action="store_true", help="take column types from the data")
     refresh.add_argument(
         "--no-line-breaks",

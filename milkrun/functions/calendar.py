@@ -13,7 +13,8 @@ def wall_clock(moment: date | datetime) -> Column:
 
 def hour_start(time: str) -> Column:
     """The start of the clock hour. `date_trunc` would pass through the session's zone."""
-    return F.expr(f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))")
+    midnight = f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"
+    return F.expr(f"{midnight} + make_dt_interval(0, hour({time}))")
 
 
 def elapsed_seconds(time: str) -> Column:

@@ -37,7 +37,7 @@ class Draws:
     def amount(self, tag: str, low: float, high: Column | float, places: int) -> Column:
         """A uniform number with `places` decimals from `low` to `high`, inclusive."""
         scale = 10**places
-        top = F.round(high * scale).cast("long") if isinstance(high, Column) else round(high * scale)
+        top = F.rint(F.lit(high) * scale).cast("long")
         return self.integer(tag, round(low * scale), top) / scale
 
     def in_either_band(

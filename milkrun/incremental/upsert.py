@@ -113,7 +113,8 @@ def _newer_than_stored(load: Load, target: Target, feed: DataFrame) -> DataFrame
 def _set_aside(load: Load, target: Target, feed: DataFrame) -> None:
     load.declare(target.quarantine, feed.schema)
     nameless = feed.where(f"{target.key} IS NULL")
-    load.append(target.quarantine, not_matching(nameless, load.read(target.quarantine), "id_evento"))
+    unseen = not_matching(nameless, load.read(target.quarantine), "id_evento")
+    load.append(target.quarantine, unseen)
 
 
 def upsert(load: Load, target: Target, feed: DataFrame) -> Applied:

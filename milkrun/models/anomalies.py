@@ -58,8 +58,8 @@ def _departure(name: str, aspect: Aspect) -> str:
         quartiles = f"{name}_{axis}"
         gaps.append(f"pow({coordinate} - {quartiles}[1], 2)")
         variances.append(f"pow(({quartiles}[2] - {quartiles}[0]) / {_IQR_IN_SIGMAS}, 2)")
-    variance = f"greatest({' + '.join(variances)}, {aspect.min_spread**2}D) * (1 + {_DOUBT} / history)"
-    return f"sqrt(({' + '.join(gaps)}) / ({variance}))"
+    variance = f"greatest({' + '.join(variances)}, {aspect.min_spread**2}D)"
+    return f"sqrt(({' + '.join(gaps)}) / ({variance} * (1 + {_DOUBT} / history)))"
 
 
 def score(pickups: DataFrame, habits: DataFrame, threshold: float = 6.0) -> DataFrame:

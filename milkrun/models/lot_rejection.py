@@ -97,7 +97,7 @@ def truck_day_features(
     # Single precision hides the noise that the order of summation leaves in the last digits.
     return materialize(
         with_truck_specs(loads, vehicles)
-        .withColumn("filled", F.expr("IF(capacidade_carga_l > 0, litres / capacidade_carga_l, NULL)"))
+        .withColumn("filled", F.expr("try_divide(litres, greatest(capacidade_carga_l, 0))"))
         .selectExpr(
             *TRUCK_DAY,
             "stops",

@@ -9,6 +9,7 @@ from milkrun.plans import marts, raw, silver
 from milkrun.plans.gate import run_gated_refresh
 from milkrun.plans.refresh import run_refresh
 from milkrun.schemas import PICKUPS, PRODUCERS, RAW_TABLES, columns_of
+from milkrun.session import spread
 from milkrun.sources.csv_files import export_verified, write_csv_tables
 from milkrun.sources.extract import Extract
 from milkrun.sources.scratch import output_folder, temporary_folder
@@ -17,7 +18,8 @@ from milkrun.sources.warehouse import Warehouse
 
 def _stage_as_csv(spark: SparkSession, data_dir: str) -> str:
     raw_dir = temporary_folder(spark)
-    write_csv_tables(spark, Extract(spark, data_dir).tables(*RAW_TABLES), raw_dir)
+    extract = Extract(spark, data_dir)
+    write_csv_tables(spark, {table: spread(extract.table(table)) for table in RAW_TABLES}, raw_dir)
     return raw_dir
 
 
@@ -41,7 +43,7 @@ def raw_load_inferred(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def raw_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load archived pickup lines with the declared types, setting malformed ones aside."""
-    lines = Extract(spark, data_dir).pickup_lines
+    lines = spread(Extract(spark, data_dir).pickup_lines)
     loaded, malformed = raw.load_pickup_lines(Warehouse(spark, out_dir), lines)
     return loaded.unionByName(malformed).select("id_linha", "parse_status", *columns_of(PICKUPS))
 

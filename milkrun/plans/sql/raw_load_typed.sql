@@ -21,10 +21,12 @@ judged AS (
                 FOR f IN fields[2:3]
             ]) THEN 'bad_value'
             WHEN fields[4] IS NOT NULL AND (
-                fields[4] NOT SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+                fields[4] NOT SIMILAR TO
+                    '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
                 OR try_cast(fields[4] AS TIMESTAMP) IS NULL
             ) THEN 'bad_value'
-            WHEN list_bool_or([f NOT SIMILAR TO '-?(\d+\.?\d*|\.\d+)' FOR f IN fields[5:7]]) THEN 'bad_value'
+            WHEN list_bool_or([f NOT SIMILAR TO '-?(\d+\.?\d*|\.\d+)' FOR f IN fields[5:7]])
+                THEN 'bad_value'
             ELSE 'ok'
         END AS parse_status
     FROM split

@@ -53,9 +53,8 @@ def suggest(producers: DataFrame, municipalities: DataFrame, max_edits: int = 2)
         .withColumn("typed", fold("municipio"))
         .withColumn("letters", F.length("typed"))
     )
-    candidates = _listed_by_folded_name(municipalities).selectExpr(
-        "*", f"explode(sequence(length(folded) - {max_edits}, length(folded) + {max_edits})) letters"
-    )
+    lengths = F.explode(F.sequence(F.length("folded") - max_edits, F.length("folded") + max_edits))
+    candidates = _listed_by_folded_name(municipalities).withColumn("letters", lengths)
     nearest = "min(struct(edits, listed_municipio)) FILTER (WHERE edits >= 0) AS nearest"
     return (
         skew_join(spellings, candidates, "letters", "left")

@@ -20,7 +20,12 @@ WITH keyed (table_name, key_name, key_value, whole) AS (
         dense_rank() OVER (ORDER BY t)
     FROM fact_processamento t
 )
-SELECT table_name, key_name, key_value, count(*) AS row_count, count(DISTINCT whole) AS distinct_rows
+SELECT
+    table_name,
+    key_name,
+    key_value,
+    count(*) AS row_count,
+    count(DISTINCT whole) AS distinct_rows
 FROM keyed
 WHERE key_value IS NOT NULL
 GROUP BY ALL

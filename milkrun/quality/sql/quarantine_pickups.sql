@@ -5,13 +5,15 @@ WITH judged AS (
         concat_ws(
             ',',
             if(distancia_percorrida_km <= 0, 'bad_distance', NULL),
-            if(id_coleta NOT SIMILAR TO '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}', 'bad_id', NULL),
+            if(id_coleta NOT SIMILAR TO '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}',
+                'bad_id', NULL),
             if(volume_coletado_l <= 0, 'bad_volume', NULL),
             if(count(id_coleta) OVER (PARTITION BY id_coleta) > 1, 'duplicate_id', NULL),
             if(data_hora_coleta > TIMESTAMP '2025-04-01', 'future_time', NULL),
             if(id_coleta IS NULL OR id_cooperado IS NULL
                 OR id_veiculo IS NULL OR data_hora_coleta IS NULL
-                OR volume_coletado_l IS NULL OR distancia_percorrida_km IS NULL, 'missing_value', NULL),
+                OR volume_coletado_l IS NULL OR distancia_percorrida_km IS NULL,
+                'missing_value', NULL),
             if(volume_coletado_l > (
                 SELECT max(capacidade_carga_l) FROM dim_veiculo d WHERE d.id_veiculo = t.id_veiculo
             ), 'over_capacity', NULL),

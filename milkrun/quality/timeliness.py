@@ -20,12 +20,13 @@ def freshness(feeds: Tables, as_of: datetime, max_age_hours: float = 24) -> Data
     A same-day feed is stale unless it has delivered a row about that day. Any other feed is stale
     if its last delivery is more than `max_age_hours` old. A silent feed is stale.
     """
-    age_hours = "double(CAST(as_of - last_received AS DECIMAL(20, 6))) / 3600"
+    hours = "double(CAST(as_of - last_received AS DECIMAL(20, 6))) / 3600 AS age_hours"
+    today = f"DATE '{as_of.date()}'"
+    has_today, is_recent = f"newest_day = {today}", f"age_hours <= {max_age_hours}"
 
     def of_feed(name: str, feed: DataFrame) -> DataFrame:
         day = _BUSINESS_DAY.get(name, "CAST(NULL AS DATE)")
-        today = f"DATE '{as_of.date()}'"
-        fresh = f"newest_day = {today}" if name in _BUSINESS_DAY else f"age_hours <= {max_age_hours}"
+        fresh = has_today if name in _BUSINESS_DAY else is_recent
         return (
             feed.where(F.col("recebido_em") <= wall_clock(as_of))
             .selectExpr(
@@ -33,9 +34,7 @@ def freshness(feeds: Tables, as_of: datetime, max_age_hours: float = 24) -> Data
                 f"max({day}) FILTER (WHERE {day} <= {today}) AS newest_day",
             )
             .withColumn("as_of", wall_clock(as_of))
-            .selectExpr(
-                f"'{name}' AS table_name", "last_received", f"{age_hours} AS age_hours", "newest_day"
-            )
+            .selectExpr(f"'{name}' AS table_name", "last_received", hours, "newest_day")
             .withColumn("stale", F.expr(f"({fresh}) IS NOT TRUE"))
         )
 

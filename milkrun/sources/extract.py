@@ -52,7 +52,8 @@ class Extract:
         return self._locate(name) is not None
 
     def _locate(self, name: str) -> str | None:
-        return next(filter(self._folder.has, (f"{name}.parquet", f"raw_{name}", f"{name}.csv")), None)
+        forms = (f"{name}.parquet", f"raw_{name}", f"{name}.csv")
+        return next(filter(self._folder.has, forms), None)
 
     def _read(self, name: str, parquet_reader: DataFrameReader) -> DataFrame:
         entry = self._locate(name)

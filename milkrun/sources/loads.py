@@ -97,7 +97,8 @@ class Load(Version):
             placed = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
             writer = placed.write.partitionBy("part").option("partitionOverwriteMode", "static")
             writer.mode("overwrite").parquet(path)
-            written = [name.removeprefix("part=") for name in Folder(self.spark, path).names("part=*")]
+            folders = Folder(self.spark, path).names("part=*")
+            written = [folder.removeprefix("part=") for folder in folders]
         for name in written:
             self._tables[table]["parts"].setdefault(name, []).append(self.number)
         return written

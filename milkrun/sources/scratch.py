@@ -30,14 +30,6 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return str(chosen) if chosen else f"{shared_root(spark)}/milkrun-out-{uuid.uuid4().hex}"
 
 
-def unused_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Like `output_folder`, for a job that would double its rows if it found earlier output."""
-    folder = output_folder(spark, chosen)
-    if Folder(spark, folder).count("*"):
-        raise FileExistsError(f"{folder} is not empty")
-    return folder
-
-
 def temporary_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the application ends."""
     return Folder(spark, shared_root(spark)).make_temporary("milkrun-work")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from milkrun.session import concurrently
-from milkrun.sources.replay import split_by_time
-from milkrun.sources.scratch import temporary_folder
+from milkrun.sources.files import Journal
+from milkrun.sources.replay import cut_at, time_cuts
 
 Started = StreamingQuery | Sequence[StreamingQuery]
 
@@ -32,20 +32,43 @@ def drain(started: Started) -> None:
             query.stop()
 
 
-def backfill(start: Callable[..., Started], *histories: History, waves: int) -> None:
+def run_waves(
+    journal: Journal, waves: int, land: Callable[[int], None], start: Callable[[], Started]
+) -> None:
+    """Land each wave, and start the job from its checkpoint to take it in, as on a schedule.
+
+    The journal notes the waves that have landed whole. A run that stopped goes on with the next
+    one, which `land` must replace if it is half there, and the job never sees half a wave.
+    """
+    if len(journal) >= waves:
+        drain(start())
+    for wave in range(len(journal), waves):
+        land(wave)
+        journal.write(wave, {})
+        drain(start())
+
+
+def backfill(folder: str, start: Callable[..., Started], *histories: History, waves: int) -> None:
     """Feed histories to a job in `waves`, oldest first. `start` takes one stream per history.
 
-    Each wave lands in a watched folder, and the job is started from its checkpoint to take it
-    in, just as on a schedule. A wave is a micro-batch, so `waves` also bounds a batch's size.
+    The waves land under `folder`. Each is one micro-batch, so their number bounds a batch's size.
     """
     spark = histories[0].rows.sparkSession
-    inboxes = [temporary_folder(spark) for _ in histories]
-    streams = [
-        spark.readStream.schema(history.rows.schema).parquet(inbox)
-        for history, inbox in zip(histories, inboxes, strict=True)
-    ]
-    portions = [split_by_time(*history, waves) for history in histories]
-    for wave in zip(*portions, strict=True):
-        landings = zip(wave, inboxes, strict=True)
-        concurrently(spark, [partial(rows.write.parquet, inbox, "append") for rows, inbox in landings])
-        drain(start(*streams))
+    plan = Journal(spark, f"{folder}/_cuts")
+    if not len(plan):
+        cuts = concurrently(spark, [partial(time_cuts, *history, waves) for history in histories])
+        plan.write(0, {"cuts": cuts})
+    portions, streams = {}, []
+    for history, cuts in zip(histories, plan.read(0)["cuts"], strict=True):
+        inbox = f"{folder}/inbox/{len(portions)}"
+        portions[inbox] = cut_at(*history, cuts)
+        streams.append(spark.readStream.schema(history.rows.schema).parquet(f"{inbox}/*"))
+
+    def land(wave: int) -> None:
+        writes = [
+            partial(rows[wave].write.parquet, f"{inbox}/{wave}", "overwrite")
+            for inbox, rows in portions.items()
+        ]
+        concurrently(spark, writes)
+
+    run_waves(Journal(spark, f"{folder}/_waves"), len(cuts) + 1, land, partial(start, *streams))

@@ -25,16 +25,16 @@ _RESTORED_FOLDER = "restored"
 _RESTORED_NAME = f"/{_RESTORED_FOLDER}=x([0-9A-F]*)/[^/]*$"
 
 
-def restore_files(lines: DataFrame, inbox: str) -> None:
-    """Land archived lines in `inbox`, one file per `arquivo`. A very large one lands in parts."""
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Fill `folder` with one file per `arquivo` of archived lines; a very large one in parts."""
     (
         lines.withColumn(_RESTORED_FOLDER, F.expr("concat('x', hex(arquivo))"))
         .hint("rebalance", _RESTORED_FOLDER)
         .sortWithinPartitions(_RESTORED_FOLDER, "id_linha")
         .select(_RESTORED_FOLDER, "linha")
         .write.partitionBy(_RESTORED_FOLDER)
-        .mode("append")
-        .text(inbox)
+        .mode("overwrite")
+        .text(folder)
     )
 
 

@@ -101,9 +101,10 @@ def start_pickups_at_risk(
     executor state for ever, a hot truck-day in one task. Here the waiting rows lie in Parquet by
     date, and a micro-batch reads back only the dates that it mentions.
     """
+    rejections = dated_lots(lots).where(IS_REJECTED)
     sides = [
         dated_pickups(pickups).selectExpr(*TRUCK_DAY, *_PICKUP_SIDE, "true AS is_pickup"),
-        dated_lots(lots).where(IS_REJECTED).selectExpr(*TRUCK_DAY, *_LOT_SIDE, "false AS is_pickup"),
+        rejections.selectExpr(*TRUCK_DAY, *_LOT_SIDE, "false AS is_pickup"),
     ]
     return load_into(store, stack(sides).where(not_null(*TRUCK_DAY)), _pair_new_arrivals, every)
 

@@ -1,24 +1,26 @@
 """The streaming jobs, each backfilled from an extract in `data_dir`.
 
 The stored rows arrive in `waves`, with a restart from the checkpoint for each, and the job's
-table is returned once they are drained. Output goes to `out_dir`, which must be new, or to a new
-folder under `spark.checkpoint.dir`.
+table is returned once they are drained. Output goes to `out_dir`, or to a new folder under
+`spark.checkpoint.dir`. Run again on the same folder, a backfill carries on where it stopped.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milkrun.plans import silver
 from milkrun.plans.marts import LOGISTICS_MART
 from milkrun.sources.extract import Extract
+from milkrun.sources.files import Journal
 from milkrun.sources.loads import LoadStore
-from milkrun.sources.scratch import temporary_folder, unused_folder
 from milkrun.sources.warehouse import Warehouse
 from milkrun.streaming import feed, ingest, pickups
-from milkrun.streaming.backfill import History, backfill, drain
+from milkrun.streaming.backfill import History, Started, backfill, run_waves
 
 WAVES = 3
+FILE_WAVES = 2
 
 
 def _pickups(data: Extract) -> History:
@@ -37,9 +39,9 @@ def stream_silver_pickups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Cleanse pickups in micro-batches, and report how many were discarded."""
-    data, warehouse = Extract(spark, data_dir), Warehouse(spark, unused_folder(spark, out_dir))
+    data, warehouse = Extract(spark, data_dir), Warehouse(spark, out_dir)
     start = partial(pickups.start_silver, warehouse, producers=data.producers)
-    backfill(start, _pickups(data), waves=waves)
+    backfill(warehouse.folder, start, _pickups(data), waves=waves)
     stored = warehouse.read(silver.SILVER_PICKUPS, silver.fill_failed_sensors(data.pickups).schema)
     warehouse.report("silver_counts", **silver.reconcile(data.pickups.count(), stored.count()))
     return stored
@@ -49,8 +51,9 @@ def stream_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Raise alerts for rejected lots and temperature excursions as they arrive."""
-    data, warehouse = Extract(spark, data_dir), Warehouse(spark, unused_folder(spark, out_dir))
-    backfill(partial(pickups.start_alerts, warehouse), _pickups(data), _lots(data), waves=waves)
+    data, warehouse = Extract(spark, data_dir), Warehouse(spark, out_dir)
+    start = partial(pickups.start_alerts, warehouse)
+    backfill(warehouse.folder, start, _pickups(data), _lots(data), waves=waves)
     return warehouse.read(pickups.ALERTS, pickups.alerts(data.pickups, data.lots).schema)
 
 
@@ -58,9 +61,9 @@ def stream_pickups_at_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Name each pickup that rode in a rejected lot, whichever of the two arrives first."""
-    data, store = Extract(spark, data_dir), LoadStore(spark, unused_folder(spark, out_dir))
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     start = partial(pickups.start_pickups_at_risk, store)
-    backfill(start, _pickups(data), _lots(data), waves=waves)
+    backfill(store.folder, start, _pickups(data), _lots(data), waves=waves)
     return store.read(pickups.PICKUPS_AT_RISK)
 
 
@@ -68,9 +71,10 @@ def stream_logistics_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Keep the fleet mart current from the pickup stream."""
-    data, store = Extract(spark, data_dir), LoadStore(spark, unused_folder(spark, out_dir))
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     registers = {"producers": data.producers, "vehicles": data.vehicles}
-    backfill(partial(pickups.start_logistics_mart, store, **registers), _pickups(data), waves=waves)
+    start = partial(pickups.start_logistics_mart, store, **registers)
+    backfill(store.folder, start, _pickups(data), waves=waves)
     return store.read(LOGISTICS_MART)
 
 
@@ -78,9 +82,9 @@ def stream_daily_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Keep daily litres per producer and truck, each id once, with very late rows set aside."""
-    data, store = Extract(spark, data_dir), LoadStore(spark, unused_folder(spark, out_dir))
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     start = partial(feed.start_daily_volume, store, producers=data.producers)
-    backfill(start, _feed(data), waves=waves)
+    backfill(store.folder, start, _feed(data), waves=waves)
     return store.read(feed.DAILY_VOLUME)
 
 
@@ -88,9 +92,9 @@ def stream_corrected_truck_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Keep each truck's daily load current while later feed rows correct earlier ones."""
-    data, store = Extract(spark, data_dir), LoadStore(spark, unused_folder(spark, out_dir))
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     start = partial(feed.start_truck_loads, store, vehicles=data.vehicles)
-    backfill(start, _feed(data), waves=waves)
+    backfill(store.folder, start, _feed(data), waves=waves)
     return store.read(feed.TRUCK_LOADS)
 
 
@@ -98,20 +102,24 @@ def stream_contract_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Count the live feed's contract failures hour by hour."""
-    data, store = Extract(spark, data_dir), LoadStore(spark, unused_folder(spark, out_dir))
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     registers = {"producers": data.producers, "vehicles": data.vehicles}
-    backfill(partial(feed.start_contract_monitor, store, **registers), _feed(data), waves=waves)
+    start = partial(feed.start_contract_monitor, store, **registers)
+    backfill(store.folder, start, _feed(data), waves=waves)
     return store.read(feed.HOURLY_FAULTS)
 
 
-def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = 2
-) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the archived pickup files to a watched folder, ingest them, and show the ledger."""
-    data, store = Extract(spark, data_dir), LoadStore(spark, unused_folder(spark, out_dir))
-    inbox = temporary_folder(spark)
-    archive = data.pickup_lines.selectExpr("*", f"pmod(xxhash64(arquivo), {waves}) AS wave")
-    for wave in range(waves):
-        ingest.restore_files(archive.where(archive.wave == wave), inbox)
-        drain(ingest.start_ingest(store, ingest.watch_lines(spark, inbox, line_end="\n")))
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
+    inbox = f"{store.folder}/inbox"
+    wave_of_file = F.pmod(F.xxhash64("arquivo"), F.lit(FILE_WAVES))
+
+    def land(wave: int) -> None:
+        ingest.restore_files(data.pickup_lines.where(wave_of_file == wave), f"{inbox}/{wave}")
+
+    def start() -> Started:
+        return ingest.start_ingest(store, ingest.watch_lines(spark, inbox, line_end="\n"))
+
+    run_waves(Journal(spark, f"{store.folder}/_waves"), FILE_WAVES, land, start)
     return store.read(ingest.LEDGER)

@@ -104,6 +104,7 @@ def lots_for_pickups(pickups: DataFrame, seed: int) -> DataFrame:
     reason = F.when(unsound, domain.ACIDITY).when(
         draws.chance("other rejection", OTHER_REJECTION_RATE), draws.choice("reason", OTHER_REASONS)
     )
+    status = F.when(reason.isNull(), domain.APPROVED).otherwise(domain.REJECTED)
     return (
         dated_pickups(pickups)
         .where(not_null(*TRUCK_DAY))
@@ -114,7 +115,7 @@ def lots_for_pickups(pickups: DataFrame, seed: int) -> DataFrame:
             "id_veiculo",
             F.expr("data_operacao AS data_recebimento"),
             ph.alias("acidez_ph"),
-            F.when(reason.isNull(), domain.APPROVED).otherwise(domain.REJECTED).alias("status_lote"),
+            status.alias("status_lote"),
             reason.alias("motivo_rejeicao"),
             "pickups",
         )

@@ -6,7 +6,6 @@ text included, is made up for the tests.
 """
 
 import random
-import unicodedata
 from datetime import date, datetime, timedelta
 
 from milkrun import schemas
@@ -15,7 +14,7 @@ from tests.rows import uuid
 BIG = 2**62 + 1
 FARMS = [1] * 12 + [*range(2, 22), -3, BIG, BIG + 1, 777]
 TRUCKS = [1] * 5 + [*range(2, 9), BIG, BIG + 1, 777]
-DAYS = [date(2025, 1, 26) + timedelta(days=n) for n in (0, 1, 2, 5, 6, 7, 8, 29, 30, 33, 34, 42, 52)]
+DAYS = [date(2025, 1, 26) + timedelta(n) for n in (0, 1, 2, 5, 6, 7, 8, 29, 30, 33, 34, 42, 52)]
 ODD_DAYS = [date(1969, 12, 31), date(2025, 4, 1), date(2035, 2, 11)]
 # 02:30 on 2025-03-09 does not exist in the zone that the tests' session uses.
 TIMES = ["00:00", "00:05", "02:30", "06:00", "06:10", "06:10:00.000001", "23:55", "23:59:59.999999"]
@@ -23,11 +22,11 @@ VOLUMES = [100.0, 100.0, 250.5, 999.99, 1200.25, 2500.0, 5000.0, 5000.01, 16000.
 READINGS = [None, None, None, 1.9, -99.9, 2.0, 3.3, 4.0, 6.0, 6.1, 7.0, 9.5, 85.0]
 
 TOWNS = ["Arcos", "Arcas", "Pompéu", "Pompeu", "Córrego d'Anta", "Luz"]
-TYPED_TOWNS = [*TOWNS, " ARCOS ", unicodedata.normalize("NFD", "Pompéu"), "Arcis", "Lz", "", "Longe"]
+TYPED_TOWNS = [*TOWNS, " ARCOS ", "Pompe\u0301u", "Arcis", "Lz", "", "Longe"]
 NAMES = ["Boa Vista", "Boa Vista", "boa vista", ' a, "b" \\', "two\nlines", "cr\r\nlf", " ", "🐄"]
 PLATES = ["AAA1A11", "AAA1A11", "BBB2B22", "CCC3C33", "ABC1234", "abc1d23", "DDD4D44\n"]
 STATUSES = ["Aprovado"] * 4 + ["Rejeitado"] * 4 + ["rejeitado", "Rejeitado ", "Em análise"]
-REASONS = [None] * 4 + ["Acidez", "Acidez", "Temperatura", "Contaminação", "acidez", " ", "É" * 3000]
+REASONS = [None] * 4 + ["Acidez"] * 2 + ["Temperatura", "Contaminação", "acidez", " ", "É" * 3000]
 
 HEADER = ",".join(schemas.columns_of(schemas.PICKUPS))
 LINES = [

@@ -104,7 +104,10 @@ def test_learned_temperatures_beat_the_constant(spark, medium_dir, tmp_path):
     predicted = queries.temperature_fill_model(spark, medium_dir, tmp_path)
 
     reading, guess = np.array([row[3:] for row in tuples(predicted) if row[3] is not None]).T
-    errors = {"model_error_c": abs(reading - guess).mean(), "constant_error_c": abs(reading - 4).mean()}
+    errors = {
+        "model_error_c": abs(reading - guess).mean(),
+        "constant_error_c": abs(reading - 4).mean(),
+    }
     assert errors["model_error_c"] < 0.8 * errors["constant_error_c"]
     reported = figures(spark, tmp_path / "temperature_quality")
     assert reported == pytest.approx({"readings": len(reading), **errors})

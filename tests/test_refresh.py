@@ -34,7 +34,8 @@ def files_in(folder) -> set:
 
 
 def assert_marts_are_current(spark, out):
-    for name, rows in ((marts.SUPPLIER_MART, SUPPLIER_ROWS), (marts.LOGISTICS_MART, LOGISTICS_ROWS)):
+    expected = {marts.SUPPLIER_MART: SUPPLIER_ROWS, marts.LOGISTICS_MART: LOGISTICS_ROWS}
+    for name, rows in expected.items():
         for path in (out / name, out / f"exports/{name}.parquet"):
             assert tuples(spark.read.parquet(str(path))) == sorted(rows)
 

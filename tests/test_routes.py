@@ -1,7 +1,5 @@
 """A consolidation plan carries all the milk, overfills nothing and saves trucks and freight."""
 
-import pytest
-
 from milkrun.analytics import queries, routes
 from milkrun.sources.extract import Extract
 from tests.compare import assert_same_rows, run_sql
@@ -48,7 +46,7 @@ def test_half_empty_trucks_of_one_town_merge_onto_the_cheaper(spark, tmp_path):
         tmp_path,
         dim_cooperado=[producer(1), producer(2), producer(3, town="Luz"), producer(4, town="Luz")],
         dim_veiculo=[vehicle(1, cost=6.0), vehicle(2, cost=3.0), vehicle(3, cost=8.0)],
-        fact_coleta=[pickup(farm=farm, truck=truck, litres=litres) for farm, truck, litres in loads],
+        fact_coleta=[pickup(farm=farm, truck=truck, litres=load) for farm, truck, load in loads],
     )
 
     plan = queries.route_consolidation_plan(spark, data)
@@ -82,7 +80,8 @@ def test_the_plan_saves_trucks_and_freight_on_the_sample(spark, medium_dir):
 
     assert_sound(plan, medium_dir)
     trucks, freight, left_behind = plan.selectExpr(
-        "count(DISTINCT planned_id_veiculo, data_operacao) / count(DISTINCT id_veiculo, data_operacao)",
+        "count(DISTINCT planned_id_veiculo, data_operacao)"
+        " / count(DISTINCT id_veiculo, data_operacao)",
         "sum(planned_freight_rs) / sum(freight_rs)",
         "sum(IF(action = 'extra_trip', litres, 0)) / sum(litres)",
     ).first()

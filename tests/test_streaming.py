@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from milkrun.catalog import plain_sql
 from milkrun.plans.marts import LOGISTICS_MART
 from milkrun.plans.silver import SILVER_PICKUPS
 from milkrun.schemas import LOTS, PICKUP_FEED, PICKUPS, PRODUCERS, SCHEMAS, VEHICLES
@@ -15,6 +16,7 @@ from milkrun.sources.loads import LoadStore
 from milkrun.sources.warehouse import Warehouse
 from milkrun.streaming import feed, ingest, pickups, queries
 from milkrun.streaming.backfill import drain
+from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import HEADER
 from tests.rows import arrow_table, fed, lot, on, pickup, producer, tuples, vehicle
 
@@ -168,8 +170,20 @@ def test_each_landed_file_is_ingested_once_even_with_an_old_timestamp(spark, sto
     ]
 
 
-def test_a_backfill_refuses_a_folder_in_which_it_would_double_rows(spark, odd_dir, tmp_path):
-    (tmp_path / "alerts").mkdir()
+@pytest.mark.parametrize("job", [queries.stream_alerts, queries.stream_csv_ingest])
+def test_a_stopped_backfill_carries_on_and_a_finished_one_adds_nothing(
+    spark, odd_dir, tmp_path, monkeypatch, job
+):
+    write = Journal.write
+
+    def die_as_the_second_wave_lands(journal, number, record):
+        if number == 1 and not record:
+            raise ConnectionError("made-up outage")
+        write(journal, number, record)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Journal, "write", die_as_the_second_wave_lands)
+        job(spark, odd_dir, tmp_path)
 
-    with pytest.raises(FileExistsError):
-        queries.stream_alerts(spark, odd_dir, tmp_path)
+    for _ in range(2):
+        assert_same_rows(job(spark, odd_dir, tmp_path).toArrow(), run_sql(odd_dir, plain_sql(job)))
