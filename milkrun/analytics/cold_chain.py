@@ -11,6 +11,7 @@ from milkrun.domain import (
     MIN_TEMPERATURE_C,
     TEMPERATURE,
 )
+from milkrun.functions.numeric import rate_at_least
 from milkrun.operators.joins import not_null, skew_join, stack
 from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.truck_days import IS_REJECTED, TRUCK_DAY, dated_lots, dated_pickups
@@ -108,6 +109,43 @@ def episodes(pickups: DataFrame, min_length: int = 3) -> DataFrame:
     )
 
 
+def workshop_list(pickups: DataFrame, tolerated: float = 0.05) -> DataFrame:
+    """Per truck, how often its milk was too warm or its sensor silent, and what to service.
+
+    A part is due when even the low end of its fault rate is above `tolerated`, so a truck with a
+    handful of unlucky stops is not called in.
+    """
+    return (
+        pickups.where("id_veiculo IS NOT NULL")
+        .groupBy("id_veiculo")
+        .agg(
+            F.expr("count(*) AS stops"),
+            F.expr(f"count_if(temperatura_c > {MAX_TEMPERATURE_C}) AS warm_readings"),
+            F.expr("count_if(temperatura_c IS NULL) AS missing_readings"),
+        )
+        .withColumn("warm_rate_low", rate_at_least("warm_readings", "stops - missing_readings"))
+        .withColumn("missing_rate_low", rate_at_least("missing_readings", "stops"))
+        .withColumn("service_refrigeration", F.col("warm_rate_low") > tolerated)
+        .withColumn("service_sensor", F.col("missing_rate_low") > tolerated)
+    )
+
+
+def long_waits(pickups: DataFrame, max_days: int = 3) -> DataFrame:
+    """Each time that a farm went more than `max_days` between two pickup days.
+
+    The window runs over one row per producer and day, so its size is bounded by the calendar.
+    """
+    visits = Window.partitionBy("id_cooperado").orderBy("data_operacao")
+    return (
+        dated_pickups(pickups.where(not_null("id_cooperado", "data_hora_coleta")))
+        .groupBy("id_cooperado", "data_operacao")
+        .agg(F.expr("sum(volume_coletado_l) AS litres"), F.expr("max(temperatura_c) AS peak_c"))
+        .withColumn("previous_day", F.lag("data_operacao").over(visits))
+        .withColumn("days_waited", F.datediff("data_operacao", "previous_day"))
+        .where(F.col("days_waited") > max_days)
+    )
+
+
 def rejections_by_peak(pickups: DataFrame, lots: DataFrame) -> DataFrame:
     """Lot verdicts by the warmest reading on the truck-day, rounded up to a whole degree."""
     peaks = (

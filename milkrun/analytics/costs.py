@@ -6,8 +6,12 @@ Every window here runs over at most one row per truck and day, so the calendar b
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milkrun.incremental.upsert import append_unseen
 from milkrun.operators.joins import not_null, skew_join, stack
 from milkrun.plans.truck_days import TRUCK_DAY, dated_pickups, truck_specs
+from milkrun.sources.loads import LoadStore
+
+AUDIT = "vehicle_cost_audit"
 
 
 def _costs(snapshots: DataFrame) -> DataFrame:
@@ -21,6 +25,7 @@ def _costs(snapshots: DataFrame) -> DataFrame:
 
 def _cost_events(snapshots: DataFrame) -> DataFrame:
     """Every copy at which a truck was `added`, `changed` or `removed`, or first `listed`."""
+    # This window has no partitions because it sees one row per copy of the register.
     dates = Window.orderBy("data_snapshot")
     calendar = (
         snapshots.select("data_snapshot")
@@ -58,6 +63,13 @@ def cost_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def audit(store: LoadStore, snapshots: DataFrame) -> DataFrame:
+    """Record the changes not yet audited, and return all. Entries outlive purged copies."""
+    with store.load() as load:
+        append_unseen(load, AUDIT, cost_changes(snapshots), ["data_snapshot", "id_veiculo"])
+    return store.read(AUDIT)
+
+
 def cost_periods(snapshots: DataFrame) -> DataFrame:
     """The periods in which a truck was listed at one cost. `valid_to` is exclusive."""
     next_event = F.lead("data_snapshot").over(

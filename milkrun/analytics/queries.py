@@ -16,6 +16,7 @@ from milkrun.analytics import (
     volumes,
 )
 from milkrun.sources.extract import Extract
+from milkrun.sources.loads import LoadStore
 from milkrun.sources.warehouse import Warehouse
 
 
@@ -101,6 +102,16 @@ def cold_chain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cold_chain.episodes(Extract(spark, data_dir).pickups)
 
 
+def truck_workshop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the trucks whose refrigeration or sensor fails too often for it to be chance."""
+    return cold_chain.workshop_list(Extract(spark, data_dir).pickups)
+
+
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the times that a farm's milk waited more than three days for a truck."""
+    return cold_chain.long_waits(Extract(spark, data_dir).pickups)
+
+
 def rejection_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how rejections rise with the warmest reading on the route."""
     data = Extract(spark, data_dir)
@@ -148,9 +159,8 @@ def route_consolidation_savings(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def vehicle_cost_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every change to a truck's cost per km between copies of the register."""
-    changes = costs.cost_changes(Extract(spark, data_dir).vehicle_snapshots)
-    return Warehouse(spark, out_dir).replace("vehicle_cost_audit", changes)
+    """Add each change to a truck's cost per km to an audit table that only ever grows."""
+    return costs.audit(LoadStore(spark, out_dir), Extract(spark, data_dir).vehicle_snapshots)
 
 
 def vehicle_cost_history(

@@ -13,3 +13,10 @@ def round_to(value: Column | str, places: int) -> Column:
     scale = 10.0**places
     value = F.expr(value) if isinstance(value, str) else value
     return F.round(value * scale) / scale
+
+
+def rate_at_least(hits: str, trials: str, z: float = 1.96) -> Column:
+    """The low end of the Wilson interval for a rate, by default at 95%; 0 without hits."""
+    k, n = f"double({hits})", f"double({trials})"
+    spread = f"{z}D * sqrt({k} * (1 - {k} / {n}) + {z * z / 4}D)"
+    return F.expr(f"IF({k} = 0, 0, ({k} + {z * z / 2}D - {spread}) / ({n} + {z * z}D))")

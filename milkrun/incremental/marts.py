@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from milkrun.incremental.upsert import LOT_TABLE, PICKUP_TABLE, seed, upsert
-from milkrun.operators.joins import matching, not_matching
+from milkrun.operators.joins import matching, not_matching, skew_join
 from milkrun.plans import marts
 from milkrun.plans.truck_days import TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.schemas import LOTS, PICKUPS
@@ -71,8 +71,8 @@ def _rework(
     if not months:
         return
     owners = load.replace(f"{mart.name}_reworked", touched.select(mart.owner).distinct())
-    pickups = matching(_read_months(load, PICKUPS, months), owners, mart.owner)
-    kept = not_matching(load.read(mart.summaries, months), owners, mart.owner)
+    pickups = skew_join(_read_months(load, PICKUPS, months), owners, mart.owner, "left_semi")
+    kept = skew_join(load.read(mart.summaries, months), owners, mart.owner, "left_anti")
     summaries = kept.unionByName(summarise(pickups, months))
     load.replace_parts(mart.summaries, months, summaries, SUMMARY_PART)
     republish(load, mart, register, owners)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.operators.joins import flag_matching, matching, not_matching, not_null, skew_join
+from milkrun.operators.joins import flag_matching, matching, not_null, skew_join
 from milkrun.schemas import FEED_ORDER, LOTS, PICKUPS, PRODUCERS, columns_of
 from milkrun.session import concurrently
 from milkrun.sources.loads import UNPARTITIONED, Load, LoadStore, by_day
@@ -81,11 +81,12 @@ def replace_rows(load: Load, target: Target, changes: DataFrame) -> Applied:
     per_part = changes.withColumn("_part", F.explode("_parts")).drop("_parts")
     staged, parts = load.stage(target.table, per_part, "_part")
     arrivals = staged.where(f"_part = {target.part}").drop("_part")
-    before = load.read(target.table, parts)
+    before, changed_ids = load.read(target.table, parts), arrivals.select(target.key)
     if parts:
-        after = not_matching(before, arrivals, target.key).unionByName(arrivals)
-        load.replace_parts(target.table, parts, after, target.part)
-    return Applied(parts, matching(before, arrivals, target.key).unionByName(arrivals))
+        kept = skew_join(before, changed_ids, target.key, "left_anti")
+        load.replace_parts(target.table, parts, kept.unionByName(arrivals), target.part)
+    replaced = skew_join(before, changed_ids, target.key, "left_semi")
+    return Applied(parts, replaced.unionByName(arrivals))
 
 
 def _newer_than_stored(load: Load, target: Target, feed: DataFrame) -> DataFrame:
@@ -110,20 +111,20 @@ def _newer_than_stored(load: Load, target: Target, feed: DataFrame) -> DataFrame
     )
 
 
-def _set_aside(load: Load, target: Target, feed: DataFrame) -> None:
-    load.declare(target.quarantine, feed.schema)
-    nameless = feed.where(f"{target.key} IS NULL")
-    unseen = not_matching(nameless, load.read(target.quarantine), "id_evento")
-    load.append(target.quarantine, unseen)
+def append_unseen(load: Load, table: str, rows: DataFrame, key: str | list[str]) -> None:
+    """Append the rows whose key a table does not hold yet, so that a repeat adds nothing."""
+    load.declare(table, rows.schema)
+    load.append(table, rows.join(load.read(table), key, "left_anti").select(rows.columns))
 
 
 def upsert(load: Load, target: Target, feed: DataFrame) -> Applied:
     """Apply feed rows to a stored table, and put those without an id in quarantine."""
+    nameless = feed.where(f"{target.key} IS NULL")
     applied, _ = concurrently(
         load.spark,
         [
             lambda: replace_rows(load, target, _newer_than_stored(load, target, feed)),
-            lambda: _set_aside(load, target, feed),
+            lambda: append_unseen(load, target.quarantine, nameless, "id_evento"),
         ],
     )
     return applied

@@ -1,5 +1,7 @@
 """Which farms spoil lots, as opposed to merely sharing a truck with one that does."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from milkrun.plans.truck_days import (
     ride_calendar,
     spoiled_rides,
 )
-from milkrun.sources.scratch import materialize
+from milkrun.sources.scratch import alternating_folders, materialize
 
 
 def _reassign_blame(suspects: DataFrame, loads: OrderedGroups, chances: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def spoil_probabilities(
     loads = OrderedGroups(rejected, TRUCK_DAY)
     chances = tallies.select("id_cooperado", "loads", F.lit(prior).alias("chance"))
     with loads.cached(rejected) as suspects:
-        for _ in range(iterations):
-            chances = materialize(_reassign_blame(suspects, loads, chances))
+        for folder in islice(alternating_folders(pickups.sparkSession), iterations):
+            chances = folder.hold(_reassign_blame(suspects, loads, chances))
     return tallies.join(chances.drop("loads"), "id_cooperado", "left").selectExpr(
         *tallies.columns, "coalesce(chance, 0) AS spoil_probability"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from milkrun.operators.joins import skew_join, stack
 from milkrun.operators.ordered import OrderedGroups
-from milkrun.sources.scratch import materialize, materialize_measuring
+from milkrun.sources.scratch import alternating_folders, materialize
 
 _VECTORS = ("scale", "coefficient", "residual", "step", "direction", "direction_image")
 
@@ -69,10 +69,11 @@ def ridge(
         *(f"0D AS {name}" for name in ("coefficient", "direction", "direction_image")),
     )
     rows = OrderedGroups(entries, row)
+    folders = alternating_folders(entries.sparkSession)
     last_norm, length = math.inf, 1.0
     with rows.cached(entries.select(*row, column, "value")) as matrix:
         for _ in range(max_iterations):
-            state, sums = materialize_measuring(
+            state, sums = next(folders).hold_measuring(
                 _multiply(matrix, rows, state, column),
                 norm=F.expr("sum(residual * step)"),
                 curvature=F.expr("sum(image * step)"),

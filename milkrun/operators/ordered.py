@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milkrun.operators.joins import skew_join
+from milkrun.session import SHUFFLE_PARTITIONS, partitions_for
 from milkrun.sources.scratch import materialize
 
 HOT_GROUP_ROWS = "spark.milkrun.hotGroupRows"
@@ -40,7 +41,7 @@ class OrderedGroups:
         settings = sized_by.sparkSession.conf
         self._keys = list(keys)
         self._limit = int(settings.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        partitions = int(settings.get(SHUFFLE_PARTITIONS))
         self._hot = self._find_hot(sized_by, partitions)
         # Counted in rows, because identical rows compress too well for Spark's byte-based sizing.
         self._ranges = min(partitions, math.ceil(2 * sum(self._hot.values()) / self._limit))
@@ -123,12 +124,13 @@ class OrderedGroups:
 
     @contextmanager
     def cached(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Cache rows arranged by group, so that repeated windows over them need no shuffle.
+        """Cache stored rows arranged by group, so that repeated windows need no shuffle.
 
         Arranging would gather a hot group in one task, so with hot groups they stay as they are.
         """
         if not self._hot:
-            rows = rows.repartition(*self._keys).sortWithinPartitions(*self._keys)
+            grouped = rows.repartition(partitions_for(rows), *self._keys)
+            rows = grouped.sortWithinPartitions(*self._keys)
         try:
             yield rows.persist()
         finally:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import elapsed_seconds
 from milkrun.operators.joins import matching, not_null, skew_join, stack
+from milkrun.plans.truck_days import TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.quality.rules import Tables
 from milkrun.schemas import LOTS, RAW_TABLES, key_of
 from milkrun.sources.scratch import materialize
@@ -71,3 +72,41 @@ def double_entries(pickups: DataFrame, minutes: int = 10) -> DataFrame:
         .where(f"second_time - first_time <= INTERVAL {minutes} MINUTES")
         .drop("slot")
     )
+
+
+def double_counted_litres(pickups: DataFrame, lots: DataFrame, producers: DataFrame) -> DataFrame:
+    """For each producer whose milk the supplier mart counts more than once, the excess by cause.
+
+    `litres` counts each distinct pickup row once. Adding the excess from copied pickups, from
+    truck-days with several lots and from repeated register rows gives `mart_litres`. The register
+    is joined twice on the way to the mart, so its repeats count squared.
+    """
+    extra_lots = (
+        dated_lots(lots)
+        .groupBy(TRUCK_DAY)
+        .agg(F.expr("count(*) - 1 AS extra_lots"))
+        .where("extra_lots > 0")
+    )
+    register = producers.groupBy("id_cooperado").agg(F.expr("count(*) * count(*) AS factor"))
+    distinct = (
+        pickups.where(not_null("id_cooperado", "volume_coletado_l"))
+        .groupBy(pickups.columns)
+        .agg(F.expr("count(*) AS copies"))
+    )
+    joined = "(litres + from_copied_pickups_l + from_several_lots_l)"
+    return (
+        skew_join(dated_pickups(distinct), extra_lots, TRUCK_DAY, "left")
+        .fillna({"extra_lots": 0})
+        .groupBy("id_cooperado")
+        .agg(
+            F.expr("sum(volume_coletado_l) AS litres"),
+            F.expr("sum(volume_coletado_l * (copies - 1)) AS from_copied_pickups_l"),
+            F.expr("sum(volume_coletado_l * copies * extra_lots) AS from_several_lots_l"),
+            F.expr("bool_or(copies > 1 OR extra_lots > 0) AS repeated"),
+        )
+        .join(register, "id_cooperado")
+        .where("repeated OR factor > 1")
+        .withColumn("from_repeated_register_l", F.expr(f"{joined} * (factor - 1)"))
+        .withColumn("mart_litres", F.expr(f"{joined} * factor"))
+        .drop("repeated", "factor")
+    )

@@ -162,6 +162,12 @@ def double_entry_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.double_entries(Extract(spark, data_dir).pickups)
 
 
+def double_counted_litres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much, and why, repeated rows overstate each producer in the supplier mart."""
+    extract = Extract(spark, data_dir)
+    return duplicates.double_counted_litres(extract.pickups, extract.lots, extract.producers)
+
+
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: nulls, estimated distinct values and numeric spread."""
     return profile.profile_columns(Extract(spark, data_dir).tables(*RAW_TABLES))

@@ -1,4 +1,4 @@
-"""Session settings, and two ways to keep the cluster's cores busy."""
+"""Session settings, and ways to fit a job's parallelism to its data and its cluster."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; they only keep large or skewed runs fast.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,3 +49,25 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.hint("rebalance") if scan.rdd.getNumPartitions() < cores else scan
+
+
+def partitions_for(scan: DataFrame) -> int:
+    """How many partitions suit a stored table where adaptive execution cannot choose.
+
+    That is one per split of the table or per core, whichever is more, and never more than the
+    session's shuffle partitions.
+    """
+    spark = scan.sparkSession
+    wanted = max(scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like `spark` but for its shuffle partitions. `spark` itself is not changed."""
+    if partitions == int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        return spark
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, SHUFFLE_PARTITIONS: partitions}.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session

@@ -41,21 +41,20 @@ def csv_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV at `path`. Empty text is written like null."""
+def write_csv(rows: DataFrame, folder: str, table: str) -> None:
+    """Replace one table's CSV in `folder`. Empty text is written like null."""
     rows.write.mode("overwrite").options(
         **_DIALECT,
         emptyValue="",
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_PART,
-    ).csv(path)
+    ).csv(csv_path(folder, table))
 
 
 def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Replace each table's CSV in `folder`."""
-    writes = [partial(write_csv, rows, csv_path(folder, name)) for name, rows in tables.items()]
-    concurrently(spark, writes)
+    concurrently(spark, [partial(write_csv, rows, folder, name) for name, rows in tables.items()])
 
 
 def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
@@ -92,9 +91,7 @@ def read_csv_table(
 
 def _checksum(rows: DataFrame) -> Row:
     """The row count and an order-free digest of all values, taking empty text as null."""
-    values = [
-        f"nullif({name}, '')" if kind == "string" else name for name, kind in rows.dtypes
-    ]
+    values = [f"nullif({name}, '')" if kind == "string" else name for name, kind in rows.dtypes]
     digest = ", ".join(f"{value}, {value} IS NULL" for value in values)
     return rows.selectExpr(
         "count(*) AS row_count", f"sum(CAST(xxhash64({digest}) AS DECIMAL(28))) AS digest"
@@ -107,14 +104,13 @@ def export_verified(
     """Export source tables and return them read back. Fails if any value did not survive."""
 
     def export(name: str) -> DataFrame:
-        path = csv_path(folder, name)
+        rows = tables[name]
         _, expected = concurrently(
-            spark, [partial(write_csv, tables[name], path), partial(_checksum, tables[name])]
+            spark, [partial(write_csv, rows, folder, name), partial(_checksum, rows)]
         )
         restored = read_csv_table(spark, folder, name)
-        found = _checksum(restored)
-        if found != expected:
-            raise ValueError(f"{path} reads back as {found}, not {expected}")
+        if (found := _checksum(restored)) != expected:
+            raise ValueError(f"{csv_path(folder, name)} reads back as {found}, not {expected}")
         return restored
 
     restored = concurrently(spark, [partial(export, name) for name in tables])

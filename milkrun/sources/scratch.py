@@ -1,14 +1,19 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import functools
+import itertools
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from milkrun.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 @functools.cache
 def _local_root() -> str:
@@ -27,7 +32,11 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's output, or else a new shared one."""
-    return str(chosen) if chosen else f"{shared_root(spark)}/milkrun-out-{uuid.uuid4().hex}"
+    if chosen:
+        return str(chosen)
+    folder = f"{shared_root(spark)}/milkrun-out-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def temporary_folder(spark: SparkSession) -> str:
@@ -35,20 +44,41 @@ def temporary_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_root(spark)).make_temporary("milkrun-work")
 
 
+class WorkFolder:
+    """A temporary shared folder that holds one intermediate table at a time."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = temporary_folder(spark)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` in place of what was held, and return them read back."""
+        rows.write.mode("overwrite").parquet(self._path)
+        return self._spark.read.schema(rows.schema).parquet(self._path)
+
+    def hold_measuring(
+        self, rows: DataFrame, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `hold`, and take whole-table aggregates during the same pass."""
+        observation = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.hold(rows.observe(observation, *named)), observation.get
+
+
+def alternating_folders(spark: SparkSession) -> Iterator[WorkFolder]:
+    """Two work folders in turn, so that an iteration stores only its last two states."""
+    return itertools.cycle([WorkFolder(spark), WorkFolder(spark)])
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared Parquet and return them read back.
 
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer the
     true size, so later joins broadcast the table exactly when it is small.
     """
-    spark = rows.sparkSession
-    path = temporary_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return WorkFolder(rows.sparkSession).hold(rows)
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and take whole-table aggregates during the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return WorkFolder(rows.sparkSession).hold_measuring(rows, **measures)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from milkrun.session import concurrently
+from milkrun.session import concurrently, partitions_for, with_shuffle_partitions
 from milkrun.sources.files import Journal
 from milkrun.sources.replay import cut_at, time_cuts
 
@@ -58,11 +58,13 @@ def backfill(folder: str, start: Callable[..., Started], *histories: History, wa
     if not len(plan):
         cuts = concurrently(spark, [partial(time_cuts, *history, waves) for history in histories])
         plan.write(0, {"cuts": cuts})
+    # A stream's state keeps the partitions that it starts with, so fit them to the history.
+    session = with_shuffle_partitions(spark, max(partitions_for(rows) for rows, _ in histories))
     portions, streams = {}, []
     for history, cuts in zip(histories, plan.read(0)["cuts"], strict=True):
         inbox = f"{folder}/inbox/{len(portions)}"
         portions[inbox] = cut_at(*history, cuts)
-        streams.append(spark.readStream.schema(history.rows.schema).parquet(f"{inbox}/*"))
+        streams.append(session.readStream.schema(history.rows.schema).parquet(f"{inbox}/*"))
 
     def land(wave: int) -> None:
         writes = [

@@ -25,8 +25,8 @@ _RESTORED_FOLDER = "restored"
 _RESTORED_NAME = f"/{_RESTORED_FOLDER}=x([0-9A-F]*)/[^/]*$"
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
-    """Fill `folder` with one file per `arquivo` of archived lines; a very large one in parts."""
+def restore_files(lines: DataFrame, inbox: str, wave: int) -> None:
+    """Land archived lines as one wave of files, one per `arquivo`; a very large one in parts."""
     (
         lines.withColumn(_RESTORED_FOLDER, F.expr("concat('x', hex(arquivo))"))
         .hint("rebalance", _RESTORED_FOLDER)
@@ -34,7 +34,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         .select(_RESTORED_FOLDER, "linha")
         .write.partitionBy(_RESTORED_FOLDER)
         .mode("overwrite")
-        .text(folder)
+        .text(f"{inbox}/wave-{wave}")
     )
 
 

@@ -88,6 +88,16 @@ def stream_daily_volume(
     return store.read(feed.DAILY_VOLUME)
 
 
+def stream_settled_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
+    """Publish each day's litres per producer and truck once, when the day can no longer change."""
+    data, warehouse = Extract(spark, data_dir), Warehouse(spark, out_dir)
+    start = partial(feed.start_settled_days, warehouse)
+    backfill(warehouse.folder, start, _feed(data), waves=waves)
+    return warehouse.read(feed.SETTLED_DAYS, feed.settled_days(data.pickup_feed).schema)
+
+
 def stream_corrected_truck_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
@@ -113,10 +123,11 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Restore the archived pickup files to a watched folder, ingest them, and show the ledger."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     inbox = f"{store.folder}/inbox"
+    # Every file belongs to exactly one wave, and every wave lands.
     wave_of_file = F.pmod(F.xxhash64("arquivo"), F.lit(FILE_WAVES))
 
     def land(wave: int) -> None:
-        ingest.restore_files(data.pickup_lines.where(wave_of_file == wave), f"{inbox}/{wave}")
+        ingest.restore_files(data.pickup_lines.where(wave_of_file == wave), inbox, wave)
 
     def start() -> Started:
         return ingest.start_ingest(store, ingest.watch_lines(spark, inbox, line_end="\n"))

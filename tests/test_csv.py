@@ -47,7 +47,7 @@ def test_an_export_replaces_the_last_one_and_loses_only_empty_text(
 
 def test_an_export_that_does_not_read_back_fails(spark, table, tmp_path, monkeypatch):
     write = csv_files.write_csv
-    monkeypatch.setattr(csv_files, "write_csv", lambda rows, path: write(rows.fillna(0), path))
+    monkeypatch.setattr(csv_files, "write_csv", lambda rows, *place: write(rows.fillna(0), *place))
 
     with pytest.raises(ValueError, match="reads back as"):
         csv_files.export_verified(spark, {VEHICLES: table(VEHICLES, [vehicle(None)])}, tmp_path)

@@ -1,13 +1,15 @@
-"""Rounding, calendar arithmetic and working folders."""
+"""Rounding, calendar arithmetic, working folders and sessions."""
 
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import day_set, elapsed_seconds, hour_start
 from milkrun.functions.numeric import round_to
 from milkrun.schemas import PICKUPS
+from milkrun.session import SHUFFLE_PARTITIONS, partitions_for, with_shuffle_partitions
 from milkrun.sources.replay import split_by_time
 from milkrun.sources.scratch import materialize, shared_root
 from tests.rows import at, pickup, tuples
@@ -63,3 +65,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
 
     assert files and all(shared_root(spark).removeprefix("file:") in path for path in files)
+
+
+def test_a_resized_session_keeps_the_settings_and_leaves_the_callers_alone(spark, settings):
+    settings({SHUFFLE_PARTITIONS: 500, "spark.sql.session.timeZone": "America/Sao_Paulo"})
+
+    resized = with_shuffle_partitions(spark, partitions_for(spark.range(9, numPartitions=300)))
+
+    assert [session.conf.get(SHUFFLE_PARTITIONS) for session in (spark, resized)] == ["500", "300"]
+    assert resized.conf.get("spark.sql.session.timeZone") == "America/Sao_Paulo"
+    assert SparkSession.builder.getOrCreate().conf.get(SHUFFLE_PARTITIONS) == "500"
+    assert SparkSession.active().conf.get(SHUFFLE_PARTITIONS) == "500"

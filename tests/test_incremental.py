@@ -2,17 +2,25 @@
 
 import pytest
 
+from milkrun.analytics import costs
 from milkrun.catalog import JOBS, plain_sql
 from milkrun.incremental import marts, orphans, upsert
 from milkrun.incremental.upsert import PICKUP_TABLE
 from milkrun.plans.marts import LOGISTICS_MART, SUPPLIER_MART
 from milkrun.plans.silver import SILVER_PICKUPS
-from milkrun.schemas import LOT_FEED, PICKUP_FEED, PICKUPS, PRODUCER_FEED, PRODUCERS
+from milkrun.schemas import (
+    LOT_FEED,
+    PICKUP_FEED,
+    PICKUPS,
+    PRODUCER_FEED,
+    PRODUCERS,
+    VEHICLE_SNAPSHOTS,
+)
 from milkrun.sources.extract import Extract
 from milkrun.sources.files import Journal
 from milkrun.sources.loads import LoadStore
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, fed, lot, pickup, producer, tuples, write_extract
+from tests.rows import at, fed, lot, on, pickup, producer, tuples, vehicle, write_extract
 from tests.worked_example import TABLES
 
 EXTRACT = [
@@ -162,3 +170,16 @@ def test_an_orphan_reaches_silver_exactly_once(spark, table, tmp_path):
     assert tuples(store.read(SILVER_PICKUPS).select("id_cooperado")) == [(1,), (2,), (2,)]
     ledger = orphans.orphan_ledger(store).select("id_cooperado", "released_at")
     assert tuples(ledger) == [*[(2, at("2025-04-01 03:00"))] * 2, (3, None), (None, None)]
+
+
+def test_the_cost_audit_keeps_its_entries_and_adds_each_change_once(spark, table, tmp_path):
+    copies = [(*vehicle(cost=float(day)), on(f"2025-01-0{day}")) for day in (1, 2, 3)]
+    store = LoadStore(spark, tmp_path)
+
+    for retained in (copies[:2], copies[1:], copies[1:]):
+        audit = costs.audit(store, table(VEHICLE_SNAPSHOTS, retained))
+
+    assert tuples(audit) == [
+        (on("2025-01-02"), 1, "changed", 1.0, 2.0),
+        (on("2025-01-03"), 1, "changed", 2.0, 3.0),
+    ]

@@ -130,6 +130,27 @@ def test_only_an_ids_first_on_time_row_counts(spark, table, inbox, store):
     assert tuples(set_aside.select("id_evento")) == [(2,), (3,)]
 
 
+def test_a_day_settles_once_and_leaves_no_state_behind(spark, inbox, tmp_path):
+    source, warehouse = inbox(PICKUP_FEED), Warehouse(spark, tmp_path / "out")
+    waves = [
+        [
+            fed(1, "2025-01-01 07:00", pickup("a")),
+            fed(2, "2025-01-01 07:00", pickup("wrong clock", time="2035-01-01 06:00")),
+        ],
+        [
+            fed(3, "2025-01-03 06:00", pickup("a")),
+            fed(4, "2025-01-03 06:00", pickup("b")),
+            fed(5, "2025-01-04 00:00", pickup("still open", time="2025-01-04 00:00")),
+        ],
+    ]
+    for wave in waves:
+        source.land(*wave)
+        drain(query := feed.start_settled_days(warehouse, source.stream))
+
+    assert tuples(warehouse.read(feed.SETTLED_DAYS)) == [(1, 1, on("2025-01-01"), 2, 200.0)]
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
+
+
 def test_a_pair_appears_once_whichever_side_comes_first(inbox, store):
     stops, lots = inbox(PICKUPS), inbox(LOTS)
     start = partial(pickups.start_pickups_at_risk, store, stops.stream, lots.stream)
