@@ -6,7 +6,6 @@ Every window here runs over at most one row per truck and day, so the calendar b
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milkrun.incremental.upsert import append_unseen
 from milkrun.operators.joins import not_null, skew_join, stack
 from milkrun.plans.truck_days import TRUCK_DAY, dated_pickups, truck_specs
 from milkrun.sources.loads import LoadStore
@@ -66,7 +65,7 @@ def cost_changes(snapshots: DataFrame) -> DataFrame:
 def audit(store: LoadStore, snapshots: DataFrame) -> DataFrame:
     """Record the changes not yet audited, and return all. Entries outlive purged copies."""
     with store.load() as load:
-        append_unseen(load, AUDIT, cost_changes(snapshots), ["data_snapshot", "id_veiculo"])
+        load.append_unseen(AUDIT, cost_changes(snapshots), ["data_snapshot", "id_veiculo"])
     return store.read(AUDIT)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milkrun.functions.numeric import round_to
 from milkrun.operators.joins import matching, not_null, skew_join
-from milkrun.plans.silver import as_silver
+from milkrun.plans.silver import as_silver, with_default_state
 from milkrun.plans.truck_days import (
     IS_REJECTED,
     TRUCK_DAY,
@@ -14,7 +14,6 @@ from milkrun.plans.truck_days import (
     ride_calendar,
     with_rejection,
 )
-from milkrun.quality.municipalities import with_default_state
 
 
 def _litres_at_risk(pickups: DataFrame, lots: DataFrame, period: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milkrun.incremental import marts, orphans, upsert
 from milkrun.plans.marts import LOGISTICS_MART, SUPPLIER_MART
-from milkrun.quality.municipalities import with_default_state
+from milkrun.plans.silver import with_default_state
 from milkrun.schemas import FEED_ORDER, LOTS, PICKUPS, PRODUCERS
 from milkrun.sources.extract import Extract
 from milkrun.sources.loads import LoadStore

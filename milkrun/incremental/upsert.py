@@ -111,12 +111,6 @@ def _newer_than_stored(load: Load, target: Target, feed: DataFrame) -> DataFrame
     )
 
 
-def append_unseen(load: Load, table: str, rows: DataFrame, key: str | list[str]) -> None:
-    """Append the rows whose key a table does not hold yet, so that a repeat adds nothing."""
-    load.declare(table, rows.schema)
-    load.append(table, rows.join(load.read(table), key, "left_anti").select(rows.columns))
-
-
 def upsert(load: Load, target: Target, feed: DataFrame) -> Applied:
     """Apply feed rows to a stored table, and put those without an id in quarantine."""
     nameless = feed.where(f"{target.key} IS NULL")
@@ -124,7 +118,7 @@ def upsert(load: Load, target: Target, feed: DataFrame) -> Applied:
         load.spark,
         [
             lambda: replace_rows(load, target, _newer_than_stored(load, target, feed)),
-            lambda: append_unseen(load, target.quarantine, nameless, "id_evento"),
+            lambda: load.append_unseen(target.quarantine, nameless, "id_evento"),
         ],
     )
     return applied

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.domain import DEFAULT_TEMPERATURE_C
+from milkrun.domain import DEFAULT_STATE, DEFAULT_TEMPERATURE_C
 from milkrun.operators.joins import not_matching, skew_join
 
 SILVER_PICKUPS = "silver_fact_coleta"
 SILVER_LOTS = "silver_fact_processamento"
 
 
+def with_default_state(producers: DataFrame) -> DataFrame:
+    """Give the default state to producers that have none, also if the column is absent."""
+    if "estado" not in producers.columns:
+        return producers.withColumn("estado", F.lit(DEFAULT_STATE))
+    return producers.fillna({"estado": DEFAULT_STATE})
+
+
 def fill_failed_sensors(pickups: DataFrame, default_c: float = DEFAULT_TEMPERATURE_C) -> DataFrame:
     """Put pickups in silver form: a missing temperature becomes `default_c` and is flagged."""
     return pickups.selectExpr(

@@ -3,16 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.domain import DEFAULT_STATE
 from milkrun.functions.text import fold
 from milkrun.operators.joins import flag_matching, skew_join
-
-
-def with_default_state(producers: DataFrame) -> DataFrame:
-    """Give the default state to producers that have none, also if the column is absent."""
-    if "estado" not in producers.columns:
-        return producers.withColumn("estado", F.lit(DEFAULT_STATE))
-    return producers.fillna({"estado": DEFAULT_STATE})
+from milkrun.plans.silver import with_default_state
 
 
 def _listed_by_folded_name(municipalities: DataFrame) -> DataFrame:

@@ -103,6 +103,11 @@ class Load(Version):
             self._tables[table]["parts"].setdefault(name, []).append(self.number)
         return written
 
+    def append_unseen(self, table: str, rows: DataFrame, key: str | list[str]) -> None:
+        """Add the rows whose unique key the table does not hold yet, so a repeat adds nothing."""
+        self.declare(table, rows.schema)
+        self.append(table, rows.join(self.read(table), key, "left_anti").select(rows.columns))
+
     def replace_parts(self, table: str, parts: Iterable[str], rows: DataFrame, part: str) -> None:
         """Replace the given partitions by `rows`, which must all belong to them."""
         self.declare(table, rows.schema)

@@ -5,6 +5,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from milkrun.plans.silver import with_default_state
 from milkrun.quality import contract, duplicates, municipalities, queries, rules, timeliness
 from milkrun.schemas import (
     LOTS,
@@ -110,7 +111,7 @@ def test_suggestions_count_edits_in_characters_and_break_ties_by_code_point(tabl
 def test_the_default_state_also_fills_an_absent_column(table):
     stateless = table(PRODUCERS, [producer()]).drop("estado")
 
-    assert municipalities.with_default_state(stateless).first().estado == "MG"
+    assert with_default_state(stateless).first().estado == "MG"
 
 
 def test_double_entries_pair_across_midnight_up_to_exactly_ten_minutes(table):
