@@ -138,4 +138,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("milkrun").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
-    args.action(args)
+    try:
+        args.action(args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from None

@@ -1,20 +1,22 @@
 """Keeping the gold marts equal to a full rebuild while reworking only what a load affects.
 
-Beside each mart, the store keeps its monthly summaries. A load recomputes the summaries of the
-producers or trucks that it concerns, in the months that it concerns, and rolls up only their
-mart rows. Summaries are recomputed rather than adjusted, so no rounding error builds up.
+One store holds the source tables and, beside each mart, its monthly summaries. A load recomputes
+the summaries of the producers or trucks that it concerns, in the months that it concerns, and
+rolls up only their mart rows. Summaries are recomputed rather than adjusted, so no rounding error
+builds up.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from milkrun.incremental.upsert import LOT_TABLE, PICKUP_TABLE, seed, upsert
-from milkrun.operators.joins import matching, not_matching, skew_join
+from milkrun.incremental.upsert import TARGETS, Applied, seed, upsert
+from milkrun.operators.joins import matching, not_matching, skew_join, stack
 from milkrun.plans import marts
 from milkrun.plans.truck_days import TRUCK_DAY, dated_lots, dated_pickups
-from milkrun.schemas import LOTS, PICKUPS
+from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, VEHICLES, Tables
 from milkrun.session import concurrently
 from milkrun.sources.loads import Load, LoadStore, by_month, month_of
 
@@ -23,26 +25,53 @@ SUMMARY_PART = by_month("month")
 
 @dataclass(frozen=True)
 class StoredMart:
-    """A mart, its table of summaries, whose they are, and the columns that name a mart row."""
+    """How a mart is kept.
+
+    `summarise` turns the tables `summarised` into the table `summaries`, which has rows per
+    `owner` and month. `roll_up` turns those and the owners' `register` into mart rows, each named
+    by the columns `identity`.
+    """
 
     name: str
+    identity: list[str]
     summaries: str
+    summarised: tuple[str, ...]
+    summarise: Callable[..., DataFrame]
     owner: str
-    identity: list[str]
+    register: str
     roll_up: Callable[[DataFrame, DataFrame], DataFrame]
 
+    @property
+    def sources(self) -> set[str]:
+        """The source tables on which the mart depends."""
+        return {*self.summarised, self.register}
+
 
 SUPPLIERS = StoredMart(
-    marts.SUPPLIER_MART, "producer_months", "id_cooperado", marts.FARM, marts.supplier_kpis
+    name=marts.SUPPLIER_MART,
+    identity=marts.FARM,
+    summaries="producer_months",
+    summarised=(PICKUPS, LOTS, PRODUCERS),
+    summarise=marts.producer_months_from_raw,
+    owner="id_cooperado",
+    register=PRODUCERS,
+    roll_up=marts.supplier_kpis,
 )
 LOGISTICS = StoredMart(
-    marts.LOGISTICS_MART, "truck_months", "id_veiculo", marts.TRUCK, marts.logistics_kpis
+    name=marts.LOGISTICS_MART,
+    identity=marts.TRUCK,
+    summaries="truck_months",
+    summarised=(PICKUPS, PRODUCERS),
+    summarise=marts.truck_months_from_raw,
+    owner="id_veiculo",
+    register=VEHICLES,
+    roll_up=marts.logistics_kpis,
 )
+BOTH = (SUPPLIERS, LOGISTICS)
 
 
-def republish(load: Load, mart: StoredMart, register: DataFrame, owners: DataFrame) -> None:
-    """Roll up afresh the mart rows to which `owners` contribute, and keep all the others."""
-    affected = matching(register, owners, mart.owner)
+def republish(load: Load, mart: StoredMart, register: DataFrame, affected: DataFrame) -> None:
+    """Roll up afresh the mart rows that the register rows `affected` name, and keep the others."""
     with_namesakes = matching(register, affected, mart.identity, nulls_match=True)
     fresh = mart.roll_up(load.read(mart.summaries), with_namesakes)
     load.declare(mart.name, fresh.schema)
@@ -50,102 +79,62 @@ def republish(load: Load, mart: StoredMart, register: DataFrame, owners: DataFra
     load.replace(mart.name, kept.unionByName(fresh))
 
 
-def _publish_first(load: Load, mart: StoredMart, register: DataFrame, months: DataFrame) -> None:
-    load.append(mart.summaries, months, SUMMARY_PART)
-    load.replace(mart.name, mart.roll_up(load.read(mart.summaries), register))
-
+def _concerned_pickups(load: Load, table: str, change: Applied) -> tuple[DataFrame, list[str]]:
+    """The pickups that count differently after a change to a table, and the days they lie on."""
+    if table == PICKUPS:
+        return change.rows, change.parts
+    if table == LOTS:
+        same_days = dated_pickups(load.read(PICKUPS, change.parts))
+        return matching(same_days, dated_lots(change.rows), TRUCK_DAY), change.parts
+    return matching(load.read(PICKUPS), change.rows, "id_cooperado"), load.parts(PICKUPS)
 
-def _read_months(load: Load, table: str, months: set[str]) -> DataFrame:
-    return load.read(table, [day for day in load.parts(table) if month_of(day) in months])
 
+def _resummarise(load: Load, mart: StoredMart, owners: DataFrame, months: set[str]) -> None:
+    def in_those_months(table: str) -> DataFrame:
+        days = [day for day in load.parts(table) if month_of(day) in months]
+        return load.read(table, days if table in (PICKUPS, LOTS) else None)
 
-def _rework(
-    load: Load,
-    mart: StoredMart,
-    register: DataFrame,
-    touched: DataFrame,
-    days: Iterable[str],
-    summarise: Callable[[DataFrame, set[str]], DataFrame],
-) -> None:
-    months = set(map(month_of, days))
-    if not months:
-        return
-    owners = load.replace(f"{mart.name}_reworked", touched.select(mart.owner).distinct())
-    pickups = skew_join(_read_months(load, PICKUPS, months), owners, mart.owner, "left_semi")
+    pickups, *others = map(in_those_months, mart.summarised)
+    fresh = mart.summarise(skew_join(pickups, owners, mart.owner, "left_semi"), *others)
     kept = skew_join(load.read(mart.summaries, months), owners, mart.owner, "left_anti")
-    summaries = kept.unionByName(summarise(pickups, months))
-    load.replace_parts(mart.summaries, months, summaries, SUMMARY_PART)
-    republish(load, mart, register, owners)
+    load.replace_parts(mart.summaries, months, kept.unionByName(fresh), SUMMARY_PART)
 
 
-def open_supplier_mart(
-    store: LoadStore, pickups: DataFrame, lots: DataFrame, producers: DataFrame
-) -> None:
-    """Store the first extract with its supplier mart. A store that has begun is left alone."""
-    if store.committed_loads():
-        return
-    months = marts.producer_months_from_raw(pickups, lots, producers)
-    with store.load() as load:
-        concurrently(
-            store.spark,
-            [
-                lambda: seed(load, PICKUP_TABLE, pickups),
-                lambda: seed(load, LOT_TABLE, lots),
-                lambda: _publish_first(load, SUPPLIERS, producers, months),
-            ],
-        )
-
-
-def update_supplier_mart(
-    store: LoadStore, pickup_feed: DataFrame, lot_feed: DataFrame, producers: DataFrame
-) -> None:
-    """Apply both feeds and update the mart, as one load. The register must be the opening one.
-
-    A changed lot concerns every producer on its truck-day, before and after the change.
-    """
-    with store.load() as load:
-        pickups, lots = concurrently(
-            store.spark,
-            [
-                lambda: upsert(load, PICKUP_TABLE, pickup_feed),
-                lambda: upsert(load, LOT_TABLE, lot_feed),
-            ],
-        )
-        on_lot_days = dated_pickups(load.read(PICKUPS, lots.parts))
-        riders = matching(on_lot_days, dated_lots(lots.rows), TRUCK_DAY)
-        touched = riders.select("id_cooperado").union(pickups.rows.select("id_cooperado"))
-
-        def summarise(rows: DataFrame, months: set[str]) -> DataFrame:
-            return marts.producer_months_from_raw(rows, _read_months(load, LOTS, months), producers)
-
-        _rework(load, SUPPLIERS, producers, touched, pickups.parts + lots.parts, summarise)
-
-
-def open_logistics_mart(
-    store: LoadStore, pickups: DataFrame, producers: DataFrame, vehicles: DataFrame
-) -> None:
-    """Store the first extract with its fleet mart. A store that has begun is left alone."""
+def _rework(load: Load, mart: StoredMart, changes: Mapping[str, Applied]) -> None:
+    register = load.read(mart.register)
+    # A changed register row affects the mart row of its old name as well as that of its new one.
+    affected = [changes[mart.register].rows] if mart.register in changes else []
+    concerned = [_concerned_pickups(load, t, changes[t]) for t in mart.summarised if t in changes]
+    if concerned:
+        owners = stack(pickups.select(mart.owner) for pickups, _ in concerned).distinct()
+        owners = load.replace(f"{mart.name}_reworked", owners)
+        _resummarise(load, mart, owners, {month_of(day) for _, days in concerned for day in days})
+        affected.append(skew_join(register, owners, mart.owner, "left_semi"))
+    if affected:
+        republish(load, mart, register, stack(affected))
+
+
+def open_marts(store: LoadStore, tables: Tables, kept: Sequence[StoredMart] = BOTH) -> None:
+    """Store a first extract and the marts to keep. A store that has begun is left alone."""
     if store.committed_loads():
         return
-    months = marts.truck_months_from_raw(pickups, producers)
-    with store.load() as load:
-        concurrently(
-            store.spark,
-            [
-                lambda: seed(load, PICKUP_TABLE, pickups),
-                lambda: _publish_first(load, LOGISTICS, vehicles, months),
-            ],
-        )
 
+    def publish(mart: StoredMart) -> None:
+        months = mart.summarise(*(tables[table] for table in mart.summarised))
+        load.append(mart.summaries, months, SUMMARY_PART)
+        load.replace(mart.name, mart.roll_up(load.read(mart.summaries), tables[mart.register]))
 
-def update_logistics_mart(
-    store: LoadStore, pickup_feed: DataFrame, producers: DataFrame, vehicles: DataFrame
-) -> None:
-    """Apply the feed and update the mart, as one load. The registers must be the opening ones."""
+    with store.load() as load:
+        load.notes["marts"] = [mart.name for mart in kept]
+        seeds = [partial(seed, load, TARGETS[table], rows) for table, rows in tables.items()]
+        concurrently(store.spark, [*seeds, *(partial(publish, mart) for mart in kept)])
 
-    def summarise(rows: DataFrame, _months: set[str]) -> DataFrame:
-        return marts.truck_months_from_raw(rows, producers)
 
+def update_marts(store: LoadStore, feeds: Tables) -> None:
+    """Apply feed rows, given per table that they feed, and update the marts, all as one load."""
     with store.load() as load:
-        pickups = upsert(load, PICKUP_TABLE, pickup_feed)
-        _rework(load, LOGISTICS, vehicles, pickups.rows, pickups.parts, summarise)
+        upserts = [partial(upsert, load, TARGETS[table], rows) for table, rows in feeds.items()]
+        applied = zip(feeds, concurrently(store.spark, upserts), strict=True)
+        changes = {table: change for table, change in applied if change.parts}
+        kept = [mart for mart in BOTH if mart.name in load.notes["marts"]]
+        concurrently(store.spark, [partial(_rework, load, mart, changes) for mart in kept])

@@ -8,9 +8,8 @@ whatever is new and changes nothing else.
 from pyspark.sql import DataFrame, SparkSession
 
 from milkrun.incremental import marts, orphans, upsert
-from milkrun.plans.marts import LOGISTICS_MART, SUPPLIER_MART
 from milkrun.plans.silver import with_default_state
-from milkrun.schemas import FEED_ORDER, LOTS, PICKUPS, PRODUCERS
+from milkrun.schemas import FEED_OF, FEED_ORDER, LOTS, PICKUPS, PRODUCERS
 from milkrun.sources.extract import Extract
 from milkrun.sources.loads import LoadStore
 from milkrun.sources.replay import split_by_time
@@ -18,18 +17,24 @@ from milkrun.sources.replay import split_by_time
 LOADS = 2
 
 
-def _in_loads(feed: DataFrame, loads: int) -> list[DataFrame]:
-    return split_by_time(feed, "recebido_em", loads)
-
-
 def _catch_up(
     store: LoadStore, target: upsert.Target, extract: DataFrame, feed: DataFrame, loads: int
 ) -> None:
     upsert.open_table(store, target, extract)
-    for portion in _in_loads(feed, loads):
+    for portion in split_by_time(feed, "recebido_em", loads):
         upsert.load_increment(store, target, portion)
 
 
+def _catch_up_mart(
+    store: LoadStore, data: Extract, mart: marts.StoredMart, fed: list[str], loads: int
+) -> DataFrame:
+    marts.open_marts(store, data.tables(*mart.sources), [mart])
+    feeds = [split_by_time(data.table(FEED_OF[table]), "recebido_em", loads) for table in fed]
+    for portions in zip(*feeds, strict=True):
+        marts.update_marts(store, dict(zip(fed, portions, strict=True)))
+    return store.read(mart.name)
+
+
 def upsert_pickups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOADS
 ) -> DataFrame:
@@ -63,11 +68,7 @@ def incremental_supplier_kpis(
 ) -> DataFrame:
     """Keep the supplier mart current as pickups and verdicts arrive or are corrected."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
-    marts.open_supplier_mart(store, data.pickups, data.lots, data.producers)
-    portions = zip(_in_loads(data.pickup_feed, loads), _in_loads(data.lot_feed, loads), strict=True)
-    for pickups, lots in portions:
-        marts.update_supplier_mart(store, pickups, lots, data.producers)
-    return store.read(SUPPLIER_MART)
+    return _catch_up_mart(store, data, marts.SUPPLIERS, [PICKUPS, LOTS], loads)
 
 
 def incremental_logistics_kpis(
@@ -75,10 +76,15 @@ def incremental_logistics_kpis(
 ) -> DataFrame:
     """Keep the fleet mart current as pickups arrive or are corrected."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
-    marts.open_logistics_mart(store, data.pickups, data.producers, data.vehicles)
-    for portion in _in_loads(data.pickup_feed, loads):
-        marts.update_logistics_mart(store, portion, data.producers, data.vehicles)
-    return store.read(LOGISTICS_MART)
+    return _catch_up_mart(store, data, marts.LOGISTICS, [PICKUPS], loads)
+
+
+def incremental_register_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = LOADS
+) -> DataFrame:
+    """Keep the supplier mart current as producers are registered, renamed or moved."""
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
+    return _catch_up_mart(store, data, marts.SUPPLIERS, [PRODUCERS], loads)
 
 
 def recover_orphan_pickups(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.operators.joins import flag_matching, matching, not_null, skew_join
-from milkrun.schemas import FEED_ORDER, LOTS, PICKUPS, PRODUCERS, columns_of
+from milkrun.schemas import FEED_ORDER, LOTS, PICKUPS, PRODUCERS, VEHICLES, columns_of
 from milkrun.session import concurrently
 from milkrun.sources.loads import UNPARTITIONED, Load, LoadStore, by_day
 
@@ -36,6 +36,8 @@ class Target:
 PICKUP_TABLE = Target(PICKUPS, "id_coleta", by_day("data_hora_coleta"))
 LOT_TABLE = Target(LOTS, "id_lote_recebimento", by_day("data_recebimento"))
 PRODUCER_TABLE = Target(PRODUCERS, "id_cooperado", UNPARTITIONED)
+VEHICLE_TABLE = Target(VEHICLES, "id_veiculo", UNPARTITIONED)
+TARGETS = {t.table: t for t in (PICKUP_TABLE, LOT_TABLE, PRODUCER_TABLE, VEHICLE_TABLE)}
 
 
 class Applied(NamedTuple):

@@ -1,6 +1,5 @@
 """A refresh that publishes only rows that satisfy the declared keys and required columns."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from milkrun.operators.joins import stack
 from milkrun.plans.refresh import build_gold, build_silver
 from milkrun.quality import contract
 from milkrun.quality.rules import flag_rules
-from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, RAW_TABLES, VEHICLES, columns_of
+from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, RAW_TABLES, VEHICLES, Tables, columns_of
 from milkrun.session import concurrently
 from milkrun.sources.warehouse import VALID, Screened, Warehouse, summary_table
 
@@ -26,7 +25,7 @@ def _screened_name(table: str) -> str:
     return f"gate_{table}"
 
 
-def _screen(warehouse: Warehouse, tables: Mapping[str, DataFrame], table: str) -> Screened:
+def _screen(warehouse: Warehouse, tables: Tables, table: str) -> Screened:
     flagged = flag_rules(tables, table, _REFUSALS)
     outcome = F.coalesce(*(F.when(F.col(name), name) for name in _REFUSALS), F.lit("accepted"))
     judged = flagged.select(*columns_of(table), outcome.alias("outcome"))
@@ -41,7 +40,7 @@ def _refusal_counts(table: str, quarantine: DataFrame) -> DataFrame:
     return counts.unpivot("table_name", list(_REFUSALS), "outcome", "row_count")
 
 
-def run_gated_refresh(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+def run_gated_refresh(warehouse: Warehouse, tables: Tables) -> DataFrame:
     """Screen the four source tables, then rebuild silver and gold from the accepted rows.
 
     Nothing is written if a table's columns or types differ from the declared ones. The registers

@@ -1,13 +1,12 @@
 """The raw layer: CSV input stored as typed tables, with nothing cleansed."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.operators.joins import stack
-from milkrun.schemas import PICKUPS, RAW_TABLES, SCHEMAS
+from milkrun.schemas import PICKUPS, RAW_TABLES, SCHEMAS, Tables
 from milkrun.session import concurrently
 from milkrun.sources import csv_lines
 from milkrun.sources.csv_files import read_csv_table
@@ -37,7 +36,7 @@ def load_raw(
     return dict(zip(RAW_TABLES, stored, strict=True))
 
 
-def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+def describe_columns(tables: Tables) -> DataFrame:
     """One row per column with its position, type family and nulls. Each table is read once."""
 
     def describe(table: str, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The full refresh: four CSV inputs to raw, silver and gold tables and Parquet exports."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from milkrun.plans import marts
 from milkrun.plans.raw import load_raw, raw_name
 from milkrun.plans.silver import SILVER_LOTS, SILVER_PICKUPS, cleanse_pickups, reconcile
 from milkrun.plans.truck_days import IS_REJECTED
-from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, RAW_TABLES, VEHICLES
+from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, RAW_TABLES, VEHICLES, Tables
 from milkrun.session import concurrently
 from milkrun.sources.csv_files import csv_path
 from milkrun.sources.files import Journal
@@ -35,8 +34,6 @@ _CONTROL_TOTALS = {
     marts.LOGISTICS_MART: "sum(qtd_paradas_coleta)",
 }
 
-Tables = Mapping[str, DataFrame]
-
 
 def build_silver(warehouse: Warehouse, tables: Tables) -> Tables:
     """Replace both silver tables from the four source tables. Lots pass through unchanged."""

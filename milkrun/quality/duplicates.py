@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from milkrun.functions.calendar import elapsed_seconds
 from milkrun.operators.joins import matching, not_null, skew_join, stack
 from milkrun.plans.truck_days import TRUCK_DAY, dated_lots, dated_pickups
-from milkrun.quality.rules import Tables
-from milkrun.schemas import LOTS, RAW_TABLES, key_of
+from milkrun.schemas import LOTS, RAW_TABLES, Tables, key_of
 from milkrun.sources.scratch import materialize
 
 _STOP = ["id_cooperado", "id_veiculo", "volume_coletado_l"]

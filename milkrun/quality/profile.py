@@ -8,7 +8,7 @@ from milkrun.functions.sketches import distinct_sketch, quantile_estimate
 from milkrun.operators.joins import flag_matching, not_null, stack
 from milkrun.plans.truck_days import IS_REJECTED, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.quality import contract
-from milkrun.quality.rules import Tables
+from milkrun.schemas import Tables
 
 FAULT_COUNTS = (
     "pickups",

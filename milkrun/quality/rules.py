@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import wall_clock
 from milkrun.operators.joins import not_matching, not_null, skew_join, stack
-
-Tables = Mapping[str, DataFrame]
+from milkrun.schemas import Tables
 
 
 @dataclass(frozen=True)

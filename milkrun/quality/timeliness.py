@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import wall_clock
 from milkrun.operators.joins import stack
-from milkrun.quality.rules import Tables
-from milkrun.schemas import LOT_FEED, PICKUP_FEED
+from milkrun.schemas import LOT_FEED, PICKUP_FEED, Tables
 
 # The day that a row is about, for the feeds that are due on that same day.
 _BUSINESS_DAY = {PICKUP_FEED: "CAST(data_hora_coleta AS DATE)", LOT_FEED: "data_recebimento"}

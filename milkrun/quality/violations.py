@@ -9,8 +9,8 @@ from milkrun.domain import MIN_PH
 from milkrun.functions.calendar import wall_clock
 from milkrun.operators.joins import not_null, stack
 from milkrun.quality import contract
-from milkrun.quality.rules import Tables, count_failures, with_reasons
-from milkrun.schemas import PICKUP_FEED, PICKUPS, RAW_TABLES, VEHICLES, key_of
+from milkrun.quality.rules import count_failures, with_reasons
+from milkrun.schemas import PICKUP_FEED, PICKUPS, RAW_TABLES, VEHICLES, Tables, key_of
 from milkrun.sources.warehouse import Screened, Warehouse
 
 

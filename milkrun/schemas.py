@@ -4,6 +4,9 @@ The source enforces none of its keys or rules, so every column is nullable here.
 should satisfy is stated in `milkrun.quality.contract`.
 """
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -15,6 +18,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+Tables = Mapping[str, DataFrame]
+
 PRODUCERS = "dim_cooperado"
 VEHICLES = "dim_veiculo"
 PICKUPS = "fact_coleta"
@@ -24,6 +29,7 @@ RAW_TABLES = (PRODUCERS, VEHICLES, PICKUPS, LOTS)
 PRODUCER_FEED = "cooperado_incremento"
 PICKUP_FEED = "coleta_incremento"
 LOT_FEED = "processamento_incremento"
+FEED_OF = {PRODUCERS: PRODUCER_FEED, PICKUPS: PICKUP_FEED, LOTS: LOT_FEED}
 FEED_ORDER = ("recebido_em", "id_evento")
 
 VEHICLE_SNAPSHOTS = "veiculo_snapshot"

@@ -4,7 +4,6 @@ A table is `<folder>/<table>.csv`, either one file or a folder of parts. Null is
 quotes are doubled, and nothing is trimmed.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from milkrun.schemas import SCHEMAS
+from milkrun.schemas import SCHEMAS, Tables
 from milkrun.session import concurrently
 
 _DIALECT = {
@@ -52,7 +51,7 @@ def write_csv(rows: DataFrame, folder: str, table: str) -> None:
     ).csv(csv_path(folder, table))
 
 
-def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
     """Replace each table's CSV in `folder`."""
     concurrently(spark, [partial(write_csv, rows, folder, name) for name, rows in tables.items()])
 
@@ -98,9 +97,7 @@ def _checksum(rows: DataFrame) -> Row:
     ).first()
 
 
-def export_verified(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
+def export_verified(spark: SparkSession, tables: Tables, folder: str) -> Tables:
     """Export source tables and return them read back. Fails if any value did not survive."""
 
     def export(name: str) -> DataFrame:

@@ -56,12 +56,13 @@ def backfill(folder: str, start: Callable[..., Started], *histories: History, wa
     spark = histories[0].rows.sparkSession
     plan = Journal(spark, f"{folder}/_cuts")
     if not len(plan):
-        cuts = concurrently(spark, [partial(time_cuts, *history, waves) for history in histories])
-        plan.write(0, {"cuts": cuts})
+        found = concurrently(spark, [partial(time_cuts, *history, waves) for history in histories])
+        plan.write(0, {"waves": waves, "cuts": found})
+    planned = plan.read(0)
     # A stream's state keeps the partitions that it starts with, so fit them to the history.
     session = with_shuffle_partitions(spark, max(partitions_for(rows) for rows, _ in histories))
     portions, streams = {}, []
-    for history, cuts in zip(histories, plan.read(0)["cuts"], strict=True):
+    for history, cuts in zip(histories, planned["cuts"], strict=True):
         inbox = f"{folder}/inbox/{len(portions)}"
         portions[inbox] = cut_at(*history, cuts)
         streams.append(session.readStream.schema(history.rows.schema).parquet(f"{inbox}/*"))
@@ -73,4 +74,4 @@ def backfill(folder: str, start: Callable[..., Started], *histories: History, wa
         ]
         concurrently(spark, writes)
 
-    run_waves(Journal(spark, f"{folder}/_waves"), len(cuts) + 1, land, partial(start, *streams))
+    run_waves(Journal(spark, f"{folder}/_waves"), planned["waves"], land, partial(start, *streams))

@@ -121,6 +121,7 @@ def start_logistics_mart(
     def apply(load: Load, batch: DataFrame) -> None:
         driven = truck_months_from_raw(batch, producers)
         trucks = accumulate(load, LOGISTICS.summaries, driven, SUMMARY_PART, merge_truck_months)
-        republish(load, LOGISTICS, vehicles, trucks)
+        mentioned = skew_join(vehicles, trucks, "id_veiculo", "left_semi")
+        republish(load, LOGISTICS, vehicles, mentioned)
 
     return load_into(store, pickups, apply, every)

@@ -9,16 +9,18 @@ from milkrun.incremental.upsert import PICKUP_TABLE
 from milkrun.plans.marts import LOGISTICS_MART, SUPPLIER_MART
 from milkrun.plans.silver import SILVER_PICKUPS
 from milkrun.schemas import (
-    LOT_FEED,
+    LOTS,
     PICKUP_FEED,
     PICKUPS,
     PRODUCER_FEED,
     PRODUCERS,
+    SCHEMAS,
     VEHICLE_SNAPSHOTS,
+    VEHICLES,
 )
-from milkrun.sources.extract import Extract
 from milkrun.sources.files import Journal
 from milkrun.sources.loads import LoadStore
+from milkrun.sources.warehouse import summary_table
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, fed, lot, on, pickup, producer, tuples, vehicle, write_extract
 from tests.worked_example import TABLES
@@ -102,60 +104,76 @@ def test_a_second_writer_is_refused(store):
             pass
 
 
-# A correction moves a pickup to another truck, month and producer, which leaves one farm and
-# one truck with nothing. Then a verdict turns and a lot moves, with no pickup changing.
+# First a correction moves a pickup to another truck, month and producer, which leaves one farm
+# and one truck with nothing. Then a verdict turns and a lot moves. Last, one of two namesakes is
+# renamed, an orphan's producer is registered and a truck gets a new plate.
+RECEIVED = "2026-02-02 10:00"
 LOADS = [
+    {PICKUPS: [fed(1, RECEIVED, pickup("c8", 4, 4, "2026-02-01 05:00", 70.0))]},
     {
-        PICKUP_FEED: [fed(1, "2026-02-02 10:00", pickup("c8", 4, 4, "2026-02-01 05:00", 70.0))],
-        LOT_FEED: [],
+        PICKUPS: [],
+        LOTS: [
+            fed(1, RECEIVED, lot("p2", 2, "2026-01-02")),
+            fed(2, RECEIVED, lot("p3", 4, "2026-02-01", 6.0, "Rejeitado", "Acidez")),
+        ],
     },
     {
-        PICKUP_FEED: [],
-        LOT_FEED: [
-            fed(1, "2026-02-03 10:00", lot("p2", 2, "2026-01-02")),
-            fed(2, "2026-02-03 10:00", lot("p3", 4, "2026-02-01", 6.0, "Rejeitado", "Acidez")),
-        ],
+        PRODUCERS: [fed(1, RECEIVED, producer(3, "Nova")), fed(2, RECEIVED, producer(99, None))],
+        VEHICLES: [fed(1, RECEIVED, vehicle(1, "ZZZ9Z99"))],
     },
 ]
 
 
-def assert_equals_rebuild(mart, job, folder, loads):
-    feeds = {name: [row for load in loads for row in load[name]] for name in LOADS[0]}
-    rebuilt = run_sql(write_extract(folder, **TABLES, **feeds), plain_sql(JOBS[job]))
-    assert_same_rows(mart.toArrow(), rebuilt)
+@pytest.fixture
+def mart_store(spark, table, tmp_path):
+    opened = LoadStore(spark, tmp_path / "store")
+    marts.open_marts(opened, {name: table(name, rows) for name, rows in TABLES.items()})
+    return opened
+
+
+def update(store, load):
+    receipt = "id_evento bigint, recebido_em timestamp_ntz"
+    feeds = {
+        name: summary_table(store.spark, rows, f"{receipt}, {SCHEMAS[name].toDDL()}")
+        for name, rows in load.items()
+    }
+    marts.update_marts(store, feeds)
 
 
-def test_the_supplier_mart_equals_a_rebuild_after_every_load(spark, table, tmp_path):
-    data = Extract(spark, write_extract(tmp_path / "in", **TABLES))
-    store = LoadStore(spark, tmp_path / "store")
-    marts.open_supplier_mart(store, data.pickups, data.lots, data.producers)
+def assert_equal_to_a_rebuild(store, loads, folder):
+    by_id = {name: {row[0]: row for row in rows} for name, rows in TABLES.items()}
+    for load in loads:
+        for name, rows in load.items():
+            by_id[name].update({row[2]: row[2:] for row in rows})
+    final = write_extract(folder, **{name: rows.values() for name, rows in by_id.items()})
+    jobs = {SUPPLIER_MART: "gold_supplier_kpis", LOGISTICS_MART: "gold_logistics_kpis"}
+    for mart, job in jobs.items():
+        assert_same_rows(store.read(mart).toArrow(), run_sql(final, plain_sql(JOBS[job])))
 
-    for number, reworked in enumerate([[(4,), (5,)], [(3,), (4,), (99,)]]):
-        feeds = [table(name, rows) for name, rows in LOADS[number].items()]
-        marts.update_supplier_mart(store, *feeds, data.producers)
 
-        mart, so_far = store.read(SUPPLIER_MART), LOADS[: number + 1]
-        assert_equals_rebuild(mart, "incremental_supplier_kpis", tmp_path / "sql", so_far)
-        assert tuples(store.read(f"{SUPPLIER_MART}_reworked")) == reworked
+def test_both_marts_equal_a_rebuild_after_every_load(mart_store, tmp_path):
+    reworked = []
+    for count, load in enumerate(LOADS, start=1):
+        update(mart_store, load)
 
+        assert_equal_to_a_rebuild(mart_store, LOADS[:count], tmp_path / "rebuild")
+        reworked.append([row[0] for row in tuples(mart_store.read(f"{SUPPLIER_MART}_reworked"))])
 
-def test_the_fleet_mart_recovers_from_a_failure_between_its_tables(
-    spark, table, tmp_path, monkeypatch
-):
-    data = Extract(spark, write_extract(tmp_path / "in", **TABLES))
-    store, registers = LoadStore(spark, tmp_path / "store"), (data.producers, data.vehicles)
-    feed = table(PICKUP_FEED, LOADS[0][PICKUP_FEED])
-    job = "incremental_logistics_kpis"
-    marts.open_logistics_mart(store, data.pickups, *registers)
+    assert reworked == [[4, 5], [3, 4, 99], [3, 99]]
+    after_pickups, after_lots = (mart_store.version(n).paths(LOGISTICS_MART) for n in (1, 2))
+    assert after_lots == after_pickups
 
+
+def test_the_marts_recover_from_a_failure_between_their_tables(mart_store, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(marts, "republish", fail)
-        marts.update_logistics_mart(store, feed, *registers)
-    assert_equals_rebuild(store.read(LOGISTICS_MART), job, tmp_path / "sql", [])
+        update(mart_store, LOADS[0])
+    assert_equal_to_a_rebuild(mart_store, [], tmp_path / "rebuild")
+
+    update(mart_store, LOADS[0])
 
-    marts.update_logistics_mart(store, feed, *registers)
-    assert_equals_rebuild(store.read(LOGISTICS_MART), job, tmp_path / "sql", LOADS[:1])
-    assert tuples(store.read(f"{LOGISTICS_MART}_reworked")) == [(3,), (4,)]
+    assert_equal_to_a_rebuild(mart_store, LOADS[:1], tmp_path / "rebuild")
+    assert tuples(mart_store.read(f"{LOGISTICS_MART}_reworked")) == [(3,), (4,)]
 
 
 def test_an_orphan_reaches_silver_exactly_once(spark, table, tmp_path):
