@@ -2,11 +2,10 @@
 
 The data has no coordinates, so two things stand in for geography. Trucks swap farms only with
 trucks that collected most of that day's milk in the same municipality, and a farm takes the
-kilometres driven for it along to its new truck. Freight therefore falls by moving stops to
-trucks that are cheaper per km, and by leaving the dearest trucks at the depot.
+kilometres driven for it along to its new truck. Freight therefore falls by leaving the trucks
+that are dearest per km at the depot and giving their stops to cheaper ones.
 """
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -28,58 +27,58 @@ _TRUCK = ["id_veiculo", "capacidade_carga_l", "custo_fixo_km"]
 _NO_TRUCK = -1
 
 
-def _load_in_turn(litres: list[float], tanks: dict[int, float]) -> list[int]:
-    """First-fit decreasing: each truck in turn takes the largest deliveries that still fit."""
-    plan = [_NO_TRUCK] * len(litres)
-    waiting = list(range(len(litres)))
-    for truck, room in tanks.items():
-        while fitting := bisect_right(waiting, room, key=litres.__getitem__):
-            delivery = waiting.pop(fitting - 1)
-            plan[delivery] = truck
-            room -= litres[delivery]
-    return plan
-
-
-def _load_as_driven(litres: list[float], own: list[int], tanks: dict[int, float]) -> list[int]:
-    plan, room = [_NO_TRUCK] * len(litres), dict(tanks)
-    for delivery in reversed(range(len(litres))):
-        if litres[delivery] <= room.get(own[delivery], -1):
-            plan[delivery] = own[delivery]
-            room[own[delivery]] -= litres[delivery]
-    return plan
+def _stow(
+    cargo: list[int], litres: list[float], room: dict[int, float], trucks: list[int]
+) -> dict[int, int]:
+    """Put each delivery on the first of `trucks` with room. Unless all fit, nothing is changed."""
+    placed, room_before = {}, {}
+    for delivery in cargo:
+        amount = litres[delivery]
+        truck = next((truck for truck in trucks if amount <= room[truck]), None)
+        if truck is None:
+            room.update(room_before)
+            return {}
+        placed[delivery] = truck
+        room_before.setdefault(truck, room[truck])
+        room[truck] -= amount
+    return placed
 
 
 def _repack(
-    litres: list[float],
-    km: list[float],
-    leg: list[int],
-    truck_id: list[int],
-    tank: list[int],
-    cost: list[float],
+    litres: list[float], leg: list[int], truck_id: list[int], tank: list[int], cost: list[float]
 ) -> list[int]:
-    """Plan one pool, whose deliveries come smallest first. A truck is named by one of its rows.
+    """Plan one pool, whose deliveries come largest first. A truck is named by one of its rows.
 
-    The routes as driven compete with loading the cheapest trucks first and with loading the
-    cheapest tank space first. The plan that leaves the least milk behind wins, then the cheapest,
-    then the one with the fewest trucks.
+    Deliveries stay on their own truck as far as it holds them, and the overflow goes to the
+    cheapest truck with room. Then, from the dearest down, a truck is left at the depot if all
+    of its milk fits on cheaper ones. No farm changes truck for any other reason.
     """
     row_of = {truck: row for row, truck in enumerate(truck_id) if leg[row] == 0}
-    cheapest = sorted(row_of.values(), key=lambda row: (cost[row], -tank[row], truck_id[row]))
-    roomiest = sorted(cheapest, key=lambda row: cost[row] / tank[row])
+    fleet = sorted(row_of.values(), key=lambda row: (cost[row], -tank[row], truck_id[row]))
+    room = {truck: tank[truck] for truck in fleet}
+    cargo: dict[int, list[int]] = {truck: [] for truck in fleet}
+
+    def move(deliveries: list[int], trucks: list[int]) -> bool:
+        placed = _stow(deliveries, litres, room, trucks)
+        for delivery, truck in placed.items():
+            cargo[truck].append(delivery)
+        return bool(placed)
 
-    def merit(plan: list[int]) -> tuple[float, float, int]:
-        left_behind = sum(litres[row] for row, truck in enumerate(plan) if truck == _NO_TRUCK)
-        rates = (cost[row if truck == _NO_TRUCK else truck] for row, truck in enumerate(plan))
-        return left_behind, sum(map(float.__mul__, km, rates)), len(set(plan))
+    own = [[row_of[truck]] if truck in row_of else [] for truck in truck_id]
+    overflow = [row for row, trucks in enumerate(own) if not move([row], trucks)]
+    for delivery in overflow:
+        move([delivery], fleet)
+    while fleet:
+        dearest = fleet.pop()
+        if move(sorted(cargo[dearest]), fleet):
+            del cargo[dearest]
 
-    fleets = [{row: tank[row] for row in order} for order in (cheapest, roomiest)]
-    own = [row_of.get(truck, _NO_TRUCK) for truck in truck_id]
-    plans = [_load_as_driven(litres, own, fleets[0]), *(_load_in_turn(litres, f) for f in fleets)]
-    return min(plans, key=merit)
+    plan = {delivery: truck for truck, deliveries in cargo.items() for delivery in deliveries}
+    return [plan.get(delivery, _NO_TRUCK) for delivery in range(len(litres))]
 
 
 def _plan_pools(rows: pd.DataFrame) -> pd.DataFrame:
-    columns = [rows[name].tolist() for name in ("litres", "km", "leg", *_TRUCK)]
+    columns = [rows[name].tolist() for name in ("litres", "leg", *_TRUCK)]
     starts = np.flatnonzero(~rows.duplicated(_POOL)).tolist()
     chosen = []
     for start, end in pairwise([*starts, len(rows)]):
@@ -155,7 +154,7 @@ def consolidate(
     planned = pooled.selectExpr("*", "true AS placed", *(f"{c} AS planned_{c}" for c in _TRUCK))
     return (
         pooled.repartition(*_POOL)
-        .sortWithinPartitions(*_POOL, "litres", "id_cooperado", "id_veiculo")
+        .sortWithinPartitions(*_POOL, F.desc("litres"), "id_cooperado", "id_veiculo")
         .mapInPandas(_plan_partition, planned.schema)
         .selectExpr(
             "data_operacao",

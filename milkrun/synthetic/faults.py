@@ -16,6 +16,7 @@ OUTLIER_BANDS_C = ((-5, 2), (7, 12))
 ORPHANS = 2
 MAX_ORPHAN_OFFSET = 99
 
+_LARGEST_ID = 2**63 - 1
 _IDENTITY = ["id_coleta", "id_cooperado", "temperatura_c"]
 _ROW = [*_IDENTITY, "_copy"]
 
@@ -54,7 +55,8 @@ def plant_faults(
     temperature = F.when(F.expr("temperature_fault = 'none'"), F.col("temperatura_c")).when(
         F.expr("temperature_fault = 'outlier'"), draws.in_either_band("wild", *OUTLIER_BANDS_C, 1)
     )
-    stranger = draws.integer("orphan", 1, MAX_ORPHAN_OFFSET) + last_producer_id
+    headroom = min(MAX_ORPHAN_OFFSET, _LARGEST_ID - last_producer_id)
+    stranger = draws.integer("orphan", 1, headroom) + last_producer_id
     return (
         skew_join(rows, chosen, _ROW, "left", nulls_match=True)
         .withColumn("temperature_fault", fault)

@@ -1,7 +1,5 @@
 """CSV files must read back as written, and single lines must get the right verdict."""
 
-from datetime import datetime
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,8 +15,8 @@ from tests.rows import at, tuples, vehicle, write_extract
 
 ids = st.integers(-(2**63), 2**63 - 1)
 measures = st.floats(allow_nan=False, allow_infinity=False)
-texts = st.text(' ,"\\\n\r\t#a;\'é\u0301\ufeff🐄', min_size=1)
-times = st.datetimes(datetime(1900, 1, 1))
+texts = st.text(' ,"\\\n\r\t\x00#a;\'é\u0301\ufeff🐄', min_size=1)
+times = st.datetimes()
 any_pickup = st.tuples(*(st.none() | v for v in (texts, ids, ids, times, *[measures] * 3)))
 
 

@@ -64,6 +64,20 @@ def test_half_empty_trucks_of_one_town_merge_onto_the_cheaper(spark, tmp_path):
     ]
 
 
+def test_no_farm_moves_unless_that_parks_a_truck_or_relieves_one(spark, tmp_path):
+    loads = [(1, 1, 3000.0), (2, 2, 1500.0), (3, 2, 3000.0), (4, 2, 600.0)]
+    data = write_extract(
+        tmp_path,
+        dim_cooperado=[producer(farm) for farm, _, _ in loads],
+        dim_veiculo=[vehicle(1, cost=3.0), vehicle(2, cost=6.0)],
+        fact_coleta=[pickup(farm=farm, truck=truck, litres=load) for farm, truck, load in loads],
+    )
+
+    plan = queries.route_consolidation_plan(spark, data).select("id_cooperado", "action")
+
+    assert tuples(plan) == [(1, "keep"), (2, "keep"), (3, "keep"), (4, "move")]
+
+
 def test_tiny_pools_and_batches_never_share_a_tank(spark, settings, odd_dir):
     data = Extract(spark, odd_dir)
     plan = routes.consolidate(data.pickups, data.producers, data.vehicles, pool_size=3)

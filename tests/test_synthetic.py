@@ -120,6 +120,12 @@ def test_copies_of_one_pickup_get_independent_faults(table, settings, hot_rows):
     assert all(500 < row["new_id_cooperado"] < 600 for row in changed)
 
 
+def test_orphan_ids_stay_within_64_bits(table):
+    faulty = plant_faults(table(PICKUPS, [pickup()]), last_producer_id=2**63 - 2, seed=1)
+
+    assert faulty.first().new_id_cooperado == 2**63 - 1
+
+
 def test_injection_keeps_every_original_row(spark, odd_dir):
     originals = ["id_coleta", "id_cooperado", "temperatura_c"]
 
