@@ -85,7 +85,9 @@ def episodes(pickups: DataFrame, min_length: int = 3) -> DataFrame:
         f"{_READING_FAULT} AS kind",
     )
     trucks = OrderedGroups(routed, ["id_veiculo"])
-    faults = trucks.numbered(routed, _route_order(), "stop_no").where("kind IS NOT NULL")
+    # Volume settles the remaining ties, so that a retried task numbers the rows as before.
+    order = [*_route_order(), "volume_coletado_l"]
+    faults = trucks.numbered(routed, order, "stop_no").where("kind IS NOT NULL")
     runs = (
         trucks.numbered(faults.drop("id_coleta"), ["kind", "stop_no"], "fault_no")
         .groupBy("id_veiculo", "kind", F.expr("stop_no - fault_no AS run"))

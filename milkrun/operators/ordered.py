@@ -181,9 +181,7 @@ class OrderedGroups:
             position = f"(1 + {float(fraction)}D * (_total - 1))"
             below = f"max({value}) FILTER (WHERE _running = floor({position}))"
             above = f"max({value}) FILTER (WHERE _running = ceil({position}))"
-            results.append(
-                F.expr(f"{below} + ({above} - {below}) * max({position} % 1) AS {name}")
-            )
+            results.append(F.expr(f"{below} + ({above} - {below}) * max({position} % 1) AS {name}"))
         return self._sums(values, [value], F.lit(1)).groupBy(self._keys).agg(*results)
 
 

@@ -22,6 +22,7 @@ from milkrun.schemas import (
     RAW_TABLES,
     VEHICLES,
 )
+from milkrun.session import spread
 from milkrun.sources.extract import Extract
 from milkrun.sources.warehouse import Warehouse
 
@@ -170,4 +171,5 @@ def double_counted_litres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: nulls, estimated distinct values and numeric spread."""
-    return profile.profile_columns(Extract(spark, data_dir).tables(*RAW_TABLES))
+    extract = Extract(spark, data_dir)
+    return profile.profile_columns({table: spread(extract.table(table)) for table in RAW_TABLES})

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from milkrun.functions.calendar import day_set, elapsed_seconds, hour_start
 from milkrun.functions.numeric import round_to
 from milkrun.schemas import PICKUPS
-from milkrun.session import SHUFFLE_PARTITIONS, partitions_for, with_shuffle_partitions
+from milkrun.session import (
+    SHUFFLE_PARTITIONS,
+    concurrently,
+    partitions_for,
+    spread,
+    with_shuffle_partitions,
+)
 from milkrun.sources.replay import split_by_time
 from milkrun.sources.scratch import materialize, shared_root
+from tests.plans import plan_of
 from tests.rows import at, pickup, tuples
 
 
@@ -76,3 +83,20 @@ def test_a_resized_session_keeps_the_settings_and_leaves_the_callers_alone(spark
     assert resized.conf.get("spark.sql.session.timeZone") == "America/Sao_Paulo"
     assert SparkSession.builder.getOrCreate().conf.get(SHUFFLE_PARTITIONS) == "500"
     assert SparkSession.active().conf.get(SHUFFLE_PARTITIONS) == "500"
+
+
+def test_only_a_scan_with_too_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=cores)
+
+    assert spread(wide) is wide
+    assert ("Exchange" in plan_of(spread(spark.range(100, numPartitions=1)))) == (cores > 1)
+
+
+def test_a_failed_action_is_raised_only_after_the_others_have_finished(spark):
+    finished = []
+
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(5).count())])
+
+    assert finished == [5]

@@ -1,5 +1,7 @@
 """Every job with an exact result equals the plain SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from milkrun.catalog import JOBS, plain_sql
@@ -46,9 +48,21 @@ def check(spark, name, data_dir) -> int:
     return found.num_rows
 
 
+@pytest.fixture(scope="module")
+def checked_on_odd_rows(request, spark, odd_dir):
+    """The selected jobs' checks, run side by side because on so few rows they mostly wait."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, odd_dir) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert check(spark, name, odd_dir) > 0
+def test_on_odd_rows(checked_on_odd_rows, name):
+    assert checked_on_odd_rows[name].result() > 0
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
