@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import day_set
 from milkrun.functions.numeric import round_to
-from milkrun.operators.joins import matching, skew_join
+from milkrun.operators.joins import skew_join
 from milkrun.plans.silver import as_silver, fill_failed_sensors
 from milkrun.plans.truck_days import IS_REJECTED, MONTH, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.sources.warehouse import Warehouse
@@ -28,19 +28,13 @@ _TRUCK_AMOUNTS = ("stops", "km", "litres", "failed_sensors")
 _RANKING = {SUPPLIER_MART: ("taxa_risco_pct", FARM), LOGISTICS_MART: ("taxa_ocupacao_pct", TRUCK)}
 
 
-def _eventful_verdicts(lots: DataFrame) -> DataFrame:
-    """The number of `lots`, and of `rejected` ones, per truck-day and reason.
+def _eventful_truck_days(lots: DataFrame) -> DataFrame:
+    """The truck-days with several lots, a rejection or a reason: about one in ten.
 
-    A truck-day with one unrejected lot and no reason weighs exactly like one without a lot, so
-    it is left out. That is nine in ten of them.
+    Any other truck-day weighs in the supplier mart exactly like one without a lot.
     """
     eventful = f"count(*) > 1 OR bool_or({IS_REJECTED} OR motivo_rejeicao IS NOT NULL) AS eventful"
-    truck_days = dated_lots(lots).groupBy(TRUCK_DAY).agg(F.expr(eventful)).where("eventful")
-    return (
-        matching(dated_lots(lots), truck_days, TRUCK_DAY)
-        .groupBy(*TRUCK_DAY, "motivo_rejeicao")
-        .agg(F.expr("count(*) AS lots"), F.expr(f"count_if({IS_REJECTED}) AS rejected"))
-    )
+    return dated_lots(lots).groupBy(TRUCK_DAY).agg(F.expr(eventful)).where("eventful")
 
 
 def producer_months(silver: DataFrame, lots: DataFrame) -> DataFrame:
@@ -48,18 +42,26 @@ def producer_months(silver: DataFrame, lots: DataFrame) -> DataFrame:
 
     A producer's delivery on a truck-day makes one entry per lot of that truck-day, or a single
     unrejected entry if there is no lot. Only entries with a reason or a rejection are ever
-    counted, so all other pickups are summed straight into their month.
+    counted, so pickups on uneventful truck-days are summed straight into their month. Pickups and
+    lots are both aggregated before they meet, so repeats on either side multiply no rows.
     """
-    summary = ["id_cooperado", "month", "motivo_rejeicao"]
-    delivery = [F.expr(f"IF(lots IS NULL, NULL, {key})") for key in TRUCK_DAY]
+    eventful = _eventful_truck_days(lots)
+    verdicts = (
+        skew_join(dated_lots(lots), eventful, TRUCK_DAY)
+        .groupBy(*TRUCK_DAY, "motivo_rejeicao")
+        .agg(F.expr("count(*) AS lots"), F.expr(f"count_if({IS_REJECTED}) AS rejected"))
+    )
+    eventful_day = F.expr("IF(eventful, data_operacao, NULL) AS data_operacao")
+    delivered = (
+        skew_join(dated_pickups(silver), eventful, TRUCK_DAY, "left")
+        .groupBy("id_cooperado", "id_veiculo", F.expr(MONTH), eventful_day)
+        .agg(day_set("data_operacao").alias("days"), F.expr("sum(volume_coletado_l) AS litres"))
+    )
     # An unrejected entry puts 0 litres at risk even if its volume is unknown.
     at_risk = "coalesce(rejected * litres, IF(rejected = lots, NULL, 0D))"
     return (
-        skew_join(dated_pickups(silver), _eventful_verdicts(lots), TRUCK_DAY, "left")
-        .selectExpr("*", MONTH)
-        .groupBy(*summary, "lots", "rejected", *delivery)
-        .agg(day_set("data_operacao").alias("days"), F.expr("sum(volume_coletado_l) AS litres"))
-        .groupBy(summary)
+        skew_join(delivered, verdicts, TRUCK_DAY, "left")
+        .groupBy("id_cooperado", "month", "motivo_rejeicao")
         .agg(
             F.expr("bit_or(days) AS days"),
             F.expr("sum(coalesce(lots, 1) * litres) AS litres"),

@@ -1,8 +1,10 @@
 """Silver and the two marts, against figures worked out by hand."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from milkrun.plans import queries
+from milkrun.plans import marts, queries
+from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, SCHEMAS, columns_of
 from tests.rows import lot, pickup, producer, tuples, vehicle, write_extract
 from tests.worked_example import LOGISTICS_ROWS, LOT_ROWS, PRODUCER_ROWS, SUPPLIER_ROWS, TABLES
 
@@ -81,3 +83,18 @@ def test_one_plate_with_two_costs_gives_two_rows_and_shared_days_count_once(spar
 
     shown = mart.select("placa", "qtd_paradas_coleta", "dias_operacao", "custo_total_frete_rs")
     assert tuples(shown) == [("AAA1A11", 1, 1, 30.0), ("AAA1A11", 3, 2, 60.0)]
+
+
+def test_a_truck_day_that_is_hot_in_both_facts_multiplies_no_rows(spark, table):
+    def many(name, row, count, **varied):
+        values = dict(zip(columns_of(name), row, strict=True))
+        same = [F.lit(str(values[f.name])).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]]
+        return spark.range(count).select("id", *same).withColumns(varied)
+
+    pickups = many(PICKUPS, pickup(litres=1.0), 500_000)
+    lots = many(LOTS, lot(status="Rejeitado"), 20_000, motivo_rejeicao=F.expr("string(id)"))
+    producers = table(PRODUCERS, [producer()])
+
+    mart = marts.supplier_kpis(marts.producer_months(pickups, lots), producers)
+
+    assert tuples(mart) == [("Boa Vista", "Arcos", 1, 1e10, 1e10, 100.0, 20_000, "0")]
