@@ -1,7 +1,8 @@
 """Session settings, and ways to fit a job's parallelism to its data and its cluster."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # No result depends on these settings; they only keep large or skewed runs fast.
 RECOMMENDED_SETTINGS = {
@@ -42,6 +44,21 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [action.result() for action in running]
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, not at some later collection.
+
+    This suits a chain of large steps that each store their result: the disks then hold one
+    step's shuffle at a time.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly per-row work.
 

@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,14 +47,18 @@ class Folder:
 
     def create_json(self, name: str, content: Any) -> None:
         """Make a new JSON file that appears whole or not at all."""
-        draft, target = self._at(f".{uuid.uuid4().hex}.draft"), self._at(name)
-        stream = self._system.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._at(draft), False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        if self.has(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     def make_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
@@ -61,6 +67,15 @@ class Folder:
         self._system.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def scratch(self, prefix: str) -> Iterator[str]:
+        """The path of a new subfolder that is removed when the block ends."""
+        path = self.make_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._hadoop_path(path), True)
+
 
 class Journal:
     """Numbered JSON records, from 0, that say how far a job has come. Records never change."""

@@ -5,7 +5,8 @@ import itertools
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,8 @@ from milkrun.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 @functools.cache
 def _local_root() -> str:
@@ -40,8 +43,8 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the application ends."""
-    return Folder(spark, shared_root(spark)).make_temporary("milkrun-work")
+    """A new shared folder that lasts until the application, or `materialize_steps`, ends."""
+    return Folder(spark, _step_folder.get() or shared_root(spark)).make_temporary("milkrun-work")
 
 
 class WorkFolder:
@@ -57,7 +60,7 @@ class WorkFolder:
         return self._spark.read.schema(rows.schema).parquet(self._path)
 
     def hold_measuring(
-        self, rows: DataFrame, **measures: Column
+        self, rows: DataFrame, /, **measures: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Like `hold`, and take whole-table aggregates during the same pass."""
         observation = Observation()
@@ -79,6 +82,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return WorkFolder(rows.sparkSession).hold(rows)
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and take whole-table aggregates during the same pass."""
     return WorkFolder(rows.sparkSession).hold_measuring(rows, **measures)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, then give back the space of the tables made on the way."""
+    result = WorkFolder(spark)
+    with Folder(spark, shared_root(spark)).scratch("milkrun-steps") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            return result.hold(steps())
+        finally:
+            _step_folder.reset(outer)
