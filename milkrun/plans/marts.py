@@ -6,7 +6,9 @@ and rolled up. Names and plates never travel with the pickups, and incremental a
 loads keep the marts current by storing the summaries.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import day_set
@@ -14,6 +16,8 @@ from milkrun.functions.numeric import round_to
 from milkrun.operators.joins import skew_join
 from milkrun.plans.silver import as_silver, fill_failed_sensors
 from milkrun.plans.truck_days import IS_REJECTED, MONTH, TRUCK_DAY, dated_lots, dated_pickups
+from milkrun.schemas import Tables
+from milkrun.session import concurrently
 from milkrun.sources.warehouse import Warehouse
 
 SUPPLIER_MART = "gold_kpi_fornecedor"
@@ -37,8 +41,8 @@ def _eventful_truck_days(lots: DataFrame) -> DataFrame:
     return dated_lots(lots).groupBy(TRUCK_DAY).agg(F.expr(eventful)).where("eventful")
 
 
-def producer_months(silver: DataFrame, lots: DataFrame) -> DataFrame:
-    """Summarise pickups per producer, month and rejection reason.
+def producer_months(pickups: DataFrame, lots: DataFrame) -> DataFrame:
+    """Summarise raw or silver pickups per producer, month and rejection reason.
 
     A producer's delivery on a truck-day makes one entry per lot of that truck-day, or a single
     unrejected entry if there is no lot. Only entries with a reason or a rejection are ever
@@ -47,13 +51,13 @@ def producer_months(silver: DataFrame, lots: DataFrame) -> DataFrame:
     """
     eventful = _eventful_truck_days(lots)
     verdicts = (
-        skew_join(dated_lots(lots), eventful, TRUCK_DAY)
+        dated_lots(lots)
         .groupBy(*TRUCK_DAY, "motivo_rejeicao")
         .agg(F.expr("count(*) AS lots"), F.expr(f"count_if({IS_REJECTED}) AS rejected"))
     )
     eventful_day = F.expr("IF(eventful, data_operacao, NULL) AS data_operacao")
     delivered = (
-        skew_join(dated_pickups(silver), eventful, TRUCK_DAY, "left")
+        skew_join(dated_pickups(pickups), eventful, TRUCK_DAY, "left")
         .groupBy("id_cooperado", "id_veiculo", F.expr(MONTH), eventful_day)
         .agg(day_set("data_operacao").alias("days"), F.expr("sum(volume_coletado_l) AS litres"))
     )
@@ -72,29 +76,34 @@ def producer_months(silver: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
-def producer_months_from_raw(
-    pickups: DataFrame, lots: DataFrame, producers: DataFrame
-) -> DataFrame:
-    """`producer_months` of the silver pickups, without building them."""
-    return as_silver(producer_months(pickups, lots), producers, "litres", "risk_litres")
-
-
-def supplier_kpis(months: DataFrame, producers: DataFrame) -> DataFrame:
+def supplier_kpis(months: DataFrame, producers: DataFrame, raw: bool = False) -> DataFrame:
     """Roll `producer_months` up into the supplier mart.
 
     A farm is a name in a municipality, so namesakes merge, and entries count once per register
-    row. The commonest reason is taken whatever the verdict; ties go to the lowest text.
+    row. The commonest reason is taken whatever the verdict; ties go to the lowest text. Summaries
+    of `raw` pickups give the same mart as those of silver, which need not be built for it.
     """
+    return farm_kpis(months, farm_register(producers, raw))
+
+
+def farm_register(producers: DataFrame, raw: bool) -> DataFrame:
+    """Per producer and farm, its register rows (`copies`) and the `weight` of a summed litre."""
     farms = producers.groupBy("id_cooperado", *FARM).agg(F.expr("count(*) AS copies"))
-    amounts = ("litres", "risk_litres", "entries", "rejected")
+    in_silver = F.sum("copies").over(Window.partitionBy("id_cooperado")) if raw else F.lit(1)
+    return farms.withColumn("weight", F.col("copies") * in_silver)
+
+
+def farm_kpis(months: DataFrame, farms: DataFrame) -> DataFrame:
+    """The supplier mart's rows for some or all farms of a `farm_register`."""
     by_month, by_reason = [*FARM, "month"], [*FARM, "motivo_rejeicao"]
     subtotals = (
-        skew_join(months, farms, "id_cooperado")
+        months.join(farms, "id_cooperado")
         .groupingSets([by_month, by_reason], *FARM, "month", "motivo_rejeicao")
         .agg(
             F.expr("grouping(month) = 0 AS monthly"),
             F.expr("bit_count(bit_or(days)) AS days"),
-            *(F.expr(f"sum({amount} * copies) AS {amount}") for amount in amounts),
+            *(F.expr(f"sum({name} * weight) AS {name}") for name in ("litres", "risk_litres")),
+            *(F.expr(f"sum({name} * copies) AS {name}") for name in ("entries", "rejected")),
         )
     )
     totals = subtotals.groupBy(FARM).agg(
@@ -149,14 +158,23 @@ def merge_truck_months(summaries: DataFrame) -> DataFrame:
     return _merge_driven(summaries, "id_veiculo")
 
 
+def service_months(pickups: DataFrame) -> DataFrame:
+    """Summarise raw pickups per truck, producer and month. No register changes these sums."""
+    return _driven_per_month(fill_failed_sensors(pickups), "id_veiculo", "id_cooperado")
+
+
+def registered_service(served: DataFrame, producers: DataFrame) -> DataFrame:
+    """`service_months` as the silver pickups would give them, without building those."""
+    return as_silver(served, producers, *_TRUCK_AMOUNTS)
+
+
 def truck_months_from_raw(pickups: DataFrame, producers: DataFrame) -> DataFrame:
     """`truck_months` of the silver pickups, without building them."""
-    served = _driven_per_month(fill_failed_sensors(pickups), "id_veiculo", "id_cooperado")
-    return merge_truck_months(as_silver(served, producers, *_TRUCK_AMOUNTS))
+    return merge_truck_months(registered_service(service_months(pickups), producers))
 
 
 def logistics_kpis(months: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Roll `truck_months` up into the fleet mart.
+    """Roll `truck_months` or `registered_service` up into the fleet mart.
 
     A row is a plate, tank size and cost; the cost is not shown, so a plate can repeat. Pickups
     count once per register row. Occupancy exceeds 100 when a day's pickups exceed the tank.
@@ -193,8 +211,13 @@ def ranked(name: str, mart: DataFrame) -> DataFrame:
     return mart.orderBy(F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties))
 
 
+def export(warehouse: Warehouse, stored: Tables) -> dict[str, DataFrame]:
+    """Replace the ranked Parquet exports of stored marts, and return the marts ranked."""
+    in_order = {name: ranked(name, mart) for name, mart in stored.items()}
+    concurrently(warehouse.spark, [partial(warehouse.export, *mart) for mart in in_order.items()])
+    return in_order
+
+
 def publish(warehouse: Warehouse, name: str, mart: DataFrame) -> DataFrame:
-    """Replace a mart's table and its ranked Parquet export, and return it ranked."""
-    stored = ranked(name, warehouse.replace(name, mart))
-    warehouse.export(name, stored)
-    return stored
+    """Replace a mart's table and its export, and return it ranked."""
+    return export(warehouse, warehouse.replace_all({name: mart}))[name]

@@ -16,16 +16,17 @@ from milkrun.sources.scratch import output_folder, temporary_folder
 from milkrun.sources.warehouse import Warehouse
 
 
-def _stage_as_csv(spark: SparkSession, data_dir: str) -> str:
-    raw_dir = temporary_folder(spark)
-    extract = Extract(spark, data_dir)
-    write_csv_tables(spark, {table: spread(extract.table(table)) for table in RAW_TABLES}, raw_dir)
-    return raw_dir
+def _stage_as_csv(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
+    """A folder with the four tables as CSV, and the tables that have line breaks in fields."""
+    raw_dir, extract = temporary_folder(spark), Extract(spark, data_dir)
+    tables = {table: spread(extract.table(table)) for table in RAW_TABLES}
+    return raw_dir, write_csv_tables(spark, tables, raw_dir)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the four tables as CSV through raw, silver and gold, and count what was stored."""
-    return run_refresh(spark, _stage_as_csv(spark, data_dir), out_dir)
+    raw_dir, line_breaks = _stage_as_csv(spark, data_dir)
+    return run_refresh(spark, raw_dir, out_dir, line_breaks=line_breaks)
 
 
 def validated_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def validated_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def raw_load_inferred(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the four tables from CSV with inferred types, and report the columns found."""
-    stored = raw.load_raw(Warehouse(spark, out_dir), _stage_as_csv(spark, data_dir), infer=True)
+    stored = raw.load_raw(Warehouse(spark, out_dir), *_stage_as_csv(spark, data_dir), infer=True)
     return raw.describe_columns(stored)
 
 
@@ -67,8 +68,8 @@ def silver_pickups(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def gold_supplier_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish how much of each farm's milk rode in rejected lots, and why."""
     extract = Extract(spark, data_dir)
-    months = marts.producer_months_from_raw(extract.pickups, extract.lots, extract.producers)
-    mart = marts.supplier_kpis(months, extract.producers)
+    months = marts.producer_months(extract.pickups, extract.lots)
+    mart = marts.supplier_kpis(months, extract.producers, raw=True)
     return marts.publish(Warehouse(spark, out_dir), marts.SUPPLIER_MART, mart)
 
 
@@ -77,6 +78,6 @@ def gold_logistics_kpis(
 ) -> DataFrame:
     """Publish each truck's stops, freight, occupancy, cost per litre and sensor failures."""
     extract = Extract(spark, data_dir)
-    months = marts.truck_months_from_raw(extract.pickups, extract.producers)
+    months = marts.registered_service(marts.service_months(extract.pickups), extract.producers)
     mart = marts.logistics_kpis(months, extract.vehicles)
     return marts.publish(Warehouse(spark, out_dir), marts.LOGISTICS_MART, mart)

@@ -1,5 +1,6 @@
 """The raw layer: CSV input stored as typed tables, with nothing cleansed."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,16 +25,18 @@ def raw_name(table: str) -> str:
 
 
 def load_raw(
-    warehouse: Warehouse, raw_dir: str, infer: bool = False, line_breaks: bool = True
+    warehouse: Warehouse, raw_dir: str, line_breaks: Collection[str], infer: bool = False
 ) -> dict[str, DataFrame]:
-    """Replace the four raw tables from the CSV in `raw_dir`, and return them by source name."""
-
-    def load(table: str) -> DataFrame:
-        rows = read_csv_table(warehouse.spark, raw_dir, table, infer, line_breaks)
-        return warehouse.replace(raw_name(table), rows)
-
-    stored = concurrently(warehouse.spark, [partial(load, table) for table in RAW_TABLES])
-    return dict(zip(RAW_TABLES, stored, strict=True))
+    """Replace the four raw tables from the CSV in `raw_dir`, and return them by source name.
+
+    `line_breaks` names the tables whose fields may hold one. If any table fails to load, all four
+    stay as they were.
+    """
+    read = partial(read_csv_table, warehouse.spark, raw_dir, infer=infer)
+    reads = [partial(read, table, line_breaks=table in line_breaks) for table in RAW_TABLES]
+    tables = zip(map(raw_name, RAW_TABLES), concurrently(warehouse.spark, reads), strict=True)
+    stored = warehouse.replace_all(dict(tables))
+    return {table: stored[raw_name(table)] for table in RAW_TABLES}
 
 
 def describe_columns(tables: Tables) -> DataFrame:

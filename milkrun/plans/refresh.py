@@ -1,6 +1,7 @@
 """The full refresh: four CSV inputs to raw, silver and gold tables and Parquet exports."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +11,7 @@ from milkrun.plans.raw import load_raw, raw_name
 from milkrun.plans.silver import SILVER_LOTS, SILVER_PICKUPS, cleanse_pickups, reconcile
 from milkrun.plans.truck_days import IS_REJECTED
 from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, RAW_TABLES, VEHICLES, Tables
-from milkrun.session import concurrently
-from milkrun.sources.csv_files import csv_path
+from milkrun.sources.csv_files import csv_path, line_break_tables
 from milkrun.sources.files import Journal
 from milkrun.sources.warehouse import Warehouse, summary_table
 
@@ -38,30 +38,18 @@ _CONTROL_TOTALS = {
 def build_silver(warehouse: Warehouse, tables: Tables) -> Tables:
     """Replace both silver tables from the four source tables. Lots pass through unchanged."""
     cleansed = cleanse_pickups(tables[PICKUPS], tables[PRODUCERS])
-    pickups, lots = concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace(SILVER_PICKUPS, cleansed),
-            lambda: warehouse.replace(SILVER_LOTS, tables[LOTS]),
-        ],
-    )
-    return {SILVER_PICKUPS: pickups, SILVER_LOTS: lots}
+    return warehouse.replace_all({SILVER_PICKUPS: cleansed, SILVER_LOTS: tables[LOTS]})
 
 
 def build_gold(warehouse: Warehouse, tables: Tables) -> Tables:
     """Replace and export both marts from the silver tables and the two registers."""
-
-    def suppliers() -> DataFrame:
-        months = marts.producer_months(tables[SILVER_PICKUPS], tables[SILVER_LOTS])
-        mart = marts.supplier_kpis(months, tables[PRODUCERS])
-        return marts.publish(warehouse, marts.SUPPLIER_MART, mart)
-
-    def logistics() -> DataFrame:
-        mart = marts.logistics_kpis(marts.truck_months(tables[SILVER_PICKUPS]), tables[VEHICLES])
-        return marts.publish(warehouse, marts.LOGISTICS_MART, mart)
-
-    published = concurrently(warehouse.spark, [suppliers, logistics])
-    return dict(zip((marts.SUPPLIER_MART, marts.LOGISTICS_MART), published, strict=True))
+    months = marts.producer_months(tables[SILVER_PICKUPS], tables[SILVER_LOTS])
+    driven = marts.truck_months(tables[SILVER_PICKUPS])
+    built = {
+        marts.SUPPLIER_MART: marts.supplier_kpis(months, tables[PRODUCERS]),
+        marts.LOGISTICS_MART: marts.logistics_kpis(driven, tables[VEHICLES]),
+    }
+    return marts.export(warehouse, warehouse.replace_all(built))
 
 
 def _fingerprint(spark: SparkSession, raw_dir: str) -> int | None:
@@ -93,19 +81,24 @@ def run_refresh(
     *,
     through: str = "gold",
     infer: bool = False,
-    line_breaks: bool = True,
+    line_breaks: Collection[str] | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild the layers in `out_dir`, up to `through`, and return the row counts.
 
-    Each finished layer is noted in a journal. If the last refresh stopped early and the input
-    files are still the same, its finished layers are kept; otherwise everything is replaced.
-    `infer` takes types from the data instead of the declared schemas, and `line_breaks=False`
-    promises that no field holds a line break, which lets Spark split large files.
+    A delivery that cannot be loaded raises, and leaves every table and export as it was. Each
+    finished layer is noted in a journal. If the last refresh stopped early and the input files
+    are still the same, its finished layers are kept; otherwise everything is replaced.
+
+    `infer` takes types from the data instead of the declared schemas. `line_breaks` names the
+    tables whose fields may hold one, in place of the session's setting; the others' files are
+    split among tasks. With a `database`, SQL can name the tables in the session's catalog.
     """
     if through not in LAYERS:
         raise ValueError(f"through must be one of {LAYERS}, not {through!r}")
     warehouse = Warehouse(spark, out_dir)
     journal = Journal(spark, warehouse.path("_refreshes"))
+    line_breaks = sorted(line_break_tables(spark) if line_breaks is None else line_breaks)
     source = {"files": _fingerprint(spark, raw_dir), "infer": infer, "line_breaks": line_breaks}
 
     def note(finished: list[str]) -> None:
@@ -122,7 +115,7 @@ def run_refresh(
 
     tables: dict[str, DataFrame] = {}
     builders = {
-        "raw": lambda: load_raw(warehouse, raw_dir, infer, line_breaks),
+        "raw": lambda: load_raw(warehouse, raw_dir, line_breaks, infer),
         "silver": lambda: build_silver(warehouse, tables),
         "gold": lambda: build_gold(warehouse, tables),
     }
@@ -133,6 +126,8 @@ def run_refresh(
             tables.update(builders[layer]())
             finished.append(layer)
             note(finished)
+        if database:
+            warehouse.register(database, [table for table in TABLES if table.startswith(layer)])
     return _summary(warehouse)
 
 

@@ -2,11 +2,17 @@
 
 A table is `<folder>/<table>.csv`, either one file or a folder of parts. Null is an empty field,
 quotes are doubled, and nothing is trimmed.
+
+A file can be split among tasks only if no field holds a line break. The tables in which one may
+are named in the setting `spark.milkrun.csv.lineBreakTables`: by default all but the pickups. In
+any other table a line break fails the read, so a wrong declaration cannot corrupt rows.
 """
 
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
     LongType,
@@ -16,10 +22,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from milkrun.schemas import SCHEMAS, Tables
+from milkrun.schemas import PICKUP_FEED, PICKUPS, SCHEMAS, Tables
 from milkrun.session import concurrently
 
-_DIALECT = {
+LINE_BREAK_TABLES = "spark.milkrun.csv.lineBreakTables"
+
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -42,24 +50,39 @@ def csv_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def write_csv(rows: DataFrame, folder: str, table: str) -> None:
-    """Replace one table's CSV in `folder`. Empty text is written like null."""
-    rows.write.mode("overwrite").options(
-        **_DIALECT,
+def write_csv(rows: DataFrame, folder: str, table: str) -> bool:
+    """Replace one table's CSV in `folder`, and say whether any field has a line break.
+
+    Empty text is written like null.
+    """
+    texts = F.concat_ws("", *(column for column, kind in rows.dtypes if kind == "string"))
+    breaks = F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks")
+    seen = Observation()
+    rows.observe(seen, breaks).write.mode("overwrite").options(
+        **DIALECT,
         emptyValue="",
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_PART,
     ).csv(csv_path(folder, table))
+    return seen.get["breaks"] > 0
+
+
+def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> list[str]:
+    """Replace each table's CSV in `folder`, and name those in which a field has a line break."""
+    found = concurrently(spark, [partial(write_csv, rows, folder, n) for n, rows in tables.items()])
+    return [name for name, has_breaks in zip(tables, found, strict=True) if has_breaks]
 
 
-def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
-    """Replace each table's CSV in `folder`."""
-    concurrently(spark, [partial(write_csv, rows, folder, name) for name, rows in tables.items()])
+def line_break_tables(spark: SparkSession) -> Collection[str]:
+    """The tables whose fields may hold line breaks, as the session declares them."""
+    declared = spark.conf.get(LINE_BREAK_TABLES, None)
+    return SCHEMAS.keys() - {PICKUPS, PICKUP_FEED} if declared is None else declared.split(",")
 
 
 def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=line_breaks)
+    # Only a parser that reads every column notices the halves of a row that was cut at a break.
+    return spark.read.options(**DIALECT, multiLine=line_breaks, columnPruning=False)
 
 
 def read_csv(
@@ -82,9 +105,15 @@ def infer_schema(spark: SparkSession, path: str, line_breaks: bool = True) -> St
 
 
 def read_csv_table(
-    spark: SparkSession, folder: str, table: str, infer: bool = False, line_breaks: bool = True
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    infer: bool = False,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read one of the source tables, with its declared types or with inferred ones."""
+    if line_breaks is None:
+        line_breaks = table in line_break_tables(spark)
     path = csv_path(folder, table)
     schema = infer_schema(spark, path, line_breaks) if infer else SCHEMAS[table]
     return read_csv(spark, path, schema, line_breaks)
@@ -104,10 +133,10 @@ def export_verified(spark: SparkSession, tables: Tables, folder: str) -> Tables:
 
     def export(name: str) -> DataFrame:
         rows = tables[name]
-        _, expected = concurrently(
+        line_breaks, expected = concurrently(
             spark, [partial(write_csv, rows, folder, name), partial(_checksum, rows)]
         )
-        restored = read_csv_table(spark, folder, name)
+        restored = read_csv_table(spark, folder, name, line_breaks=line_breaks)
         if (found := _checksum(restored)) != expected:
             raise ValueError(f"{csv_path(folder, name)} reads back as {found}, not {expected}")
         return restored

@@ -29,19 +29,19 @@ class Extract:
     municipalities = _table(schemas.MUNICIPALITIES)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """A table read with its declared schema."""
         if name not in self._opened:
-            self._opened[name] = self._read(name, self._spark.read.schema(schemas.SCHEMAS[name]))
+            self._opened[name] = self._read(name, self.spark.read.schema(schemas.SCHEMAS[name]))
         return self._opened[name]
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with the schema that its Parquet files really have, for checking it."""
-        return self._read(name, self._spark.read)
+        return self._read(name, self.spark.read)
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name."""
@@ -51,14 +51,18 @@ class Extract:
         """Whether the folder holds a table in any form."""
         return self._locate(name) is not None
 
+    def path(self, name: str) -> str:
+        """The file or folder that holds a table."""
+        entry = self._locate(name)
+        if entry is None:
+            raise FileNotFoundError(f"no table {name} in {self._folder.path}")
+        return f"{self._folder.path}/{entry}"
+
     def _locate(self, name: str) -> str | None:
         forms = (f"{name}.parquet", f"raw_{name}", f"{name}.csv")
         return next(filter(self._folder.has, forms), None)
 
     def _read(self, name: str, parquet_reader: DataFrameReader) -> DataFrame:
-        entry = self._locate(name)
-        if entry is None:
-            raise FileNotFoundError(f"no table {name} in {self._folder.path}")
-        if entry.endswith(".csv"):
-            return read_csv_table(self._spark, self._folder.path, name)
-        return parquet_reader.parquet(f"{self._folder.path}/{entry}")
+        if self.path(name).endswith(".csv"):
+            return read_csv_table(self.spark, self._folder.path, name)
+        return parquet_reader.parquet(self.path(name))

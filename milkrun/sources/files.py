@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,9 +34,19 @@ class Folder:
         """The last path component of every entry that matches a glob."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob."""
-        return len(self._matches(pattern))
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._at("")).getLength()
+
+    def depth(self) -> int:
+        """How many folders below the root of its file system this one lies."""
+        return self._system.makeQualified(self._at("")).depth()
+
+    def date_in_name_order(self, pattern: str) -> None:
+        """Make the files that match a glob look as if they had been written in name order."""
+        names = sorted(self.names(pattern))
+        for moment, name in enumerate(names, int(time.time()) - len(names)):
+            self._system.setTimes(self._at(name), 1000 * moment, -1)
 
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
@@ -57,7 +68,9 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
-        if self.has(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+        target = self._at(new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(self._at(name), target):
             raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     def make_temporary(self, prefix: str) -> str:
@@ -82,9 +95,17 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._known = 0
 
     def __len__(self) -> int:
-        return self._folder.count("*.json")
+        # Numbers have no gaps, so a few probes find the end without listing the records.
+        step = 1
+        while step:
+            if self._folder.has(f"{self._known + step - 1:08d}.json"):
+                self._known, step = self._known + step, 2 * step
+            else:
+                step //= 2
+        return self._known
 
     def read(self, number: int) -> dict:
         """The record with the given number."""

@@ -1,7 +1,13 @@
-"""An output folder of Parquet tables that each run replaces whole."""
+"""An output folder of Parquet tables that each run replaces whole.
+
+A new version is written beside the table and takes its name only once it is complete, so a job
+that fails leaves the table as it was. The version that it replaces is kept under `_replaced`.
+"""
 
 import logging
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from milkrun.session import concurrently
+from milkrun.sources.files import Folder
 from milkrun.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
@@ -45,6 +53,11 @@ def summary_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def export_name(name: str) -> str:
+    """The name under which a table's Parquet export is stored."""
+    return f"exports/{name}.parquet"
+
+
 class Warehouse:
     """Tables stored as `<folder>/<name>`. Without a folder, a new shared one is used."""
 
@@ -57,22 +70,38 @@ class Warehouse:
         """Where a table is stored."""
         return f"{self.folder}/{name}"
 
-    def export_path(self, name: str) -> str:
-        """Where a table's Parquet export is stored."""
-        return self.path(f"exports/{name}.parquet")
-
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. Giving its schema saves a look at the files."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
+    def _swap_in(self, writers: Mapping[str, Callable[[str], None]]) -> None:
+        """Have each writer fill a new folder, and if all succeed, give those the tables' names."""
+        folder = Folder(self.spark, self.folder)
+        with folder.scratch("_draft") as drafts:
+            writes = [partial(write, f"{drafts}/{name}") for name, write in writers.items()]
+            concurrently(self.spark, writes)
+            for name in writers:
+                if folder.has(name):
+                    folder.rename(name, f"_replaced/{name}/{uuid.uuid4().hex}")
+                folder.rename(f"{drafts.rpartition('/')[2]}/{name}", name)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace tables and return them as stored. If one cannot be written, none is replaced.
+
+        Their sizes go to `row_counts`.
+        """
+        written = {name: Observation() for name in tables}
+        size = F.expr("count(*) AS rows")
+        counted = {name: rows.observe(written[name], size) for name, rows in tables.items()}
+        self._swap_in({name: rows.write.parquet for name, rows in counted.items()})
+        for name, observation in written.items():
+            self._record(name, observation.get["rows"])
+        return {name: self.read(name, rows.schema) for name, rows in tables.items()}
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored. Its size goes to `row_counts`."""
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS rows"))
-        counted.write.mode("overwrite").parquet(self.path(name))
-        self._record(name, written.get["rows"])
-        return self.read(name, rows.schema)
+        """Replace one table and return it as stored."""
+        return self.replace_all({name: rows})[name]
 
     def replace_screened(self, name: str, rows: DataFrame, refused: Column) -> Screened:
         """Replace a table of valid rows and its quarantine, in one pass over the input.
@@ -83,31 +112,32 @@ class Warehouse:
         written = Observation()
         sizes = [F.count_if(F.col(DISPOSITION) == half).alias(half) for half in (VALID, QUARANTINE)]
         writer = marked.observe(written, *sizes).write.partitionBy(DISPOSITION)
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path(name))
+        self._swap_in({name: writer.parquet})
         for half, size in written.get.items():
             self._record(f"{name}/{half}", size)
         return Screened.of(self.read(name, marked.schema))
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Replace a table's export. Read in name order, its parts keep the order of `rows`."""
-        rows.write.mode("overwrite").parquet(self.export_path(name))
+        self._swap_in({export_name(name): rows.write.parquet})
 
     def report(self, name: str, **figures: float | None) -> None:
         """Log a run's key figures and keep them as a table of `figure` and `value`."""
         log.info("%s: %s", name, figures)
         rows = [(key, None if value is None else float(value)) for key, value in figures.items()]
         table = summary_table(self.spark, rows, "figure string, value double")
-        table.coalesce(1).write.mode("overwrite").parquet(self.path(name))
+        self._swap_in({name: table.coalesce(1).write.parquet})
 
     def register(self, database: str, names: Iterable[str]) -> None:
         """Make stored tables visible to SQL as external tables of a catalog database."""
+        catalog = self.spark.catalog
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         for name in names:
             table = f"{database}.{name}"
-            if self.spark.catalog.tableExists(table):
-                self.spark.catalog.refreshTable(table)
-            else:
-                self.spark.catalog.createTable(table, path=self.path(name), source="parquet")
+            # Dropping an external table forgets its place and columns, and leaves its files.
+            if catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL":
+                self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+            catalog.createTable(table, path=self.path(name), source="parquet")
 
     def _record(self, name: str, size: int) -> None:
         self.row_counts[name] = size

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from milkrun.plans import queries
-from milkrun.schemas import PICKUPS, RAW_TABLES, SCHEMAS, VEHICLES
+from milkrun.schemas import PICKUPS, PRODUCERS, RAW_TABLES, SCHEMAS, VEHICLES
 from milkrun.sources import csv_files
 from milkrun.sources.csv_lines import parse_lines
 from milkrun.sources.extract import Extract
@@ -113,3 +113,25 @@ def test_a_malformed_line_is_kept_with_its_file_and_text(spark, tmp_path):
         ("quarantine", "south.csv", "made-up broken line", None),
         ("valid", "north.csv", None, 3.0),
     ]
+
+
+def test_a_large_pickup_file_is_split_while_names_keep_line_breaks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 10_000})
+    files = {PICKUPS: "a,1,2,,3,4,5\n" * 10_000, PRODUCERS: '1,"two\nlines",Luz,MG,1\n'}
+    for table, rows in files.items():
+        (tmp_path / f"{table}.csv").write_text(",".join(SCHEMAS[table].names) + "\n" + rows)
+
+    data = Extract(spark, tmp_path)
+
+    assert data.pickups.rdd.getNumPartitions() > 10 and data.pickups.count() == 10_000
+    assert tuples(data.producers.select("nome_fazenda")) == [("two\nlines",)]
+
+
+def test_an_undeclared_line_break_fails_even_a_count(spark, settings, tmp_path):
+    header = ",".join(SCHEMAS[PICKUPS].names)
+    (tmp_path / "fact_coleta.csv").write_text(f'{header}\n"a\nb",1,2,,3,4,5\n')
+
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        Extract(spark, tmp_path).pickups.count()
+    settings({csv_files.LINE_BREAK_TABLES: PICKUPS})
+    assert Extract(spark, tmp_path).pickups.count() == 1

@@ -1,6 +1,8 @@
 """The full refresh and its gate: reruns, restarts and refusals."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from milkrun.plans import marts, refresh
@@ -8,6 +10,7 @@ from milkrun.plans.gate import run_gated_refresh
 from milkrun.quality.contract import SchemaMismatch
 from milkrun.sources.csv_files import write_csv_tables
 from milkrun.sources.warehouse import Warehouse
+from tests.odd_rows import HEADER
 from tests.rows import tuples
 from tests.worked_example import LOGISTICS_ROWS, PICKUP_ROWS, PRODUCER_ROWS, SUPPLIER_ROWS, TABLES
 
@@ -79,15 +82,30 @@ def test_finished_layers_are_not_reused_once_the_input_has_changed(spark, frames
 def test_a_second_refresh_replaces_every_file_and_sql_sees_it(spark, frames, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "out"
     write_csv_tables(spark, frames(), raw)
-    seen = set()
+    seen, options = set(), {"infer": True, "database": "dairy"}
     for _ in range(2):
-        assert dict(tuples(refresh.run_refresh(spark, raw, out, infer=True))) == SUMMARY
+        assert dict(tuples(refresh.run_refresh(spark, raw, out, **options))) == SUMMARY
         assert seen.isdisjoint(files_in(out))
         seen = files_in(out)
-        Warehouse(spark, out).register("dairy", [marts.SUPPLIER_MART])
         assert tuples(spark.sql("SELECT * FROM dairy.gold_kpi_fornecedor")) == sorted(SUPPLIER_ROWS)
 
 
+def test_a_delivery_with_a_bad_value_leaves_every_table_and_export(spark, frames, tmp_path):
+    raw, out = tmp_path / "raw", tmp_path / "out"
+    write_csv_tables(spark, frames(), raw)
+    refresh.run_refresh(spark, raw, out, database="dairy")
+    before = files_in(out)
+    # This pickup is corrupted on purpose, and made up for the test.
+    (raw / "fact_coleta.csv/more.csv").write_text(f"{HEADER}\nx,1,1,,abc,,\n")
+
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        refresh.run_refresh(spark, raw, out, database="dairy")
+
+    assert files_in(out) == before
+    assert all(spark.table(f"dairy.{table}").count() == SUMMARY[table] for table in refresh.TABLES)
+    assert_marts_are_current(spark, out)
+
+
 def test_the_gate_refuses_facts_of_a_refused_producer(spark, frames, tmp_path):
     tables = frames(dim_cooperado=[*PRODUCER_ROWS, PRODUCER_ROWS[1]])
 
