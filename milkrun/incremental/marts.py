@@ -1,9 +1,10 @@
 """Keeping the gold marts equal to a full rebuild while reworking only what a load affects.
 
-One store holds the source tables and, beside each mart, its monthly summaries. A load recomputes
-the summaries of the producers or trucks that it concerns, in the months that it concerns, and
-rolls up only their mart rows. Summaries are recomputed rather than adjusted, so no rounding error
-builds up.
+One store holds the source tables and, beside each mart, monthly summaries of the raw pickups. A
+load of facts recomputes the summaries of the (owner, month) pairs that it concerns, where an owner
+is a producer or a truck. The registers come in only when summaries are rolled up into mart rows,
+so a load of a register reads no pickups. Summaries are recomputed rather than adjusted, so no
+rounding error builds up.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,130 +12,183 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from milkrun.incremental.upsert import TARGETS, Applied, seed, upsert
-from milkrun.operators.joins import matching, not_matching, skew_join, stack
+from milkrun.operators.joins import matching, skew_join, stack
 from milkrun.plans import marts
-from milkrun.plans.truck_days import TRUCK_DAY, dated_lots, dated_pickups
+from milkrun.plans.truck_days import MONTH, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, VEHICLES, Tables
 from milkrun.session import concurrently
 from milkrun.sources.loads import Load, LoadStore, by_month, month_of
 
 SUMMARY_PART = by_month("month")
 
+# A mart is stored in this many parts, and a load rewrites those in which a row changes.
+MART_PARTS = 16
+
 
 @dataclass(frozen=True)
 class StoredMart:
     """How a mart is kept.
 
-    `summarise` turns the tables `summarised` into the table `summaries`, which has rows per
-    `owner` and month. `roll_up` turns those and the owners' `register` into mart rows, each named
-    by the columns `identity`.
+    `summarise` turns the `facts` into the table `summaries`, which has rows per `owner` and
+    month. A mart row is named by the columns `identity` of the owners' `register`. `prepare`
+    takes the summaries and the registers to the two arguments of `roll_up`.
     """
 
     name: str
     identity: list[str]
     summaries: str
-    summarised: tuple[str, ...]
+    facts: tuple[str, ...]
     summarise: Callable[..., DataFrame]
     owner: str
     register: str
+    prepare: Callable[[DataFrame, Tables], tuple[DataFrame, DataFrame]]
     roll_up: Callable[[DataFrame, DataFrame], DataFrame]
 
+    @property
+    def registers(self) -> set[str]:
+        """The registers on which the mart depends. Only registered producers' pickups count."""
+        return {PRODUCERS, self.register}
+
     @property
     def sources(self) -> set[str]:
         """The source tables on which the mart depends."""
-        return {*self.summarised, self.register}
+        return {*self.facts, *self.registers}
+
+    @property
+    def part(self) -> str:
+        """SQL for the part in which a mart row is stored."""
+        return f"string(pmod(xxhash64({', '.join(self.identity)}), {MART_PARTS}))"
 
 
 SUPPLIERS = StoredMart(
     name=marts.SUPPLIER_MART,
     identity=marts.FARM,
     summaries="producer_months",
-    summarised=(PICKUPS, LOTS, PRODUCERS),
-    summarise=marts.producer_months_from_raw,
+    facts=(PICKUPS, LOTS),
+    summarise=marts.producer_months,
     owner="id_cooperado",
     register=PRODUCERS,
-    roll_up=marts.supplier_kpis,
+    prepare=lambda months, known: (months, marts.farm_register(known[PRODUCERS], raw=True)),
+    roll_up=marts.farm_kpis,
 )
 LOGISTICS = StoredMart(
     name=marts.LOGISTICS_MART,
     identity=marts.TRUCK,
     summaries="truck_months",
-    summarised=(PICKUPS, PRODUCERS),
-    summarise=marts.truck_months_from_raw,
+    facts=(PICKUPS,),
+    summarise=marts.service_months,
     owner="id_veiculo",
     register=VEHICLES,
+    prepare=lambda months, known: (
+        marts.registered_service(months, known[PRODUCERS]),
+        known[VEHICLES],
+    ),
     roll_up=marts.logistics_kpis,
 )
 BOTH = (SUPPLIERS, LOGISTICS)
 
 
-def republish(load: Load, mart: StoredMart, register: DataFrame, affected: DataFrame) -> None:
+def republish(
+    load: Load, mart: StoredMart, months: DataFrame, register: DataFrame, affected: DataFrame
+) -> None:
     """Roll up afresh the mart rows that the register rows `affected` name, and keep the others."""
-    with_namesakes = matching(register, affected, mart.identity, nulls_match=True)
-    fresh = mart.roll_up(load.read(mart.summaries), with_namesakes)
+    names, parts = load.stage(mart.name, affected.select(mart.identity).distinct(), mart.part)
+    with_namesakes = skew_join(register, names, mart.identity, "left_semi", nulls_match=True)
+    fresh = mart.roll_up(months, with_namesakes)
     load.declare(mart.name, fresh.schema)
-    kept = not_matching(load.read(mart.name), affected, mart.identity, nulls_match=True)
-    load.replace(mart.name, kept.unionByName(fresh))
+    if parts:
+        stored = load.read(mart.name, parts)
+        kept = skew_join(stored, names, mart.identity, "left_anti", nulls_match=True)
+        load.replace_parts(mart.name, parts, kept.unionByName(fresh), mart.part)
 
 
-def _concerned_pickups(load: Load, table: str, change: Applied) -> tuple[DataFrame, list[str]]:
-    """The pickups that count differently after a change to a table, and the days they lie on."""
+def reweighted_producers(change: Applied) -> DataFrame:
+    """The producers whose pickups count more or less often after a change to their register.
+
+    A feed row leaves one row for its id, so those are the ids that had none or several before.
+    """
+    return change.rows.groupBy("id_cooperado").count().where("count != 2").drop("count")
+
+
+def _concerned_pickups(load: Load, table: str, change: Applied) -> DataFrame:
+    """The pickups that count differently after a change to a table of facts."""
     if table == PICKUPS:
-        return change.rows, change.parts
-    if table == LOTS:
-        same_days = dated_pickups(load.read(PICKUPS, change.parts))
-        return matching(same_days, dated_lots(change.rows), TRUCK_DAY), change.parts
-    return matching(load.read(PICKUPS), change.rows, "id_cooperado"), load.parts(PICKUPS)
+        return dated_pickups(change.rows)
+    same_days = dated_pickups(load.read(PICKUPS, change.parts))
+    return matching(same_days, dated_lots(change.rows), TRUCK_DAY)
+
 
+def _resummarise(load: Load, mart: StoredMart, concerned: list[DataFrame]) -> DataFrame:
+    """Recompute the summaries of the owners and months of some pickups; return those pairs."""
+    pair = [mart.owner, "month"]
+    pairs = stack(pickups.selectExpr(mart.owner, MONTH) for pickups in concerned).distinct()
+    pairs, months = load.stage(mart.summaries, pairs, SUMMARY_PART)
 
-def _resummarise(load: Load, mart: StoredMart, owners: DataFrame, months: set[str]) -> None:
     def in_those_months(table: str) -> DataFrame:
-        days = [day for day in load.parts(table) if month_of(day) in months]
-        return load.read(table, days if table in (PICKUPS, LOTS) else None)
+        return load.read(table, [day for day in load.parts(table) if month_of(day) in months])
 
-    pickups, *others = map(in_those_months, mart.summarised)
-    fresh = mart.summarise(skew_join(pickups, owners, mart.owner, "left_semi"), *others)
-    kept = skew_join(load.read(mart.summaries, months), owners, mart.owner, "left_anti")
+    pickups, *others = map(in_those_months, mart.facts)
+    pickups = dated_pickups(pickups).withColumn("month", F.expr(MONTH))
+    fresh = mart.summarise(skew_join(pickups, pairs, pair, "left_semi", nulls_match=True), *others)
+    kept = skew_join(load.read(mart.summaries, months), pairs, pair, "left_anti", nulls_match=True)
     load.replace_parts(mart.summaries, months, kept.unionByName(fresh), SUMMARY_PART)
+    return pairs
 
 
 def _rework(load: Load, mart: StoredMart, changes: Mapping[str, Applied]) -> None:
-    register = load.read(mart.register)
+    registers = {table: load.read(table) for table in mart.registers}
+    owners = []
+    if concerned := [_concerned_pickups(load, t, changes[t]) for t in mart.facts if t in changes]:
+        owners.append(_resummarise(load, mart, concerned))
+    months = load.read(mart.summaries)
+    if PRODUCERS in changes and mart.register != PRODUCERS:
+        owners.append(matching(months, reweighted_producers(changes[PRODUCERS]), "id_cooperado"))
+
     # A changed register row affects the mart row of its old name as well as that of its new one.
     affected = [changes[mart.register].rows] if mart.register in changes else []
-    concerned = [_concerned_pickups(load, t, changes[t]) for t in mart.summarised if t in changes]
-    if concerned:
-        owners = stack(pickups.select(mart.owner) for pickups, _ in concerned).distinct()
-        owners = load.replace(f"{mart.name}_reworked", owners)
-        _resummarise(load, mart, owners, {month_of(day) for _, days in concerned for day in days})
-        affected.append(skew_join(register, owners, mart.owner, "left_semi"))
+    if owners:
+        affected.append(matching(registers[mart.register], stack(owners), mart.owner))
     if affected:
-        republish(load, mart, register, stack(affected))
+        republish(load, mart, *mart.prepare(months, registers), stack(affected))
 
 
-def open_marts(store: LoadStore, tables: Tables, kept: Sequence[StoredMart] = BOTH) -> None:
-    """Store a first extract and the marts to keep. A store that has begun is left alone."""
-    if store.committed_loads():
-        return
+def seed_marts(load: Load, tables: Tables, kept: Sequence[StoredMart] = BOTH) -> None:
+    """Store a first extract and the marts to keep."""
 
     def publish(mart: StoredMart) -> None:
-        months = mart.summarise(*(tables[table] for table in mart.summarised))
-        load.append(mart.summaries, months, SUMMARY_PART)
-        load.replace(mart.name, mart.roll_up(load.read(mart.summaries), tables[mart.register]))
+        load.append(mart.summaries, mart.summarise(*(tables[t] for t in mart.facts)), SUMMARY_PART)
+        rows = mart.roll_up(*mart.prepare(load.read(mart.summaries), tables))
+        load.append(mart.name, rows, mart.part)
 
-    with store.load() as load:
-        load.notes["marts"] = [mart.name for mart in kept]
-        seeds = [partial(seed, load, TARGETS[table], rows) for table, rows in tables.items()]
-        concurrently(store.spark, [*seeds, *(partial(publish, mart) for mart in kept)])
+    load.notes["marts"] = [mart.name for mart in kept]
+    seeds = [partial(seed, load, TARGETS[table], rows) for table, rows in tables.items()]
+    concurrently(load.spark, [*seeds, *(partial(publish, mart) for mart in kept)])
+
+
+def apply_feeds(load: Load, feeds: Tables) -> dict[str, Applied]:
+    """Apply feed rows, given per table that they feed, and return the changes that they made."""
+    upserts = [partial(upsert, load, TARGETS[table], rows) for table, rows in feeds.items()]
+    applied = zip(feeds, concurrently(load.spark, upserts), strict=True)
+    return {table: change for table, change in applied if change.parts}
+
+
+def rework_marts(load: Load, changes: Mapping[str, Applied]) -> None:
+    """Bring the stored marts in line with the changes that this load has made."""
+    kept = [mart for mart in BOTH if mart.name in load.notes["marts"]]
+    concurrently(load.spark, [partial(_rework, load, mart, changes) for mart in kept])
+
+
+def open_marts(store: LoadStore, tables: Tables, kept: Sequence[StoredMart] = BOTH) -> None:
+    """Start a store from a first extract. A store that has begun is left alone."""
+    if not store.committed_loads():
+        with store.load() as load:
+            seed_marts(load, tables, kept)
 
 
 def update_marts(store: LoadStore, feeds: Tables) -> None:
     """Apply feed rows, given per table that they feed, and update the marts, all as one load."""
     with store.load() as load:
-        upserts = [partial(upsert, load, TARGETS[table], rows) for table, rows in feeds.items()]
-        applied = zip(feeds, concurrently(store.spark, upserts), strict=True)
-        changes = {table: change for table, change in applied if change.parts}
-        kept = [mart for mart in BOTH if mart.name in load.notes["marts"]]
-        concurrently(store.spark, [partial(_rework, load, mart, changes) for mart in kept])
+        rework_marts(load, apply_feeds(load, feeds))

@@ -7,9 +7,9 @@ whatever is new and changes nothing else.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milkrun.incremental import marts, orphans, upsert
+from milkrun.incremental import closing, marts, orphans, upsert
 from milkrun.plans.silver import with_default_state
-from milkrun.schemas import FEED_OF, FEED_ORDER, LOTS, PICKUPS, PRODUCERS
+from milkrun.schemas import FEED_OF, FEED_ORDER, LOTS, PICKUPS, PRODUCERS, RAW_TABLES
 from milkrun.sources.extract import Extract
 from milkrun.sources.loads import LoadStore
 from milkrun.sources.replay import split_by_time
@@ -49,8 +49,9 @@ def upsert_lots(
 ) -> DataFrame:
     """Load new lots and new test results, and show which verdicts turned."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
+    upsert.open_lots(store, data.lots)
     _catch_up(store, upsert.LOT_TABLE, data.lots, data.lot_feed, loads)
-    return upsert.verdict_changes(store.version(0).read(LOTS), store.read(LOTS))
+    return upsert.verdict_changes(store.read(upsert.FIRST_STATUSES), store.read(LOTS))
 
 
 def merge_producers(
@@ -87,6 +88,16 @@ def incremental_register_changes(
     return _catch_up_mart(store, data, marts.SUPPLIERS, [PRODUCERS], loads)
 
 
+def nightly_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Close each day of the three feeds in turn, and show what each close published."""
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
+    feeds = {table: data.table(feed) for table, feed in FEED_OF.items()}
+    closing.open_books(store, data.tables(*RAW_TABLES))
+    for day in closing.days_to_close(store, feeds):
+        closing.close_day(store, feeds, day)
+    return store.read(closing.CLOSES)
+
+
 def recover_orphan_pickups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,16 +6,19 @@ repeat or come out of order and the table ends the same.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.operators.joins import flag_matching, matching, not_null, skew_join
+from milkrun.operators.joins import flag_matching, matching, not_null, probably_matching, skew_join
 from milkrun.schemas import FEED_ORDER, LOTS, PICKUPS, PRODUCERS, VEHICLES, columns_of
 from milkrun.session import concurrently
 from milkrun.sources.loads import UNPARTITIONED, Load, LoadStore, by_day
 
+FIRST_STATUSES = "first_lot_statuses"
+
 _POSITION = ", ".join(FEED_ORDER)
 
 
@@ -95,11 +98,12 @@ def _newer_than_stored(load: Load, target: Target, feed: DataFrame) -> DataFrame
     """The feed's standing rows that the table has not seen yet, with the `_parts` they concern.
 
     A correction can move a row to any day, so this looks the ids up in the whole table. It reads
-    only the id, the partition's column and the feed position.
+    only the id, the partition's column and the feed position, and shuffles only the rows that a
+    filter of the feed's ids lets through.
     """
     stored = load.read(target.table).selectExpr(target.key, *FEED_ORDER, f"{target.part} AS _part")
     known = (
-        matching(stored, feed, target.key)
+        probably_matching(stored.where(not_null(target.key)), feed, target.key)
         .groupBy(target.key)
         .agg(F.expr("collect_set(_part) AS _held_in"), F.expr(f"max(struct({_POSITION})) AS _held"))
     )
@@ -133,6 +137,14 @@ def open_table(store: LoadStore, target: Target, extract: DataFrame) -> None:
             seed(load, target, extract)
 
 
+def open_lots(store: LoadStore, extract: DataFrame) -> None:
+    """Like `open_table`, and keep the first statuses apart, so that no old version is needed."""
+    if not store.committed_loads():
+        with store.load() as load:
+            statuses = partial(load.append, FIRST_STATUSES, extract[LOT_TABLE.key, "status_lote"])
+            concurrently(store.spark, [partial(seed, load, LOT_TABLE, extract), statuses])
+
+
 def load_increment(store: LoadStore, target: Target, feed: DataFrame) -> None:
     """Apply feed rows as one load, which takes effect whole or not at all."""
     with store.load() as load:

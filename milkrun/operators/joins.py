@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FILTER_WORDS = 1 << 21
+
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -30,6 +32,8 @@ def skew_join(
     shares its shuffle with an aggregate before or after it, which is the usual case here. So
     `greatest(key, key)` is compared with `least(key, key)`: the same values, but each side gets a
     shuffle of its own. Only a `left` that was itself just joined on these keys keeps its layout.
+
+    That can cost a shuffle, so where `left` has few rows per key, use a plain join.
     """
     keys = _as_list(on)
     if not nulls_match:
@@ -71,3 +75,19 @@ def flag_matching(
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def probably_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in `other`, and few others, without shuffling `rows`.
+
+    The keys of `other` set bits in a Bloom filter, one word per key. The filter has at most
+    `FILTER_WORDS` rows, so it can always be broadcast. With more keys it only lets more through:
+    about one row in a hundred at ten million keys.
+    """
+    key = F.xxhash64(*_as_list(on))
+    bits = " | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in range(40, 64, 6))
+    placed = {"_word": F.expr(f"pmod(_hash, {FILTER_WORDS})"), "_bits": F.expr(bits)}
+    marks = other.select(key.alias("_hash")).withColumns(placed)
+    words = marks.groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
+    probed = rows.withColumn("_hash", key).withColumns(placed).join(F.broadcast(words), "_word")
+    return probed.where("_bits & _set = _bits").select(rows.columns)

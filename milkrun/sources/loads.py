@@ -2,12 +2,14 @@
 
 Plain Parquet cannot swap several partitions at once, and overwriting one in place loses it if
 the job dies halfway. So a load writes the partitions that it changes beside the old ones, under
-`<table>/load=<n>/part=<value>`, and ends by noting in a journal which folders are now current.
+`<table>/load=<name>/part=<value>`, and ends by noting in a journal which folders are now current.
 A load that stops early has changed nothing, and partitions it does not touch are not rewritten.
-There is one writer at a time.
+No folder is ever written twice, so of two writers the second is refused and harms nothing.
 """
 
 import copy
+import itertools
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -22,6 +24,10 @@ UNDATED = "undated"
 _WHOLE = "all"
 UNPARTITIONED = f"'{_WHOLE}'"
 
+# This many folders of one generation in a partition are merged into one of the next. After `n`
+# appends, a partition's folders and the times that a row was rewritten both grow as `log n`.
+MERGE_AT = 8
+
 
 def by_day(time: str) -> str:
     """SQL for the partition of a row, given its date or time."""
@@ -53,17 +59,23 @@ class Version:
 
     def paths(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
         """The folders that make up a table, or some of its partitions."""
-        loads = self._tables[table]["parts"]
+        folders = self._tables[table]["parts"]
         return [
-            f"{self._folder}/{table}/load={number}/part={part}"
-            for part in (loads if parts is None else set(parts))
-            for number in loads.get(part, [])
+            self._path(table, name, part)
+            for part in (folders if parts is None else set(parts))
+            for name in folders.get(part, {})
         ]
 
+    def _path(self, table: str, name: str, part: str) -> str:
+        return f"{self._folder}/{table}/load={name}/part={part}"
+
+    def _read_paths(self, table: str, paths: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or only the given partitions of it."""
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.paths(table, parts))
+        return self._read_paths(table, self.paths(table, parts))
 
     def all_paths(self) -> set[str]:
         """The folders of every table."""
@@ -71,7 +83,7 @@ class Version:
 
 
 class Load(Version):
-    """A load in progress. It reads its own writes, and writes each table at most once."""
+    """A load in progress. It reads its own writes."""
 
     def __init__(self, spark: SparkSession, folder: str, record: dict, number: int):
         super().__init__(spark, folder, copy.deepcopy(record))
@@ -85,22 +97,39 @@ class Load(Version):
         """Start an empty table, unless it exists."""
         self._tables.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
 
-    def append(self, table: str, rows: DataFrame, part: str = UNPARTITIONED) -> list[str]:
-        """Add rows, partitioned by the SQL expression `part`. Returns the partitions written."""
-        self.declare(table, rows.schema)
-        path = f"{self._folder}/{table}/load={self.number}"
+    def _write(self, table: str, rows: DataFrame, part: str, generation: int) -> list[str]:
+        name = f"{self.number}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._folder}/{table}/load={name}"
         if part == UNPARTITIONED:
-            rows.write.mode("overwrite").parquet(f"{path}/part={_WHOLE}")
+            rows.write.parquet(self._path(table, name, _WHOLE))
             written = [_WHOLE]
         else:
             # Rebalancing gives small partitions one file each and spreads large ones over many.
             placed = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
-            writer = placed.write.partitionBy("part").option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(path)
+            placed.write.partitionBy("part").parquet(path)
             folders = Folder(self.spark, path).names("part=*")
             written = [folder.removeprefix("part=") for folder in folders]
-        for name in written:
-            self._tables[table]["parts"].setdefault(name, []).append(self.number)
+        for value in written:
+            self._tables[table]["parts"].setdefault(value, {})[name] = generation
+        return written
+
+    def _merge_folders(self, table: str, parts: list[str], part: str) -> None:
+        folders = self._tables[table]["parts"]
+        for generation in itertools.count():
+            peers = {p: [n for n, g in folders[p].items() if g == generation] for p in parts}
+            due = [(p, name) for p in parts if len(peers[p]) >= MERGE_AT for name in peers[p]]
+            if not due:
+                return
+            for value, name in due:
+                del folders[value][name]
+            rows = self._read_paths(table, (self._path(table, name, value) for value, name in due))
+            self._write(table, rows, part, generation + 1)
+
+    def append(self, table: str, rows: DataFrame, part: str = UNPARTITIONED) -> list[str]:
+        """Add rows, partitioned by the SQL expression `part`. Returns the partitions written."""
+        self.declare(table, rows.schema)
+        written = self._write(table, rows, part, generation=0)
+        self._merge_folders(table, written, part)
         return written
 
     def append_unseen(self, table: str, rows: DataFrame, key: str | list[str]) -> None:
@@ -108,11 +137,15 @@ class Load(Version):
         self.declare(table, rows.schema)
         self.append(table, rows.join(self.read(table), key, "left_anti").select(rows.columns))
 
+    def drop_parts(self, table: str, parts: Iterable[str]) -> None:
+        """Take partitions out of a table. Their folders stay, for the earlier versions."""
+        for name in parts:
+            self._tables[table]["parts"].pop(name, None)
+
     def replace_parts(self, table: str, parts: Iterable[str], rows: DataFrame, part: str) -> None:
         """Replace the given partitions by `rows`, which must all belong to them."""
         self.declare(table, rows.schema)
-        for name in parts:
-            self._tables[table]["parts"].pop(name, None)
+        self.drop_parts(table, parts)
         self.append(table, rows, part)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -157,7 +190,8 @@ class LoadStore:
         yield load
         self._journal.write(number, load.record())
 
-    def superseded(self) -> list[str]:
-        """Folders that only earlier versions need, for a retention job to archive or remove."""
-        versions = [self.version(number).all_paths() for number in range(len(self._journal))]
-        return sorted(set().union(*versions[:-1]).difference(*versions[-1:]))
+    def superseded(self, since: int = 0) -> Iterator[str]:
+        """Folders that the loads after number `since` left behind, for a retention job."""
+        numbers = range(since, len(self._journal))
+        for before, after in itertools.pairwise(self.version(n).all_paths() for n in numbers):
+            yield from sorted(before - after)

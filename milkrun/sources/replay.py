@@ -1,35 +1,26 @@
-"""Cutting stored history into consecutive portions, to catch up on it load by load."""
+"""Cutting a stored feed into consecutive portions, to catch up on it load by load."""
 
-import math
-from collections.abc import Sequence
+from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.functions.calendar import elapsed_seconds
+from milkrun.functions.calendar import elapsed_seconds, wall_clock
 
 
-def _moment(time: str) -> Column:
-    return F.coalesce(elapsed_seconds(time), F.lit(0)).alias("moment")
-
-
-def time_cuts(rows: DataFrame, time: str, portions: int) -> list[float]:
-    """The moments at which `cut_at` gives portions of about equal size."""
-    fractions = [cut / portions for cut in range(1, portions)]
-    cuts = rows.select(_moment(time)).approxQuantile("moment", fractions, 0.01)
-    return cuts or [0.0] * len(fractions)
-
-
-def cut_at(rows: DataFrame, time: str, cuts: Sequence[float]) -> list[DataFrame]:
-    """Consecutive portions, oldest first, that together are all the rows.
+def split_by_time(rows: DataFrame, time: str, portions: int) -> list[DataFrame]:
+    """Portions of about equal size, oldest first, that together are all the rows.
 
-    Rows with equal times stay together, and undated rows come first.
+    Rows with equal times stay together, and undated rows come first. Each portion is a range of
+    `time` itself, so a Parquet scan can skip the files and row groups of the others.
     """
-    moment, bounds = _moment(time), [-math.inf, *cuts, math.inf]
-    return [rows.where((moment > start) & (moment <= end)) for start, end in pairwise(bounds)]
-
-
-def split_by_time(rows: DataFrame, time: str, portions: int) -> list[DataFrame]:
-    """Cut rows into consecutive portions of about equal size."""
-    return cut_at(rows, time, time_cuts(rows, time, portions))
+    fractions = [cut / portions for cut in range(1, portions)]
+    moments = rows.select(elapsed_seconds(time).alias("moment"))
+    cuts = moments.approxQuantile("moment", fractions, 0.01) or [0] * len(fractions)
+    after = [
+        F.col(time).isNotNull() & (F.col(time) > wall_clock(datetime.min + timedelta(seconds=cut)))
+        for cut in cuts
+    ]
+    bounds = [F.lit(True), *after, F.lit(False)]
+    return [rows.where(begun & ~ended) for begun, ended in pairwise(bounds)]

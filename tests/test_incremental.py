@@ -1,10 +1,14 @@
 """Incremental loads: what they touch, and how they take repeats, disorder and failures."""
 
+import re
+import shutil
+from dataclasses import replace
+
 import pytest
 
 from milkrun.analytics import costs
 from milkrun.catalog import JOBS, plain_sql
-from milkrun.incremental import marts, orphans, upsert
+from milkrun.incremental import closing, marts, orphans, upsert
 from milkrun.incremental.upsert import PICKUP_TABLE
 from milkrun.plans.marts import LOGISTICS_MART, SUPPLIER_MART
 from milkrun.plans.silver import SILVER_PICKUPS
@@ -19,7 +23,7 @@ from milkrun.schemas import (
     VEHICLES,
 )
 from milkrun.sources.files import Journal
-from milkrun.sources.loads import LoadStore
+from milkrun.sources.loads import MERGE_AT, LoadStore, Version
 from milkrun.sources.warehouse import summary_table
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, fed, lot, on, pickup, producer, tuples, vehicle, write_extract
@@ -42,6 +46,10 @@ def fail(*_):
     raise ConnectionError("made-up outage")
 
 
+def loads_and_days(paths):
+    return sorted(re.sub(r".*/fact_coleta/load=(\d+)-\w+/part=", r"\1 ", path) for path in paths)
+
+
 def volumes(store):
     return tuples(store.read(PICKUPS).select("id_coleta", "volume_coletado_l"))
 
@@ -58,18 +66,12 @@ def apply(store, table):
     return lambda rows: upsert.load_increment(store, PICKUP_TABLE, table(PICKUP_FEED, rows))
 
 
-def test_a_load_writes_only_the_days_that_it_changes(store, apply, tmp_path):
+def test_a_load_writes_only_the_days_that_it_changes(store, apply):
     apply(FEED)
 
     assert volumes(store) == FINAL
-    assert sorted(store.version().paths(PICKUPS)) == [
-        f"{tmp_path}/fact_coleta/load=0/part=2025-01-01",
-        f"{tmp_path}/fact_coleta/load=1/part=2025-01-04",
-    ]
-    assert store.superseded() == [
-        f"{tmp_path}/fact_coleta/load=0/part=2025-01-02",
-        f"{tmp_path}/fact_coleta/load=0/part=undated",
-    ]
+    assert loads_and_days(store.version().paths(PICKUPS)) == ["0 2025-01-01", "1 2025-01-04"]
+    assert loads_and_days(store.superseded()) == ["0 2025-01-02", "0 undated"]
 
 
 def test_repeated_and_out_of_order_loads_change_nothing(store, apply):
@@ -98,10 +100,37 @@ def test_a_load_that_dies_before_its_commit_leaves_no_trace(store, apply, table,
     assert store.read(PICKUP_TABLE.quarantine).count() == 1
 
 
-def test_a_second_writer_is_refused(store):
-    with pytest.raises(FileExistsError), store.load():
-        with store.load():
-            pass
+def test_a_second_writer_is_refused_and_leaves_the_winners_rows_alone(spark, store):
+    with pytest.raises(FileExistsError), store.load() as loser:
+        with store.load() as winner:
+            winner.append("numbers", spark.range(100))
+        loser.append("numbers", spark.range(3))
+
+    assert store.read("numbers").count() == 100
+
+
+def test_a_table_keeps_few_folders_however_often_it_is_appended_to(spark, tmp_path):
+    store, folders = LoadStore(spark, tmp_path), []
+    for number in range(200):
+        with store.load() as load:
+            load.append("numbers", spark.range(number, number + 1, numPartitions=1))
+            if number < 10:
+                load.append("halves", spark.range(2 * number, 2 * number + 2), "string(id % 2)")
+            folders.append(len(load.paths("numbers")))
+
+    assert max(folders) < 3 * MERGE_AT and LoadStore(spark, tmp_path).committed_loads() == 200
+    assert tuples(store.read("numbers")) == [(n,) for n in range(200)]
+    assert tuples(store.version().read("halves", ["1"])) == [(n,) for n in range(1, 20, 2)]
+
+
+def test_verdict_changes_need_no_superseded_folder(spark, odd_dir, tmp_path):
+    job = JOBS["upsert_lots"]
+    first = tuples(job(spark, odd_dir, tmp_path, loads=1))
+    superseded = list(LoadStore(spark, tmp_path).superseded())
+    for folder in superseded:
+        shutil.rmtree(folder)
+
+    assert superseded and tuples(job(spark, odd_dir, tmp_path, loads=1)) == first
 
 
 # First a correction moves a pickup to another truck, month and producer, which leaves one farm
@@ -157,9 +186,10 @@ def test_both_marts_equal_a_rebuild_after_every_load(mart_store, tmp_path):
         update(mart_store, load)
 
         assert_equal_to_a_rebuild(mart_store, LOADS[:count], tmp_path / "rebuild")
-        reworked.append([row[0] for row in tuples(mart_store.read(f"{SUPPLIER_MART}_reworked"))])
+        pairs = tuples(mart_store.read(f"{marts.SUPPLIERS.summaries}_changes"))
+        reworked.append([(farm, month.month) for farm, month in pairs])
 
-    assert reworked == [[4, 5], [3, 4, 99], [3, 99]]
+    assert reworked[:2] == [[(4, 2), (5, 1)], [(3, 1), (4, 2), (99, 1)]]
     after_pickups, after_lots = (mart_store.version(n).paths(LOGISTICS_MART) for n in (1, 2))
     assert after_lots == after_pickups
 
@@ -173,7 +203,52 @@ def test_the_marts_recover_from_a_failure_between_their_tables(mart_store, tmp_p
     update(mart_store, LOADS[0])
 
     assert_equal_to_a_rebuild(mart_store, LOADS[:1], tmp_path / "rebuild")
-    assert tuples(mart_store.read(f"{LOGISTICS_MART}_reworked")) == [(3,), (4,)]
+    reworked = tuples(mart_store.read(f"{marts.LOGISTICS.summaries}_changes"))
+    assert reworked == [(3, on("2026-01-01")), (4, on("2026-02-01"))]
+
+
+def test_a_correction_resummarises_only_its_own_producer_and_month(mart_store, monkeypatch):
+    summarised = []
+
+    def spying(pickups, lots):
+        summarised.extend(row.id_coleta for row in pickups.collect())
+        return marts.SUPPLIERS.summarise(pickups, lots)
+
+    monkeypatch.setattr(marts, "BOTH", [replace(marts.SUPPLIERS, summarise=spying)])
+    january, february = pickup("c8", 5, 3, "2026-01-04 05:00"), pickup("new", 1, 1, "2026-02-01")
+
+    update(mart_store, {PICKUPS: [fed(1, RECEIVED, january), fed(2, RECEIVED, february)]})
+
+    assert sorted(summarised) == ["c8", "new"]
+
+
+def test_a_load_of_the_registers_reads_no_pickups(mart_store, tmp_path, monkeypatch):
+    tables, paths = set(), Version.paths
+    monkeypatch.setattr(Version, "paths", lambda v, t, *parts: tables.add(t) or paths(v, t, *parts))
+
+    update(mart_store, LOADS[2])
+
+    assert PRODUCERS in tables and not tables & {PICKUPS, LOTS}
+    assert_equal_to_a_rebuild(mart_store, LOADS[2:], tmp_path / "rebuild")
+
+
+def test_a_close_is_published_whole_and_may_be_repeated(spark, table, tmp_path, monkeypatch):
+    store = LoadStore(spark, tmp_path)
+    closing.open_books(store, {name: table(name, rows) for name, rows in TABLES.items()})
+    arrivals = [(RECEIVED, producer(99)), (RECEIVED, producer(None)), ("2026-02-03", producer(7))]
+    feeds = {PRODUCERS: table(PRODUCER_FEED, [fed(n, *row) for n, row in enumerate(arrivals)])}
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(marts, "republish", fail)
+        closing.close_day(store, feeds, on("2026-02-02"))
+    assert store.read(SILVER_PICKUPS).count() == 8
+    for _ in range(2):
+        closing.close_day(store, feeds, on("2026-02-02"))
+
+    figures = (on("2026-02-02"), 1, 6, 9, 9, 4, 3, 3, 11700.0, 8700.0, 4, 8, 5)
+    assert tuples(store.read(closing.CLOSES)) == [figures]
+    exported = spark.read.parquet(f"{tmp_path}/exports/{SUPPLIER_MART}.parquet")
+    assert tuples(exported) == tuples(store.read(SUPPLIER_MART))
 
 
 def test_an_orphan_reaches_silver_exactly_once(spark, table, tmp_path):

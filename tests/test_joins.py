@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from milkrun.operators.joins import flag_matching, matching, not_matching, skew_join
+from milkrun.operators import joins
+from milkrun.operators.joins import (
+    flag_matching,
+    matching,
+    not_matching,
+    probably_matching,
+    skew_join,
+)
 from tests.plans import plan_of
 from tests.rows import tuples
 
@@ -41,3 +48,15 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, h
 
     assert sorted(found.collect()) == sorted(totals(facts.join(register, "key", how)).collect())
     assert "skew=true" in plan_of(found)
+
+
+@pytest.mark.parametrize(
+    ("words", "most"), [(joins.FILTER_WORDS, 1_010), (200, 2_500), (1, 100_000)]
+)
+def test_the_prefilter_loses_no_match_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+
+    passed = probably_matching(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+
+    matches, total = passed.selectExpr("count_if(id % 100 = 0)", "count(*)").first()
+    assert matches == 1_000 and total <= most
