@@ -22,11 +22,6 @@ def elapsed_seconds(time: str) -> Column:
     return F.expr(f"CAST(CAST({time} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '0001-01-01' AS BIGINT)")
 
 
-def as_instant(time: str) -> Column:
-    """A wall-clock time read as UTC, to the second. Watermarks accept only such instants."""
-    return F.timestamp_seconds(elapsed_seconds(time) - elapsed_seconds("'1970-01-01'"))
-
-
 def day_set(day: str) -> Column:
     """Aggregate the days of one month into a bit set. Null days are skipped.
 

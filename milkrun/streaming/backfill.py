@@ -1,24 +1,34 @@
-"""Running stored history through a streaming job, as if it were arriving."""
+"""Running stored tables through a streaming job in micro-batches of bounded size.
 
+A micro-batch is made of whole files. A Parquet folder whose files are small enough is streamed
+where it lies. Any other table is first cut into such files, in one write.
+"""
+
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from milkrun.schemas import SCHEMAS
 from milkrun.session import concurrently, partitions_for, with_shuffle_partitions
-from milkrun.sources.files import Journal
-from milkrun.sources.replay import cut_at, time_cuts
+from milkrun.sources.extract import Extract
+from milkrun.sources.files import Folder, Journal
 
 Started = StreamingQuery | Sequence[StreamingQuery]
 
+BATCH_BYTES = 1 << 30
+
+# However small a table is, a batch takes no more than this share of it, so a stop loses no more.
+_LARGEST_SHARE = 0.4
 
-class History(NamedTuple):
-    """Stored rows, and the column that says in which order they came."""
 
-    rows: DataFrame
-    time: str
+def watching(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes `batch_bytes` of files per micro-batch, or one file if that is larger."""
+    # Files copied in with their old timestamps must not be taken for ones long since read.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def drain(started: Started) -> None:
@@ -48,30 +58,80 @@ def run_waves(
         drain(start())
 
 
-def backfill(folder: str, start: Callable[..., Started], *histories: History, waves: int) -> None:
-    """Feed histories to a job in `waves`, oldest first. `start` takes one stream per history.
+def _survey(spark: SparkSession, path: str, until: int | None = None) -> dict:
+    """The size, largest file, newest time and a digest of the files written up to `until`."""
+    files = spark.read.load(path, "binaryFile").withColumn("at", F.unix_millis("modificationTime"))
+    return (
+        (files if until is None else files.where(F.col("at") <= until))
+        .selectExpr(
+            "coalesce(sum(length), 0) AS size",
+            "coalesce(max(length), 0) AS largest",
+            "coalesce(max(at), 0) AS newest",
+            "bit_xor(xxhash64(path, length, at)) AS digest",
+        )
+        .first()
+        .asDict()
+    )
+
+
+def _batch_limit(size: int, batch_bytes: int) -> int:
+    return max(min(batch_bytes, math.ceil(_LARGEST_SHARE * size)), 1)
+
+
+def _plan_source(
+    data: Extract, table: str, inbox: str, batch_bytes: int, order: Sequence[str]
+) -> dict:
+    path, spark = data.path(table), data.spark
+    files = _survey(spark, path)
+    limit = _batch_limit(files["size"], batch_bytes)
+    if files["largest"] <= limit and not path.endswith(".csv") and not order:
+        return {"files": files, "staged": False, "path": path, "size": files["size"]}
+
+    rows = data.table(table)
+    per_file = math.ceil(rows.count() / math.ceil(max(files["size"], 1) / limit))
+    writer = (rows.orderBy(*order) if order else rows).write
+    writer.option("maxRecordsPerFile", per_file).parquet(inbox, "overwrite")
+    # Spark streams files in the order of their times.
+    Folder(spark, inbox).date_in_name_order("part-*")
+    return {"files": files, "staged": True, "path": inbox, "size": Folder(spark, inbox).size()}
+
+
+def _source(data: Extract, folder: str, batch_bytes: int, order: Sequence[str], table: str) -> dict:
+    """Where a table is streamed from. That is settled once, as the checkpoint depends on it."""
+    journal = Journal(data.spark, f"{folder}/_sources/{table}")
+    if not len(journal):
+        journal.write(0, _plan_source(data, table, f"{folder}/inbox/{table}", batch_bytes, order))
+        return journal.read(0)
+    source = journal.read(0)
+    until = None if source["staged"] else source["files"]["newest"]
+    if _survey(data.spark, data.path(table), until) != source["files"]:
+        raise ValueError(f"{table} has changed since {folder} was begun; use a new output folder")
+    return source
+
+
+def backfill(
+    data: Extract,
+    tables: Sequence[str],
+    folder: str,
+    start: Callable[..., Started],
+    batch_bytes: int = BATCH_BYTES,
+    order: Sequence[str] = (),
+) -> None:
+    """Stream tables through a job until all is drained. `start` takes one stream per table.
 
-    The waves land under `folder`. Each is one micro-batch, so their number bounds a batch's size.
+    A micro-batch holds about `batch_bytes` of each table at most, and rows come in `order` if one
+    is given. Run again on the same `folder`, a backfill goes on where it stopped and takes in the
+    files added to a table that is streamed in place. Any other change to a table is an error.
     """
-    spark = histories[0].rows.sparkSession
-    plan = Journal(spark, f"{folder}/_cuts")
-    if not len(plan):
-        found = concurrently(spark, [partial(time_cuts, *history, waves) for history in histories])
-        plan.write(0, {"waves": waves, "cuts": found})
-    planned = plan.read(0)
+    find = partial(_source, data, folder, batch_bytes, order)
+    sources = concurrently(data.spark, [partial(find, table) for table in tables])
     # A stream's state keeps the partitions that it starts with, so fit them to the history.
-    session = with_shuffle_partitions(spark, max(partitions_for(rows) for rows, _ in histories))
-    portions, streams = {}, []
-    for history, cuts in zip(histories, planned["cuts"], strict=True):
-        inbox = f"{folder}/inbox/{len(portions)}"
-        portions[inbox] = cut_at(*history, cuts)
-        streams.append(session.readStream.schema(history.rows.schema).parquet(f"{inbox}/*"))
-
-    def land(wave: int) -> None:
-        writes = [
-            partial(rows[wave].write.parquet, f"{inbox}/{wave}", "overwrite")
-            for inbox, rows in portions.items()
-        ]
-        concurrently(spark, writes)
-
-    run_waves(Journal(spark, f"{folder}/_waves"), planned["waves"], land, partial(start, *streams))
+    partitions = max(partitions_for(data.table(table)) for table in tables)
+    session = with_shuffle_partitions(data.spark, partitions)
+    streams = [
+        watching(session, _batch_limit(source["size"], batch_bytes))
+        .schema(SCHEMAS[table])
+        .parquet(source["path"])
+        for table, source in zip(tables, sources, strict=True)
+    ]
+    drain(start(*streams))

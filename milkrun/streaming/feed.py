@@ -3,23 +3,23 @@
 Spark's state store keeps, per id, the row that stands and the days on which the id has been. A
 micro-batch therefore rewrites just those days, without searching history, and the outcome does
 not depend on the order of arrival. An id may return at any time, so that state is never evicted;
-large feeds should use the RocksDB state store, as `milkrun.session` does. `settled_days` trades
-that memory for a watermark, and so has bounded state.
+large feeds should use the RocksDB state store, as `milkrun.session` does.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milkrun.functions.calendar import as_instant, hour_start
+from milkrun.functions.calendar import hour_start
 from milkrun.functions.numeric import round_to
 from milkrun.incremental.upsert import Target, replace_rows, standing_rows
 from milkrun.operators.joins import matching, not_null
 from milkrun.plans.truck_days import TRUCK_DAY, dated_pickups, deliveries, with_truck_specs
 from milkrun.quality import contract, rules
-from milkrun.schemas import FEED_ORDER, PICKUPS, PRODUCERS, VEHICLES
+from milkrun.schemas import PICKUPS, PRODUCERS, VEHICLES
 from milkrun.sources.loads import Load, LoadStore, by_day
 from milkrun.sources.warehouse import Warehouse
 from milkrun.streaming.sinks import accumulate, append_to, load_into
@@ -28,7 +28,6 @@ DAILY_VOLUME = "daily_volume"
 SET_ASIDE = "set_aside"
 TRUCK_LOADS = "truck_loads"
 HOURLY_FAULTS = "hourly_faults"
-SETTLED_DAYS = "settled_days"
 
 MAX_DELAY_HOURS = 48
 
@@ -48,11 +47,18 @@ _FEED_FAULTS = {
 }
 
 
-def _on_time(max_delay_hours: int) -> str:
+def is_on_time(max_delay_hours: int) -> str:
+    """SQL: the row has an id, and came at most so long after its pickup and not before it."""
     deadline = f"data_hora_coleta + INTERVAL {max_delay_hours} HOURS"
     return f"id_coleta IS NOT NULL AND recebido_em BETWEEN data_hora_coleta AND {deadline}"
 
 
+def daily_totals(counted: DataFrame, producers: DataFrame) -> DataFrame:
+    """The `pickups` and litres per registered producer, truck and day."""
+    delivered = deliveries(counted).withColumnRenamed("stops", "pickups")
+    return matching(delivered, producers, "id_cooperado")
+
+
 def _keep_daily_totals(
     store: LoadStore,
     standing: DataFrame,
@@ -77,15 +83,10 @@ def start_daily_volume(
 ) -> list[StreamingQuery]:
     """Keep litres per registered producer, truck and day, counting an id's first on-time row.
 
-    A row is on time if it has an id and was received at most `max_delay_hours` after its pickup,
-    and not before it. The second query sets all other rows aside for a later batch load.
+    The second query sets all other rows aside for a later batch load.
     """
-    on_time = _on_time(max_delay_hours)
-
-    def total(pickups: DataFrame) -> DataFrame:
-        delivered = deliveries(pickups).withColumnRenamed("stops", "pickups")
-        return matching(delivered, producers, "id_cooperado")
-
+    on_time = is_on_time(max_delay_hours)
+    total = partial(daily_totals, producers=producers)
     firsts = standing_rows(feed.where(on_time).drop(*_UNUSED), _STANDING, first=True)
     others = feed.where(f"({on_time}) IS NOT TRUE")
     return [
@@ -94,36 +95,6 @@ def start_daily_volume(
     ]
 
 
-def settled_days(feed: DataFrame, max_delay_hours: int = MAX_DELAY_HOURS) -> DataFrame:
-    """Litres per producer, truck and day, counting an id's first on-time row for that day.
-
-    As a stream, a day is emitted once, when no on-time row can still come for it, and its state
-    is then dropped. Wrong clocks are not on time, so they cannot move the watermark; given rows
-    in feed order, it therefore never discards one.
-    """
-    values = ["id_cooperado", "id_veiculo", "volume_coletado_l"]
-    return (
-        dated_pickups(feed.where(_on_time(max_delay_hours)))
-        .withColumn("event_time", as_instant("data_hora_coleta"))
-        .withWatermark("event_time", f"{max_delay_hours} hours")
-        .groupBy(F.window("event_time", "1 day"), "data_operacao", "id_coleta")
-        .agg(F.min(F.struct(*FEED_ORDER, *values)).alias("first"))
-        .groupBy("window", "first.id_cooperado", "first.id_veiculo", "data_operacao")
-        .agg(
-            F.expr("count(*) AS pickups"),
-            F.expr("sum(first.volume_coletado_l) AS volume_enviado_lt"),
-        )
-        .drop("window")
-    )
-
-
-def start_settled_days(
-    warehouse: Warehouse, feed: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Append each day's final totals. State covers only the days that are still open."""
-    return append_to(warehouse, SETTLED_DAYS, settled_days(feed), every)
-
-
 def start_truck_loads(
     store: LoadStore, feed: DataFrame, vehicles: DataFrame, every: str | None = None
 ) -> StreamingQuery:

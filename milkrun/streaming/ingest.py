@@ -1,17 +1,16 @@
 """Ingesting pickup CSV files as they land in a folder, each exactly once."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milkrun.plans.raw import parse_pickup_lines, raw_name
 from milkrun.schemas import PICKUPS, columns_of
-from milkrun.session import concurrently
 from milkrun.sources.csv_lines import OK, SKIPPED
-from milkrun.sources.loads import Load, LoadStore
-from milkrun.streaming.sinks import load_into
+from milkrun.sources.files import Folder
+from milkrun.sources.loads import LoadStore
+from milkrun.streaming.backfill import BATCH_BYTES, watching
+from milkrun.streaming.sinks import append_all
 
 RAW_PICKUPS = raw_name(PICKUPS)
 MALFORMED_LINES = "malformed_lines"
@@ -26,10 +25,10 @@ _RESTORED_NAME = f"/{_RESTORED_FOLDER}=x([0-9A-F]*)/[^/]*$"
 
 
 def restore_files(lines: DataFrame, inbox: str, wave: int) -> None:
-    """Land archived lines as one wave of files, one per `arquivo`; a very large one in parts."""
+    """Land archived lines as one wave of files, one per `arquivo`."""
     (
         lines.withColumn(_RESTORED_FOLDER, F.expr("concat('x', hex(arquivo))"))
-        .hint("rebalance", _RESTORED_FOLDER)
+        .repartition(_RESTORED_FOLDER)
         .sortWithinPartitions(_RESTORED_FOLDER, "id_linha")
         .select(_RESTORED_FOLDER, "linha")
         .write.partitionBy(_RESTORED_FOLDER)
@@ -38,24 +37,31 @@ def restore_files(lines: DataFrame, inbox: str, wave: int) -> None:
     )
 
 
-def watch_lines(spark: SparkSession, inbox: str, line_end: str | None = None) -> DataFrame:
-    """A stream of each `linha` of each `arquivo` that lands in `inbox`.
+def file_name(spark: SparkSession, inbox: str) -> Column:
+    """The path within `inbox` of the file that a row was read from."""
+    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
+    within = f"regexp_replace({path}, '^([^/]*/){{{Folder(spark, inbox).depth()}}}', '')"
+    return F.expr(
+        f"""IF(
+            {path} RLIKE '{_RESTORED_NAME}',
+            string(unhex(regexp_extract({path}, '{_RESTORED_NAME}'))),
+            url_decode(replace({within}, '+', '%2B'))
+        ) AS arquivo"""
+    )
+
+
+def watch_lines(
+    spark: SparkSession, inbox: str, line_end: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stream of each `linha` of each `arquivo` that lands in `inbox` or a folder below it.
 
     Lines end at any usual line break, or only at `line_end` if it is given.
     """
-    path = "_metadata.file_path"
-    name = f"""IF(
-        {path} RLIKE '{_RESTORED_NAME}',
-        string(unhex(regexp_extract({path}, '{_RESTORED_NAME}'))),
-        url_decode(replace(_metadata.file_name, '+', '%2B'))
-    )"""
-    # Files copied in with their old timestamps must not be taken for ones long since ingested.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    files = reader.text(inbox, lineSep=line_end, recursiveFileLookup=True)
-    return files.selectExpr(f"{name} AS arquivo", "value AS linha")
-
-
-def _sorted_out(parsed: DataFrame) -> dict[str, DataFrame]:
+    files = watching(spark, batch_bytes).text(inbox, lineSep=line_end, recursiveFileLookup=True)
+    return files.select(file_name(spark, inbox), F.expr("value AS linha"))
+
+
+def sorted_out(parsed: DataFrame) -> dict[str, DataFrame]:
     """The rows that parsed lines add to each table."""
     return {
         RAW_PICKUPS: parsed.where(f"parse_status = '{OK}'").select(*columns_of(PICKUPS), "arquivo"),
@@ -70,19 +76,6 @@ def _sorted_out(parsed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _store_lines(load: Load, parsed: DataFrame) -> None:
-    additions = _sorted_out(parsed.persist())
-    try:
-        concurrently(load.spark, [partial(load.append, *added) for added in additions.items()])
-    finally:
-        parsed.unpersist()
-
-
 def start_ingest(store: LoadStore, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append typed pickups, malformed lines and one ledger row per file, all in the same load."""
-    parsed = parse_pickup_lines(lines)
-    if not store.committed_loads():
-        with store.load() as load:
-            for table, rows in _sorted_out(parsed).items():
-                load.declare(table, rows.schema)
-    return load_into(store, parsed, _store_lines, every)
+    return append_all(store, parse_pickup_lines(lines), sorted_out, every)

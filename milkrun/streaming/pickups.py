@@ -36,8 +36,11 @@ def start_silver(
     return append_to(warehouse, SILVER_PICKUPS, cleansed, every)
 
 
-def alerts(pickups: DataFrame, lots: DataFrame) -> DataFrame:
-    """One alert per rejected lot (priority 1) and per temperature excursion (priority 2)."""
+def alerts(pickups: DataFrame, lots: DataFrame, *details: str) -> DataFrame:
+    """One alert per rejected lot (priority 1) and per temperature excursion (priority 2).
+
+    An excursion also carries the pickup's columns named in `details`.
+    """
     rejections = lots.where(IS_REJECTED).selectExpr(
         "'rejection' AS alert_type",
         "1 AS priority",
@@ -54,6 +57,7 @@ def alerts(pickups: DataFrame, lots: DataFrame) -> DataFrame:
         "id_veiculo",
         "CAST(data_hora_coleta AS DATE) AS alert_day",
         "temperatura_c AS reading",
+        *details,
     )
     return stack([rejections, excursions])
 
@@ -122,6 +126,6 @@ def start_logistics_mart(
         driven = truck_months_from_raw(batch, producers)
         trucks = accumulate(load, LOGISTICS.summaries, driven, SUMMARY_PART, merge_truck_months)
         mentioned = skew_join(vehicles, trucks, "id_veiculo", "left_semi")
-        republish(load, LOGISTICS, vehicles, mentioned)
+        republish(load, LOGISTICS, load.read(LOGISTICS.summaries), vehicles, mentioned)
 
     return load_into(store, pickups, apply, every)

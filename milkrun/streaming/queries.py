@@ -1,7 +1,7 @@
 """The streaming jobs, each backfilled from an extract in `data_dir`.
 
-The stored rows arrive in `waves`, with a restart from the checkpoint for each, and the job's
-table is returned once they are drained. Output goes to `out_dir`, or to a new folder under
+The stored rows arrive in micro-batches of at most about `batch_bytes`, and the job's table is
+returned once they are drained. Output goes to `out_dir`, or to a new folder under
 `spark.checkpoint.dir`. Run again on the same folder, a backfill carries on where it stopped.
 """
 
@@ -12,110 +12,104 @@ from pyspark.sql import functions as F
 
 from milkrun.plans import silver
 from milkrun.plans.marts import LOGISTICS_MART
+from milkrun.schemas import FEED_ORDER, LOTS, PICKUP_FEED, PICKUPS, columns_of
+from milkrun.sources.csv_files import write_csv
 from milkrun.sources.extract import Extract
 from milkrun.sources.files import Journal
 from milkrun.sources.loads import LoadStore
 from milkrun.sources.warehouse import Warehouse
-from milkrun.streaming import feed, ingest, pickups
-from milkrun.streaming.backfill import History, Started, backfill, run_waves
+from milkrun.streaming import feed, ingest, pickups, service, settling
+from milkrun.streaming.backfill import BATCH_BYTES, Started, backfill, run_waves
 
-WAVES = 3
 FILE_WAVES = 2
 
 
-def _pickups(data: Extract) -> History:
-    return History(data.pickups, "data_hora_coleta")
-
-
-def _lots(data: Extract) -> History:
-    return History(data.lots, "data_recebimento")
-
-
-def _feed(data: Extract) -> History:
-    return History(data.pickup_feed, "recebido_em")
+def _in_wave(rows: DataFrame, key: str, wave: int) -> DataFrame:
+    """The rows that land in a wave. Every row belongs to exactly one, and every wave lands."""
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(FILE_WAVES)) == wave)
 
 
 def stream_silver_pickups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Cleanse pickups in micro-batches, and report how many were discarded."""
     data, warehouse = Extract(spark, data_dir), Warehouse(spark, out_dir)
     start = partial(pickups.start_silver, warehouse, producers=data.producers)
-    backfill(warehouse.folder, start, _pickups(data), waves=waves)
+    backfill(data, [PICKUPS], warehouse.folder, start, batch_bytes)
     stored = warehouse.read(silver.SILVER_PICKUPS, silver.fill_failed_sensors(data.pickups).schema)
     warehouse.report("silver_counts", **silver.reconcile(data.pickups.count(), stored.count()))
     return stored
 
 
 def stream_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Raise alerts for rejected lots and temperature excursions as they arrive."""
     data, warehouse = Extract(spark, data_dir), Warehouse(spark, out_dir)
     start = partial(pickups.start_alerts, warehouse)
-    backfill(warehouse.folder, start, _pickups(data), _lots(data), waves=waves)
+    backfill(data, [PICKUPS, LOTS], warehouse.folder, start, batch_bytes)
     return warehouse.read(pickups.ALERTS, pickups.alerts(data.pickups, data.lots).schema)
 
 
 def stream_pickups_at_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Name each pickup that rode in a rejected lot, whichever of the two arrives first."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     start = partial(pickups.start_pickups_at_risk, store)
-    backfill(store.folder, start, _pickups(data), _lots(data), waves=waves)
+    backfill(data, [PICKUPS, LOTS], store.folder, start, batch_bytes)
     return store.read(pickups.PICKUPS_AT_RISK)
 
 
 def stream_logistics_kpis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the fleet mart current from the pickup stream."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     registers = {"producers": data.producers, "vehicles": data.vehicles}
     start = partial(pickups.start_logistics_mart, store, **registers)
-    backfill(store.folder, start, _pickups(data), waves=waves)
+    backfill(data, [PICKUPS], store.folder, start, batch_bytes)
     return store.read(LOGISTICS_MART)
 
 
 def stream_daily_volume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep daily litres per producer and truck, each id once, with very late rows set aside."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     start = partial(feed.start_daily_volume, store, producers=data.producers)
-    backfill(store.folder, start, _feed(data), waves=waves)
+    backfill(data, [PICKUP_FEED], store.folder, start, batch_bytes)
     return store.read(feed.DAILY_VOLUME)
 
 
 def stream_settled_days(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Publish each day's litres per producer and truck once, when the day can no longer change."""
-    data, warehouse = Extract(spark, data_dir), Warehouse(spark, out_dir)
-    start = partial(feed.start_settled_days, warehouse)
-    backfill(warehouse.folder, start, _feed(data), waves=waves)
-    return warehouse.read(feed.SETTLED_DAYS, feed.settled_days(data.pickup_feed).schema)
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
+    start = partial(settling.start_settled_days, store, producers=data.producers)
+    backfill(data, [PICKUP_FEED], store.folder, start, batch_bytes, order=FEED_ORDER)
+    return store.read(settling.SETTLED_DAYS)
 
 
 def stream_corrected_truck_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep each truck's daily load current while later feed rows correct earlier ones."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     start = partial(feed.start_truck_loads, store, vehicles=data.vehicles)
-    backfill(store.folder, start, _feed(data), waves=waves)
+    backfill(data, [PICKUP_FEED], store.folder, start, batch_bytes)
     return store.read(feed.TRUCK_LOADS)
 
 
 def stream_contract_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Count the live feed's contract failures hour by hour."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     registers = {"producers": data.producers, "vehicles": data.vehicles}
     start = partial(feed.start_contract_monitor, store, **registers)
-    backfill(store.folder, start, _feed(data), waves=waves)
+    backfill(data, [PICKUP_FEED], store.folder, start, batch_bytes)
     return store.read(feed.HOURLY_FAULTS)
 
 
@@ -123,14 +117,31 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Restore the archived pickup files to a watched folder, ingest them, and show the ledger."""
     data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
     inbox = f"{store.folder}/inbox"
-    # Every file belongs to exactly one wave, and every wave lands.
-    wave_of_file = F.pmod(F.xxhash64("arquivo"), F.lit(FILE_WAVES))
 
     def land(wave: int) -> None:
-        ingest.restore_files(data.pickup_lines.where(wave_of_file == wave), inbox, wave)
+        ingest.restore_files(_in_wave(data.pickup_lines, "arquivo", wave), inbox, wave)
 
     def start() -> Started:
         return ingest.start_ingest(store, ingest.watch_lines(spark, inbox, line_end="\n"))
 
     run_waves(Journal(spark, f"{store.folder}/_waves"), FILE_WAVES, land, start)
     return store.read(ingest.LEDGER)
+
+
+def stream_landing_to_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Land the archived pickup files and the lot feed, and show the silver rows and alerts."""
+    data, store = Extract(spark, data_dir), LoadStore(spark, out_dir)
+    pickup_inbox, lot_inbox = (f"{store.folder}/inbox/{table}" for table in (PICKUPS, LOTS))
+
+    def land(wave: int) -> None:
+        ingest.restore_files(_in_wave(data.pickup_lines, "arquivo", wave), pickup_inbox, wave)
+        lots = _in_wave(data.lot_feed, "id_evento", wave).select(columns_of(LOTS))
+        write_csv(lots, lot_inbox, f"wave-{wave}")
+
+    def start() -> Started:
+        return service.start_service(store, pickup_inbox, lot_inbox, data.producers, line_end="\n")
+
+    run_waves(Journal(spark, f"{store.folder}/_waves"), FILE_WAVES, land, start)
+    return service.service_records(store)

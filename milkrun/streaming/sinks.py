@@ -6,10 +6,13 @@ two are always kept or lost together.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from milkrun.schemas import Tables
+from milkrun.session import concurrently
 from milkrun.sources.loads import Load, LoadStore
 from milkrun.sources.warehouse import Warehouse
 
@@ -49,6 +52,25 @@ def load_into(
     return writer.outputMode("update").foreachBatch(on_batch).start()
 
 
+def append_all(
+    store: LoadStore, stream: DataFrame, split: Callable[[DataFrame], Tables], every: str | None
+) -> StreamingQuery:
+    """Append each micro-batch to several tables in one load. `split` gives each table's rows."""
+    if not store.committed_loads():
+        with store.load() as first:
+            for table, rows in split(stream).items():
+                first.declare(table, rows.schema)
+
+    def apply(load: Load, batch: DataFrame) -> None:
+        additions = split(batch.persist())
+        try:
+            concurrently(load.spark, [partial(load.append, *added) for added in additions.items()])
+        finally:
+            batch.unpersist()
+
+    return load_into(store, stream, apply, every)
+
+
 def accumulate(
     load: Load, table: str, increment: DataFrame, part: str, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -1,17 +1,11 @@
--- Daily litres per producer and truck, for the days that ended 48 hours or more before the
--- newest on-time pickup. An id counts once per day.
-WITH on_time AS (
+-- Daily litres per registered producer and truck, from each id's first on-time feed row, for the
+-- days that ended 48 hours or more before the newest receipt.
+WITH counted AS (
     SELECT *, data_hora_coleta::DATE AS data_operacao
     FROM coleta_incremento
     WHERE id_coleta IS NOT NULL
         AND data_hora_coleta BETWEEN recebido_em - INTERVAL 48 HOUR AND recebido_em
-),
-counted AS (
-    SELECT *
-    FROM on_time
-    QUALIFY row_number() OVER (
-        PARTITION BY id_coleta, data_operacao ORDER BY recebido_em, id_evento
-    ) = 1
+    QUALIFY row_number() OVER (PARTITION BY id_coleta ORDER BY recebido_em, id_evento) = 1
 )
 SELECT
     id_cooperado,
@@ -20,5 +14,6 @@ SELECT
     count(*) AS pickups,
     sum(volume_coletado_l) AS volume_enviado_lt
 FROM counted
-WHERE data_operacao + 3 <= (SELECT max(data_operacao) FROM on_time)
+SEMI JOIN dim_cooperado USING (id_cooperado)
+WHERE data_operacao + 3 <= (SELECT max(recebido_em) FROM coleta_incremento)
 GROUP BY ALL

@@ -10,15 +10,16 @@ from pyspark.errors import StreamingQueryException
 from milkrun.catalog import plain_sql
 from milkrun.plans.marts import LOGISTICS_MART
 from milkrun.plans.silver import SILVER_PICKUPS
-from milkrun.schemas import LOTS, PICKUP_FEED, PICKUPS, PRODUCERS, SCHEMAS, VEHICLES
+from milkrun.schemas import LOTS, PICKUP_FEED, PICKUP_LINES, PICKUPS, PRODUCERS, SCHEMAS, VEHICLES
+from milkrun.sources.extract import Extract
 from milkrun.sources.files import Journal
 from milkrun.sources.loads import LoadStore
 from milkrun.sources.warehouse import Warehouse
-from milkrun.streaming import feed, ingest, pickups, queries
-from milkrun.streaming.backfill import drain
+from milkrun.streaming import feed, ingest, pickups, queries, settling
+from milkrun.streaming.backfill import backfill, drain
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import HEADER
-from tests.rows import arrow_table, fed, lot, on, pickup, producer, tuples, vehicle
+from tests.rows import arrow_table, fed, lot, on, pickup, producer, tuples, vehicle, write_extract
 
 
 class Inbox:
@@ -130,25 +131,38 @@ def test_only_an_ids_first_on_time_row_counts(spark, table, inbox, store):
     assert tuples(set_aside.select("id_evento")) == [(2,), (3,)]
 
 
-def test_a_day_settles_once_and_leaves_no_state_behind(spark, inbox, tmp_path):
-    source, warehouse = inbox(PICKUP_FEED), Warehouse(spark, tmp_path / "out")
+def test_a_day_settles_once_and_every_row_is_accounted_for(table, inbox, store):
+    source = inbox(PICKUP_FEED)
+    first = fed(1, "2025-01-01 07:00", pickup("a"))
     waves = [
-        [
-            fed(1, "2025-01-01 07:00", pickup("a")),
-            fed(2, "2025-01-01 07:00", pickup("wrong clock", time="2035-01-01 06:00")),
-        ],
+        [first, first, fed(2, "2025-01-01 07:00", pickup("wrong clock", time="2035-01-01 06:00"))],
         [
             fed(3, "2025-01-03 06:00", pickup("a")),
             fed(4, "2025-01-03 06:00", pickup("b")),
-            fed(5, "2025-01-04 00:00", pickup("still open", time="2025-01-04 00:00")),
+            fed(5, "2025-01-03 06:00", pickup("unregistered", farm=9)),
+            fed(6, "2025-01-04 00:00", pickup("a", time="2025-01-04 00:00")),
+        ],
+        [
+            fed(7, "2025-01-01 08:00", pickup("file landed late")),
+            fed(8, "2025-01-07 00:00", pickup("still open", time="2025-01-05 00:00")),
         ],
     ]
     for wave in waves:
         source.land(*wave)
-        drain(query := feed.start_settled_days(warehouse, source.stream))
-
-    assert tuples(warehouse.read(feed.SETTLED_DAYS)) == [(1, 1, on("2025-01-01"), 2, 200.0)]
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
+        drain(settling.start_settled_days(store, source.stream, table(PRODUCERS, [producer()])))
+
+    assert tuples(store.read(settling.SETTLED_DAYS)) == [(1, 1, on("2025-01-01"), 2, 200.0)]
+    assert tuples(store.read(settling.OPEN_ROWS).select("id_evento")) == [(8,)]
+    assert tuples(store.read(settling.CLOSED_ROWS).select("id_evento", "outcome")) == [
+        (1, "counted"),
+        (1, "replay"),
+        (2, "not_on_time"),
+        (3, "replay"),
+        (4, "counted"),
+        (5, "unknown_producer"),
+        (6, "replay"),
+        (7, "day_settled"),
+    ]
 
 
 def test_a_pair_appears_once_whichever_side_comes_first(inbox, store):
@@ -178,10 +192,13 @@ def test_each_landed_file_is_ingested_once_even_with_an_old_timestamp(spark, sto
     run()
     (folder / "south.csv").write_text("\nb,1,1,,2,,\nb,1,1,,2,,\n")
     os.utime(folder / "south.csv", (1e9, 1e9))
+    (folder / "a b").mkdir()
+    (folder / "a b/south.csv").write_text(HEADER)
     run()
     run()
 
     assert tuples(store.read(ingest.LEDGER)) == [
+        ("a b/south.csv", 1, 1, 0, 0, 0.0),
         ("north 1+2%.csv", 3, 1, 1, 1, 10.5),
         ("south.csv", 3, 1, 2, 0, 4.0),
     ]
@@ -191,20 +208,75 @@ def test_each_landed_file_is_ingested_once_even_with_an_old_timestamp(spark, sto
     ]
 
 
-@pytest.mark.parametrize("job", [queries.stream_alerts, queries.stream_csv_ingest])
+@pytest.mark.parametrize(
+    "job",
+    [queries.stream_pickups_at_risk, queries.stream_csv_ingest, queries.stream_landing_to_alerts],
+)
 def test_a_stopped_backfill_carries_on_and_a_finished_one_adds_nothing(
     spark, odd_dir, tmp_path, monkeypatch, job
 ):
     write = Journal.write
 
-    def die_as_the_second_wave_lands(journal, number, record):
-        if number == 1 and not record:
+    def die_at_the_second_batch(journal, number, record):
+        if number == 1 and record.get("notes") != {"batch_id": 0}:
             raise ConnectionError("made-up outage")
         write(journal, number, record)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Journal, "write", die_as_the_second_wave_lands)
+        patch.setattr(Journal, "write", die_at_the_second_batch)
         job(spark, odd_dir, tmp_path)
 
     for _ in range(2):
         assert_same_rows(job(spark, odd_dir, tmp_path).toArrow(), run_sql(odd_dir, plain_sql(job)))
+
+
+def test_an_archived_file_lands_as_one_file_however_large(table, settings, tmp_path):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    lines = table(PICKUP_LINES, [(n, "big.csv", f"line {n}") for n in range(5000)]).repartition(8)
+
+    ingest.restore_files(lines, str(tmp_path), wave=0)
+
+    (landed,) = tmp_path.rglob("part-*")
+    assert landed.read_text().splitlines() == [f"line {n}" for n in range(5000)]
+
+
+def test_batch_bytes_bounds_every_batch_and_all_are_drained(spark, small_dir, tmp_path):
+    data, sizes = Extract(spark, small_dir), []
+    eighth = os.path.getsize(data.path(PICKUPS)) // 8
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        return writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/state")
+
+    backfill(data, [PICKUPS], str(tmp_path), start, eighth)
+
+    assert sum(sizes) == data.pickups.count() and max(sizes) <= sum(sizes) / 7
+
+
+def test_a_rerun_takes_in_added_files_and_refuses_other_changes(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    parts = data / "fact_coleta.parquet"
+    parts.mkdir(parents=True)
+    pq.write_table(arrow_table(PRODUCERS, [producer()]), data / "dim_cooperado.parquet")
+
+    def run_with(*names):
+        for name in names:
+            pq.write_table(arrow_table(PICKUPS, [pickup(name)]), parts / name)
+        return "".join(row[0] for row in tuples(queries.stream_silver_pickups(spark, data, out)))
+
+    assert run_with("a", "b", "c") == "abc" and not (out / "inbox").exists()
+    assert run_with("d") == "abcd"
+    with pytest.raises(ValueError, match="fact_coleta has changed"):
+        run_with("a")
+
+
+def test_a_rerun_over_a_staged_table_adds_nothing_or_fails_loudly(spark, tmp_path):
+    warm = pickup(celsius=9.0)
+    data = write_extract(tmp_path / "data", fact_coleta=[warm])
+    for _ in range(2):
+        assert queries.stream_alerts(spark, data, tmp_path / "out").count() == 1
+
+    write_extract(tmp_path / "data", fact_coleta=[warm, warm])
+
+    with pytest.raises(ValueError, match="has changed"):
+        queries.stream_alerts(spark, data, tmp_path / "out")
