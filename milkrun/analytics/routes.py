@@ -1,104 +1,31 @@
 """A day-by-day plan that carries the same milk on fewer, fuller and cheaper trucks.
 
-The data has no coordinates, so two things stand in for geography. Trucks swap farms only with
-trucks that collected most of that day's milk in the same municipality, and a farm takes the
+The recorded kilometres follow no map, so two things stand in for geography. Trucks swap farms only
+with trucks that collected most of that day's milk in the same municipality, and a farm takes the
 kilometres driven for it along to its new truck. Freight therefore falls by leaving the trucks
 that are dearest per km at the depot and giving their stops to cheaper ones.
+
+The plan moves *loads*: what stays aboard a truck, or one delivery that does not. It is made of
+running sums in whole millilitres, so neither the size of an area nor the way that it is split
+among tasks changes a decision.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.analytics.fleet import PRICEABLE
 from milkrun.operators.joins import skew_join
+from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.truck_days import DELIVERY, TRUCK_DAY, dated_pickups, with_truck_specs
-from milkrun.sources.scratch import materialize
-
-# Deliveries are repacked in pools of about this many, however large a municipality is.
-POOL_SIZE = 400
-
-_POOL = ["data_operacao", "municipio", "pool"]
-_TRUCK = ["id_veiculo", "capacidade_carga_l", "custo_fixo_km"]
-_NO_TRUCK = -1
-
-
-def _stow(
-    cargo: list[int], litres: list[float], room: dict[int, float], trucks: list[int]
-) -> dict[int, int]:
-    """Put each delivery on the first of `trucks` with room. Unless all fit, nothing is changed."""
-    placed, room_before = {}, {}
-    for delivery in cargo:
-        amount = litres[delivery]
-        truck = next((truck for truck in trucks if amount <= room[truck]), None)
-        if truck is None:
-            room.update(room_before)
-            return {}
-        placed[delivery] = truck
-        room_before.setdefault(truck, room[truck])
-        room[truck] -= amount
-    return placed
-
-
-def _repack(
-    litres: list[float], leg: list[int], truck_id: list[int], tank: list[int], cost: list[float]
-) -> list[int]:
-    """Plan one pool, whose deliveries come largest first. A truck is named by one of its rows.
-
-    Deliveries stay on their own truck as far as it holds them, and the overflow goes to the
-    cheapest truck with room. Then, from the dearest down, a truck is left at the depot if all
-    of its milk fits on cheaper ones. No farm changes truck for any other reason.
-    """
-    row_of = {truck: row for row, truck in enumerate(truck_id) if leg[row] == 0}
-    fleet = sorted(row_of.values(), key=lambda row: (cost[row], -tank[row], truck_id[row]))
-    room = {truck: tank[truck] for truck in fleet}
-    cargo: dict[int, list[int]] = {truck: [] for truck in fleet}
-
-    def move(deliveries: list[int], trucks: list[int]) -> bool:
-        placed = _stow(deliveries, litres, room, trucks)
-        for delivery, truck in placed.items():
-            cargo[truck].append(delivery)
-        return bool(placed)
-
-    own = [[row_of[truck]] if truck in row_of else [] for truck in truck_id]
-    overflow = [row for row, trucks in enumerate(own) if not move([row], trucks)]
-    for delivery in overflow:
-        move([delivery], fleet)
-    while fleet:
-        dearest = fleet.pop()
-        if move(sorted(cargo[dearest]), fleet):
-            del cargo[dearest]
-
-    plan = {delivery: truck for truck, deliveries in cargo.items() for delivery in deliveries}
-    return [plan.get(delivery, _NO_TRUCK) for delivery in range(len(litres))]
-
-
-def _plan_pools(rows: pd.DataFrame) -> pd.DataFrame:
-    columns = [rows[name].tolist() for name in ("litres", "leg", *_TRUCK)]
-    starts = np.flatnonzero(~rows.duplicated(_POOL)).tolist()
-    chosen = []
-    for start, end in pairwise([*starts, len(rows)]):
-        plan = _repack(*(column[start:end] for column in columns))
-        chosen += [truck if truck == _NO_TRUCK else start + truck for truck in plan]
-    chosen = np.array(chosen, dtype=int)
-    planned = {f"planned_{name}": rows[name].to_numpy()[chosen] for name in _TRUCK}
-    return rows.assign(placed=chosen != _NO_TRUCK, **planned)
-
-
-def _plan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Plan a sorted partition batch by batch, holding back the pool that may continue."""
-    held = None
-    for batch in batches:
-        rows = pd.concat([held, batch], ignore_index=True)
-        last_pool = np.flatnonzero(~rows.duplicated(_POOL))[-1]
-        yield _plan_pools(rows.iloc[:last_pool])
-        held = rows.iloc[last_pool:]
-    if held is not None:
-        yield _plan_pools(held)
+from milkrun.sources.scratch import alternating_folders, materialize
+
+_AREA = ["data_operacao", "municipio"]
+
+# Litres beyond this fit no tank, so counting them as this many keeps the sums from overflowing.
+_BEYOND_ANY_TANK_L = 10**9
 
 
 def _steady_sum(column: str) -> Column:
@@ -106,13 +33,10 @@ def _steady_sum(column: str) -> Column:
     return F.expr(f"rint(sum({column}) * 1e6) / 1e6")
 
 
-def _pooled_deliveries(
-    pickups: DataFrame, producers: DataFrame, vehicles: DataFrame, pool_size: int
-) -> DataFrame:
-    """Deliveries with their truck's specifications and the pool in which they are repacked.
+def _deliveries(pickups: DataFrame, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Deliveries with their truck's area and specifications, and the `load` that each is part of.
 
-    A route stays in one pool. Only a route too long for any truck is dealt into legs, and just
-    the first leg brings the truck along, so no tank is ever filled by two pools.
+    A truck keeps its deliveries, largest first, for as long as they fit its tank.
     """
     farms = producers.groupBy("id_cooperado").agg(F.expr("min(municipio) AS home"))
     collected = (
@@ -126,60 +50,148 @@ def _pooled_deliveries(
     delivered = materialize(skew_join(collected, farms, "id_cooperado"))
     routes = (
         delivered.groupBy(*TRUCK_DAY, "home")
-        .agg(_steady_sum("litres").alias("litres"), F.expr("count(*) AS farms"))
+        .agg(_steady_sum("litres").alias("litres"))
         .groupBy(TRUCK_DAY)
-        .agg(F.expr("max(struct(litres, home)).home AS municipio"), F.expr("sum(farms) AS farms"))
+        .agg(F.expr("max(struct(litres, home)).home AS municipio"))
     )
     usable = "capacidade_carga_l > 0 AND custo_fixo_km > 0"
-    routes = materialize(with_truck_specs(routes, vehicles).where(usable))
-    area = ["data_operacao", "municipio"]
-    areas = routes.groupBy(area).agg(F.expr(f"ceil(sum(farms) / {pool_size}) AS pools"))
+    routes = with_truck_specs(routes, vehicles).where(usable)
+    sized = skew_join(delivered.drop("home"), routes, TRUCK_DAY).selectExpr(
+        "*",
+        f"greatest(ceil(rint(least(litres, {_BEYOND_ANY_TANK_L}) * 1e6) / 1000), 1) AS ml",
+        f"least(capacidade_carga_l, {_BEYOND_ANY_TANK_L - 1}) * 1000 AS tank_ml",
+    )
+    filled = OrderedGroups(delivered, TRUCK_DAY).running_sum(
+        sized, [F.desc("ml"), "id_cooperado"], F.expr("IF(ml <= tank_ml, ml, 0)"), "filled"
+    )
+    left_behind = "IF(greatest(ml, filled) > tank_ml, id_cooperado, NULL) AS left_behind"
+    return filled.withColumn("load", F.expr(f"struct(id_veiculo, {left_behind})"))
+
+
+def _first_loads(deliveries: DataFrame) -> DataFrame:
+    """Each load's `name`, its `ml`, the loads that it is made of, and its `truck`, if any."""
+    truck = "struct(custo_fixo_km, -tank_ml AS smallness, id_veiculo, tank_ml, capacidade_carga_l)"
     return (
-        skew_join(delivered, skew_join(routes, areas, area, nulls_match=True), TRUCK_DAY)
-        .withColumn("leg", F.expr(f"pmod(xxhash64(id_cooperado), ceil(farms / {pool_size}))"))
-        .withColumn("pool", F.expr("pmod(xxhash64(id_veiculo, leg), pools)"))
-        .drop("home", "farms", "pools")
+        deliveries.groupBy(*_AREA, F.col("load").alias("name"))
+        .agg(
+            F.expr("sum(ml) AS ml"),
+            F.expr(f"max({truck}) FILTER (WHERE load.left_behind IS NULL) AS truck"),
+        )
+        .withColumn("made_of", F.array("name"))
     )
 
 
-def consolidate(
-    pickups: DataFrame, producers: DataFrame, vehicles: DataFrame, pool_size: int = POOL_SIZE
-) -> DataFrame:
-    """Plan a truck for each registered farm's delivery on a truck with a known tank and cost.
+def _stow(areas: OrderedGroups, loads: DataFrame) -> DataFrame:
+    """Put loads marked `gives` on trucks marked `takes`, as many as one pass can place.
 
-    No planned truck-day exceeds its tank. `action` is `keep`, `move`, or `extra_trip` for milk
-    that the area's trucks have no room for; that milk has no planned truck and keeps its freight.
+    In each area, the free room of the trucks is laid along a line, roomiest first, and so are the
+    loads that fit any of them, heaviest first. A load joins the truck whose stretch of the line
+    holds all of it, so the first one always does.
     """
-    pooled = _pooled_deliveries(pickups, producers, vehicles, pool_size)
-    planned = pooled.selectExpr("*", "true AS placed", *(f"{c} AS planned_{c}" for c in _TRUCK))
+    room, weight = F.expr("IF(takes, truck.tank_ml - ml, 0)"), F.expr("IF(gives, ml, 0)")
+    ranked = [room.desc(), weight.desc(), "name"]
+    loads = areas.with_totals(loads, most_room=F.max(room))
+    loads = loads.withColumn("gives", F.expr("gives AND ml <= most_room"))
+    loads = areas.running_sum(loads, ranked, room, "room_end")
+    loads = areas.running_sum(loads, ranked, weight, "load_end")
+    start = F.when(F.col("takes"), F.col("room_end") - room).otherwise(F.col("load_end") - weight)
+    loads = areas.running_sum(loads, [start, F.desc("takes"), "name"], room, "stretch_end")
+
+    meets = (room > 0) | F.expr("gives AND stretch_end > 0 AND load_end <= stretch_end")
     return (
-        pooled.repartition(*_POOL)
-        .sortWithinPartitions(*_POOL, F.desc("litres"), "id_cooperado", "id_veiculo")
-        .mapInPandas(_plan_partition, planned.schema)
-        .selectExpr(
-            "data_operacao",
-            "municipio",
-            "id_cooperado",
-            "id_veiculo",
-            "litres",
-            "km",
-            "CASE WHEN NOT placed THEN 'extra_trip'"
-            " WHEN planned_id_veiculo = id_veiculo THEN 'keep' ELSE 'move' END AS action",
-            "IF(placed, planned_id_veiculo, NULL) AS planned_id_veiculo",
-            "IF(placed, planned_capacidade_carga_l, NULL) AS planned_tank_l",
-            "km * custo_fixo_km AS freight_rs",
-            "km * IF(placed, planned_custo_fixo_km, custo_fixo_km) AS planned_freight_rs",
+        loads.groupBy(*_AREA, F.when(meets, F.col("stretch_end")), F.when(~meets, F.col("name")))
+        .agg(
+            F.expr("max_by(struct(name, truck), takes) AS carrier"),
+            F.expr("sum(ml) AS ml"),
+            F.expr("flatten(collect_list(made_of)) AS made_of"),
         )
+        .select(*_AREA, "carrier.*", "ml", "made_of")
+    )
+
+
+def _stow_until_stuck(
+    areas: OrderedGroups, loads: DataFrame, mark: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    count = None
+    for folder in alternating_folders(loads.sparkSession):
+        loads, after = folder.hold_measuring(_stow(areas, mark(loads)), loads=F.count("*"))
+        if after["loads"] == count:
+            return loads
+        count = after["loads"]
+
+
+def consolidate(pickups: DataFrame, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Plan a truck for each registered farm's delivery on a truck with a known tank and cost.
+
+    First, what overflows a tank goes to the area's trucks with room. Then the dearer half of the
+    trucks hand their whole loads to the cheaper half, again and again while any load fits, and
+    last the dearest quarter to the rest. No farm changes truck for another reason, and no planned
+    truck-day exceeds its tank.
+
+    `action` is `keep`, `move`, or `extra_trip` for milk that no truck of the area has room for;
+    that milk has no planned truck and keeps its freight.
+    """
+    deliveries = materialize(_deliveries(pickups, producers, vehicles))
+    areas = OrderedGroups(deliveries, _AREA)
+    has_truck = F.col("truck").isNotNull()
+
+    def overflow_gives(loads: DataFrame) -> DataFrame:
+        return loads.withColumns({"takes": has_truck, "gives": ~has_truck})
+
+    def dearer_trucks_give(cheap_share: float, loads: DataFrame) -> DataFrame:
+        loads = areas.running_sum(loads, ["truck", "name"], has_truck.cast("int"), "rank")
+        loads = areas.with_totals(loads, trucks=F.count("truck"))
+        cheap = F.col("rank") <= F.ceil(F.col("trucks") * cheap_share)
+        return loads.withColumns({"takes": has_truck & cheap, "gives": has_truck & ~cheap})
+
+    loads = _stow_until_stuck(areas, _first_loads(deliveries), overflow_gives)
+    for cheap_share in (0.5, 0.75):
+        loads = _stow_until_stuck(areas, loads, partial(dearer_trucks_give, cheap_share))
+    carriers = loads.select("data_operacao", F.explode("made_of").alias("load"), "truck")
+    return skew_join(deliveries, carriers, ["data_operacao", "load"]).selectExpr(
+        *_AREA,
+        "id_cooperado",
+        "id_veiculo",
+        "capacidade_carga_l AS tank_l",
+        "litres",
+        "km",
+        "CASE WHEN truck IS NULL THEN 'extra_trip'"
+        " WHEN truck.id_veiculo = id_veiculo THEN 'keep' ELSE 'move' END AS action",
+        "truck.id_veiculo AS planned_id_veiculo",
+        "truck.capacidade_carga_l AS planned_tank_l",
+        "km * custo_fixo_km AS freight_rs",
+        "km * coalesce(truck.custo_fixo_km, custo_fixo_km) AS planned_freight_rs",
     )
 
 
 def savings(plan: DataFrame) -> DataFrame:
-    """What a plan from `consolidate` saves per municipality, in truck-days and in freight."""
-    return plan.groupBy("municipio").agg(
-        F.expr("count(DISTINCT id_veiculo, data_operacao) AS truck_days"),
-        F.expr("count(DISTINCT planned_id_veiculo, data_operacao) AS planned_truck_days"),
+    """What a plan from `consolidate` saves per municipality, in truck-days and in freight.
+
+    The milk that a truck leaves behind takes as many `extra_trips` as it fills that truck's tank,
+    and each of those counts among the `planned_truck_days`.
+    """
+    sides = """inline(array(
+        named_struct('truck', id_veiculo, 'as_driven', true),
+        named_struct('truck', planned_id_veiculo, 'as_driven', false)
+    ))"""
+    amounts = ("litres", "freight_rs", "planned_freight_rs", "left_l")
+    truck_days = (
+        plan.selectExpr("*", "IF(action = 'extra_trip', litres, 0) AS left_l", sides)
+        .where("truck IS NOT NULL")
+        .groupBy(*_AREA, "truck")
+        .agg(
+            F.expr("bool_or(NOT as_driven) AS still_driven"),
+            F.expr("max(tank_l) FILTER (WHERE as_driven) AS tank_l"),
+            *(F.expr(f"sum({name}) FILTER (WHERE as_driven) AS {name}") for name in amounts),
+        )
+        .withColumn("trips", F.expr("ceil(round(left_l / tank_l, 9))"))
+    )
+    return truck_days.groupBy("municipio").agg(
+        F.expr("count(*) AS truck_days"),
+        F.expr("count_if(still_driven) + sum(trips) AS planned_truck_days"),
+        F.expr("sum(trips) AS extra_trips"),
         F.expr("sum(litres) AS litres"),
-        F.expr("sum(IF(action = 'extra_trip', litres, 0)) AS extra_trip_litres"),
+        F.expr("sum(left_l) AS extra_trip_litres"),
         F.expr("try_divide(sum(freight_rs), sum(litres)) AS cost_per_litre_rs"),
         F.expr("try_divide(sum(planned_freight_rs), sum(litres)) AS planned_cost_per_litre_rs"),
     )

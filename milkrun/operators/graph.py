@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.operators.joins import flag_matching, matching, not_matching, skew_join, stack
+from milkrun.operators.joins import skew_join, stack
 from milkrun.sources.scratch import materialize, materialize_measuring
 
 # The most edges that a task holds in memory at once.
@@ -93,55 +93,30 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels.withColumnRenamed("leader", "component")
 
 
-def _search_in_memory(links: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search over one small scope. Members at a reached hub are at step 0."""
-    members_at, hubs_of = {}, {}
-    for member, hub in zip(links["member"].tolist(), links["hub"].tolist(), strict=True):
-        members_at.setdefault(hub, []).append(member)
-        hubs_of.setdefault(member, []).append(hub)
-
-    scope, found = links["scope"].iloc[0], []
-    hubs = set(links.loc[links["reached"], "hub"].tolist())
-    for step in itertools.count():
-        members = {member for hub in hubs for member in members_at.pop(hub, ())} & hubs_of.keys()
-        if not members:
-            return pd.DataFrame(found, columns=["scope", "member", "step"])
-        found += [(scope, member, step) for member in members]
-        hubs = {hub for member in members for hub in hubs_of.pop(member)}
-
-
-def hop_counts(
-    links: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def hop_counts(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The least `hops` from a source hub to each `member` that can be reached, per `scope`.
 
-    `links` has `scope`, `member` and `hub`, and `sources` has `scope` and `hub`; none is null.
-    Members at a source are 1 hop away, and each shared hub adds one. Large scopes advance one
-    hop at a time by joins, shedding the links of the members found. Once what is left of a scope
-    is counted to fit one task, it is finished there, so long thin tails cost no further jobs.
+    `links` has `scope`, `member` and `hub`, and `sources` has `scope` and `hub`. Members at a
+    source are 1 hop away, and each shared hub adds one. All scopes advance together, from hubs to
+    members and back. The neighbours of a frontier lie in the one before it or in the next, so
+    only frontiers are stored, and only the one before has to be subtracted.
     """
-    result_schema = links.select("scope", "member", F.lit(0).alias("step")).schema
-    unexplored = flag_matching(links, sources, ["scope", "hub"], "reached")
-    found = []
-    for hops in itertools.count(1):
-        unexplored = materialize(unexplored)
-        sizes = unexplored.groupBy("scope").agg(
-            F.expr(f"count(*) > {edges_per_task} AS large"), F.expr("bool_or(reached) AS live")
-        )
-        live, scopes = materialize_measuring(sizes.where("live"), large=F.count_if("large"))
-        found.append(
-            matching(unexplored, live.where("NOT large"), "scope")
-            .groupBy("scope")
-            .applyInPandas(_search_in_memory, result_schema)
-            .selectExpr("scope", "member", f"step + {hops} AS hops")
+    links = materialize(links)
+    before = links.select("scope", "member").limit(0)
+    frontier = sources.select("scope", "hub").distinct()
+    found = [before.withColumn("hops", F.lit(0))]
+    for step in itertools.count():
+        onward = skew_join(links, frontier, frontier.columns, "left_semi")
+        fresh = (
+            stack([onward, before.withColumn("seen", F.lit(True))])
+            .groupBy(before.columns)
+            .agg(F.expr("max(seen) AS seen"))
+            .where("seen IS NULL")
+            .drop("seen")
         )
-        if not scopes["large"]:
+        reached, size = materialize_measuring(fresh, nodes=F.count("*"))
+        if not size["nodes"]:
             return stack(found)
-
-        large = matching(unexplored, live.where("large"), "scope")
-        members = materialize(large.where("reached").select("scope", "member").distinct())
-        found.append(members.withColumn("hops", F.lit(hops)))
-        onward = large.where("NOT reached").drop("reached")
-        next_hubs = matching(onward, members, ["scope", "member"])
-        remaining = not_matching(onward, members, ["scope", "member"])
-        unexplored = flag_matching(remaining, next_hubs, ["scope", "hub"], "reached")
+        if "member" in reached.columns:
+            found.append(reached.withColumn("hops", F.lit(step // 2 + 1)))
+        before, frontier = frontier, reached

@@ -45,8 +45,7 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, edges_per_
     assert set(map(frozenset, members.values())) == brute_force_components(edges)
 
 
-@pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 60])
-def test_hop_counts_per_scope(spark, edges_per_task):
+def test_hop_counts_per_scope(spark):
     rng = random.Random(5)
     links = {(scope, rng.randrange(50), rng.randrange(30)) for scope in "abc" for _ in range(110)}
     links |= {("chain", n, hub) for n in range(32) for hub in (n, n + 1)}
@@ -55,7 +54,6 @@ def test_hop_counts_per_scope(spark, edges_per_task):
     found = hop_counts(
         summary_table(spark, links, "scope string, member long, hub long"),
         summary_table(spark, sources, "scope string, hub long"),
-        edges_per_task,
     )
 
     assert tuples(found) == brute_force_hops(links, sources)

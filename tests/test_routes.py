@@ -1,6 +1,7 @@
 """A consolidation plan carries all the milk, overfills nothing and saves trucks and freight."""
 
 from milkrun.analytics import queries, routes
+from milkrun.operators.ordered import HOT_GROUP_ROWS
 from milkrun.sources.extract import Extract
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import pickup, producer, tuples, vehicle, write_extract
@@ -59,8 +60,8 @@ def test_half_empty_trucks_of_one_town_merge_onto_the_cheaper(spark, tmp_path):
         (4, "extra_trip", None, 80.0),
     ]
     assert tuples(queries.route_consolidation_savings(spark, data)) == [
-        ("Arcos", 2, 1, 5000.0, 0.0, 90 / 5000, 60 / 5000),
-        ("Luz", 1, 1, 9100.0, 9000.0, 160 / 9100, 160 / 9100),
+        ("Arcos", 2, 1, 0, 5000.0, 0.0, 90 / 5000, 60 / 5000),
+        ("Luz", 1, 3, 2, 9100.0, 9000.0, 160 / 9100, 160 / 9100),
     ]
 
 
@@ -78,15 +79,31 @@ def test_no_farm_moves_unless_that_parks_a_truck_or_relieves_one(spark, tmp_path
     assert tuples(plan) == [(1, "keep"), (2, "keep"), (3, "keep"), (4, "move")]
 
 
-def test_tiny_pools_and_batches_never_share_a_tank(spark, settings, odd_dir):
+def test_litres_decide_the_plan_and_not_the_number_of_farms_or_trucks(spark, tmp_path):
+    long_route = [pickup(farm=farm, truck=0, litres=10.0) for farm in range(401)]
+    many_trucks = [pickup(farm=n, truck=n, time="2025-01-02", litres=10.0) for n in range(1000)]
+    data = write_extract(
+        tmp_path,
+        dim_cooperado=map(producer, range(1000)),
+        dim_veiculo=map(vehicle, range(1000)),
+        fact_coleta=long_route + many_trucks,
+    )
+
+    plan = queries.route_consolidation_plan(spark, data)
+
+    first, second = (plan.where(f"day(data_operacao) = {day}") for day in (1, 2))
+    assert tuples(first.groupBy("action").count()) == [("keep", 401)]
+    assert second.select("planned_id_veiculo").distinct().count() <= 3
+
+
+def test_splitting_routes_and_areas_among_tasks_changes_nothing(spark, settings, odd_dir):
     data = Extract(spark, odd_dir)
-    plan = routes.consolidate(data.pickups, data.producers, data.vehicles, pool_size=3)
-    in_one_batch = tuples(plan)
+    whole = routes.consolidate(data.pickups, data.producers, data.vehicles)
 
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    settings({HOT_GROUP_ROWS: 1, "spark.sql.adaptive.coalescePartitions.enabled": False})
 
-    assert tuples(plan.select("*")) == in_one_batch
-    assert_sound(plan, odd_dir)
+    assert tuples(routes.consolidate(data.pickups, data.producers, data.vehicles)) == tuples(whole)
+    assert_sound(whole, odd_dir)
 
 
 def test_the_plan_saves_trucks_and_freight_on_the_sample(spark, medium_dir):
