@@ -11,6 +11,8 @@ from milkrun.sources.scratch import materialize
 
 _STOP = ["id_cooperado", "id_veiculo", "volume_coletado_l"]
 
+ENTRIES_PER_BLOCK = 100
+
 
 def repeated_values(rows: DataFrame, key: list[str]) -> DataFrame:
     """The non-null values of `key` that several rows share, and how many of those rows differ."""
@@ -44,7 +46,8 @@ def double_entries(pickups: DataFrame, minutes: int = 10) -> DataFrame:
     """Pairs of ids with the same producer, truck and volume, at most `minutes` apart.
 
     Time is cut into slots of that length, and an entry meets only those of its own slot and the
-    next. So the work follows the pairs found, not the square of a producer's pickups.
+    next. So the work follows the pairs found, not the square of a producer's pickups. A crowded
+    slot's entries are dealt into blocks, each of which meets the slot in a task of its own.
     """
     entries = pickups.select(*_STOP, "id_coleta", "data_hora_coleta")
     entries = entries.where(not_null(*entries.columns))
@@ -63,13 +66,29 @@ def double_entries(pickups: DataFrame, minutes: int = 10) -> DataFrame:
         *meeting, "id_coleta AS second_id", "data_hora_coleta AS second_time"
     )
     # A device that resends one id many times gives no pair, so its entries need not meet.
-    mixed = first.groupBy(meeting).agg(F.expr("min(first_id) < max(first_id) AS mixed"))
+    meetings = materialize(
+        first.groupBy(meeting)
+        .agg(
+            F.expr("min(first_id) < max(first_id) AS mixed"),
+            F.expr(f"ceil(count(*) / {ENTRIES_PER_BLOCK}) AS blocks"),
+        )
+        .where("mixed")
+        .drop("mixed")
+    )
+    dealt = F.expr("pmod(xxhash64(first_id, first_time), blocks)")
+    first = skew_join(first, meetings, meeting).withColumn("block", dealt)
+    copied = F.expr("explode(sequence(0, blocks - 1))")
+    second = skew_join(second, meetings, meeting).withColumn("block", copied)
+    # Left to itself, Spark would keep both sides laid out by slot, as the joins above leave them.
+    block = [*meeting, "block"]
     return (
-        skew_join(matching(first, mixed.where("mixed"), meeting), second, meeting)
+        first.drop("blocks")
+        .repartition(*block)
+        .join(second.drop("blocks").repartition(*block), block)
         .where("first_id != second_id")
         .where("first_time < second_time OR (first_time = second_time AND first_id < second_id)")
         .where(f"second_time - first_time <= INTERVAL {minutes} MINUTES")
-        .drop("slot")
+        .drop("slot", "block")
     )
 
 

@@ -20,12 +20,14 @@ def conform(producers: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Apply the default state and add each producer's municipality as the list spells it.
 
     `match_type` is `exact`, `folded` (equal but for case, accents, Unicode form or outer spaces)
-    or `unknown`.
+    or `unknown`. Each distinct spelling is folded once.
     """
     rows = with_default_state(producers)
-    checked = flag_matching(rows, municipalities, "municipio", "exact")
+    spellings = rows.select("municipio").distinct()
+    checked = flag_matching(spellings, municipalities, "municipio", "exact")
     folded = checked.withColumn("folded", fold("municipio"))
-    return skew_join(folded, _listed_by_folded_name(municipalities), "folded", "left").selectExpr(
+    matched = folded.join(_listed_by_folded_name(municipalities), "folded", "left")
+    return skew_join(rows, matched, "municipio", "left").selectExpr(
         *rows.columns,
         "CASE WHEN exact THEN 'exact' WHEN listed_municipio IS NOT NULL THEN 'folded'"
         " ELSE 'unknown' END AS match_type",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from milkrun.functions.sketches import distinct_sketch, quantile_estimate
-from milkrun.operators.joins import flag_matching, not_null, stack
+from milkrun.operators.joins import not_null, stack
 from milkrun.plans.truck_days import IS_REJECTED, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.quality import contract
 from milkrun.schemas import Tables
@@ -24,30 +24,41 @@ def count_faults(
     pickups: DataFrame, lots: DataFrame, producers: DataFrame, keys: list[str]
 ) -> DataFrame:
     """The `FAULT_COUNTS` per value of `keys`, which are taken from the truck-day's columns."""
-    checked = flag_matching(dated_pickups(pickups), producers, "id_cooperado", "registered")
-    pickup_marks = checked.selectExpr(
-        *keys,
-        "true AS pickups",
-        "temperatura_c IS NULL AS null_temperatures",
-        "NOT registered AS orphan_pickups",
+    per_producer = (
+        dated_pickups(pickups)
+        .groupBy("id_cooperado", *keys)
+        .agg(
+            F.expr("count(*) AS pickups"),
+            F.expr("count_if(temperatura_c IS NULL) AS null_temperatures"),
+        )
+    )
+    register = producers.groupBy("id_cooperado").agg(F.lit(True).alias("registered"))
+    pickup_counts = per_producer.join(register, "id_cooperado", "left").withColumn(
+        "orphan_pickups", F.expr("IF(registered, 0, pickups)")
     )
-    lot_marks = dated_lots(lots).select(
+    lot_counts = dated_lots(lots).select(
         *keys,
-        F.expr("true AS lots"),
-        F.expr(f"{IS_REJECTED} AS rejected_lots"),
-        contract.SOUND_PH.broken().alias("bad_ph_lots"),
+        F.expr("1 AS lots"),
+        F.expr(f"int({IS_REJECTED}) AS rejected_lots"),
+        contract.SOUND_PH.broken().cast("int").alias("bad_ph_lots"),
     )
-    counts = [F.expr(f"count_if({name}) AS {name}") for name in FAULT_COUNTS]
-    return stack([pickup_marks, lot_marks]).groupBy(keys).agg(*counts)
+    return _add_up(stack([pickup_counts, lot_counts]), keys)
+
+
+def _add_up(counts: DataFrame, keys: list[str]) -> DataFrame:
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in FAULT_COUNTS]
+    return counts.groupBy(keys).agg(*sums)
 
 
 def faults_per_day(pickups: DataFrame, lots: DataFrame, producers: DataFrame) -> DataFrame:
     """Failed sensors, orphan pickups, rejected lots and unsound pH per day, plus a total row."""
-    daily = count_faults(pickups, lots, producers, ["data_operacao"])
-    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in FAULT_COUNTS]
-    return stack(
-        [daily.selectExpr("false AS is_total", "*"), daily.selectExpr("true AS is_total", *sums)]
+    twice = (
+        count_faults(pickups, lots, producers, ["data_operacao"])
+        .withColumn("is_total", F.expr("explode(array(false, true))"))
+        .withColumn("data_operacao", F.expr("IF(is_total, NULL, data_operacao)"))
     )
+    even_if_empty = pickups.sparkSession.sql("SELECT true AS is_total")
+    return _add_up(stack([twice, even_if_empty]), ["is_total", "data_operacao"])
 
 
 def reconcile_truck_days(pickups: DataFrame, lots: DataFrame) -> DataFrame:

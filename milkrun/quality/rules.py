@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.functions.calendar import wall_clock
-from milkrun.operators.joins import not_matching, not_null, skew_join, stack
+from milkrun.operators.joins import not_null, skew_join, stack
 from milkrun.schemas import Tables
 
 
@@ -40,9 +40,9 @@ class Rule(ABC):
         """The rows that break the rule, with the column that it looked up."""
         return _with_lookups(tables, self.table, [self]).where(self.broken())
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """Rows whose `count` adds up to the number of violations."""
-        return self.violations(tables).groupBy().count()
+    def failures(self, tables: Tables) -> DataFrame | None:
+        """The bad values with their `count`, for a rule that the column's value alone decides."""
+        return None
 
     def _rows_per_value(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(not_null(self.column)).groupBy(self.column).count()
@@ -90,7 +90,7 @@ class ForeignKey(Rule):
         return values.withColumn(self._found, F.lit(True))
 
     def failures(self, tables: Tables) -> DataFrame:
-        return not_matching(self._rows_per_value(tables), tables[self.parent], self.column)
+        return self._rows_per_value(tables).join(self.lookup(tables), self.column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -213,30 +213,36 @@ def list_violations(tables: Tables, rules: Iterable[Rule], value_type: str) -> D
 def count_failures(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
     """One row per rule with the rows `checked` and `failed`, zeros included.
 
-    All row-level rules of a table share one scan. Key rules count rows per value before they
-    shuffle, so a hot value costs no more than any other.
+    All row-level rules of a table share one scan, and so do the rules that look up one key. Key
+    rules count rows per value before they shuffle, so a hot value costs no more than any other.
     """
 
     def label(rule: Rule) -> list[Column]:
         names = {"table_name": rule.table, "column_name": rule.column, "rule_name": rule.name}
         return [F.lit(value).alias(name) for name, value in names.items()]
 
-    def in_one_scan(table: str, own: list[Rule]) -> DataFrame:
+    def in_one_scan(rows: DataFrame, listed: list[Rule], counted: list[Rule]) -> DataFrame:
         results = []
-        for rule in own:
-            failed = F.count_if(rule.broken()) if isinstance(rule, Check) else F.expr("0L")
+        for rule in listed:
+            failed = F.count_if(rule.broken()) if rule in counted else F.expr("0L")
             results.append(F.struct(*label(rule), failed.alias("failed")))
-        totals = tables[table].agg(F.expr("count(*) AS checked"), F.array(*results).alias("rules"))
+        totals = rows.agg(F.expr("count(*) AS checked"), F.array(*results).alias("rules"))
         return totals.selectExpr("checked", "inline(rules)")
 
-    grouped = _by_table(rules)
-    parts = [in_one_scan(table, own) for table, own in grouped.items()]
-    parts += [
-        rule.failures(tables).select(*label(rule), F.expr("count AS failed"))
-        for own in grouped.values()
-        for rule in own
-        if not isinstance(rule, Check)
-    ]
+    parts = []
+    for table, own in _by_table(rules).items():
+        by_key = defaultdict(list)
+        for rule in own:
+            lookup = rule.lookup(tables)
+            by_key[None if lookup is None else lookup.columns[0]].append(rule)
+        parts.append(in_one_scan(tables[table], own, by_key.pop(None, [])))
+        for sharing in by_key.values():
+            per_value = {rule: rule.failures(tables) for rule in sharing}
+            if None in per_value.values():
+                parts.append(in_one_scan(_with_lookups(tables, table, sharing), sharing, sharing))
+            else:
+                failed = F.expr("count AS failed")
+                parts += [bad.select(*label(rule), failed) for rule, bad in per_value.items()]
     return (
         stack(parts)
         .groupBy("table_name", "column_name", "rule_name")

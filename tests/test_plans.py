@@ -3,11 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from milkrun.catalog import JOBS
+from milkrun.incremental import upsert
 from milkrun.plans import marts
+from milkrun.quality import contract, duplicates, rules
+from milkrun.schemas import MUNICIPALITIES, PICKUPS, RAW_TABLES
 from milkrun.sources.extract import Extract
+from milkrun.sources.loads import LoadStore
 from tests.plans import plan_of
+from tests.rows import at, pickup
 
 # Jobs that are a single query, with the most shuffles that each may take.
 SHUFFLES = {
@@ -26,6 +32,7 @@ SHUFFLES = {
     "producer_idle_capacity": 3,
     "volume_anomalies": 3,
     "freight_at_historic_cost": 4,
+    "fault_profile": 5,
 }
 UNSCALABLE = re.compile("Cartesian|NestedLoop|BroadcastExchange|Python|SinglePartition")
 
@@ -35,6 +42,10 @@ def nothing_is_small(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+def shuffles_in(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+
 def pickup_scans(plan: str) -> list[str]:
     return [node for node in plan.split("\n\n") if "fact_coleta.parquet" in node]
 
@@ -44,18 +55,53 @@ def test_a_report_stays_distributed_and_within_its_shuffles(spark, small_dir, na
     plan = plan_of(JOBS[name](spark, small_dir))
 
     assert not UNSCALABLE.search(plan)
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= shuffles
+    assert shuffles_in(plan) <= shuffles
 
 
 def test_the_supplier_mart_reads_four_pickup_columns_once(spark, small_dir):
     data = Extract(spark, small_dir)
-    months = marts.producer_months_from_raw(data.pickups, data.lots, data.producers)
+    months = marts.producer_months(data.pickups, data.lots)
 
-    plan = plan_of(marts.supplier_kpis(months, data.producers))
+    plan = plan_of(marts.supplier_kpis(months, data.producers, raw=True))
 
     (scan,) = pickup_scans(plan)
     assert "Output [4]" in scan
     assert not UNSCALABLE.search(plan)
+    assert shuffles_in(plan) <= 13
+
+
+def test_the_fleet_mart_and_the_contract_report_keep_their_budgets(spark, small_dir):
+    data = Extract(spark, small_dir)
+    served = marts.registered_service(marts.service_months(data.pickups), data.producers)
+    tables = data.tables(*RAW_TABLES, MUNICIPALITIES)
+
+    fleet = plan_of(marts.logistics_kpis(served, data.vehicles))
+    report = plan_of(rules.count_failures(tables, contract.all_rules(at("2025-04-01"))))
+
+    assert len(pickup_scans(fleet)) == 1 and shuffles_in(fleet) <= 9
+    assert len(pickup_scans(report)) == 4 and shuffles_in(report) <= 20
+
+
+def test_an_upsert_filters_history_before_it_shuffles_any(spark, small_dir, tmp_path):
+    data, store = Extract(spark, small_dir), LoadStore(spark, tmp_path)
+    upsert.open_table(store, upsert.PICKUP_TABLE, data.pickups)
+
+    with store.load() as load:
+        plan = plan_of(upsert._newer_than_stored(load, upsert.PICKUP_TABLE, data.pickup_feed))
+
+    scan = next(node for node in plan.split("\n\n") if "fact_coleta/load=" in node).split()[0]
+    above = plan[: plan.index(f"Scan parquet  {scan}")]
+    assert re.findall(r"\w*Join|\w*Exchange", above)[-1] == "BroadcastHashJoin"
+
+
+def test_a_crowded_slot_of_double_entries_is_split_among_tasks(settings, table):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    pairs = duplicates.double_entries(table(PICKUPS, [pickup(str(n)) for n in range(1000)]))
+
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sum(per_task) == 1000 * 999 // 2
+    assert max(per_task) < sum(per_task) / 2
 
 
 def test_row_rules_reach_the_scan(spark, small_dir):
