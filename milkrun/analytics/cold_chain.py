@@ -1,5 +1,8 @@
 """Milk temperature on the road and acidity at the factory."""
 
+import math
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +14,13 @@ from milkrun.domain import (
     MIN_TEMPERATURE_C,
     TEMPERATURE,
 )
-from milkrun.functions.numeric import rate_at_least
+from milkrun.functions.calendar import wall_clock
+from milkrun.functions.numeric import surprise
 from milkrun.operators.joins import not_null, skew_join, stack
 from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.truck_days import IS_REJECTED, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.quality.contract import SAFE_TEMPERATURE
+from milkrun.sources.scratch import materialize_measuring
 
 # Only a pickup with a truck and a time has a place on a route.
 _ON_A_ROUTE = not_null("id_veiculo", "data_hora_coleta")
@@ -111,40 +116,59 @@ def episodes(pickups: DataFrame, min_length: int = 3) -> DataFrame:
     )
 
 
-def workshop_list(pickups: DataFrame, tolerated: float = 0.05) -> DataFrame:
-    """Per truck, how often its milk was too warm or its sensor silent, and what to service.
+def workshop_list(
+    pickups: DataFrame, tolerated: float = 0.05, false_alarm: float = 0.05
+) -> DataFrame:
+    """The trucks whose milk is too warm, or whose sensor is silent, too often for chance.
 
-    A part is due when even the low end of its fault rate is above `tolerated`, so a truck with a
-    handful of unlucky stops is not called in.
+    Testing a whole fleet finds some unlucky trucks at any fixed bar, so the bar rises with the
+    fleet. If every reading fails by itself at the `tolerated` rate, the chance that any truck at
+    all is listed is at most `false_alarm`.
     """
-    return (
+    trucks, fleet = materialize_measuring(
         pickups.where("id_veiculo IS NOT NULL")
         .groupBy("id_veiculo")
         .agg(
             F.expr("count(*) AS stops"),
             F.expr(f"count_if(temperatura_c > {MAX_TEMPERATURE_C}) AS warm_readings"),
             F.expr("count_if(temperatura_c IS NULL) AS missing_readings"),
-        )
-        .withColumn("warm_rate_low", rate_at_least("warm_readings", "stops - missing_readings"))
-        .withColumn("missing_rate_low", rate_at_least("missing_readings", "stops"))
-        .withColumn("service_refrigeration", F.col("warm_rate_low") > tolerated)
-        .withColumn("service_sensor", F.col("missing_rate_low") > tolerated)
+        ),
+        size=F.count("*"),
     )
+    bar = math.log(2 * max(fleet["size"], 1) / false_alarm)
+    due = {
+        "service_refrigeration": surprise("warm_readings", "stops - missing_readings", tolerated),
+        "service_sensor": surprise("missing_readings", "stops", tolerated),
+    }
+    flagged = trucks.withColumns({part: odds > bar for part, odds in due.items()})
+    return flagged.where(" OR ".join(due))
 
 
-def long_waits(pickups: DataFrame, max_days: int = 3) -> DataFrame:
+def long_waits(
+    pickups: DataFrame, since: datetime, as_of: datetime, max_days: int = 3
+) -> DataFrame:
     """Each time that a farm went more than `max_days` between two pickup days.
 
-    The window runs over one row per producer and day, so its size is bounded by the calendar.
+    A pickup stamped before `since` or after `as_of` has a wrong clock. A gap that starts or ends
+    on a day with no other pickups is marked `clock_fault` and has no `days_waited`. The window
+    runs over one row per producer and day, so its size is bounded by the calendar.
     """
     visits = Window.partitionBy("id_cooperado").orderBy("data_operacao")
+    in_period = F.col("data_hora_coleta").between(wall_clock(since), wall_clock(as_of))
+    gap = F.datediff("data_operacao", "previous_day")
     return (
         dated_pickups(pickups.where(not_null("id_cooperado", "data_hora_coleta")))
         .groupBy("id_cooperado", "data_operacao")
-        .agg(F.expr("sum(volume_coletado_l) AS litres"), F.expr("max(temperatura_c) AS peak_c"))
+        .agg(
+            F.expr("sum(volume_coletado_l) AS litres"),
+            F.expr("max(temperatura_c) AS peak_c"),
+            F.bool_or(in_period).alias("real"),
+        )
         .withColumn("previous_day", F.lag("data_operacao").over(visits))
-        .withColumn("days_waited", F.datediff("data_operacao", "previous_day"))
-        .where(F.col("days_waited") > max_days)
+        .withColumn("clock_fault", ~(F.col("real") & F.lag("real").over(visits)))
+        .where(gap > max_days)
+        .withColumn("days_waited", F.when(~F.col("clock_fault"), gap))
+        .drop("real")
     )
 
 

@@ -3,6 +3,8 @@
 Tables are written to `out_dir`, or to a new folder under `spark.checkpoint.dir` without one.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milkrun.analytics import (
@@ -15,6 +17,7 @@ from milkrun.analytics import (
     traceability,
     volumes,
 )
+from milkrun.domain import EXTRACT_STARTS_AT, EXTRACT_TAKEN_AT
 from milkrun.sources.extract import Extract
 from milkrun.sources.loads import LoadStore
 from milkrun.sources.warehouse import Warehouse
@@ -38,6 +41,15 @@ def rejection_loss_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return traceability.loss_by_reason(data.pickups, data.lots, data.producers, data.vehicles)
 
 
+def monthly_loss_statement(
+    spark: SparkSession, data_dir: str, milk_price: float = 2.5
+) -> DataFrame:
+    """State each month's loss from discarded milk, its freight, and freight on empty tank space."""
+    data = Extract(spark, data_dir)
+    tables = (data.pickups, data.lots, data.producers, data.vehicles)
+    return traceability.loss_by_month(*tables, milk_price)
+
+
 def producer_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each producer's pickup days that ended in a rejected lot."""
     data = Extract(spark, data_dir)
@@ -107,9 +119,14 @@ def truck_workshop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return cold_chain.workshop_list(Extract(spark, data_dir).pickups)
 
 
-def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = EXTRACT_STARTS_AT,
+    as_of: datetime = EXTRACT_TAKEN_AT,
+) -> DataFrame:
     """List the times that a farm's milk waited more than three days for a truck."""
-    return cold_chain.long_waits(Extract(spark, data_dir).pickups)
+    return cold_chain.long_waits(Extract(spark, data_dir).pickups, since, as_of)
 
 
 def rejection_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

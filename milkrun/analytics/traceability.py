@@ -11,6 +11,7 @@ from milkrun.plans.truck_days import (
     dated_lots,
     dated_pickups,
     deliveries,
+    truck_specs,
     with_truck_specs,
 )
 from milkrun.sources.scratch import materialize
@@ -84,3 +85,49 @@ def loss_by_reason(
             F.expr("coalesce(sum(km * custo_fixo_km), 0) AS lost_freight_rs"),
         )
     )
+
+
+def loss_by_month(
+    pickups: DataFrame,
+    lots: DataFrame,
+    producers: DataFrame,
+    vehicles: DataFrame,
+    milk_price: float,
+) -> DataFrame:
+    """Each month's loss in reais, at `milk_price` per litre.
+
+    A rejected truck-day loses its milk and its freight. Any other loses the share of its freight
+    that carried empty tank space. Trucks without a positive tank and cost have no freight.
+    """
+    collected = dated_pickups(pickups.where("volume_coletado_l > 0")).where(not_null(*TRUCK_DAY))
+    loads = (
+        matching(collected, producers, "id_cooperado")
+        .groupBy(TRUCK_DAY)
+        .agg(
+            F.expr("sum(volume_coletado_l) AS litres"),
+            F.expr("sum(greatest(distancia_percorrida_km, 0)) AS km"),
+        )
+    )
+    rejections = dated_lots(lots).where(IS_REJECTED)
+    rejected = rejections.groupBy(TRUCK_DAY).agg(F.expr("true AS rejected"))
+    priced = truck_specs(vehicles).where("capacidade_carga_l > 0 AND custo_fixo_km > 0")
+    empty_share = "greatest(1 - litres / capacidade_carga_l, 0)"
+    losses = {
+        "discarded_milk_rs": f"IF(rejected, litres * {float(milk_price)}D, 0)",
+        "rejected_freight_rs": "IF(rejected, freight, 0)",
+        "empty_tank_freight_rs": f"IF(rejected, 0, freight * {empty_share})",
+    }
+    amounts = {
+        "litres": "litres",
+        "freight_rs": "freight",
+        "unpriced_truck_days": "int(freight IS NULL)",
+        **losses,
+    }
+    return (
+        loads.join(rejected, TRUCK_DAY, "left")
+        .join(priced, "id_veiculo", "left")
+        .withColumn("freight", F.expr("km * custo_fixo_km"))
+        .groupBy(F.trunc("data_operacao", "month").alias("month_start"))
+        .agg(*(F.expr(f"coalesce(sum({sql}), 0) AS {name}") for name, sql in amounts.items()))
+        .withColumn("loss_rs", F.expr(" + ".join(losses)))
+    )

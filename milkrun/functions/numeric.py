@@ -15,8 +15,12 @@ def round_to(value: Column | str, places: int) -> Column:
     return F.round(value * scale) / scale
 
 
-def rate_at_least(hits: str, trials: str, z: float = 1.96) -> Column:
-    """The low end of the Wilson interval for a rate, by default at 95%; 0 without hits."""
+def surprise(hits: str, trials: str, rate: float) -> Column:
+    """How unlikely so many hits are at `rate`: their chance is at most `exp(-surprise)`.
+
+    This is the Chernoff bound, which also holds for few trials. It is 0 up to the expected hits.
+    """
     k, n = f"double({hits})", f"double({trials})"
-    spread = f"{z}D * sqrt({k} * (1 - {k} / {n}) + {z * z / 4}D)"
-    return F.expr(f"IF({k} = 0, 0, ({k} + {z * z / 2}D - {spread}) / ({n} + {z * z}D))")
+    for_hits = f"{k} * ln({k} / ({n} * {rate}D))"
+    for_misses = f"IF({k} = {n}, 0, ({n} - {k}) * ln(({n} - {k}) / ({n} * {1 - rate}D)))"
+    return F.expr(f"IF({k} <= {n} * {rate}D, 0, {for_hits} + {for_misses})")
