@@ -6,19 +6,23 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from milkrun.catalog import JOBS, purpose
 from milkrun.plans.refresh import LAYERS, run_refresh
 from milkrun.quality.violations import report_contract
 from milkrun.schemas import MUNICIPALITIES, RAW_TABLES
 from milkrun.session import build_session
+from milkrun.sources.csv_files import LINE_BREAK_TABLES
 from milkrun.sources.extract import Extract
 from milkrun.sources.loads import LoadStore
 from milkrun.sources.warehouse import Warehouse
-from milkrun.streaming import ingest
-from milkrun.streaming.backfill import drain
+from milkrun.streaming import ingest, service
+from milkrun.streaming.backfill import BATCH_BYTES, drain
+from milkrun.streaming.pickups import ALERTS
 from milkrun.synthetic.dataset import SEED, generate_dataset
+from milkrun.synthetic.demo import build_demo
+from milkrun.synthetic.facts import FIRST_DAY
 from milkrun.synthetic.registers import dairy_basin
 
 _ROWS_SHOWN = 50
@@ -27,10 +31,12 @@ _WIDEST_CELL = 40
 # Options of `run`, each passed on to the jobs that have a parameter of that name.
 _JOB_OPTIONS = {
     "as_of": datetime.fromisoformat,
+    "since": datetime.fromisoformat,
     "cutoff": date.fromisoformat,
     "seed": int,
     "loads": int,
-    "waves": int,
+    "batch_bytes": int,
+    "milk_price": float,
 }
 
 
@@ -38,15 +44,28 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=_WIDEST_CELL)
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    spark = build_session()
+    if args.line_breaks is not None:
+        spark.conf.set(LINE_BREAK_TABLES, ",".join(args.line_breaks))
+    return spark
+
+
 def _generate(args: argparse.Namespace) -> None:
     """Write a made-up raw data set as CSV."""
     sizes = (args.producers, args.vehicles, args.pickups)
-    _show(generate_dataset(build_session(), args.raw_dir, *sizes, args.seed))
+    _show(generate_dataset(build_session(), args.raw_dir, *sizes, args.seed, None, args.first_day))
+
+
+def _demo(args: argparse.Namespace) -> None:
+    """Build a whole made-up warehouse for the 30 days before a date."""
+    sizes = (args.producers, args.vehicles, args.pickups)
+    _show(build_demo(build_session(), args.out_dir, args.as_of, *sizes, args.seed).orderBy(1))
 
 
 def _check(args: argparse.Namespace) -> None:
     """Run the data contract. Exits with status 1 if any rule is broken."""
-    spark = build_session()
+    spark = _session(args)
     extract = Extract(spark, args.data_dir)
     listed = extract.municipalities if extract.has(MUNICIPALITIES) else dairy_basin(spark)
     tables = {**extract.tables(*RAW_TABLES), MUNICIPALITIES: listed}
@@ -58,18 +77,28 @@ def _check(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild the raw, silver and gold tables from CSV."""
-    options = {"through": args.through, "infer": args.infer, "line_breaks": args.line_breaks}
-    _show(run_refresh(build_session(), args.raw_dir, args.out_dir, **options))
+    options = {"through": args.through, "infer": args.infer, "database": args.database}
+    _show(run_refresh(_session(args), args.raw_dir, args.out_dir, **options))
 
 
 def _ingest(args: argparse.Namespace) -> None:
     """Ingest the pickup CSV files that have landed in a folder, each exactly once."""
     spark = build_session()
     store = LoadStore(spark, args.out_dir)
-    drain(ingest.start_ingest(store, ingest.watch_lines(spark, args.inbox), args.every))
+    lines = ingest.watch_lines(spark, args.inbox, batch_bytes=args.batch_bytes)
+    drain(ingest.start_ingest(store, lines, args.every))
     _show(store.read(ingest.LEDGER))
 
 
+def _watch(args: argparse.Namespace) -> None:
+    """Turn the pickup and lot files that land into raw rows, silver pickups and alerts."""
+    spark = build_session()
+    store, producers = LoadStore(spark, args.out_dir), Extract(spark, args.data_dir).producers
+    options = {"every": args.every, "batch_bytes": args.batch_bytes}
+    drain(service.start_service(store, args.pickup_inbox, args.lot_inbox, producers, **options))
+    _show(store.read(ALERTS).orderBy("priority"))
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, job in JOBS.items():
@@ -85,7 +114,7 @@ def _run(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} does not take {', '.join(sorted(refused))}")
     if "out_dir" in accepted:
         options["out_dir"] = args.out_dir
-    spark = build_session()
+    spark = _session(args)
     _show(Warehouse(spark, args.out_dir).replace("result", job(spark, args.data_dir, **options)))
 
 
@@ -100,9 +129,12 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(folder)
         return sub
 
-    generate = command(_generate, "raw_dir")
+    generate, demo = command(_generate, "raw_dir"), command(_demo, "out_dir")
+    generate.add_argument("--first-day", type=datetime.fromisoformat, default=FIRST_DAY)
+    demo.add_argument("--as-of", type=datetime.fromisoformat, required=True)
     for name, default in (("producers", 50), ("vehicles", 15), ("pickups", 500), ("seed", SEED)):
-        generate.add_argument(f"--{name}", type=int, default=default)
+        for made_up in (generate, demo):
+            made_up.add_argument(f"--{name}", type=int, default=default)
 
     check = command(_check, "data_dir", "out_dir")
     check.add_argument(
@@ -112,15 +144,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, "raw_dir", "out_dir")
     refresh.add_argument("--through", choices=LAYERS, default="gold", help="last layer to build")
     refresh.add_argument("--infer", action="store_true", help="take column types from the data")
-    refresh.add_argument(
-        "--no-line-breaks",
-        dest="line_breaks",
-        action="store_false",
-        help="no field holds a line break, so large files can be read in parallel",
-    )
+    refresh.add_argument("--database", help="register the tables in this catalog database")
 
-    watch = command(_ingest, "inbox", "out_dir")
-    watch.add_argument("--every", help='keep watching at this interval, such as "1 minute"')
+    for watcher in (
+        command(_ingest, "inbox", "out_dir"),
+        command(_watch, "pickup_inbox", "lot_inbox", "data_dir", "out_dir"),
+    ):
+        watcher.add_argument("--every", help='keep watching at this interval, such as "1 minute"')
+        watcher.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
 
     command(_list)
 
@@ -130,6 +161,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("out_dir")
     for name, parse in _JOB_OPTIONS.items():
         run.add_argument(f"--{name.replace('_', '-')}", type=parse, default=argparse.SUPPRESS)
+
+    for reader in (check, refresh, run):
+        reader.add_argument(
+            "--line-breaks",
+            nargs="*",
+            metavar="TABLE",
+            help="the CSV tables whose fields may hold line breaks (default: all but the pickups);"
+            " a large file of any other table is read in parallel",
+        )
+        reader.add_argument("--no-line-breaks", dest="line_breaks", action="store_const", const=[])
     return parser
 
 

@@ -50,17 +50,17 @@ def _census(spark: SparkSession, raw_dir: str) -> DataFrame:
     return summary_table(spark, [figures], ", ".join(f"{name} bigint" for name in _FIGURES))
 
 
-def generate_dataset(
+def write_dataset(
     spark: SparkSession,
     raw_dir: str,
-    producers: int = 50,
-    vehicles: int = 15,
-    pickups: int = 500,
-    seed: int = SEED,
-    municipalities: DataFrame | None = None,
-    first_day: datetime = facts.FIRST_DAY,
-) -> DataFrame:
-    """Write the four raw tables to `raw_dir` as CSV, and return their sizes and fault counts.
+    producers: int,
+    vehicles: int,
+    pickups: int,
+    seed: int,
+    municipalities: DataFrame | None,
+    first_day: datetime,
+) -> list[str]:
+    """Write the four raw tables to `raw_dir` as CSV, and name those with line breaks in fields.
 
     The pickups carry failed sensors, wild readings and two unknown producers. Every truck-day
     has exactly one lot, those of the orphans included.
@@ -77,5 +77,19 @@ def generate_dataset(
         PICKUPS: faulty.select(columns_of(PICKUPS)),
         LOTS: facts.lots_for_pickups(clean, seed).select(columns_of(LOTS)),
     }
-    write_csv_tables(spark, tables, raw_dir)
+    return write_csv_tables(spark, tables, raw_dir)
+
+
+def generate_dataset(
+    spark: SparkSession,
+    raw_dir: str,
+    producers: int = 50,
+    vehicles: int = 15,
+    pickups: int = 500,
+    seed: int = SEED,
+    municipalities: DataFrame | None = None,
+    first_day: datetime = facts.FIRST_DAY,
+) -> DataFrame:
+    """Write a data set as `write_dataset` does, and return its sizes and fault counts."""
+    write_dataset(spark, raw_dir, producers, vehicles, pickups, seed, municipalities, first_day)
     return _census(spark, raw_dir)

@@ -1,5 +1,7 @@
 """Test data modelled on an extract in `data_dir`."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milkrun.session import concurrently
@@ -7,16 +9,34 @@ from milkrun.sources.extract import Extract
 from milkrun.sources.scratch import output_folder
 from milkrun.synthetic import facts
 from milkrun.synthetic.dataset import SEED, generate_dataset
+from milkrun.synthetic.demo import build_demo
 from milkrun.synthetic.faults import plant_faults
 
+DEMO_AS_OF = datetime(2024, 3, 15)
+
+
+def _sizes(data: Extract) -> list[int]:
+    return concurrently(data.spark, [data.producers.count, data.vehicles.count, data.pickups.count])
+
 
 def generate_raw_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Write a made-up CSV data set as large as the extract, and count its planted faults."""
+    data, raw_dir = Extract(spark, data_dir), output_folder(spark, out_dir)
+    return generate_dataset(spark, raw_dir, *_sizes(data), seed, data.municipalities)
+
+
+def demo_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    as_of: datetime = DEMO_AS_OF,
+) -> DataFrame:
+    """Stand up a made-up warehouse as large as the extract, for the 30 days before a date."""
     data = Extract(spark, data_dir)
-    sizes = concurrently(spark, [data.producers.count, data.vehicles.count, data.pickups.count])
-    return generate_dataset(spark, output_folder(spark, out_dir), *sizes, seed, data.municipalities)
+    return build_demo(spark, out_dir, as_of, *_sizes(data), seed, data.municipalities)
 
 
 def generate_pickups(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

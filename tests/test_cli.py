@@ -4,6 +4,11 @@ import pytest
 
 from milkrun.catalog import JOBS
 from milkrun.cli import main
+from milkrun.schemas import LOTS, columns_of
+from milkrun.sources.extract import Extract
+from milkrun.sources.loads import LoadStore
+from milkrun.streaming import service
+from tests.rows import on, producer, tuples, write_extract
 
 
 def test_generate_check_refresh_and_report(spark, tmp_path, capsys):
@@ -21,6 +26,32 @@ def test_generate_check_refresh_and_report(spark, tmp_path, capsys):
     assert "unknown_producer" in capsys.readouterr().out
 
 
+def test_data_can_be_generated_for_any_day(spark, tmp_path):
+    main(["generate", str(tmp_path), "--first-day", "2024-02-14"])
+
+    days = [lot.data_recebimento for lot in Extract(spark, tmp_path).lots.collect()]
+    assert (min(days), max(days)) == (on("2024-02-14"), on("2024-03-14"))
+
+
+def test_one_command_takes_landed_files_to_silver_and_alerts(spark, tmp_path):
+    data = write_extract(tmp_path / "data", dim_cooperado=[producer()])
+    # Both files are made up for the test, and the second lot is corrupted on purpose.
+    lots = [",".join(columns_of(LOTS)), "sour,1,2025-01-01,6.1,Rejeitado,Acidez", "bad,x,,,,"]
+    for name, lines in {"pickups": ["warm,1,1,2025-01-01 06:00:00,10,9.5,1"], "lots": lots}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "day.csv").write_text("\n".join(lines))
+
+    main(["watch", f"{tmp_path}/pickups", f"{tmp_path}/lots", data, f"{tmp_path}/out"])
+
+    store = LoadStore(spark, tmp_path / "out")
+    assert tuples(service.service_records(store).select("record_type", "source_id", "reading")) == [
+        ("rejection", "sour", 6.1),
+        ("silver", "warm", 9.5),
+        ("temperature", "warm", 9.5),
+    ]
+    assert tuples(store.read(service.MALFORMED_LOTS)) == [("day.csv", "bad,x,,,,")]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
 

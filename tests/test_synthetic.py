@@ -16,7 +16,7 @@ from milkrun.synthetic import facts, queries, registers
 from milkrun.synthetic.dataset import generate_dataset
 from milkrun.synthetic.faults import plant_faults
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, pickup, producer, tuples, vehicle
+from tests.rows import at, on, pickup, producer, tuples, vehicle
 
 UUID = re.compile("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-8[0-9a-f]{3}-[0-9a-f]{12}")
 
@@ -154,3 +154,12 @@ def test_derived_lots_cover_every_truck_day_and_agree_with_themselves(spark, med
     assert_rate(reasons["Acidez"], len(rows), 0.03)
     for reason in facts.OTHER_REASONS:
         assert_rate(reasons[reason], len(rows), 0.97 * 0.05 / 3)
+
+
+def test_a_demo_warehouse_covers_the_thirty_days_before_its_date(spark, small_dir):
+    counts = tuples(queries.demo_warehouse(spark, small_dir))
+
+    days, raw, silver, truck_days, lots, rejected = zip(*counts, strict=True)
+    assert (days[0], days[-1], len(days)) == (on("2024-02-14"), on("2024-03-14"), 30)
+    assert sum(raw) == sum(silver) + 2 == Extract(spark, small_dir).pickups.count()
+    assert truck_days == lots and 0.02 < sum(rejected) / sum(lots) < 0.14
