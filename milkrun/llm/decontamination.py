@@ -180,9 +180,9 @@ def _merged(spans: list[Span]) -> list[Span]:
     return merged
 
 
-def _cut_out(text: str, number: int, spans: list[Span], words: _Words) -> str:
-    """A text without some ranges of its words. The separators around a range stay."""
-    data, kept, resume = text.encode(), [], 0
+def _cut_out(texts: pa.Array, number: int, spans: list[Span], words: _Words) -> str:
+    """One text without some ranges of its words. The separators around a range stay."""
+    data, kept, resume = texts[number].as_py().encode(), [], 0
     own = slice(words.offsets[number], words.offsets[number + 1])
     starts, lengths = words.starts[own] - words.text_starts[number], words.lengths[own]
     for first, end in spans:
@@ -203,7 +203,7 @@ def _findings(index: _BenchmarkIndex, texts: pa.Array, earlier: pa.StructArray)
         spans[text].append(span)
         items[text] |= item_ids
     spans = list(map(_merged, spans))
-    cut = [_cut_out(texts[n].as_py(), n, hit, words) if hit else None for n, hit in enumerate(spans)]
+    cut = [_cut_out(texts, n, hit, words) if hit else None for n, hit in enumerate(spans)]
     columns = {
         "n_words": pa.array(np.diff(words.offsets)),
         "n_hit": pa.array([sum(end - start for start, end in hit) for hit in spans], pa.int64()),

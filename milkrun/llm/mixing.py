@@ -43,7 +43,7 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
     level, at_ceiling = 0.0, None
     while True:
         full = ceiling <= level * F.col("weight")
-        sums = sources.coalesce(1).agg(
+        sums = sources.agg(
             F.count_if(full).alias("full"),
             F.sum("source_size").alias("tokens"),
             F.sum(F.when(full, F.col("source_size")).otherwise(0)).alias("full_tokens"),

@@ -343,5 +343,13 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs`, unchanged, whose id `find_near_duplicates` keeps; one row per id."""
-    kept = find_near_duplicates(docs, similarity).where("kept")
-    return matching(docs, kept, "doc_id", nulls_match=True).dropDuplicates(["doc_id"])
+    # Inside a struct null ids match too, and the join's shuffle also serves the grouping.
+    key = F.struct("doc_id").alias("key")
+    kept = find_near_duplicates(docs, similarity).where("kept").select(key)
+    return (
+        docs.select(key, F.struct("*").alias("row"))
+        .join(kept, "key", "left_semi")
+        .groupBy("key")
+        .agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+        .select("row.*")
+    )

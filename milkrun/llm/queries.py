@@ -21,7 +21,7 @@ from milkrun.llm import (
     warc,
 )
 from milkrun.llm.columns import text_or_empty
-from milkrun.session import spread
+from milkrun.sources.files import Folder
 from milkrun.sources.scratch import output_folder
 
 NEAR_DUPLICATES = near_duplicates.Similarity(threshold=0.85, bands=32, rows=6)
@@ -36,12 +36,22 @@ URL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/fr/"),
 )
 
+_SMALL_TABLE_BYTES = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for costly per-row work. One that is small and in few files is dealt to all cores."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    few_files = len(rows.inputFiles()) < cores
+    small = few_files and Folder(spark, f"{data_dir}/{name}.parquet").size() < _SMALL_TABLE_BYTES
+    return rows.hint("rebalance") if small else rows
+
+
 def is_held_out() -> Column:
     """The third of the documents from which no language is learned."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -55,7 +65,7 @@ def production_mix(docs: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by limits learned from its language and source."""
-    judged = quality.judge_quality(spread(read_table(spark, data_dir, "documents")))
+    judged = quality.judge_quality(_read_spread(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "reasons")
 
@@ -72,7 +82,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(found).cast("bigint").alias(f"n_{kind}")
 
     strict = F.filter("pii_spans", lambda span: span["strict"])
-    return pii.find_personal_data(spread(read_table(spark, data_dir, "documents"))).select(
+    return pii.find_personal_data(_read_spread(spark, data_dir, "documents")).select(
         "doc_id",
         *map(count, ("email", "ip", "card", "phone")),
         F.sha2(listed(strict), 256).alias("base_sha256"),
@@ -83,7 +93,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages to web archives, and account for each from the captures read back."""
     folder = output_folder(spark, out_dir) + "/archives"
-    warc.write_archives(spread(read_table(spark, data_dir, "pages")), folder)
+    warc.write_archives(_read_spread(spark, data_dir, "pages"), folder)
     return warc.restore_pages(warc.read_captures(spark, folder)).drop("url", "html")
 
 
@@ -115,7 +125,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language with a model learned from those not held out."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out())
     model = language.fit_language_model(docs.where("NOT held_out"))
-    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

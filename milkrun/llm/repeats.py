@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from milkrun.llm import arrays
 from milkrun.llm.columns import text_or_empty, unpack_row
 from milkrun.llm.suffixes import ANCHOR_BYTES, Runs, as_strings, multikey_quicksort, runs_of
-from milkrun.operators.joins import skew_join
 from milkrun.session import releasing_shuffles
 from milkrun.sources.scratch import materialize, materialize_measuring
 
@@ -170,7 +169,8 @@ def _by_bucket(runs: Runs, keys: np.ndarray) -> Iterator[tuple[int, Runs]]:
     cut = np.flatnonzero(is_cut)
     for first in range(0, len(cut), RUNS_PER_SPLIT):
         singly = runs[cut[first : first + RUNS_PER_SPLIT]].split()
-        yield from grouped(singly, np.arange(len(singly)), np.searchsorted(keys, singly.sort_keys()))
+        exact_buckets = np.searchsorted(keys, singly.sort_keys())
+        yield from grouped(singly, np.arange(len(singly)), exact_buckets)
 
 
 def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
@@ -189,7 +189,7 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
             anywhere = spans["doc"] % (len(keys.value) + 1)
             yield pa.record_batch({"bucket": anywhere, "runs": nothing, **spans})
 
-            dealt = [(bucket, part.pack()) for bucket, part in _by_bucket(runs[~copies], keys.value)]
+            dealt = [(to, part.pack()) for to, part in _by_bucket(runs[~copies], keys.value)]
             yield pa.record_batch(
                 {
                     "bucket": pa.array([bucket for bucket, _ in dealt], pa.int64()),

@@ -56,7 +56,8 @@ def _permuted(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame,
         # Rows arrive in any order; starting from the order of their keys makes a retry agree.
         by_key = np.argsort(rows["key"].to_numpy())
         order = by_key[fisher_yates(len(rows), np.random.default_rng([seed, number]))]
-        return pa.table({"row": rows["row"].take(order), "position": np.arange(end - len(rows), end)})
+        positions = np.arange(end - len(rows), end)
+        return pa.table({"row": rows["row"].take(order), "position": positions})
 
     schema = keyed.select("row", F.col("key").alias("position")).schema.toNullable()
     scattered = keyed.select(F.col("row").cast(schema["row"].dataType), "key", bucket)

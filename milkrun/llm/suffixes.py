@@ -67,7 +67,8 @@ class Runs:
         runs = self[np.repeat(np.arange(len(self)), counts)]
         before = runs.before - arrays.places(counts)
         after = self.reach - before
-        return Runs(runs.doc, runs.at, before, after, runs.text * _covered(before, after, self.reach))
+        text = runs.text * _covered(before, after, self.reach)
+        return Runs(runs.doc, runs.at, before, after, text)
 
     def first_suffixes(self) -> np.ndarray:
         """The bytes of the first suffix of each run."""
@@ -77,7 +78,8 @@ class Runs:
     def sort_keys(self) -> np.ndarray:
         """Byte strings that order the runs' first suffixes: anchor, bytes, document."""
         doc = (self.doc.view(np.uint64) ^ np.uint64(1 << 63)).astype(">u8").view(np.uint8)
-        return as_strings(np.hstack([self.around_anchors(), self.first_suffixes(), doc.reshape(-1, 8)]))
+        parts = [self.around_anchors(), self.first_suffixes(), doc.reshape(-1, 8)]
+        return as_strings(np.hstack(parts))
 
     def pack(self) -> bytes:
         """The runs in compressed form. Like bytes of the numbers go together, to compress well."""
@@ -85,7 +87,8 @@ class Runs:
         covered = self.text[_covered(self.before, self.after, self.reach)]
         sink = pa.BufferOutputStream()
         with pa.CompressedOutputStream(sink, "zstd") as stream:
-            stream.write(np.array([len(self), self.reach], np.int64).tobytes() + numbers.T.tobytes())
+            stream.write(np.array([len(self), self.reach], np.int64))
+            stream.write(numbers.T.tobytes())
             stream.flush()
             stream.write(covered)
         return sink.getvalue().to_pybytes()

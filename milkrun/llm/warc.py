@@ -54,7 +54,8 @@ def _record(fields: dict[str, Column | str], block: Column) -> Column:
     """The bytes of a record. Fields that are null are left out."""
     fields = {**fields, "Content-Length": F.octet_length(block).cast("string")}
     lines = [F.concat(F.lit(f"{name}: "), F.lit(value)) for name, value in fields.items()]
-    return F.concat_ws(_CRLF, F.lit("WARC/1.1"), *lines, F.lit(""), block, F.lit(_CRLF)).cast("binary")
+    record = F.concat_ws(_CRLF, F.lit("WARC/1.1"), *lines, F.lit(""), block, F.lit(_CRLF))
+    return record.cast("binary")
 
 
 def _transaction(date: str) -> Column:
@@ -293,14 +294,13 @@ def restore_pages(captures: DataFrame) -> DataFrame:
         "response.payload_bytes",
         "response.payload_digest",
     )
+    content = ("html", "payload_bytes", "payload_digest")
     holders = pages.where(F.col("record_type") == RESPONSE).selectExpr(
-        "capture_id AS holder", "about.page_id AS held_by", "html", "payload_bytes", "payload_digest"
+        "capture_id AS holder", "about.page_id AS held_by", *content
     )
     return skew_join(pages["about", "record_type", "holder"], holders, "holder", "left").select(
         "about.*",
-        "html",
-        "payload_bytes",
-        "payload_digest",
+        *content,
         "record_type",
         F.when(F.col("record_type") == REVISIT, F.col("held_by")).alias("refers_to"),
     )

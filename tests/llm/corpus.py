@@ -12,7 +12,7 @@ DOCUMENTS = pa.schema(
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "\x00 a\x00b", "İ\u00a0ß 😀\u2028É e\u0301", "1 2 3 ."]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "\0 a\0b", "İ\u00a0ß 😀\u2028É e\u0301", "1 ."]
 
 
 def arrow_rows(schema: pa.Schema, rows) -> pa.Table:

@@ -56,7 +56,8 @@ def test_hits_equal_a_plain_search(spark, min_words, min_coverage, part_bytes):
     items = [(n, text(length)) for n, length in enumerate([4, 5, 7, 9, 10, 11, 25, 40, 40, 6, 30])]
     items += [items[0], (11, items[6][1]), (None, text(5)), (12, None), (13, "?!"), (14, "x")]
     texts = ODD_TEXTS + [text(60_000) + items[7][1]]
-    texts += [text(20) + rng.choice(items[:11])[1][rng.randrange(9) :] + text(9) for _ in range(200)]
+    passages = [item[rng.randrange(9) :] for _, item in rng.choices(items[:11], k=200)]
+    texts += [text(20) + passage + text(9) for passage in passages]
     docs = with_clashes(documents(spark, enumerate(texts)), "n_hit", "clean_text")
     benchmark = with_clashes(frame(spark, BENCHMARK, items), "part")
 
@@ -71,7 +72,7 @@ def test_hits_equal_a_plain_search(spark, min_words, min_coverage, part_bytes):
 
 def test_a_match_never_runs_from_one_text_or_item_into_the_next(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "a b c"), (2, "d e f")], partitions=1)
-    rows = [(1, "a b"), (2, "c"), (3, "b c d e"), (None, "Ä: A, b... C! z"), (None, "Ä: A, b... C! z")]
+    rows = [(1, "a b"), (2, "c"), (3, "b c d e")] + [(None, "Ä: A, b... C! z")] * 2
 
     found = decontaminate(documents(spark, rows).orderBy("doc_id").coalesce(1), benchmark, 3)
 

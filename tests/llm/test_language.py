@@ -23,7 +23,7 @@ def plain_prediction(counts, text):
             tables = [counts[lang, order] for lang in SYLLABLES]
             known = [gram for gram in features(word, order) if any(gram in t for t in tables)]
             for number, table in enumerate(tables):
-                shares = [table[gram] / table.total() or language.UNSEEN_FREQUENCY for gram in known]
+                shares = [table[g] / table.total() or language.UNSEEN_FREQUENCY for g in known]
                 evidence[number] += sum(map(math.log, shares)) / max(len(known), 1)
             if known:
                 break
@@ -85,7 +85,9 @@ def test_the_sample_and_the_model_keep_their_bounds(spark):
 def test_without_training_rows_no_language_is_known(spark):
     model = language.fit_language_model(documents(spark, []))
 
-    assert language.identify_language(documents(spark, [(1, "a")]), model).first().lang_pred == "und"
+    found = language.identify_language(documents(spark, [(1, "a")]), model)
+
+    assert found.first().lang_pred == "und"
     assert language.identify_language(documents(spark, []), model).collect() == []
 
 

@@ -64,14 +64,14 @@ def test_targets_follow_the_weights_and_are_met_to_the_word(spark, rows):
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
-        assert sum(row.size * row.copies for row in own) == round(target)
+        assert abs(sum(row.size * row.copies for row in own) - target) <= 0.5
         assert max(row.copies for row in own) - min(row.copies for row in own) <= 1
         assert own[0].source_size == sizes[source]
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark, rows):
     docs = with_clashes(documents(spark, rows), "copies")
-    weights = spark.createDataFrame([("é", 1.0), (None, 1.0), ("a", None)], "source string, weight double")
+    weights = spark.createDataFrame([("é", 1.0), (None, 1.0), ("a", None)], ["source", "weight"])
 
     def plan(frame, seed):
         return mixing.plan_mix(frame, weights, 0.3, 2, F.length("text"), seed)

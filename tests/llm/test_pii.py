@@ -61,8 +61,8 @@ MASKED = {
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(1)
-    pieces = ["4111 1111-1111 1111", "10.0.", "255.", "256", "00000000000001", "@", "a.b", "+1 (555) "]
-    pieces += ["555-0100", " ", ".", "-", "_", "é😀", "\n", "x@y.z", "1.2.3.4"]
+    pieces = ["4111 1111-1111 1111", "10.0.", "255.", "256", "00000000000001", "@", "a.b"]
+    pieces += ["+1 (555) ", "555-0100", " ", ".", "-", "_", "é😀", "\n", "x@y.z", "1.2.3.4"]
     noise = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(600)]
     return [*MASKED, *ODD_TEXTS, *noise, "a@b.c, " * 5_000, "ip 1.2.3.4", "version 1.2.3.4"]
 

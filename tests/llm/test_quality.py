@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from milkrun.llm import quality
+from milkrun.llm.queries import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.plans import plan_of
 
@@ -74,17 +75,19 @@ def test_one_text_is_normal_in_one_group_and_an_outlier_in_another(spark):
     rows += [(n, marked_up(), "en", "code") for n in range(300, 400)]
     long_text, markup = long_worded(), marked_up()
     rows += [(1, long_text, "en", "news"), (2, long_text, None, None), (3, markup, "en", "news")]
-    rows += [(4, markup, "en", "code"), (5, long_text, "en", "tiny"), (6, None), (6, None), (None, "")]
+    rows += [(4, markup, "en", "code"), (5, long_text, "en", "tiny")]
+    rows += [(6, None), (6, None), (None, "")]
 
     judged = quality.judge_quality(with_clashes(documents(spark, rows), "kept", "limits")).collect()
 
     dropped = {row.doc_id: row.reasons for row in judged if not row.kept}
     assert len(judged) == len(rows)
-    assert dropped == {1: "word_length", 3: "symbols,non_letters", 5: "word_length", 6: "", None: ""}
+    assert dropped.pop(6) == dropped.pop(None) == ""
+    assert dropped == {1: "word_length", 3: "symbols,non_letters", 5: "word_length"}
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
-    docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
 
     kept = quality.judge_quality(docs).join(labels, "doc_id").selectExpr("quality", "int(kept)")
 

@@ -2,13 +2,12 @@
 
 import random
 
-import pytest
-
 from milkrun.llm import urls
 from milkrun.llm.queries import URL_RULES
 from tests.llm.corpus import PAGES, by_id, frame, prose, with_clashes
 from tests.plans import plan_of
 
+LABELLED = "url string, blocked boolean"
 NEUTRAL = urls.UrlModel((0.0,) * 8)
 
 CASES = {
@@ -52,11 +51,12 @@ def test_the_model_carries_over_to_unseen_sites(spark):
         name, other, page = prose(rng, 3)
         kind = rng.randrange(6)
         host = f"{name}-{rng.choice(['casino', 'pills']) if kind == 0 else other}.example"
-        return f"https://{host}/{'jackpot-bonus' if kind == 1 else page}/{rng.randrange(999)}", kind < 2
+        page = "jackpot-bonus" if kind == 1 else page
+        return f"https://{host}/{page}/{rng.randrange(999)}", kind < 2
 
     train, held_out = [example() for _ in range(600)], [example() for _ in range(400)]
     odd = [(None, True), ("x://a/", None), train[0]]
-    model = urls.fit_url_model(spark.createDataFrame(train + odd, "url string, blocked boolean"))
+    model = urls.fit_url_model(spark.createDataFrame(train + odd, LABELLED))
 
     judged = urls.judge_urls(frame(spark, PAGES, [(int(b), url) for url, b in held_out]), model)
 
@@ -64,7 +64,7 @@ def test_the_model_carries_over_to_unseen_sites(spark):
 
 
 def test_empty_tables_and_a_plan_without_python_or_shuffle(spark, small_dir):
-    model = urls.fit_url_model(spark.createDataFrame([], "url string, blocked boolean"), 16, steps=2)
+    model = urls.fit_url_model(spark.createDataFrame([], LABELLED), 16, steps=2)
     judged = urls.judge_urls(spark.read.parquet(f"{small_dir}/pages.parquet"), model)
 
     assert {(row.block_score, row.verdict) for row in judged.collect()} == {(0.5, "allow")}

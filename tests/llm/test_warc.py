@@ -29,7 +29,7 @@ def test_pages_come_back_whole_and_large_copies_are_revisits(spark, tmp_path):
     assert len(restored) == len(rows)
     for page_id, url, html in rows:
         payload, page = (html or "").encode(), found[page_id]
-        assert (page.url, page.html == (html or ""), page.payload_bytes) == (url, True, len(payload))
+        assert (page.url, page.html.encode(), page.payload_bytes) == (url, payload, len(payload))
         assert page.payload_digest == hashlib.sha1(payload).hexdigest()
         expected = ("revisit", 9) if page_id in (7, 8, None) else ("response", None)
         assert (page.record_type, page.refers_to) == expected
@@ -71,7 +71,8 @@ def test_records_are_joined_across_files_whichever_names_the_other(spark, tmp_pa
     found = by_id(warc.read_captures(spark, str(tmp_path)), "capture_id")
 
     assert {
-        name: [part.record_id for part in row.requests + row.metadata] for name, row in found.items()
+        name: [part.record_id for part in row.requests + row.metadata]
+        for name, row in found.items()
     } == {
         "<r1>": ["<q1>", "<m1>"],
         "<r2>": ["<q2>", "<m2>", "<m3>"],
