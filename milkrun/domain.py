@@ -29,5 +29,6 @@ FARM_CAPACITY_LIMIT_L = 15000
 PLATE_PATTERN = "[A-Z]{3}[0-9][A-Z][0-9]{2}"
 UUID_PATTERN = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 
-# When the standard extract was taken. No job reads the clock, so every run can be repeated.
+# The period of the standard extract. No job reads the clock, so every run can be repeated.
+EXTRACT_STARTS_AT = datetime(2025, 1, 1)
 EXTRACT_TAKEN_AT = datetime(2025, 4, 1)
