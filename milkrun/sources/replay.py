@@ -15,6 +15,8 @@ def split_by_time(rows: DataFrame, time: str, portions: int) -> list[DataFrame]:
     Rows with equal times stay together, and undated rows come first. Each portion is a range of
     `time` itself, so a Parquet scan can skip the files and row groups of the others.
     """
+    if portions == 1:
+        return [rows]
     fractions = [cut / portions for cut in range(1, portions)]
     moments = rows.select(elapsed_seconds(time).alias("moment"))
     cuts = moments.approxQuantile("moment", fractions, 0.01) or [0] * len(fractions)
