@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.operators.joins import skew_join, stack
-from milkrun.sources.scratch import materialize, materialize_measuring
+from milkrun.sources.scratch import alternating_folders, materialize, materialize_measuring
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_TASK = 1_000_000
@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     logarithmic even for a long chain. A component's label is an arbitrary one of its nodes.
     """
     elections = []
-    for seed in itertools.count():
+    for seed, folder in enumerate(alternating_folders(edges.sparkSession)):
         leaders = materialize(_elect_leaders(edges, seed, edges_per_task))
         elections.append(leaders)
         contracted = (
@@ -83,7 +83,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
-        edges, left = materialize_measuring(contracted, edges=F.count("*"))
+        edges, left = folder.hold_measuring(contracted, edges=F.count("*"))
         if not left["edges"]:
             break
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milkrun.sources.files import Folder, Journal
-from milkrun.sources.scratch import output_folder
+from milkrun.sources.scratch import NO_SUCCESS_FILE, output_folder
 
 UNDATED = "undated"
 _WHOLE = "all"
@@ -101,12 +101,12 @@ class Load(Version):
         name = f"{self.number}-{uuid.uuid4().hex[:12]}"
         path = f"{self._folder}/{table}/load={name}"
         if part == UNPARTITIONED:
-            rows.write.parquet(self._path(table, name, _WHOLE))
+            rows.write.options(**NO_SUCCESS_FILE).parquet(self._path(table, name, _WHOLE))
             written = [_WHOLE]
         else:
             # Rebalancing gives small partitions one file each and spreads large ones over many.
             placed = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
-            placed.write.partitionBy("part").parquet(path)
+            placed.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(path)
             folders = Folder(self.spark, path).names("part=*")
             written = [folder.removeprefix("part=") for folder in folders]
         for value in written:

@@ -15,6 +15,9 @@ from milkrun.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+# For a write whose end is noted elsewhere, or that nobody else waits for.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -50,13 +53,15 @@ def temporary_folder(spark: SparkSession) -> str:
 class WorkFolder:
     """A temporary shared folder that holds one intermediate table at a time."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
         self._spark = spark
+        self._compression = compression
         self._path = temporary_folder(spark)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of what was held, and return them read back."""
-        rows.write.mode("overwrite").parquet(self._path)
+        writer = rows.write.mode("overwrite").options(**NO_SUCCESS_FILE)
+        writer.parquet(self._path, compression=self._compression)
         return self._spark.read.schema(rows.schema).parquet(self._path)
 
     def hold_measuring(
@@ -73,13 +78,13 @@ def alternating_folders(spark: SparkSession) -> Iterator[WorkFolder]:
     return itertools.cycle([WorkFolder(spark), WorkFolder(spark)])
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into shared Parquet and return them read back.
 
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer the
     true size, so later joins broadcast the table exactly when it is small.
     """
-    return WorkFolder(rows.sparkSession).hold(rows)
+    return WorkFolder(rows.sparkSession, compression).hold(rows)
 
 
 def materialize_measuring(
