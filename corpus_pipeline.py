@@ -80,8 +80,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return the last one's rows.
 
-    `out_dir` gets a folder per stage. Stages that its journal lists as done are not run again, so
-    new data needs a new folder. No documents give no rows.
+    `out_dir` gets a folder per stage, the last with one per shard. Stages that its journal lists as
+    done are not run again, so new data needs a new folder. Every stage passes other columns on
+    unchanged, whatever their names, except `shard` and `slot`. No documents give no rows.
     """
     folder = output_folder(spark, out_dir)
     journal = Journal(spark, f"{folder}/_journal")
@@ -89,12 +90,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for number, (name, stage) in enumerate(STAGES):
         if number == len(journal):
             attempt = f"{name}/{uuid.uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
-            journal.write(number, {"input": sf_dir, "output": attempt})
+            rows = stage(spark, docs, sf_dir)
+            if stage is shuffle_into_shards:
+                sharding.store_shards(rows, f"{folder}/{attempt}")
+            else:
+                rows.write.parquet(f"{folder}/{attempt}")
+            schema = rows.schema.toDDL()
+            journal.write(number, {"input": sf_dir, "output": attempt, "schema": schema})
         done = journal.read(number)
         if done["input"] != sf_dir:
             raise ValueError(f"{folder} holds a run over {done['input']}")
-        docs = spark.read.parquet(f"{folder}/{done['output']}")
+        docs = spark.read.schema(done["schema"]).parquet(f"{folder}/{done['output']}")
     return docs
 
 

@@ -256,9 +256,9 @@ def decontaminate(
     if that is fewer. Adds `n_words`, `n_hit` (words in passages), `hit_spans` (their ranges, end
     exclusive), the sorted `item_ids` as strings, and `clean_text`.
 
-    Texts are not shuffled. No more than about `part_bytes` of items is broadcast, and its
-    automaton takes some 150 times that in a worker; a larger benchmark takes one pass per part,
-    with the same result.
+    Texts are searched whole however long, and not shuffled. No more than about `part_bytes` of
+    items is broadcast, and its automaton takes some 150 times that in a worker; a larger benchmark
+    takes one pass per part, with the same result. A passage that several items share names all.
 
     Null and empty texts have no words and stay as they are. Rows with one `item_id` are one item;
     an item without id is removed but not listed. Repeated documents get equal results, an empty

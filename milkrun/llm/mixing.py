@@ -165,8 +165,9 @@ def plan_mix(
     plan depends on the rows and the seed alone.
 
     A null source is a source like any other, and one without a positive weight gets no tokens. A
-    null or empty text has size 0 and comes only with whole epochs. Repeated rows count as separate
-    documents. Other columns are ignored, and no rows give no rows.
+    null or empty text has size 0 and comes only with whole epochs. No text is cut, so a source of
+    few long ones gets the sum nearest its target, the smaller on a tie. Repeated rows count as
+    separate documents. Other columns are ignored, and no rows give no rows.
     """
     size = word_count(text_or_empty()) if size is None else F.greatest(size, F.lit(0))
     sized = materialize(docs.select("doc_id", "source", size.cast("bigint").alias("size")))

@@ -319,8 +319,9 @@ def find_near_duplicates(
     link is false; one is missed with the chance `similarity.miss_rate` at most. A task holds about
     twice `tile_shingles` shingles, on which the result does not depend.
 
-    A null or wordless text is linked with nothing. Repeated rows get equal results, and a null id
-    is kept only if no other is in its component. Other columns are ignored; no rows give no rows.
+    A text counts whole however long, and a null or wordless one is linked with nothing. Repeated
+    rows get equal results, and a null id is kept only if no other is in its component. Other
+    columns are ignored; no rows give no rows.
     """
     text = text_or_empty()
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("print"))

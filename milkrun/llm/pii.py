@@ -356,7 +356,8 @@ def find_personal_data(
     """Add `pii_spans`, as `find_spans` gives them, and `masked_text`.
 
     Each row is judged by itself, so repeated rows get equal results and no rows give no rows. A
-    null or empty text has no spans and stays as it is. Columns with these names are replaced.
+    text is searched whole however long; a null or empty one has no spans and stays as it is.
+    Columns with these names are replaced, and all others pass through, nulls included.
     """
     spans = find_spans(text_or_empty(), recognizers, min_score)
     found = with_fields(docs, F.struct(spans.alias("pii_spans")))

@@ -219,9 +219,9 @@ def judge_quality(
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, its group, its counts, `kept` and `reasons`.
 
-    The texts are read once and never shuffled. A null language or source is a group like any
-    other, a null or empty text fails, and repeated rows each count and get the same verdict.
-    Other columns are ignored, and no rows give no rows.
+    The texts are read once, whole however long, and never shuffled. A null language or source is
+    a group like any other, a null or empty text fails, and a value on a limit passes. Repeated
+    rows each count and get the same verdict. Other columns are ignored; no rows give no rows.
     """
     measured = materialize(measure(docs.select("doc_id", *GROUP, "text")).drop("text"))
     limits = adaptive_limits(materialize(sketch(measured, signals)), signals, reach, min_documents)

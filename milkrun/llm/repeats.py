@@ -261,9 +261,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 6 <
     those as `kept_text`, in which what is left of a character cut in two reads as U+FFFD.
 
     A task sorts the suffixes of about `bucket_bytes` of text in some 25 times that memory; the
-    result does not depend on it. Null is the empty text. Rows with one `doc_id` take nothing from
-    each other, and a null id comes last. Columns with these names are replaced, and no rows give
-    no rows.
+    result does not depend on it. Null is the empty text, and a long text is worked on in
+    overlapping slices. Rows with one `doc_id`, repeats among them, take nothing from each other,
+    and a null id comes last. Columns with these names are replaced; no rows give no rows.
     """
     if min_bytes < ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {ANCHOR_BYTES}")

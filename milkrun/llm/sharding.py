@@ -81,9 +81,9 @@ def shuffle_into_shards(
     holds one bucket of about `bucket_bytes`. The result depends on the rows, `seed` and
     `bucket_bytes` only, not on the cluster or on retries.
 
-    No column is needed or treated specially, so nulls and empty texts are placed like any other
-    value. Rows that are equal in every column share a bucket and get slots of their own. Columns
-    named `shard` or `slot` are replaced, and no rows give no rows.
+    No column is needed or treated specially, so nulls and empty or very long texts are placed like
+    any other value. Rows that are equal in every column share a bucket and get slots of their own.
+    Columns named `shard` or `slot` are replaced, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -92,14 +92,16 @@ def shuffle_into_shards(
     return permuted.select("row.*", shard.alias("shard"), slot.alias("slot"))
 
 
+def store_shards(placed: DataFrame, path: str) -> None:
+    """Write each shard to `<path>/shard=<n>`, as Parquet files with rows in the order of slots."""
+    ordered = placed.sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path, compression="zstd")
+
+
 def write_shards(
     docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = 32 << 20
 ) -> DataFrame:
-    """Write `shuffle_into_shards` to the new folder `path` and return it read back.
-
-    Each shard is a folder `shard=<n>` of Parquet files whose rows are in the order of their slots.
-    """
+    """Shuffle `docs` into shards in the new folder `path`, and return them read back."""
     placed = shuffle_into_shards(docs, shards, seed, bucket_bytes)
-    ordered = placed.sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path, compression="zstd")
+    store_shards(placed, path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)

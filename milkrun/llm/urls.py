@@ -147,8 +147,9 @@ def judge_urls(
     """Add `host`, `path`, the fitting `rule`, the `verdict` and the model's `block_score`.
 
     The verdict is the rule's, or else `block` for a score above `threshold`. A null or malformed
-    `url` has an empty host and path, and is scored by the intercept. Each row is judged by
-    itself, without a shuffle. Columns with these names are replaced; no rows give no rows.
+    `url` has an empty host and path, and is scored by the intercept; a long one is scored whole.
+    Each row is judged by itself, without a shuffle, so repeated rows get equal results. Columns
+    with these names are replaced; no rows give no rows.
     """
 
     def judged(parts: Column) -> Column:

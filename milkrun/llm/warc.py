@@ -117,7 +117,8 @@ def write_archives(
     file per task, committed by Spark, and one gzip member per record.
 
     Null html is empty, a null URL is archived as `about:blank`, and a null id is the smallest.
-    Repeated rows get the same record ids, and so read back as one. Other columns are ignored.
+    A page of any length is one record. Repeated rows get the same record ids, and so read back as
+    one. Other columns are ignored, and no rows give an archive without records.
     """
     about = F.to_json(F.struct("page_id", "url"))
     html = text_or_empty("html")

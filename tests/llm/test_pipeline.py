@@ -40,7 +40,8 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_none(spark, tmp_path, monk
 
     shards = corpus_pipeline.run(spark, data, str(tmp_path / "out")).collect()
 
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}/*") for name, _ in corpus_pipeline.STAGES]
+    folders = [next(tmp_path.glob(f"out/{name}/*")) for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(str(folder)) for folder in folders]
     ids = [sorted(row.doc_id for row in stage.collect()) for stage in stages]
     assert all(stage.columns == [*DOCUMENTS.names, "n_chars", *EXTRA] for stage in stages[:-1])
     assert ids[0] == sorted([*range(91), 5, 103, 104, 105, 106])
