@@ -28,6 +28,10 @@ UNPARTITIONED = f"'{_WHOLE}'"
 # appends, a partition's folders and the times that a row was rewritten both grow as `log n`.
 MERGE_AT = 8
 
+# Spark starts a job to list over 32 folders. A load often reads a folder per day, and listing a
+# few hundred directly is quicker, so a store raises that limit unless the session has set one.
+_LISTING_LIMIT = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def by_day(time: str) -> str:
     """SQL for the partition of a row, given its date or time."""
@@ -165,6 +169,7 @@ class LoadStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        spark.conf.set(_LISTING_LIMIT, spark.conf.get(_LISTING_LIMIT, "400"))
         self.folder = output_folder(spark, folder)
         self._journal = Journal(spark, f"{self.folder}/_loads")
 
