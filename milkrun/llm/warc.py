@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milkrun.llm.columns import text_or_empty
 from milkrun.operators.joins import skew_join
+from milkrun.session import releasing_shuffles
 from milkrun.sources.files import Folder
 from milkrun.sources.scratch import materialize
 
@@ -274,7 +275,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """The captures in the archives under `path`, which are decompressed and parsed once."""
-    return assemble_captures(materialize(read_records(spark, path)))
+    with releasing_shuffles(spark):
+        return assemble_captures(materialize(read_records(spark, path), compression="zstd"))
 
 
 def restore_pages(captures: DataFrame) -> DataFrame:
