@@ -11,7 +11,7 @@ from milkrun.plans.raw import load_raw, raw_name
 from milkrun.plans.silver import SILVER_LOTS, SILVER_PICKUPS, cleanse_pickups, reconcile
 from milkrun.plans.truck_days import IS_REJECTED
 from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, RAW_TABLES, VEHICLES, Tables
-from milkrun.sources.csv_files import csv_path, line_break_tables
+from milkrun.sources.csv_files import csv_path, may_have_line_breaks
 from milkrun.sources.files import Journal
 from milkrun.sources.warehouse import Warehouse, summary_table
 
@@ -98,7 +98,9 @@ def run_refresh(
         raise ValueError(f"through must be one of {LAYERS}, not {through!r}")
     warehouse = Warehouse(spark, out_dir)
     journal = Journal(spark, warehouse.path("_refreshes"))
-    line_breaks = sorted(line_break_tables(spark) if line_breaks is None else line_breaks)
+    if line_breaks is None:
+        line_breaks = [table for table in RAW_TABLES if may_have_line_breaks(spark, raw_dir, table)]
+    line_breaks = sorted(line_breaks)
     source = {"files": _fingerprint(spark, raw_dir), "infer": infer, "line_breaks": line_breaks}
 
     def note(finished: list[str]) -> None:

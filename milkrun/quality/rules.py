@@ -40,9 +40,9 @@ class Rule(ABC):
         """The rows that break the rule, with the column that it looked up."""
         return _with_lookups(tables, self.table, [self]).where(self.broken())
 
-    def failures(self, tables: Tables) -> DataFrame | None:
-        """The bad values with their `count`, for a rule that the column's value alone decides."""
-        return None
+    def failures(self, tables: Tables) -> DataFrame:
+        """Rows whose `count` adds up to the number of violations."""
+        return self.violations(tables).groupBy().count()
 
     def _rows_per_value(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(not_null(self.column)).groupBy(self.column).count()
@@ -236,13 +236,12 @@ def count_failures(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
             lookup = rule.lookup(tables)
             by_key[None if lookup is None else lookup.columns[0]].append(rule)
         parts.append(in_one_scan(tables[table], own, by_key.pop(None, [])))
-        for sharing in by_key.values():
-            per_value = {rule: rule.failures(tables) for rule in sharing}
-            if None in per_value.values():
-                parts.append(in_one_scan(_with_lookups(tables, table, sharing), sharing, sharing))
-            else:
+        for key, sharing in by_key.items():
+            if all(rule.column == key for rule in sharing):
                 failed = F.expr("count AS failed")
-                parts += [bad.select(*label(rule), failed) for rule, bad in per_value.items()]
+                parts += [rule.failures(tables).select(*label(rule), failed) for rule in sharing]
+            else:
+                parts.append(in_one_scan(_with_lookups(tables, table, sharing), sharing, sharing))
     return (
         stack(parts)
         .groupBy("table_name", "column_name", "rule_name")

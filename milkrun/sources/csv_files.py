@@ -4,11 +4,11 @@ A table is `<folder>/<table>.csv`, either one file or a folder of parts. Null is
 quotes are doubled, and nothing is trimmed.
 
 A file can be split among tasks only if no field holds a line break. The tables in which one may
-are named in the setting `spark.milkrun.csv.lineBreakTables`: by default all but the pickups. In
-any other table a line break fails the read, so a wrong declaration cannot corrupt rows.
+are named in the setting `spark.milkrun.csv.lineBreakTables`: by default all but the pickups.
+`write_csv` also leaves a note beside parts that have one. In any other table a line break fails
+the read, so a wrong declaration cannot corrupt rows.
 """
 
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, Row, SparkSession
@@ -24,8 +24,10 @@ from pyspark.sql.types import (
 
 from milkrun.schemas import PICKUP_FEED, PICKUPS, SCHEMAS, Tables
 from milkrun.session import concurrently
+from milkrun.sources.files import Folder
 
 LINE_BREAK_TABLES = "spark.milkrun.csv.lineBreakTables"
+_LINE_BREAK_NOTE = "_line_breaks"
 
 DIALECT = {
     "header": True,
@@ -65,7 +67,9 @@ def write_csv(rows: DataFrame, folder: str, table: str) -> bool:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_PART,
     ).csv(csv_path(folder, table))
-    return seen.get["breaks"] > 0
+    if has_breaks := seen.get["breaks"] > 0:
+        Folder(rows.sparkSession, csv_path(folder, table)).create_json(_LINE_BREAK_NOTE, True)
+    return has_breaks
 
 
 def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> list[str]:
@@ -74,10 +78,11 @@ def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> list[s
     return [name for name, has_breaks in zip(tables, found, strict=True) if has_breaks]
 
 
-def line_break_tables(spark: SparkSession) -> Collection[str]:
-    """The tables whose fields may hold line breaks, as the session declares them."""
-    declared = spark.conf.get(LINE_BREAK_TABLES, None)
-    return SCHEMAS.keys() - {PICKUPS, PICKUP_FEED} if declared is None else declared.split(",")
+def may_have_line_breaks(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether the session, or the table's writer, declares that its fields may hold line breaks."""
+    setting = spark.conf.get(LINE_BREAK_TABLES, None)
+    declared = SCHEMAS.keys() - {PICKUPS, PICKUP_FEED} if setting is None else setting.split(",")
+    return table in declared or any(Folder(spark, folder).names(f"{table}.csv/{_LINE_BREAK_NOTE}*"))
 
 
 def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
@@ -113,7 +118,7 @@ def read_csv_table(
 ) -> DataFrame:
     """Read one of the source tables, with its declared types or with inferred ones."""
     if line_breaks is None:
-        line_breaks = table in line_break_tables(spark)
+        line_breaks = may_have_line_breaks(spark, folder, table)
     path = csv_path(folder, table)
     schema = infer_schema(spark, path, line_breaks) if infer else SCHEMAS[table]
     return read_csv(spark, path, schema, line_breaks)

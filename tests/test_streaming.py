@@ -222,7 +222,7 @@ def test_a_stopped_backfill_carries_on_and_a_finished_one_adds_nothing(
             raise ConnectionError("made-up outage")
         write(journal, number, record)
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(Journal, "write", die_at_the_second_batch)
         job(spark, odd_dir, tmp_path)
 
