@@ -1,13 +1,18 @@
-"""Column helpers that the corpus operators share."""
+"""Column and DataFrame helpers that the corpus operators share."""
 
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from milkrun.session import SHUFFLE_PARTITIONS
+
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark tracks a shuffle of up to this many partitions exactly, and at little cost.
+_CHEAP_PARTITIONS = 2000
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A string column in which null reads as the empty text."""
@@ -53,3 +58,12 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Append the fields of a struct as columns, as `unpack_row` does for a packed row."""
     generated = F.explode(F.array(fields)).alias("fields")
     return _flattened(rows.select(F.struct("*").alias("row"), generated))
+
+
+def group_by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group by the integer `bucket`, below `buckets`, with equally many buckets in every task.
+
+    Hashing so few keys would give some tasks several times the share of others.
+    """
+    most = max(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), _CHEAP_PARTITIONS)
+    return rows.repartitionById(min(buckets, most), "bucket").groupBy("bucket")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milkrun.llm.columns import group_by_bucket
 from milkrun.operators.ordered import OrderedGroups
 from milkrun.sources.scratch import materialize, materialize_measuring
 
@@ -45,7 +46,7 @@ def _permuted(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame,
         keyed.select("key", "bytes"), rows=F.count("*"), bytes=F.sum("bytes")
     )
     buckets = max(MIN_BUCKETS, math.ceil((totals["bytes"] or 0) / bucket_bytes))
-    bucket = F.pmod("key", F.lit(buckets)).alias("bucket")
+    bucket = F.pmod("key", F.lit(buckets)).cast("int").alias("bucket")
     sizes = materialize(keys.groupBy(bucket).count()).withColumn("all", F.lit(0))
     ends = OrderedGroups(sizes, ["all"]).running_sum(sizes, ["bucket"], F.col("count"), "end")
 
@@ -61,7 +62,7 @@ def _permuted(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame,
 
     schema = keyed.select("row", F.col("key").alias("position")).schema.toNullable()
     scattered = keyed.select(F.col("row").cast(schema["row"].dataType), "key", bucket)
-    paired = scattered.groupBy("bucket").cogroup(ends.groupBy("bucket"))
+    paired = group_by_bucket(scattered, buckets).cogroup(group_by_bucket(ends, buckets))
     return paired.applyInArrow(shuffle, schema), totals["rows"]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milkrun.llm import sharding
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
+from tests.plans import plan_of
 
 
 def test_fisher_yates_gives_every_permutation_equally_often():
@@ -48,6 +49,15 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.06
 
 
+def test_rows_go_straight_to_the_task_of_their_bucket(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+
+    plan = plan_of(sharding.shuffle_into_shards(docs, 8))
+
+    assert "hashpartitioning(bucket" not in plan
+    assert plan.count("shufflepartitionidpassthrough") == 2
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, count):
     docs = documents(spark, [(n, "a") for n in range(count)])
