@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milkrun.llm import arrays
-from milkrun.llm.columns import text_or_empty, unpack_row
+from milkrun.llm.columns import group_by_bucket, text_or_empty, unpack_row
 from milkrun.llm.suffixes import ANCHOR_BYTES, Runs, as_strings, multikey_quicksort, runs_of
 from milkrun.session import releasing_shuffles
 from milkrun.sources.scratch import materialize, materialize_measuring
@@ -176,6 +176,7 @@ def _by_bucket(runs: Runs, keys: np.ndarray) -> Iterator[tuple[int, Runs]]:
 def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Spans (`doc`, `start`, `end`), which may overlap, that cover all repeated suffixes."""
     splitters = _sample_splitters(texts, length, bucket_bytes)
+    buckets = len(splitters or ()) + 1
     context = texts.sparkSession.sparkContext
     keys = context.broadcast(splitters.sort_keys() if splitters else np.empty(0, "S1"))
     boundaries = context.broadcast(vars(splitters) if splitters else None)
@@ -186,13 +187,13 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
             copies = _whole_copies(runs)
             spans = _spans_of(runs[copies])
             nothing = pa.nulls(len(spans["doc"]), pa.binary())
-            anywhere = spans["doc"] % (len(keys.value) + 1)
+            anywhere = (spans["doc"] % buckets).astype(np.int32)
             yield pa.record_batch({"bucket": anywhere, "runs": nothing, **spans})
 
             dealt = [(to, part.pack()) for to, part in _by_bucket(runs[~copies], keys.value)]
             yield pa.record_batch(
                 {
-                    "bucket": pa.array([bucket for bucket, _ in dealt], pa.int64()),
+                    "bucket": pa.array([bucket for bucket, _ in dealt], pa.int32()),
                     "runs": pa.array([packed for _, packed in dealt], pa.binary()),
                     **dict.fromkeys(spans, pa.nulls(len(dealt), pa.int64())),
                 }
@@ -209,8 +210,8 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
             found += [pa.table(_spans_of(runs)) for runs in repeats]
         return pa.concat_tables(found)
 
-    scattered = texts.mapInArrow(scatter, f"bucket long, runs binary, {_SPAN_SCHEMA}")
-    return scattered.groupBy("bucket").applyInArrow(sort_bucket, _SPAN_SCHEMA)
+    scattered = texts.mapInArrow(scatter, f"bucket int, runs binary, {_SPAN_SCHEMA}")
+    return group_by_bucket(scattered, buckets).applyInArrow(sort_bucket, _SPAN_SCHEMA)
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
