@@ -77,6 +77,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _probed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    """Add the `_bits` of each row's key, and those that `other` has `_set` in the same word."""
+    key = F.xxhash64(*_as_list(on))
+    bits = " | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in range(40, 64, 6))
+    placed = {"_word": F.expr(f"pmod(_hash, {FILTER_WORDS})"), "_bits": F.expr(bits)}
+    marks = other.select(key.alias("_hash")).withColumns(placed)
+    words = marks.groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
+    return rows.withColumn("_hash", key).withColumns(placed).join(F.broadcast(words), "_word", how)
+
+
 def probably_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """All rows whose key occurs in `other`, and few others, without shuffling `rows`.
 
@@ -84,10 +94,10 @@ def probably_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]
     `FILTER_WORDS` rows, so it can always be broadcast. With more keys it only lets more through:
     about one row in a hundred at ten million keys.
     """
-    key = F.xxhash64(*_as_list(on))
-    bits = " | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in range(40, 64, 6))
-    placed = {"_word": F.expr(f"pmod(_hash, {FILTER_WORDS})"), "_bits": F.expr(bits)}
-    marks = other.select(key.alias("_hash")).withColumns(placed)
-    words = marks.groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
-    probed = rows.withColumn("_hash", key).withColumns(placed).join(F.broadcast(words), "_word")
-    return probed.where("_bits & _set = _bits").select(rows.columns)
+    return _probed(rows, other, on, "inner").where("_bits & _set = _bits").select(rows.columns)
+
+
+def surely_not_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows that `probably_matching` leaves out."""
+    probed = _probed(rows, other, on, "left")
+    return probed.where("_bits & coalesce(_set, 0) != _bits").select(rows.columns)

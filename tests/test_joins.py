@@ -10,6 +10,7 @@ from milkrun.operators.joins import (
     not_matching,
     probably_matching,
     skew_join,
+    surely_not_matching,
 )
 from tests.plans import plan_of
 from tests.rows import tuples
@@ -55,8 +56,10 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, h
 )
 def test_the_prefilter_loses_no_match_however_full_it_is(spark, monkeypatch, words, most):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
 
-    passed = probably_matching(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+    passed, rest = probably_matching(rows, wanted, "id"), surely_not_matching(rows, wanted, "id")
 
     matches, total = passed.selectExpr("count_if(id % 100 = 0)", "count(*)").first()
     assert matches == 1_000 and total <= most
+    assert passed.union(rest).selectExpr("count(*)", "count(DISTINCT id)").first() == (100_000,) * 2
