@@ -10,18 +10,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.llm.columns import text_or_empty, word_count
 from milkrun.operators.joins import skew_join
-from milkrun.operators.ordered import number_rows
-from milkrun.sources.scratch import materialize
+from milkrun.operators.ordered import OrderedGroups, number_rows
+from milkrun.sources.scratch import materialize, materialize_measuring
 
 # This much of a budget is left to the knapsack; the rest is spread evenly over all lengths.
 KNAPSACK_TOKENS = 1 << 14
 
 _LENGTH_CLASS = ["source", "size"]
+_NAME = ["doc_id", "source"]
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -132,21 +133,16 @@ def _length_quotas(classes: DataFrame, targets: DataFrame, seed: int) -> DataFra
 
 
 def _draw(sized: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """Add `copies`: the epochs, and one more for the first `quota` documents of each class.
+    """Add `copies`: the epochs, and one more for the `quota` lowest seeded hashes of each class."""
+    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
+    ranked = OrderedGroups(sized, _LENGTH_CLASS).numbered(sized, order, "rank")
+    copies = F.expr("int(epochs + int(rank <= quota))")
+    return skew_join(ranked, quotas, _LENGTH_CLASS, nulls_match=True).withColumn("copies", copies)
 
-    One class may hold much of the corpus, so its `n` documents are ordered in two steps: dealt to
-    `sqrt(n)` piles by a seeded hash, and ranked by that hash within their pile.
-    """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    piled = skew_join(sized, quotas, _LENGTH_CLASS, nulls_match=True).withColumn(
-        "pile", F.pmod(draw, F.ceil(F.sqrt("documents")))
-    )
-    pile = [*_LENGTH_CLASS, "pile"]
-    up_to_pile = F.sum("count").over(Window.partitionBy(_LENGTH_CLASS).orderBy("pile"))
-    ahead = piled.groupBy(pile).count().select(*pile, (up_to_pile - F.col("count")).alias("ahead"))
-    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(pile).orderBy(draw, "doc_id"))
-    copies = F.col("epochs") + (rank <= F.col("quota")).cast("int")
-    return skew_join(piled, ahead, pile, nulls_match=True).withColumn("copies", copies.cast("int"))
+
+def _size(tokens: Column | None) -> Column:
+    tokens = word_count(text_or_empty()) if tokens is None else F.greatest(tokens, F.lit(0))
+    return tokens.cast("bigint").alias("size")
 
 
 def plan_mix(
@@ -169,8 +165,7 @@ def plan_mix(
     few long ones gets the sum nearest its target, the smaller on a tie. Repeated rows count as
     separate documents. Other columns are ignored, and no rows give no rows.
     """
-    size = word_count(text_or_empty()) if size is None else F.greatest(size, F.lit(0))
-    sized = materialize(docs.select("doc_id", "source", size.cast("bigint").alias("size")))
+    sized = materialize(docs.select(*_NAME, _size(size)))
     classes = materialize(sized.groupBy(_LENGTH_CLASS).agg(F.count("*").alias("documents")))
     totals = classes.groupBy("source").agg(F.expr("sum(size * documents) AS source_size"))
     given = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
@@ -182,14 +177,32 @@ def plan_mix(
     return _draw(sized, quotas, seed).select(*columns)
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as the plan says.
+def _extra_copies(docs: DataFrame, extras: DataFrame, size: Column | None) -> DataFrame:
+    """As many of each id, source and size as `extras` has rows for, chosen by their content."""
+    kind = [*_NAME, "size"]
+    wanted = extras.groupBy(kind).agg(F.count("*").alias("extra"))
+    packed = docs.select(F.struct("*").alias("row"), *_NAME, _size(size))
+    candidates = materialize(skew_join(packed, wanted, kind, nulls_match=True))
+    by_content = [F.xxhash64(F.col("row").cast("string"))]
+    ranked = OrderedGroups(candidates, kind).numbered(candidates, by_content, "rank")
+    return ranked.where("rank <= extra").select("row.*")
 
-    Rows that share a `doc_id` and `source` cannot be told apart, so each is taken their mean
-    number of times, rounded.
+
+def apply_mix(docs: DataFrame, plan: DataFrame, size: Column | None = None) -> DataFrame:
+    """The rows of `docs`, unchanged, each as often as a plan from `plan_mix` says.
+
+    Rows that share a `doc_id` and `source`, null or not, are matched to the plan by `size`, which
+    must be the one that it was made with. Each source so gets exactly its planned tokens.
     """
-    keys = ["doc_id", "source"]
-    wanted = plan.groupBy(keys).agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-    packed = docs.select(F.struct("*").alias("row"), *keys)
-    taken = skew_join(packed, wanted.where("copies > 0"), keys, nulls_match=True)
-    return taken.select(F.inline(F.array_repeat("row", "copies")))
+    plan = materialize(plan.select(*_NAME, "size", "copies"))
+    names, found = materialize_measuring(
+        plan.groupBy(_NAME).agg(F.min("copies").alias("least"), F.max("copies").alias("most")),
+        uneven=F.expr("count_if(least < most)"),
+    )
+    packed = docs.select(F.struct("*").alias("row"), *_NAME)
+    taken = skew_join(packed, names.where("least > 0"), _NAME, nulls_match=True)
+    mixed = taken.select(F.inline(F.array_repeat("row", "least")))
+    if not found["uneven"]:
+        return mixed
+    extras = skew_join(plan, names, _NAME, nulls_match=True).where("copies > least")
+    return mixed.union(_extra_copies(docs, extras, size))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from milkrun.llm import mixing
 from milkrun.llm.queries import production_mix
+from milkrun.operators.ordered import HOT_GROUP_ROWS
 from tests.llm.corpus import documents, with_clashes
 
 
@@ -86,6 +87,23 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark, rows):
     assert {row.source for row in mixed.collect()} == {"é", None} and mixed.columns == docs.columns
 
 
+def test_rows_that_share_an_id_are_mixed_to_the_word(spark, settings):
+    settings({HOT_GROUP_ROWS: 100})
+    rows = [(7, "one row many times", None, "a")] * 400
+    rows += [(None, f"w{n} " * (1 + n % 9), None, None) for n in range(180)]
+    docs = with_clashes(documents(spark, rows), "size", "rank", "extra")
+    weights = spark.createDataFrame([("a", 7.0), (None, 3.0)], ["source", "weight"])
+    plan = mixing.plan_mix(docs, weights, 1.0, 2)
+
+    mixed = mixing.apply_mix(docs, plan).collect()
+
+    words = Counter(row.source for row in mixed for _ in row.text.split())
+    # The targets are 1750 and 750, and rows of four words come no nearer to the first.
+    assert words == {"a": 1748, None: 750}
+    assert words == dict(plan.groupBy("source").agg(F.expr("sum(size * copies)")).collect())
+    assert Counter(mixed) == Counter(mixing.apply_mix(docs.repartition(5), plan).collect())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (2, " ", None, "a")]])
 def test_a_corpus_without_words(spark, rows):
     plan = production_mix(documents(spark, rows)).collect()
