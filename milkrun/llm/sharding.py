@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.llm.columns import group_by_bucket
+from milkrun.operators.joins import probably_matching, surely_not_matching
 from milkrun.operators.ordered import OrderedGroups
 from milkrun.sources.scratch import materialize, materialize_measuring
 
@@ -39,12 +40,35 @@ def _keyed(docs: DataFrame, seed: int) -> DataFrame:
     return docs.select(F.struct("*").alias("row")).withColumns({"key": key, "bytes": size})
 
 
+def _repeats_told_apart(keyed: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows and their stored keys, with a new `key` for each occurrence of one after its first.
+
+    Equal rows hash alike, so the epochs of a document would else share a bucket, however many they
+    are. They are interchangeable, which makes any numbering of them as good as another.
+    """
+    repeated, found = materialize_measuring(
+        keys.groupBy("key").count().where("count > 1"), keys=F.count("*")
+    )
+    if not found["keys"]:
+        return keyed, keys
+    equals = OrderedGroups(keys, ["key"])
+    own_key = F.expr("IF(copy = 1, key, xxhash64(key, copy))")
+
+    def rekeyed(rows: DataFrame) -> DataFrame:
+        copies = equals.numbered(probably_matching(rows, repeated, "key"), ["key"], "copy")
+        single = surely_not_matching(rows, repeated, "key")
+        return single.unionByName(copies.withColumn("key", own_key).drop("copy"))
+
+    return rekeyed(keyed.select("row", "key")), rekeyed(keys.select("key"))
+
+
 def _permuted(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame, int]:
     """Each `row` with its `position` in a random permutation, and the number of rows."""
     keyed = _keyed(docs, seed)
     keys, totals = materialize_measuring(
         keyed.select("key", "bytes"), rows=F.count("*"), bytes=F.sum("bytes")
     )
+    keyed, keys = _repeats_told_apart(keyed, keys)
     buckets = max(MIN_BUCKETS, math.ceil((totals["bytes"] or 0) / bucket_bytes))
     bucket = F.pmod("key", F.lit(buckets)).cast("int").alias("bucket")
     sizes = materialize(keys.groupBy(bucket).count()).withColumn("all", F.lit(0))
@@ -83,7 +107,8 @@ def shuffle_into_shards(
     `bucket_bytes` only, not on the cluster or on retries.
 
     No column is needed or treated specially, so nulls and empty or very long texts are placed like
-    any other value. Rows that are equal in every column share a bucket and get slots of their own.
+    any other value. Rows that are equal in every column are placed independently of each other,
+    for which they, and any others that a Bloom filter of them lets through, are shuffled twice.
     Columns named `shard` or `slot` are replaced, and no rows give no rows.
     """
     if shards < 1:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milkrun.llm import sharding
+from milkrun.operators.ordered import HOT_GROUP_ROWS
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.plans import plan_of
 
@@ -49,6 +50,21 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.06
 
 
+def test_equal_rows_are_scattered_like_any_others(spark, settings):
+    settings({HOT_GROUP_ROWS: 200})
+    rows = [(n, "twice", None, None) for n in range(1000)] * 2 + [(None, "hot", None, None)] * 1000
+    docs = documents(spark, rows)
+
+    placed = sharding.shuffle_into_shards(docs, 8).collect()
+
+    assert Counter(tuple(row[:4]) for row in placed) == Counter(rows)
+    assert set(placed) == set(sharding.shuffle_into_shards(docs.repartition(7), 8).collect())
+    hot = Counter(row.shard for row in placed if row.text == "hot")
+    assert len(hot) == 8 and max(hot.values()) < 170
+    together = Counter((row.doc_id, row.shard) for row in placed if row.text == "twice")
+    assert 80 < Counter(together.values())[2] < 170
+
+
 def test_rows_go_straight_to_the_task_of_their_bucket(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
 
