@@ -20,6 +20,7 @@ from milkrun.sources.scratch import output_folder
 
 # A document stays if its language is likelier than all others together.
 MIN_LANGUAGE_SCORE = 0.5
+NEAR_DUPLICATES = near_duplicates.Similarity(threshold=0.8, shingle_words=5)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the smallest id. Wordless texts all stay."""
-    return near_duplicates.drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
+    return near_duplicates.drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
