@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import BENCHMARK, DOCUMENTS, arrow_rows, prose
+from tests.llm.corpus import BENCHMARK, DOCUMENTS, arrow_rows, documents, prose
 
 EXTRA = ("score", "n_hit", "document", "row", "copies", "bucket")
 
@@ -58,5 +58,15 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_none(spark, tmp_path, monk
         corpus_pipeline.run(spark, data + "/", str(tmp_path / "out"))
 
 
+def test_near_duplicates_go_from_a_similarity_of_four_fifths(spark):
+    words = [f"w{n}" for n in range(104)]
+    # The first text has 100 shingles, of which the others are 80 and 79.
+    docs = documents(spark, enumerate(map(" ".join, (words, words[:84], words[21:]))))
+
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
