@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.operators.joins import matching, not_null, skew_join
+from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.silver import as_silver
 from milkrun.plans.truck_days import (
     IS_REJECTED,
@@ -24,7 +25,7 @@ def deliveries_with_verdict(pickups: DataFrame, lots: DataFrame, producers: Data
     """
     delivered = as_silver(deliveries(pickups).drop("stops"), producers, "volume_enviado_lt")
     verdicts = dated_lots(lots).drop("acidez_ph")
-    return skew_join(delivered, verdicts, TRUCK_DAY, "left")
+    return OrderedGroups(verdicts, TRUCK_DAY).attach(verdicts, to=delivered)
 
 
 def trace_rejections(pickups: DataFrame, lots: DataFrame, producers: DataFrame) -> DataFrame:

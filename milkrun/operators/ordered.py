@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milkrun.operators.joins import skew_join
+from milkrun.operators.joins import not_matching, skew_join, stack
 from milkrun.session import SHUFFLE_PARTITIONS, partitions_for
 from milkrun.sources.scratch import materialize
 
@@ -56,6 +56,9 @@ class OrderedGroups:
         sizes = sightings.groupBy("key").agg(F.expr(f"count(*) / {rate}D AS size"))
         return dict(sizes.where(f"size > {self._limit}").orderBy(F.desc("size")).take(partitions))
 
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self._keys).isin(*self._hot)
+
     def _by_size(
         self,
         rows: DataFrame,
@@ -64,7 +67,7 @@ class OrderedGroups:
     ) -> DataFrame:
         if not self._hot:
             return ordinary(rows)
-        is_hot = F.xxhash64(*self._keys).isin(*self._hot)
+        is_hot = self._is_hot()
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
     def _sums_per_group(self, rows: DataFrame, order: Order, amount: Column) -> DataFrame:
@@ -122,6 +125,24 @@ class OrderedGroups:
 
         return self._by_size(rows, in_window, joined_back)
 
+    def attach(self, members: DataFrame, to: DataFrame) -> DataFrame:
+        """Each row of `to` once per member of its group, or once with nulls if there is none.
+
+        Spark cannot split the right side of a left join, so hot groups take an inner join, of
+        which it can split both sides.
+        """
+        if not self._hot:
+            return skew_join(to, members, self._keys, "left")
+        is_hot = self._is_hot()
+        hot_rows, hot_members = to.where(is_hot), members.where(is_hot)
+        return stack(
+            [
+                skew_join(to.where(~is_hot), members.where(~is_hot), self._keys, "left"),
+                skew_join(hot_rows, hot_members, self._keys),
+                not_matching(hot_rows, hot_members, self._keys),
+            ]
+        )
+
     @contextmanager
     def cached(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Cache stored rows arranged by group, so that repeated windows need no shuffle.

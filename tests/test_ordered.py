@@ -1,6 +1,7 @@
 """Ordered operations give the same answer as brute force, whether or not groups are split."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 from statistics import fmean
 
@@ -79,3 +80,31 @@ def test_only_a_table_with_a_hot_group_pays_for_splitting(spark):
 
     assert is_split("IF(id % 3 = 0, -1, id % 100)")
     assert not is_split("id % 100")
+
+
+def test_attaching_members_is_a_left_join(spark, rows):
+    owners = spark.sql("VALUES ('hot'), ('hot'), ('small'), ('absent'), (NULL) AS t(key)")
+
+    found = OrderedGroups(rows, ["key"]).attach(rows, to=owners)
+
+    assert Counter(found.collect()) == Counter(owners.join(rows, "key", "left").collect())
+
+
+def test_the_members_of_a_hot_group_are_attached_by_several_tasks(spark, settings):
+    settings(
+        {
+            HOT_GROUP_ROWS: 5_000,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    members = spark.range(60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload"
+    )
+
+    found = OrderedGroups(members, ["key"]).attach(members, to=spark.range(100).toDF("key"))
+
+    placed = found.withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in placed if row.key == 0)
+    assert per_task.total() == 20_000 and max(per_task.values()) <= 5_000
