@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from milkrun.llm import arrays
 from milkrun.llm.columns import let, text_or_empty
 from milkrun.operators.graph import connected_components
-from milkrun.operators.joins import matching, skew_join
+from milkrun.operators.joins import matching, probably_matching, skew_join
 from milkrun.session import releasing_shuffles
 from milkrun.sources.scratch import materialize, materialize_measuring, materialize_steps
 
@@ -160,7 +160,10 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full `shingles` of each `node`."""
+    """The full `shingles` of each `node`.
+
+    Most texts share no bucket, and a Bloom filter of the wanted ones keeps them out of the shuffle.
+    """
 
     def sets(texts: pa.Array) -> pa.Array:
         shingles, offsets = shingle_sets(texts, similarity.shingle_words)
@@ -171,7 +174,8 @@ def _sets_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         return (arrays.by_slices(sets, batch) for batch in batches)
 
     address = ["doc_id", "print"]
-    found = skew_join(texts, nodes.select("node", *address), address, nulls_match=True)
+    wanted = materialize(nodes.select("node", *address))
+    found = skew_join(probably_matching(texts, wanted, address), wanted, address, nulls_match=True)
     return found.dropDuplicates(["node"]).select("node", shingles("text").alias("shingles"))
 
 

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from milkrun.llm import near_duplicates
 from milkrun.llm.near_duplicates import Similarity, find_near_duplicates, min_max_signatures
 from milkrun.llm.queries import NEAR_DUPLICATES
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.plans import plan_of
 
 
 def shingles(text):
@@ -77,6 +79,18 @@ def test_a_link_is_found_even_if_the_bucket_leader_is_like_neither_end(spark):
     assert {frozenset(link) for link in links.collect()} == {frozenset((3, 4))}
 
 
+def test_only_the_texts_to_confirm_are_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    texts = spark.range(5_000).selectExpr("id AS doc_id", "string(id) AS text", "-id AS print")
+    nodes = texts.where("doc_id < 10").selectExpr("doc_id AS node", "doc_id", "print")
+
+    sets = near_duplicates._sets_of(nodes, texts, NEAR_DUPLICATES)
+
+    assert sorted(row.node for row in sets.collect()) == list(range(10))
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(sets))
+    assert max(map(float, shuffled)) < 20
+
+
 def test_minima_and_maxima_both_estimate_the_similarity_without_bias():
     pool = np.random.default_rng(1).integers(0, 2**63, (500, 50)).astype(np.uint64)
     starts = np.arange(500) * 40
