@@ -8,22 +8,37 @@ that are dearest per km at the depot and giving their stops to cheaper ones.
 The plan moves *loads*: what stays aboard a truck, or one delivery that does not. It is made of
 running sums in whole millilitres, so neither the size of an area nor the way that it is split
 among tasks changes a decision.
+
+A larger area takes more rounds. So the task that receives an area's loads plays all its rounds at
+once, and only an area too large for a task takes a query per round.
 """
 
 from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milkrun.analytics import stowing
 from milkrun.analytics.fleet import PRICEABLE
 from milkrun.operators.joins import skew_join
 from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.truck_days import DELIVERY, TRUCK_DAY, dated_pickups, with_truck_specs
 from milkrun.sources.scratch import alternating_folders, materialize
 
+# Executors need not have the package installed.
+cloudpickle.register_pickle_by_value(stowing)
+
 _AREA = ["data_operacao", "municipio"]
 
+# The shares of an area's trucks that count as cheap, one after the other.
+_CHEAP_SHARES = (0.5, 0.75)
+
+# The loads of an area that one task plans alone: about 100 MB of arrays.
+_LOADS_PER_TASK = 1_000_000
+
 # Litres beyond this fit no tank, so counting them as this many keeps the sums from overflowing.
 _BEYOND_ANY_TANK_L = 10**9
 
@@ -69,15 +84,10 @@ def _deliveries(pickups: DataFrame, producers: DataFrame, vehicles: DataFrame) -
 
 
 def _first_loads(deliveries: DataFrame) -> DataFrame:
-    """Each load's `name`, its `ml`, the loads that it is made of, and its `truck`, if any."""
-    truck = "struct(custo_fixo_km, -tank_ml AS smallness, id_veiculo, tank_ml, capacidade_carga_l)"
-    return (
-        deliveries.groupBy(*_AREA, F.col("load").alias("name"))
-        .agg(
-            F.expr("sum(ml) AS ml"),
-            F.expr(f"max({truck}) FILTER (WHERE load.left_behind IS NULL) AS truck"),
-        )
-        .withColumn("made_of", F.array("name"))
+    """Each load's `ml`, and the truck that collected it. One `left_behind` is not aboard."""
+    truck = ("id_veiculo", "custo_fixo_km", "tank_ml", "capacidade_carga_l")
+    return deliveries.groupBy(*_AREA, *truck, F.col("load.left_behind").alias("left_behind")).agg(
+        F.expr("sum(ml) AS ml")
     )
 
 
@@ -120,19 +130,8 @@ def _stow_until_stuck(
         count = after["loads"]
 
 
-def consolidate(pickups: DataFrame, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Plan a truck for each registered farm's delivery on a truck with a known tank and cost.
-
-    First, what overflows a tank goes to the area's trucks with room. Then the dearer half of the
-    trucks hand their whole loads to the cheaper half, again and again while any load fits, and
-    last the dearest quarter to the rest. No farm changes truck for another reason, and no planned
-    truck-day exceeds its tank.
-
-    `action` is `keep`, `move`, or `extra_trip` for milk that no truck of the area has room for;
-    that milk has no planned truck and keeps its freight.
-    """
-    deliveries = materialize(_deliveries(pickups, producers, vehicles))
-    areas = OrderedGroups(deliveries, _AREA)
+def _carriers_per_round(areas: OrderedGroups, first: DataFrame) -> DataFrame:
+    """Each load's planned truck, with every round spread over the cluster."""
     has_truck = F.col("truck").isNotNull()
 
     def overflow_gives(loads: DataFrame) -> DataFrame:
@@ -144,10 +143,58 @@ def consolidate(pickups: DataFrame, producers: DataFrame, vehicles: DataFrame) -
         cheap = F.col("rank") <= F.ceil(F.col("trucks") * cheap_share)
         return loads.withColumns({"takes": has_truck & cheap, "gives": has_truck & ~cheap})
 
-    loads = _stow_until_stuck(areas, _first_loads(deliveries), overflow_gives)
-    for cheap_share in (0.5, 0.75):
+    truck = "struct(custo_fixo_km, -tank_ml AS smallness, id_veiculo, tank_ml, capacidade_carga_l)"
+    loads = first.selectExpr(
+        *_AREA,
+        "struct(id_veiculo, left_behind) AS name",
+        "ml",
+        f"IF(left_behind IS NULL, {truck}, NULL) AS truck",
+    ).withColumn("made_of", F.array("name"))
+    loads = _stow_until_stuck(areas, loads, overflow_gives)
+    for cheap_share in _CHEAP_SHARES:
         loads = _stow_until_stuck(areas, loads, partial(dearer_trucks_give, cheap_share))
-    carriers = loads.select("data_operacao", F.explode("made_of").alias("load"), "truck")
+    return loads.selectExpr(
+        "data_operacao",
+        "explode(made_of) AS load",
+        "truck.id_veiculo AS planned_id_veiculo",
+        "truck.capacidade_carga_l AS planned_tank_l",
+        "truck.custo_fixo_km AS planned_cost",
+    )
+
+
+def _carriers_per_task(first: DataFrame) -> DataFrame:
+    """Each load's planned truck, after one shuffle that gives every area to a task."""
+    planned = {
+        "planned_id_veiculo": "id_veiculo",
+        "planned_tank_l": "capacidade_carga_l",
+        "planned_cost": "custo_fixo_km",
+    }
+    columns = (f"{source} AS {name}" for name, source in planned.items())
+    schema = first.selectExpr("data_operacao", "id_veiculo", "left_behind", *columns).schema
+
+    def stow(area: pa.Table) -> pa.Table:
+        return stowing.stow_area(area, _CHEAP_SHARES)
+
+    stowed = first.groupBy(_AREA).applyInArrow(stow, schema.toNullable())
+    return stowed.selectExpr("data_operacao", "struct(id_veiculo, left_behind) AS load", *planned)
+
+
+def consolidate(pickups: DataFrame, producers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Plan a truck for each registered farm's delivery on a truck with a known tank and cost.
+
+    First, what overflows a tank goes to the area's trucks with room. Then the dearer half of the
+    trucks hand their whole loads to the cheaper half, again and again while any load fits, and
+    last the dearest quarter to the rest. No farm changes truck for another reason, and no planned
+    truck-day exceeds its tank.
+
+    `action` is `keep`, `move`, or `extra_trip` for milk that no truck of the area has room for;
+    that milk has no planned truck and keeps its freight.
+    """
+    deliveries = materialize(_deliveries(pickups, producers, vehicles))
+    areas = OrderedGroups(deliveries, _AREA, _LOADS_PER_TASK)
+    carriers = areas.by_size(
+        _first_loads(deliveries), _carriers_per_task, partial(_carriers_per_round, areas)
+    )
     return skew_join(deliveries, carriers, ["data_operacao", "load"]).selectExpr(
         *_AREA,
         "id_cooperado",
@@ -155,12 +202,12 @@ def consolidate(pickups: DataFrame, producers: DataFrame, vehicles: DataFrame) -
         "capacidade_carga_l AS tank_l",
         "litres",
         "km",
-        "CASE WHEN truck IS NULL THEN 'extra_trip'"
-        " WHEN truck.id_veiculo = id_veiculo THEN 'keep' ELSE 'move' END AS action",
-        "truck.id_veiculo AS planned_id_veiculo",
-        "truck.capacidade_carga_l AS planned_tank_l",
+        "CASE WHEN planned_id_veiculo IS NULL THEN 'extra_trip'"
+        " WHEN planned_id_veiculo = id_veiculo THEN 'keep' ELSE 'move' END AS action",
+        "planned_id_veiculo",
+        "planned_tank_l",
         "km * custo_fixo_km AS freight_rs",
-        "km * coalesce(truck.custo_fixo_km, custo_fixo_km) AS planned_freight_rs",
+        "km * coalesce(planned_cost, custo_fixo_km) AS planned_freight_rs",
     )
 
 

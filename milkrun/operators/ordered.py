@@ -34,13 +34,16 @@ class OrderedGroups:
 
     Making one runs a small job over the key columns of `sized_by` to find the hot groups. The
     methods take any frame with those keys. The estimate only decides how a group is computed;
-    every row takes part either way.
+    every row takes part either way. A group is hot beyond `hot_rows`, unless the session says
+    otherwise.
     """
 
-    def __init__(self, sized_by: DataFrame, keys: Sequence[str]):
+    def __init__(
+        self, sized_by: DataFrame, keys: Sequence[str], hot_rows: int = _DEFAULT_HOT_GROUP_ROWS
+    ):
         settings = sized_by.sparkSession.conf
         self._keys = list(keys)
-        self._limit = int(settings.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
+        self._limit = int(settings.get(HOT_GROUP_ROWS, str(hot_rows)))
         partitions = int(settings.get(SHUFFLE_PARTITIONS))
         self._hot = self._find_hot(sized_by, partitions)
         # Counted in rows, because identical rows compress too well for Spark's byte-based sizing.
@@ -59,12 +62,13 @@ class OrderedGroups:
     def _is_hot(self) -> Column:
         return F.xxhash64(*self._keys).isin(*self._hot)
 
-    def _by_size(
+    def by_size(
         self,
         rows: DataFrame,
         ordinary: Callable[[DataFrame], DataFrame],
         hot: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
+        """Put the ordinary groups through one computation, and any hot ones through another."""
         if not self._hot:
             return ordinary(rows)
         is_hot = self._is_hot()
@@ -104,7 +108,7 @@ class OrderedGroups:
 
     def _sums(self, rows: DataFrame, order: Order, amount: Column) -> DataFrame:
         """Add `_running` and `_total`: the sums of `amount` up to each row and over its group."""
-        return self._by_size(
+        return self.by_size(
             rows,
             lambda part: self._sums_per_group(part, order, amount),
             lambda part: self._sums_per_range(part, order, amount),
@@ -123,7 +127,7 @@ class OrderedGroups:
             totals = F.broadcast(part.groupBy(self._keys).agg(*named))
             return skew_join(part, totals, self._keys, nulls_match=True)
 
-        return self._by_size(rows, in_window, joined_back)
+        return self.by_size(rows, in_window, joined_back)
 
     def attach(self, members: DataFrame, to: DataFrame) -> DataFrame:
         """Each row of `to` once per member of its group, or once with nulls if there is none.
@@ -187,7 +191,7 @@ class OrderedGroups:
                 .drop("_running", "_total", "_block")
             )
 
-        return self._by_size(rows, per_group, per_block)
+        return self.by_size(rows, per_group, per_block)
 
     def quantiles(
         self, rows: DataFrame, value: str, fractions: Mapping[str, float], *besides: Column
