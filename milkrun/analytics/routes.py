@@ -17,7 +17,6 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +27,6 @@ from milkrun.operators.ordered import OrderedGroups
 from milkrun.plans.truck_days import DELIVERY, TRUCK_DAY, dated_pickups, with_truck_specs
 from milkrun.sources.scratch import alternating_folders, materialize
 
-# Executors need not have the package installed.
-cloudpickle.register_pickle_by_value(stowing)
-
 _AREA = ["data_operacao", "municipio"]
 
 # The shares of an area's trucks that count as cheap, one after the other.

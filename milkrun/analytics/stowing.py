@@ -8,10 +8,10 @@ import pyarrow as pa
 
 
 def _largest_first(amounts: np.ndarray, loads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positive amounts in falling order, with their loads. Ties keep the loads' rising order."""
-    bits = int(loads[-1]).bit_length()
+    """Positive amounts in falling order, with their loads. Ties go to the lower load."""
+    bits = int(loads.max()).bit_length()
     if int(amounts.max()).bit_length() + bits > 62:
-        order = np.argsort(-amounts, kind="stable")
+        order = np.lexsort((loads, -amounts))
         return amounts[order], loads[order]
     # Sorting both as one number is many times quicker than a stable sort.
     packed = np.sort((-amounts << bits) | loads)
@@ -19,15 +19,12 @@ def _largest_first(amounts: np.ndarray, loads: np.ndarray) -> tuple[np.ndarray,
 
 
 def _placed(
-    ml: np.ndarray, tank_ml: np.ndarray, takers: np.ndarray, givers: np.ndarray
+    room: np.ndarray, takers: np.ndarray, weight: np.ndarray, givers: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The loads that one pass along the line of free room places, and the loads that they join."""
-    room = tank_ml[takers] - ml[takers]
-    givers = givers[ml[givers] <= room.max(initial=0)]
-    if not len(givers):
-        return givers, givers
-    room, takers = _largest_first(room[room > 0], takers[room > 0])
-    weight, givers = _largest_first(ml[givers], givers)
+    roomy = room >= weight.min()
+    room, takers = _largest_first(room[roomy], takers[roomy])
+    weight, givers = _largest_first(weight, givers)
     room_end, load_end = room.cumsum(), weight.cumsum()
     on_line = load_end.searchsorted(room_end[-1], "right")
     stretch = room_end.searchsorted((load_end - weight)[:on_line], "right")
@@ -45,17 +42,24 @@ def stow_area(area: pa.Table, cheap_shares: Sequence[float]) -> pa.Table:
     fleet = fleet[has_truck[fleet]]
     carrier, separate = np.arange(len(area)), np.ones(len(area), bool)
 
-    for may_give, share in [(~has_truck, 1.0), *((has_truck, share) for share in cheap_shares)]:
+    # Without a share, every truck takes and only what was left behind gives.
+    for share in (None, *cheap_shares):
+        takers = fleet[separate[fleet]]
+        givers = np.flatnonzero(~has_truck) if share is None else takers[:0]
+        trucks = len(takers)
         while True:
-            fleet = fleet[separate[fleet]]
-            takes = np.zeros(len(area), bool)
-            takes[fleet[: math.ceil(len(fleet) * share)]] = True
-            gives = may_give & separate & ~takes
-            moved, hosts = _placed(ml, tank_ml, takes.nonzero()[0], gives.nonzero()[0])
-            if not len(moved):
+            if share is not None:
+                cheap = math.ceil(trucks * share)
+                takers, givers = takers[:cheap], np.concatenate([givers, takers[cheap:]])
+            room = tank_ml[takers] - ml[takers]
+            # Room only shrinks, so a load that fits nowhere need not be looked at again.
+            givers = givers[separate[givers] & (ml[givers] <= room.max(initial=0))]
+            if not len(givers):
                 break
+            moved, hosts = _placed(room, takers, ml[givers], givers)
             np.add.at(ml, hosts, ml[moved])
             carrier[moved], separate[moved] = hosts, False
+            trucks -= len(moved)
 
     while not separate[carrier].all():
         carrier = carrier[carrier]

@@ -1,8 +1,13 @@
 """A consolidation plan carries all the milk, overfills nothing and saves trucks and freight."""
 
+import random
+
+import pytest
+
 from milkrun.analytics import queries, routes
-from milkrun.operators.ordered import HOT_GROUP_ROWS
+from milkrun.operators.ordered import HOT_GROUP_ROWS, OrderedGroups
 from milkrun.sources.extract import Extract
+from milkrun.sources.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import pickup, producer, tuples, vehicle, write_extract
 
@@ -117,3 +122,45 @@ def test_the_plan_saves_trucks_and_freight_on_the_sample(spark, medium_dir):
         "sum(IF(action = 'extra_trip', litres, 0)) / sum(litres)",
     ).first()
     assert trucks < 0.9 and freight < 0.97 and left_behind < 0.05
+
+
+def crowded_town(folder, trucks):
+    draw = random.Random(trucks)
+    tanks, costs, loads = (5000, 10000), (2.0, 3.0, 4.0), (300.0, 700.0, 1100.0, 1900.0, 4400.0)
+    return write_extract(
+        folder,
+        dim_cooperado=map(producer, range(2 * trucks)),
+        dim_veiculo=[
+            vehicle(n, tank=draw.choice(tanks), cost=draw.choice(costs)) for n in range(trucks)
+        ],
+        fact_coleta=[
+            pickup(farm=n, truck=n // 2, litres=draw.choice(loads)) for n in range(2 * trucks)
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "job", [queries.route_consolidation_plan, queries.route_consolidation_savings]
+)
+def test_a_larger_area_takes_no_more_spark_jobs(spark, tmp_path, job):
+    def jobs_for(trucks):
+        context, group = spark.sparkContext, f"{job.__name__}-{trucks}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            tuples(job(spark, crowded_town(tmp_path / str(trucks), trucks)))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution varies the count by a few.
+    assert jobs_for(300) <= jobs_for(2) + 5
+
+
+def test_a_task_and_the_whole_cluster_plan_an_area_alike(spark, tmp_path):
+    data = Extract(spark, crowded_town(tmp_path, 40))
+    deliveries = routes._deliveries(data.pickups, data.producers, data.vehicles)
+    loads = materialize(routes._first_loads(deliveries))
+
+    spread = routes._carriers_per_round(OrderedGroups(loads, routes._AREA), loads)
+
+    assert set(routes._carriers_per_task(loads).collect()) == set(spread.collect())
