@@ -12,10 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkrun.operators.joins import flag_matching, matching, not_null, probably_matching, skew_join
+from milkrun.operators.joins import (
+    flag_matching,
+    matching,
+    not_null,
+    probably_matching,
+    sieve_matching,
+    skew_join,
+)
 from milkrun.schemas import FEED_ORDER, LOTS, PICKUPS, PRODUCERS, VEHICLES, columns_of
 from milkrun.session import concurrently
-from milkrun.sources.loads import UNPARTITIONED, Load, LoadStore, by_day
+from milkrun.sources.loads import ADDRESS, UNPARTITIONED, Load, LoadStore, by_day
 
 FIRST_STATUSES = "first_lot_statuses"
 
@@ -47,7 +54,13 @@ class Applied(NamedTuple):
     """What a load changed: the partitions, and the old and new rows of the ids concerned."""
 
     parts: list[str]
-    rows: DataFrame
+    replaced: DataFrame
+    arrivals: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The old and the new rows together."""
+        return self.replaced.unionByName(self.arrivals)
 
 
 def seed(load: Load, target: Target, extract: DataFrame) -> None:
@@ -55,7 +68,7 @@ def seed(load: Load, target: Target, extract: DataFrame) -> None:
     unfed = extract.selectExpr(
         "*", "CAST(NULL AS TIMESTAMP_NTZ) AS recebido_em", "CAST(NULL AS BIGINT) AS id_evento"
     )
-    load.append(target.table, unfed, target.part)
+    load.replace_parts(target.table, [], unfed, target.part)
 
 
 def standing_rows(feed: DataFrame, target: Target, first: bool = False) -> DataFrame:
@@ -80,18 +93,19 @@ def replace_rows(load: Load, target: Target, changes: DataFrame) -> Applied:
     """Put each changed row in the place of all stored rows with its id.
 
     `_parts` lists the partitions in which the id may lie, its new one included. No other
-    partition is read or written.
+    partition is read or written. An id that the optional column `_new` marks is not looked up.
     """
-    load.declare(target.table, changes.drop("_parts").schema)
+    load.declare(target.table, changes.drop("_parts", "_new").schema)
     per_part = changes.withColumn("_part", F.explode("_parts")).drop("_parts")
     staged, parts = load.stage(target.table, per_part, "_part")
-    arrivals = staged.where(f"_part = {target.part}").drop("_part")
-    before, changed_ids = load.read(target.table, parts), arrivals.select(target.key)
-    if parts:
-        kept = skew_join(before, changed_ids, target.key, "left_anti")
-        load.replace_parts(target.table, parts, kept.unionByName(arrivals), target.part)
-    replaced = skew_join(before, changed_ids, target.key, "left_semi")
-    return Applied(parts, replaced.unionByName(arrivals))
+    arrivals = staged.where(f"_part = {target.part}").drop("_part", "_new")
+    if not parts:
+        return Applied(parts, arrivals, arrivals)
+    sought = staged.where("NOT _new") if "_new" in staged.columns else staged
+    found = load.find(target.table, lambda rows: sieve_matching(rows, sought, target.key), parts)
+    replaced = load.replace(f"{target.table}_replaced", found)
+    load.exchange(target.table, replaced, arrivals, target.part)
+    return Applied(parts, replaced.drop(*ADDRESS), arrivals)
 
 
 def _newer_than_stored(load: Load, target: Target, feed: DataFrame) -> DataFrame:
@@ -101,9 +115,13 @@ def _newer_than_stored(load: Load, target: Target, feed: DataFrame) -> DataFrame
     only the id, the partition's column and the feed position, and shuffles only the rows that a
     filter of the feed's ids lets through.
     """
-    stored = load.read(target.table).selectExpr(target.key, *FEED_ORDER, f"{target.part} AS _part")
+
+    def named_in_feed(stored: DataFrame) -> DataFrame:
+        return probably_matching(stored.where(not_null(target.key)), feed, target.key)
+
     known = (
-        probably_matching(stored.where(not_null(target.key)), feed, target.key)
+        load.find(target.table, named_in_feed)
+        .withColumn("_part", F.expr(target.part))
         .groupBy(target.key)
         .agg(F.expr("collect_set(_part) AS _held_in"), F.expr(f"max(struct({_POSITION})) AS _held"))
     )
@@ -112,7 +130,7 @@ def _newer_than_stored(load: Load, target: Target, feed: DataFrame) -> DataFrame
         standing_rows(feed, target)
         .join(known, target.key, "left")
         .where(f"_held IS NULL OR struct({_POSITION}) > _held")
-        .withColumn("_parts", F.expr(concerned))
+        .withColumns({"_parts": F.expr(concerned), "_new": F.expr("_held IS NULL")})
         .drop("_held_in", "_held")
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTER_WORDS = 1 << 21
+_SIEVE_WORDS = 1 << 18
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
@@ -77,11 +78,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def _probed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+def _probed(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str, size: int
+) -> DataFrame:
     """Add the `_bits` of each row's key, and those that `other` has `_set` in the same word."""
     key = F.xxhash64(*_as_list(on))
     bits = " | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in range(40, 64, 6))
-    placed = {"_word": F.expr(f"pmod(_hash, {FILTER_WORDS})"), "_bits": F.expr(bits)}
+    placed = {"_word": F.expr(f"pmod(_hash, {size})"), "_bits": F.expr(bits)}
     marks = other.select(key.alias("_hash")).withColumns(placed)
     words = marks.groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
     return rows.withColumn("_hash", key).withColumns(placed).join(F.broadcast(words), "_word", how)
@@ -94,10 +97,30 @@ def probably_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]
     `FILTER_WORDS` rows, so it can always be broadcast. With more keys it only lets more through:
     about one row in a hundred at ten million keys.
     """
-    return _probed(rows, other, on, "inner").where("_bits & _set = _bits").select(rows.columns)
+    probed = _probed(rows, other, on, "inner", FILTER_WORDS)
+    return probed.where("_bits & _set = _bits").select(rows.columns)
 
 
 def surely_not_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows that `probably_matching` leaves out."""
-    probed = _probed(rows, other, on, "left")
+    probed = _probed(rows, other, on, "left", FILTER_WORDS)
     return probed.where("_bits & coalesce(_set, 0) != _bits").select(rows.columns)
+
+
+def sieve(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, unshuffled, into those whose key may occur in `other` and all the others.
+
+    The key alone decides, so equal keys fall on the same side in any table, and nulls match. The
+    filter is a few megabytes at most, and errs on about one key in a hundred at a million keys.
+    """
+    probed = _probed(rows, other, on, "left", _SIEVE_WORDS)
+    passes = F.expr("_bits & coalesce(_set, 0) = _bits")
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
+def sieve_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Like `matching`, for a small part of many rows: the rest is dropped before the shuffle."""
+    # Spark would move a semi join in front of the filter.
+    return skew_join(sieve(rows, other, on)[0], other.select(_as_list(on)).distinct(), on)

@@ -5,18 +5,23 @@ the job dies halfway. So a load writes the partitions that it changes beside the
 `<table>/load=<name>/part=<value>`, and ends by noting in a journal which folders are now current.
 A load that stops early has changed nothing, and partitions it does not touch are not rewritten.
 No folder is ever written twice, so of two writers the second is refused and harms nothing.
+
+A few corrections reach into almost every day of a large table, so taking rows out does not rewrite
+their partitions. Their addresses go to `<table>_retired` and reads leave them out, until a
+partition has lost enough rows to be worth writing afresh.
 """
 
 import copy
 import itertools
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milkrun.operators.joins import sieve
 from milkrun.sources.files import Folder, Journal
 from milkrun.sources.scratch import NO_SUCCESS_FILE, output_folder
 
@@ -28,8 +33,19 @@ UNPARTITIONED = f"'{_WHOLE}'"
 # appends, a partition's folders and the times that a row was rewritten both grow as `log n`.
 MERGE_AT = 8
 
-# Spark starts a job to list over 32 folders. A load often reads a folder per day, and listing a
-# few hundred directly is quicker, so a store raises that limit unless the session has set one.
+# The generation of a folder that was written as a whole partition. Appends never merge it.
+_BULK = -1
+
+# A partition is written afresh once this share of its stored rows is retired.
+REWRITE_AT = 0.25
+
+# Where a stored row lies: its partition's folder and file, that file's size, and its place in the
+# file. The two numbers tell nearly all rows apart, and are cheaper to hash than the name.
+_ROUGH_ADDRESS = ["_file_size", "_row"]
+ADDRESS = ["_file", *_ROUGH_ADDRESS]
+
+# Spark starts a job to list over 32 folders. A load often reads several folders per day, and
+# listing them directly is quicker, so a store raises that limit unless the session has set one.
 _LISTING_LIMIT = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
@@ -48,6 +64,26 @@ def month_of(part: str) -> str:
     return part if part == UNDATED else f"{part[:-2]}01"
 
 
+def _retired_of(table: str) -> str:
+    return f"{table}_retired"
+
+
+def _addressed(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr(
+        "*",
+        "substring_index(_metadata.file_path, '/', -2) AS _file",
+        "_metadata.file_size AS _file_size",
+        "_metadata.row_index AS _row",
+    )
+
+
+def _except(rows: DataFrame, retired: DataFrame) -> DataFrame:
+    # Spark would move an anti join in front of the filters that keep `rows` few. Addresses also
+    # compress so well that it would broadcast millions of them.
+    marked = retired.selectExpr(*ADDRESS, "true AS _retired").hint("merge")
+    return rows.join(marked, ADDRESS, "left").where("_retired IS NULL").select(rows.columns)
+
+
 class Version:
     """The tables as one load left them."""
 
@@ -62,7 +98,7 @@ class Version:
         return sorted(self._tables[table]["parts"])
 
     def paths(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
-        """The folders that make up a table, or some of its partitions."""
+        """The folders that make up a table, or some of its partitions, retired rows included."""
         folders = self._tables[table]["parts"]
         return [
             self._path(table, name, part)
@@ -79,7 +115,32 @@ class Version:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or only the given partitions of it."""
-        return self._read_paths(table, self.paths(table, parts))
+        parts = self.parts(table) if parts is None else list(parts)
+        return self._current(table, parts, self.paths(table, parts))
+
+    def find(
+        self,
+        table: str,
+        narrow: Callable[[DataFrame], DataFrame],
+        parts: Iterable[str] | None = None,
+    ) -> DataFrame:
+        """The few rows that `narrow` keeps of a table, each with its `ADDRESS`."""
+        parts = self.parts(table) if parts is None else list(parts)
+        rows = narrow(_addressed(self._read_paths(table, self.paths(table, parts))))
+        if not self._has_retired(table, parts):
+            return rows
+        return _except(rows, self.read(_retired_of(table)))
+
+    def _has_retired(self, table: str, parts: Iterable[str]) -> bool:
+        return not set(self._tables[table].get("retired", ())).isdisjoint(parts)
+
+    def _current(self, table: str, parts: Iterable[str], paths: Iterable[str]) -> DataFrame:
+        stored = self._read_paths(table, paths)
+        if not self._has_retired(table, parts):
+            return stored
+        retired = self.read(_retired_of(table))
+        doubtful, current = sieve(_addressed(stored), retired, _ROUGH_ADDRESS)
+        return current.unionByName(_except(doubtful, retired)).drop(*ADDRESS)
 
     def all_paths(self) -> set[str]:
         """The folders of every table."""
@@ -101,16 +162,22 @@ class Load(Version):
         """Start an empty table, unless it exists."""
         self._tables.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
 
-    def _write(self, table: str, rows: DataFrame, part: str, generation: int) -> list[str]:
+    def _write(
+        self, table: str, rows: DataFrame, part: str, generation: int, kept: DataFrame | None = None
+    ) -> list[str]:
         name = f"{self.number}-{uuid.uuid4().hex[:12]}"
         path = f"{self._folder}/{table}/load={name}"
+        options = {**NO_SUCCESS_FILE, "compression": "zstd"}
         if part == UNPARTITIONED:
-            rows.write.options(**NO_SUCCESS_FILE).parquet(self._path(table, name, _WHOLE))
+            whole = rows if kept is None else kept.unionByName(rows)
+            whole.write.options(**options).parquet(self._path(table, name, _WHOLE))
             written = [_WHOLE]
         else:
             # Rebalancing gives small partitions one file each and spreads large ones over many.
             placed = rows.withColumn("part", F.expr(part)).hint("rebalance", "part")
-            placed.write.options(**NO_SUCCESS_FILE).partitionBy("part").parquet(path)
+            if kept is not None:
+                placed = kept.withColumn("part", F.expr(part)).unionByName(placed)
+            placed.write.options(**options).partitionBy("part").parquet(path)
             folders = Folder(self.spark, path).names("part=*")
             written = [folder.removeprefix("part=") for folder in folders]
         for value in written:
@@ -126,7 +193,8 @@ class Load(Version):
                 return
             for value, name in due:
                 del folders[value][name]
-            rows = self._read_paths(table, (self._path(table, name, value) for value, name in due))
+            paths = [self._path(table, name, value) for value, name in due]
+            rows = self._current(table, [value for value, _ in due], paths)
             self._write(table, rows, part, generation + 1)
 
     def append(self, table: str, rows: DataFrame, part: str = UNPARTITIONED) -> list[str]:
@@ -145,12 +213,47 @@ class Load(Version):
         """Take partitions out of a table. Their folders stay, for the earlier versions."""
         for name in parts:
             self._tables[table]["parts"].pop(name, None)
-
-    def replace_parts(self, table: str, parts: Iterable[str], rows: DataFrame, part: str) -> None:
-        """Replace the given partitions by `rows`, which must all belong to them."""
+            self._tables[table].get("retired", {}).pop(name, None)
+
+    def replace_parts(
+        self,
+        table: str,
+        parts: Iterable[str],
+        rows: DataFrame,
+        part: str,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Replace the given partitions by `rows` and `kept`, which belong to them or to new ones.
+
+        `kept` comes from files that are partitioned like the table, so it is not shuffled.
+        """
         self.declare(table, rows.schema)
         self.drop_parts(table, parts)
-        self.append(table, rows, part)
+        self._write(table, rows, part, _BULK, kept)
+
+    def exchange(self, table: str, old: DataFrame, new: DataFrame, part: str) -> None:
+        """Take out the rows `old`, which `find` gave, and add the rows `new`."""
+        if part == UNPARTITIONED:
+            kept = _except(self.find(table, lambda rows: rows), old).drop(*ADDRESS)
+            self.replace_parts(table, [_WHOLE], new, part, kept)
+            return
+        if worn := self._retire(table, old, part):
+            self.replace_parts(table, worn, self.read(table, worn), part)
+            still_needed = F.col("_part").isin(list(self._tables[table]["retired"]))
+            self.replace(_retired_of(table), self.read(_retired_of(table)).where(still_needed))
+        self.append(table, new, part)
+
+    def _retire(self, table: str, rows: DataFrame, part: str) -> list[str]:
+        """Note the rows' addresses, and name the partitions that are now due for a rewrite."""
+        addresses = rows.selectExpr(*ADDRESS, f"{part} AS _part")
+        lost = dict(addresses.groupBy("_part").count().collect())
+        if not lost:
+            return []
+        self.append(_retired_of(table), addresses)
+        retired = self._tables[table].setdefault("retired", {})
+        retired.update({value: retired.get(value, 0) + count for value, count in lost.items()})
+        sizes = self._read_paths(table, self.paths(table, lost)).groupBy(F.expr(part)).count()
+        return [value for value, size in sizes.collect() if retired[value] >= REWRITE_AT * size]
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table and return it as stored."""
@@ -169,7 +272,7 @@ class LoadStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        spark.conf.set(_LISTING_LIMIT, spark.conf.get(_LISTING_LIMIT, "400"))
+        spark.conf.set(_LISTING_LIMIT, spark.conf.get(_LISTING_LIMIT, "2000"))
         self.folder = output_folder(spark, folder)
         self._journal = Journal(spark, f"{self.folder}/_loads")
 
