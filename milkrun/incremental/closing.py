@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milkrun.functions.calendar import each_day, wall_clock
+from milkrun.functions.calendar import wall_clock
 from milkrun.incremental import marts
 from milkrun.incremental.upsert import LOT_TABLE, PICKUP_TABLE, TARGETS, Applied
-from milkrun.operators.joins import matching, stack
+from milkrun.operators.joins import flag_matching, sieve_matching, stack
 from milkrun.plans.marts import LOGISTICS_MART, SUPPLIER_MART, export
-from milkrun.plans.silver import SILVER_LOTS, SILVER_PICKUPS, cleanse_pickups
+from milkrun.plans.silver import (
+    SILVER_LOTS,
+    SILVER_PICKUPS,
+    cleanse_pickups,
+    cleanse_stored_pickups,
+)
 from milkrun.schemas import FEED_ORDER, LOTS, PICKUPS, PRODUCERS, Tables
 from milkrun.session import concurrently
-from milkrun.sources.loads import UNDATED, Load, LoadStore
+from milkrun.sources.loads import ADDRESS, Load, LoadStore
 from milkrun.sources.warehouse import Warehouse
 
 CLOSES = "closes"
@@ -45,14 +50,15 @@ def open_books(store: LoadStore, tables: Tables) -> None:
     """Build all layers from a first extract. A store that has begun is left alone."""
     if store.committed_loads():
         return
-    cleansed = cleanse_pickups(tables[PICKUPS], tables[PRODUCERS])
     with store.load() as load:
         columns = ", ".join(["close_day date", "set_aside bigint", *_FIGURES])
         load.declare(CLOSES, StructType.fromDDL(columns))
+        marts.seed_marts(load, tables)
+        joined, regular = cleanse_stored_pickups(load.read(PICKUPS), load.read(PRODUCERS))
+        lots = load.read(LOTS).drop(*FEED_ORDER)
         steps = [
-            partial(marts.seed_marts, load, tables),
-            partial(load.append, SILVER_PICKUPS, cleansed, PICKUP_TABLE.part),
-            partial(load.append, SILVER_LOTS, tables[LOTS], LOT_TABLE.part),
+            partial(load.replace_parts, SILVER_PICKUPS, [], joined, PICKUP_TABLE.part, regular),
+            partial(load.replace_parts, SILVER_LOTS, [], lots.limit(0), LOT_TABLE.part, lots),
         ]
         concurrently(store.spark, steps)
 
@@ -68,24 +74,39 @@ def days_to_close(store: LoadStore, feeds: Tables) -> list[date]:
     return sorted(row.day for row in due.collect())
 
 
-def _silver_days(load: Load, changes: Mapping[str, Applied]) -> set[str]:
-    """The days on which silver pickups change. The summaries say when a producer had pickups."""
-    days = set(changes[PICKUPS].parts) if PICKUPS in changes else set()
+def _with_changed_id(load: Load, table: str, key: str, change: Applied) -> DataFrame:
+    return load.find(table, lambda rows: sieve_matching(rows, change.replaced, key), change.parts)
+
+
+def _reweighted_pickups(load: Load, table: str, changes: Mapping[str, Applied]) -> DataFrame:
+    """The raw or silver pickups that are unchanged, but whose producer now counts differently."""
+    reweighted = marts.reweighted_producers(changes[PRODUCERS])
+    theirs = load.find(table, lambda rows: sieve_matching(rows, reweighted, "id_cooperado"))
+    if PICKUPS not in changes:
+        return theirs
+    flagged = flag_matching(theirs, changes[PICKUPS].arrivals, PICKUP_TABLE.key, "_changed")
+    return flagged.where("NOT _changed").drop("_changed")
+
+
+def _rework_silver_pickups(load: Load, changes: Mapping[str, Applied]) -> None:
+    outdated, raw = [], []
+    if PICKUPS in changes:
+        outdated.append(_with_changed_id(load, SILVER_PICKUPS, PICKUP_TABLE.key, changes[PICKUPS]))
+        raw.append(changes[PICKUPS].arrivals)
     if PRODUCERS in changes:
-        reweighted = marts.reweighted_producers(changes[PRODUCERS])
-        months = matching(load.read(marts.SUPPLIERS.summaries), reweighted, "id_cooperado")
-        visited = months.select(each_day("month", "days").alias("day")).selectExpr("string(day)")
-        days |= {UNDATED, *(day for (day,) in visited.distinct().collect())}
-    return days
+        outdated.append(_reweighted_pickups(load, SILVER_PICKUPS, changes))
+        raw.append(_reweighted_pickups(load, PICKUPS, changes))
+    if outdated:
+        old = load.replace(f"{SILVER_PICKUPS}_replaced", stack(outdated))
+        new = cleanse_pickups(stack(raw), load.read(PRODUCERS))
+        load.exchange(SILVER_PICKUPS, old, new, PICKUP_TABLE.part)
 
 
-def _rework_silver(load: Load, changes: Mapping[str, Applied], days: set[str]) -> None:
-    if days:
-        cleansed = cleanse_pickups(load.read(PICKUPS, days), load.read(PRODUCERS))
-        load.replace_parts(SILVER_PICKUPS, days, cleansed, PICKUP_TABLE.part)
+def _rework_silver_lots(load: Load, changes: Mapping[str, Applied]) -> None:
     if LOTS in changes:
-        lots = load.read(LOTS, changes[LOTS].parts).drop(*FEED_ORDER)
-        load.replace_parts(SILVER_LOTS, changes[LOTS].parts, lots, LOT_TABLE.part)
+        outdated = _with_changed_id(load, SILVER_LOTS, LOT_TABLE.key, changes[LOTS])
+        old = load.replace(f"{SILVER_LOTS}_replaced", outdated)
+        load.exchange(SILVER_LOTS, old, changes[LOTS].arrivals.drop(*FEED_ORDER), LOT_TABLE.part)
 
 
 def _figures(load: Load, day: date, received: Tables) -> DataFrame:
@@ -113,8 +134,8 @@ def close_day(store: LoadStore, feeds: Tables, day: date) -> None:
         received = {table: feed.where(is_due) for table, feed in feeds.items()}
         with store.load() as load:
             changes = marts.apply_feeds(load, received)
-            silver = partial(_rework_silver, load, changes, _silver_days(load, changes))
-            concurrently(store.spark, [silver, partial(marts.rework_marts, load, changes)])
+            steps = (_rework_silver_pickups, _rework_silver_lots, marts.rework_marts)
+            concurrently(store.spark, [partial(step, load, changes) for step in steps])
             load.append(CLOSES, _figures(load, day, received))
             load.notes["closed"] = day.isoformat()
     version = store.version()

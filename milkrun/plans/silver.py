@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.domain import DEFAULT_STATE, DEFAULT_TEMPERATURE_C
-from milkrun.operators.joins import not_matching, skew_join
+from milkrun.operators.joins import not_matching, not_null, sieve, skew_join, stack
 
 SILVER_PICKUPS = "silver_fact_coleta"
 SILVER_LOTS = "silver_fact_processamento"
@@ -43,6 +43,24 @@ def cleanse_pickups(
     return skew_join(fill_failed_sensors(pickups, default_c), register, "id_cooperado")
 
 
+def split_by_registration(rows: DataFrame, producers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The few stored rows that a join with the register may drop or repeat, and all the others.
+
+    Nearly every producer is registered exactly once, so its rows need no join and no shuffle. The
+    price is reading `rows` more than once. Rows without a producer are in neither part.
+    """
+    named = rows.where(not_null("id_cooperado"))
+    sightings = [named.select("id_cooperado"), producers.selectExpr("id_cooperado", "1 AS entry")]
+    irregular = stack(sightings).groupBy("id_cooperado").agg(F.expr("count(entry) AS entries"))
+    return sieve(named, irregular.where("entries != 1"), "id_cooperado")
+
+
+def cleanse_stored_pickups(pickups: DataFrame, producers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `cleanse_pickups` in two parts: a few that are shuffled, and all the others."""
+    doubtful, regular = split_by_registration(pickups, producers)
+    return cleanse_pickups(doubtful, producers), fill_failed_sensors(regular)
+
+
 def orphan_pickups(pickups: DataFrame, producers: DataFrame) -> DataFrame:
     """The pickups that cleansing drops for want of a registered producer, in silver form."""
     return not_matching(fill_failed_sensors(pickups), producers, "id_cooperado")
