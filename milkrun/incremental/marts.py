@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.incremental.upsert import TARGETS, Applied, seed, upsert
-from milkrun.operators.joins import matching, skew_join, stack
+from milkrun.operators.joins import matching, sieve, sieve_matching, skew_join, stack
 from milkrun.plans import marts
 from milkrun.plans.truck_days import MONTH, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, VEHICLES, Tables
@@ -117,8 +117,10 @@ def _concerned_pickups(load: Load, table: str, change: Applied) -> DataFrame:
     """The pickups that count differently after a change to a table of facts."""
     if table == PICKUPS:
         return dated_pickups(change.rows)
-    same_days = dated_pickups(load.read(PICKUPS, change.parts))
-    return matching(same_days, dated_lots(change.rows), TRUCK_DAY)
+    lots = dated_lots(change.rows)
+    return load.find(
+        PICKUPS, lambda rows: sieve_matching(dated_pickups(rows), lots, TRUCK_DAY), change.parts
+    )
 
 
 def _resummarise(load: Load, mart: StoredMart, concerned: list[DataFrame]) -> DataFrame:
@@ -132,9 +134,10 @@ def _resummarise(load: Load, mart: StoredMart, concerned: list[DataFrame]) -> Da
 
     pickups, *others = map(in_those_months, mart.facts)
     pickups = dated_pickups(pickups).withColumn("month", F.expr(MONTH))
-    fresh = mart.summarise(skew_join(pickups, pairs, pair, "left_semi", nulls_match=True), *others)
-    kept = skew_join(load.read(mart.summaries, months), pairs, pair, "left_anti", nulls_match=True)
-    load.replace_parts(mart.summaries, months, kept.unionByName(fresh), SUMMARY_PART)
+    # Both tables meet the same sieve, so a pair that slips through is merely recomputed.
+    due, _ = sieve(pickups, pairs, pair)
+    _, kept = sieve(load.read(mart.summaries, months), pairs, pair)
+    load.replace_parts(mart.summaries, months, mart.summarise(due, *others), SUMMARY_PART, kept)
     return pairs
 
 
@@ -145,7 +148,8 @@ def _rework(load: Load, mart: StoredMart, changes: Mapping[str, Applied]) -> Non
         owners.append(_resummarise(load, mart, concerned))
     months = load.read(mart.summaries)
     if PRODUCERS in changes and mart.register != PRODUCERS:
-        owners.append(matching(months, reweighted_producers(changes[PRODUCERS]), "id_cooperado"))
+        reweighted = reweighted_producers(changes[PRODUCERS])
+        owners.append(sieve_matching(months, reweighted, "id_cooperado"))
 
     # A changed register row affects the mart row of its old name as well as that of its new one.
     affected = [changes[mart.register].rows] if mart.register in changes else []

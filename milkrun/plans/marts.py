@@ -35,10 +35,19 @@ _RANKING = {SUPPLIER_MART: ("taxa_risco_pct", FARM), LOGISTICS_MART: ("taxa_ocup
 def _eventful_truck_days(lots: DataFrame) -> DataFrame:
     """The truck-days with several lots, a rejection or a reason: about one in ten.
 
-    Any other truck-day weighs in the supplier mart exactly like one without a lot.
+    Any other truck-day weighs in the supplier mart exactly like one without a lot. `plain` counts
+    the lots that give no reason, and `has_reason` says whether there are others.
     """
-    eventful = f"count(*) > 1 OR bool_or({IS_REJECTED} OR motivo_rejeicao IS NOT NULL) AS eventful"
-    return dated_lots(lots).groupBy(TRUCK_DAY).agg(F.expr(eventful)).where("eventful")
+    return (
+        dated_lots(lots)
+        .groupBy(TRUCK_DAY)
+        .agg(
+            F.expr("count_if(motivo_rejeicao IS NULL) AS plain"),
+            F.expr(f"count_if(motivo_rejeicao IS NULL AND {IS_REJECTED}) AS plain_rejected"),
+            F.expr("bool_or(motivo_rejeicao IS NOT NULL) AS has_reason"),
+        )
+        .where("plain > 1 OR plain_rejected > 0 OR has_reason")
+    )
 
 
 def producer_months(pickups: DataFrame, lots: DataFrame) -> DataFrame:
@@ -50,21 +59,29 @@ def producer_months(pickups: DataFrame, lots: DataFrame) -> DataFrame:
     lots are both aggregated before they meet, so repeats on either side multiply no rows.
     """
     eventful = _eventful_truck_days(lots)
-    verdicts = (
+    reasons = (
         dated_lots(lots)
+        .where("motivo_rejeicao IS NOT NULL")
         .groupBy(*TRUCK_DAY, "motivo_rejeicao")
         .agg(F.expr("count(*) AS lots"), F.expr(f"count_if({IS_REJECTED}) AS rejected"))
+        .withColumn("has_reason", F.lit(True))
     )
-    eventful_day = F.expr("IF(eventful, data_operacao, NULL) AS data_operacao")
+    eventful_day = F.expr("IF(has_reason IS NOT NULL, data_operacao, NULL) AS data_operacao")
+    tallies = ("plain", "plain_rejected", "has_reason")
+    # Where only some lots give a reason, the delivery takes a second row for the others.
+    sides = "explode(IF(has_reason AND plain > 0, array(true, false), array(has_reason)))"
     delivered = (
         skew_join(dated_pickups(pickups), eventful, TRUCK_DAY, "left")
-        .groupBy("id_cooperado", "id_veiculo", F.expr(MONTH), eventful_day)
+        .groupBy("id_cooperado", "id_veiculo", F.expr(MONTH), eventful_day, *tallies)
         .agg(day_set("data_operacao").alias("days"), F.expr("sum(volume_coletado_l) AS litres"))
+        .withColumn("has_reason", F.expr(sides))
     )
     # An unrejected entry puts 0 litres at risk even if its volume is unknown.
     at_risk = "coalesce(rejected * litres, IF(rejected = lots, NULL, 0D))"
     return (
-        skew_join(delivered, verdicts, TRUCK_DAY, "left")
+        skew_join(delivered, reasons, [*TRUCK_DAY, "has_reason"], "left")
+        .withColumn("lots", F.coalesce("lots", "plain"))
+        .withColumn("rejected", F.coalesce("rejected", "plain_rejected"))
         .groupBy("id_cooperado", "month", "motivo_rejeicao")
         .agg(
             F.expr("bit_or(days) AS days"),

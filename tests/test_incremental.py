@@ -26,6 +26,7 @@ from milkrun.sources.files import Journal
 from milkrun.sources.loads import MERGE_AT, LoadStore, Version
 from milkrun.sources.warehouse import summary_table
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import plan_of
 from tests.rows import at, fed, lot, on, pickup, producer, tuples, vehicle, write_extract
 from tests.worked_example import TABLES
 
@@ -222,6 +223,21 @@ def test_a_correction_resummarises_only_its_own_producer_and_month(mart_store, m
     assert sorted(summarised) == ["c8", "new"]
 
 
+def test_the_pickups_to_resummarise_are_picked_unshuffled(mart_store, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans = []
+
+    def spying(pickups, lots):
+        plans.append(plan_of(pickups))
+        return marts.SUPPLIERS.summarise(pickups, lots)
+
+    monkeypatch.setattr(marts, "BOTH", [replace(marts.SUPPLIERS, summarise=spying)])
+
+    update(mart_store, {PICKUPS: [fed(1, RECEIVED, pickup("new", 1, 1, "2026-01-20"))]})
+
+    assert len(plans) == 1 and not re.search("SortMergeJoin|ShuffledHashJoin", plans[0])
+
+
 def test_a_load_of_the_registers_reads_no_pickups(mart_store, tmp_path, monkeypatch):
     tables, paths = set(), Version.paths
     monkeypatch.setattr(Version, "paths", lambda v, t, *parts: tables.add(t) or paths(v, t, *parts))
