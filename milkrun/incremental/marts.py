@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from milkrun.incremental.upsert import TARGETS, Applied, seed, upsert
 from milkrun.operators.joins import matching, sieve, sieve_matching, skew_join, stack
 from milkrun.plans import marts
+from milkrun.plans.silver import split_by_registration
 from milkrun.plans.truck_days import MONTH, TRUCK_DAY, dated_lots, dated_pickups
 from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, VEHICLES, Tables
 from milkrun.session import concurrently
@@ -63,6 +64,12 @@ class StoredMart:
         return f"string(pmod(xxhash64({', '.join(self.identity)}), {MART_PARTS}))"
 
 
+def _driven(served: DataFrame, producers: DataFrame) -> DataFrame:
+    """Stored summaries merged per truck and month, as the silver pickups would give them."""
+    doubtful, regular = split_by_registration(served, producers)
+    return marts.merge_truck_months(stack([regular, marts.registered_service(doubtful, producers)]))
+
+
 SUPPLIERS = StoredMart(
     name=marts.SUPPLIER_MART,
     identity=marts.FARM,
@@ -82,10 +89,7 @@ LOGISTICS = StoredMart(
     summarise=marts.service_months,
     owner="id_veiculo",
     register=VEHICLES,
-    prepare=lambda months, known: (
-        marts.registered_service(months, known[PRODUCERS]),
-        known[VEHICLES],
-    ),
+    prepare=lambda months, known: (_driven(months, known[PRODUCERS]), known[VEHICLES]),
     roll_up=marts.logistics_kpis,
 )
 BOTH = (SUPPLIERS, LOGISTICS)

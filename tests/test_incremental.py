@@ -238,6 +238,15 @@ def test_the_pickups_to_resummarise_are_picked_unshuffled(mart_store, settings,
     assert len(plans) == 1 and not re.search("SortMergeJoin|ShuffledHashJoin", plans[0])
 
 
+def test_fleet_summaries_are_merged_before_they_meet_the_trucks(table):
+    pickups = table(PICKUPS, [pickup(farm=farm) for farm in (1, 2, 3, None)])
+    known = {PRODUCERS: table(PRODUCERS, map(producer, (1, 2, 2))), VEHICLES: table(VEHICLES, [])}
+
+    driven, _ = marts.LOGISTICS.prepare(marts.LOGISTICS.summarise(pickups), known)
+
+    assert tuples(driven.select("id_veiculo", "stops", "litres")) == [(1, 3, 300.0)]
+
+
 def test_a_load_of_the_registers_reads_no_pickups(mart_store, tmp_path, monkeypatch):
     tables, paths = set(), Version.paths
     monkeypatch.setattr(Version, "paths", lambda v, t, *parts: tables.add(t) or paths(v, t, *parts))
