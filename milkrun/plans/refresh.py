@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milkrun.operators.joins import stack
 from milkrun.plans import marts
 from milkrun.plans.raw import load_raw, raw_name
-from milkrun.plans.silver import SILVER_LOTS, SILVER_PICKUPS, cleanse_pickups, reconcile
+from milkrun.plans.silver import SILVER_LOTS, SILVER_PICKUPS, cleanse_stored_pickups, reconcile
 from milkrun.plans.truck_days import IS_REJECTED
 from milkrun.schemas import LOTS, PICKUPS, PRODUCERS, RAW_TABLES, VEHICLES, Tables
 from milkrun.sources.csv_files import csv_path, may_have_line_breaks
@@ -37,7 +37,7 @@ _CONTROL_TOTALS = {
 
 def build_silver(warehouse: Warehouse, tables: Tables) -> Tables:
     """Replace both silver tables from the four source tables. Lots pass through unchanged."""
-    cleansed = cleanse_pickups(tables[PICKUPS], tables[PRODUCERS])
+    cleansed = stack(cleanse_stored_pickups(tables[PICKUPS], tables[PRODUCERS]))
     return warehouse.replace_all({SILVER_PICKUPS: cleansed, SILVER_LOTS: tables[LOTS]})
 
 

@@ -52,7 +52,7 @@ def csv_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def write_csv(rows: DataFrame, folder: str, table: str) -> bool:
+def write_csv(rows: DataFrame, folder: str, table: str, compression: str | None = None) -> bool:
     """Replace one table's CSV in `folder`, and say whether any field has a line break.
 
     Empty text is written like null.
@@ -66,15 +66,18 @@ def write_csv(rows: DataFrame, folder: str, table: str) -> bool:
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_PART,
-    ).csv(csv_path(folder, table))
+    ).csv(csv_path(folder, table), compression=compression)
     if has_breaks := seen.get["breaks"] > 0:
         Folder(rows.sparkSession, csv_path(folder, table)).create_json(_LINE_BREAK_NOTE, True)
     return has_breaks
 
 
-def write_csv_tables(spark: SparkSession, tables: Tables, folder: str) -> list[str]:
+def write_csv_tables(
+    spark: SparkSession, tables: Tables, folder: str, compression: str | None = None
+) -> list[str]:
     """Replace each table's CSV in `folder`, and name those in which a field has a line break."""
-    found = concurrently(spark, [partial(write_csv, rows, folder, n) for n, rows in tables.items()])
+    writes = [partial(write_csv, rows, folder, name, compression) for name, rows in tables.items()]
+    found = concurrently(spark, writes)
     return [name for name, has_breaks in zip(tables, found, strict=True) if has_breaks]
 
 

@@ -94,7 +94,8 @@ class Warehouse:
         written = {name: Observation() for name in tables}
         size = F.expr("count(*) AS rows")
         counted = {name: rows.observe(written[name], size) for name, rows in tables.items()}
-        self._swap_in({name: rows.write.parquet for name, rows in counted.items()})
+        writers = {name: rows.write.option("compression", "zstd") for name, rows in counted.items()}
+        self._swap_in({name: writer.parquet for name, writer in writers.items()})
         for name, observation in written.items():
             self._record(name, observation.get["rows"])
         return {name: self.read(name, rows.schema) for name, rows in tables.items()}

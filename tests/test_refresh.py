@@ -5,13 +5,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from milkrun.plans import marts, refresh
+from milkrun.plans import marts, refresh, silver
 from milkrun.plans.gate import run_gated_refresh
 from milkrun.quality.contract import SchemaMismatch
 from milkrun.sources.csv_files import write_csv_tables
 from milkrun.sources.warehouse import Warehouse
 from tests.odd_rows import HEADER
-from tests.rows import tuples
+from tests.rows import pickup, producer, tuples
 from tests.worked_example import LOGISTICS_ROWS, PICKUP_ROWS, PRODUCER_ROWS, SUPPLIER_ROWS, TABLES
 
 SUMMARY = {
@@ -128,3 +128,25 @@ def test_the_gate_writes_nothing_if_a_schema_differs(spark, frames, tmp_path):
         run_gated_refresh(Warehouse(spark, tmp_path), tables)
 
     assert not list(tmp_path.iterdir())
+
+
+def test_only_pickups_of_irregular_producers_meet_the_register(
+    spark, frames, tmp_path, monkeypatch
+):
+    tables = frames(
+        dim_cooperado=[producer(farm) for farm in (1, 2, 2, None)],
+        fact_coleta=[pickup(farm=farm) for farm in (1, 1, 2, 3, None)],
+    )
+    joined, cleanse = [], silver.cleanse_pickups
+
+    def spying(pickups, producers):
+        joined.extend(tuples(pickups.select("id_cooperado")))
+        return cleanse(pickups, producers)
+
+    monkeypatch.setattr(silver, "cleanse_pickups", spying)
+
+    built = refresh.build_silver(Warehouse(spark, tmp_path), tables)[silver.SILVER_PICKUPS]
+
+    assert joined == [(2,), (3,)]
+    assert tuples(built) == tuples(cleanse(tables["fact_coleta"], tables["dim_cooperado"]))
+    assert all(".zstd." in file.name for file in files_in(tmp_path))
