@@ -1,29 +1,84 @@
 """Ridge regression with too many coefficients for one machine.
 
 MLlib keeps the coefficient vector in a single process and broadcasts it at every step. With one
-coefficient per producer that vector grows with the data, so here it is a table like the rest.
+coefficient per producer that vector grows with the data, so here it is a table like the rest, and
+it is never broadcast.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkrun.operators.joins import skew_join, stack
 from milkrun.operators.ordered import OrderedGroups
-from milkrun.sources.scratch import alternating_folders, materialize
+from milkrun.session import partitions_for
+from milkrun.sources.scratch import alternating_folders, materialize, materialize_measuring
 
 _VECTORS = ("scale", "coefficient", "residual", "step", "direction", "direction_image")
 
+# A row of A adds the square of its cells to AᵀA, so no wider row is multiplied out.
+NARROW_ROW_CELLS = 32
 
-def _multiply(matrix: DataFrame, rows: OrderedGroups, state: DataFrame, column: str) -> DataFrame:
-    """Add `image`, the product (AᵀA + I)·step, without ever forming AᵀA."""
-    cells = skew_join(matrix, state.select(column, "step"), column)
-    fitted = rows.with_totals(cells, fitted=F.expr("sum(value * step)"))
-    pulls = fitted.selectExpr(column, "value * fitted AS image")
+Pulls = Callable[[DataFrame], DataFrame]
+
+
+def _normal_cells(cells: DataFrame, row: Sequence[str], column: str) -> DataFrame:
+    """The upper triangle of AᵀA: a `weight` for each two columns, `low` and `high`, that meet."""
     return (
-        stack([state.selectExpr("*", "step AS image"), pulls])
+        cells.groupBy(*row)
+        .agg(F.expr(f"collect_list(struct({column} AS key, value)) AS cells"))
+        .selectExpr("explode(cells) AS one", "cells")
+        .selectExpr("one", "explode(cells) AS other")
+        .where("one.key <= other.key")
+        .groupBy(F.expr("one.key AS low"), F.expr("other.key AS high"))
+        .agg(F.expr("sum(one.value * other.value) AS weight"))
+    )
+
+
+@contextmanager
+def _normal_product(entries: DataFrame, row: Sequence[str], column: str) -> Iterator[Pulls]:
+    """A function from a `step` per column to rows whose `image` adds up to AᵀA·step.
+
+    The narrow rows' part of AᵀA is cached by column, so that the steps travel to it and it stays
+    where it is. Wide rows are applied as they are, in two passes.
+    """
+    rows = OrderedGroups(entries, row)
+    cells = entries.select(*row, column, "value").where(f"{column} IS NOT NULL")
+    sized = rows.with_totals(cells, width=F.count("*"))
+    is_narrow = F.col("width") <= NARROW_ROW_CELLS
+    triangle = materialize(_normal_cells(sized.where(is_narrow), row, column))
+    wide, found = materialize_measuring(sized.where(~is_narrow).drop("width"), cells=F.count("*"))
+    halves = [
+        triangle.selectExpr(f"low AS {column}", "high AS other", "weight"),
+        triangle.where("low < high").selectExpr(f"high AS {column}", "low AS other", "weight"),
+    ]
+    normal = stack(halves).repartition(partitions_for(triangle), column)
+    normal = normal.sortWithinPartitions(column).persist()
+
+    def pulls(steps: DataFrame) -> DataFrame:
+        steps = steps.hint("merge")
+        images = normal.join(steps, column).selectExpr(
+            f"other AS {column}", "weight * step AS image"
+        )
+        if not found["cells"]:
+            return images
+        stepped = skew_join(wide, steps, column)
+        fitted = rows.with_totals(stepped, fitted=F.expr("sum(value * step)"))
+        return images.unionByName(fitted.selectExpr(column, "value * fitted AS image"))
+
+    try:
+        yield pulls
+    finally:
+        normal.unpersist()
+
+
+def _multiply(pulls: Pulls, state: DataFrame, column: str) -> DataFrame:
+    """Add `image`, the product (AᵀA + I)·step."""
+    return (
+        stack([state.selectExpr("*", "step AS image"), pulls(state.select(column, "step"))])
         .groupBy(column)
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*_VECTORS, "image")))
     )
@@ -68,13 +123,12 @@ def ridge(
         "residual / scale AS step",
         *(f"0D AS {name}" for name in ("coefficient", "direction", "direction_image")),
     )
-    rows = OrderedGroups(entries, row)
     folders = alternating_folders(entries.sparkSession)
     last_norm, length = math.inf, 1.0
-    with rows.cached(entries.select(*row, column, "value")) as matrix:
+    with _normal_product(entries, row, column) as pulls:
         for _ in range(max_iterations):
             state, sums = next(folders).hold_measuring(
-                _multiply(matrix, rows, state, column),
+                _multiply(pulls, state, column),
                 norm=F.expr("sum(residual * step)"),
                 curvature=F.expr("sum(image * step)"),
                 worst=F.expr("coalesce(max(abs(step)), 0)"),

@@ -7,10 +7,13 @@ import pytest
 
 from milkrun.models import queries
 from milkrun.models.segments import MEASURES
+from milkrun.operators import least_squares
 from milkrun.operators.ordered import HOT_GROUP_ROWS
 from milkrun.schemas import LOTS, PICKUPS
+from milkrun.sources.scratch import WorkFolder
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_tables
+from tests.plans import plan_of
 from tests.rows import at, lot, on, pickup, producer, tuples, write_extract
 
 ODD = odd_tables(seed=1)
@@ -47,6 +50,28 @@ def test_farm_acidity_is_the_true_minimiser(spark, settings, odd_dir, hot_rows):
     assert found == [(farm, n, pytest.approx(ph, abs=1e-6)) for farm, n, ph in solve_acidity(ODD)]
 
 
+def test_farm_acidity_broadcasts_nothing_while_it_iterates(spark, tmp_path, monkeypatch):
+    # The first truck's load is too wide to be multiplied out.
+    loads = [range(least_squares.NARROW_ROW_CELLS + 1), (0, 1), (1, 2, 99)]
+    tables = {
+        PICKUPS: [pickup(farm=farm, truck=n) for n, farms in enumerate(loads) for farm in farms],
+        LOTS: [lot(truck=n, ph=6.0 + n / 2) for n in range(len(loads))],
+    }
+    plans, hold = [], WorkFolder.hold_measuring
+
+    def spying(folder, rows, /, **measures):
+        plans.append(plan_of(rows))
+        return hold(folder, rows, **measures)
+
+    monkeypatch.setattr(WorkFolder, "hold_measuring", spying)
+
+    found = tuples(queries.producer_acidity_effects(spark, write_extract(tmp_path, **tables)))
+
+    solved = solve_acidity(tables)
+    assert found == [(farm, n, pytest.approx(ph, abs=1e-6)) for farm, n, ph in solved]
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_blame_settles_on_the_producer_that_is_in_every_rejected_load(spark, tmp_path):
     loads = [((1, 2), "Rejeitado"), ((1, 3), "Rejeitado"), ((2, 3, 4), "Aprovado")]
     data = write_extract(
