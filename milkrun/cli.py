@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,22 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=_WIDEST_CELL)
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    spark = build_session()
-    if args.line_breaks is not None:
-        spark.conf.set(LINE_BREAK_TABLES, ",".join(args.line_breaks))
-    return spark
+@contextmanager
+def _declaring_line_breaks(tables: Sequence[str] | None) -> Iterator[None]:
+    """Name the tables with line breaks for one command, and leave the session as it was."""
+    if tables is None:
+        yield
+        return
+    settings = build_session().conf
+    before = settings.get(LINE_BREAK_TABLES, None)
+    settings.set(LINE_BREAK_TABLES, ",".join(tables))
+    try:
+        yield
+    finally:
+        if before is None:
+            settings.unset(LINE_BREAK_TABLES)
+        else:
+            settings.set(LINE_BREAK_TABLES, before)
 
 
 def _generate(args: argparse.Namespace) -> None:
@@ -65,7 +77,7 @@ def _demo(args: argparse.Namespace) -> None:
 
 def _check(args: argparse.Namespace) -> None:
     """Run the data contract. Exits with status 1 if any rule is broken."""
-    spark = _session(args)
+    spark = build_session()
     extract = Extract(spark, args.data_dir)
     listed = extract.municipalities if extract.has(MUNICIPALITIES) else dairy_basin(spark)
     tables = {**extract.tables(*RAW_TABLES), MUNICIPALITIES: listed}
@@ -78,7 +90,7 @@ def _check(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild the raw, silver and gold tables from CSV."""
     options = {"through": args.through, "infer": args.infer, "database": args.database}
-    _show(run_refresh(_session(args), args.raw_dir, args.out_dir, **options))
+    _show(run_refresh(build_session(), args.raw_dir, args.out_dir, **options))
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -114,7 +126,7 @@ def _run(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} does not take {', '.join(sorted(refused))}")
     if "out_dir" in accepted:
         options["out_dir"] = args.out_dir
-    spark = _session(args)
+    spark = build_session()
     _show(Warehouse(spark, args.out_dir).replace("result", job(spark, args.data_dir, **options)))
 
 
@@ -180,6 +192,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("milkrun").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
     try:
-        args.action(args)
+        with _declaring_line_breaks(getattr(args, "line_breaks", None)):
+            args.action(args)
     except FileNotFoundError as missing:
         raise SystemExit(str(missing)) from None
